@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wagelens.operators import deliveries
 from wagelens.operators.cleaning import clean
 from wagelens.sources.csv_files import read_delivered_folder
-from wagelens.sources.tables import read_input
+from wagelens.sources.tables import read_input, read_postings
 from wagelens.stores.cleaned import CleanedTable, RevisionCounts
 from wagelens.vocabulary import DEFAULT_RULES, CleaningRules
 
@@ -31,7 +31,7 @@ class CleaningCounts:
 
 def clean_table(spark: SparkSession, raw_postings: str, table: str, rules: CleaningRules = DEFAULT_RULES) -> CleaningCounts:
     """Replace the cleaned table with the cleaned raw postings, in one pass without a shuffle."""
-    return _store(read_input(spark, raw_postings, "raw_postings"), CleanedTable(spark, table), rules)
+    return _store(read_postings(spark, raw_postings), CleanedTable(spark, table), rules)
 
 
 def clean_files(spark: SparkSession, files: str, table: str, rules: CleaningRules = DEFAULT_RULES) -> CleaningCounts:

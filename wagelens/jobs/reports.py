@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wagelens.operators import audit, market
 from wagelens.operators.parsing import with_pay
 from wagelens.sources.scratch import materialize_measured
-from wagelens.sources.tables import read_input
+from wagelens.sources.tables import read_postings
 from wagelens.stores.cleaned import CleanedTable
 from wagelens.vocabulary import DEFAULT_RULES, CleaningRules
 
@@ -34,7 +34,7 @@ def audit_table(
     outlier is left in the table.
     """
     cleaned = CleanedTable(spark, table).read()
-    paid = with_pay(read_input(spark, raw_postings, "raw_postings")) if raw_postings else cleaned
+    paid = with_pay(read_postings(spark, raw_postings)) if raw_postings else cleaned
     failed = F.when((F.col("measure") == "order_ok") & (F.col("amount") == 0), F.col("subject"))
     report, found = materialize_measured(
         audit.audit(cleaned, paid, rules), failed=F.array_join(F.sort_array(F.collect_list(failed)), " and ")

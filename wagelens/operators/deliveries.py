@@ -23,7 +23,6 @@ _RECORD = rf"{_FIELD}(?:,{_FIELD}){{0,{len(POSTING_FIELDS) - 1}}}+"
 # Skips empty lines and captures one record. Where no record fits, because a quote stays open or there are
 # too many fields, it swallows the rest of the file and captures nothing.
 _NEXT_RECORD = rf"\G(?:\r?\n)*+(?!\z)(?:({_RECORD})(?:\r?\n|\z)|(?s:.++))"
-_HEADER = r"\A" + ",".join(f'(?:{name}|"{name}")' for name in POSTING_FIELDS) + r"\z"
 
 
 def open_files(files: DataFrame) -> DataFrame:
@@ -38,12 +37,13 @@ def open_files(files: DataFrame) -> DataFrame:
         F.when(found.isNull(), "undecodable")
         .when(F.size(found) == 0, "empty")
         .when(F.element_at(found, -1) == "", "malformed")
-        .when(~found[0].rlike(_HEADER), "bad_header")
+        .when(F.array(*_values(F.col("_header"))) != F.lit(list(POSTING_FIELDS)), "bad_header")
         .otherwise(READABLE)
     )
     return (
         with_computed(decoded, _found=F.regexp_extract_all(text.otherwise(as_utf8), F.lit(_NEXT_RECORD), 1))
-        .withColumn("status", status)
+        .withColumn("_header", _fields(F.get(found, 0)))
+        .transform(with_computed, status=status)
         .select(
             "file_id",
             "file_name",
@@ -67,15 +67,20 @@ def unreadable_files(opened: DataFrame) -> DataFrame:
 def file_postings(opened: DataFrame) -> DataFrame:
     """The raw postings in the opened files, keyed by ``file_id`` and ``record_no``. Empty fields are null."""
     records = opened.select("file_id", F.posexplode("records").alias("position", "record"))
-    fields = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    return records.withColumn("fields", fields).select(
-        "file_id",
-        (F.col("position") + 1).alias("record_no"),
-        *(_field_value(F.get("fields", index)).alias(name) for index, name in enumerate(POSTING_FIELDS)),
-    )
+    split = records.withColumn("fields", _fields(F.col("record")))
+    postings = split.select("file_id", F.col("position") + 1, *_values(F.col("fields")))
+    return postings.toDF("file_id", "record_no", *POSTING_FIELDS)
+
+
+def _fields(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+
+
+def _values(fields: Column) -> list[Column]:
+    return [_unquoted(F.get(fields, index)) for index in range(len(POSTING_FIELDS))]
 
 
-def _field_value(field: Column) -> Column:
+def _unquoted(field: Column) -> Column:
     inside, after = (F.regexp_extract(field, rf'(?s)\A"({_IN_QUOTES})"(.*)', group) for group in (1, 2))
     unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
     return F.nullif(F.when(field.startswith('"'), unquoted).otherwise(field), F.lit(""))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wagelens.operators import skills
+from wagelens.operators import discovery, skills
 from wagelens.plans import inputs
 from wagelens.sources.tables import read_table
 
@@ -32,3 +32,8 @@ def dictionary_skill_premium(spark: SparkSession, tables: str) -> DataFrame:
 def skill_bundles(spark: SparkSession, tables: str) -> DataFrame:
     """Combinations of dictionary skills that postings often ask for together, and what they pay."""
     return skills.skill_bundles(inputs.cleaned(spark, tables), read_table(spark, tables, "skill_terms"))
+
+
+def discover_skill_terms(spark: SparkSession, tables: str) -> DataFrame:
+    """Frequent, pay-relevant words of titles and cards that the skill dictionary lacks."""
+    return discovery.propose_terms(inputs.cleaned(spark, tables), read_table(spark, tables, "skill_terms"))

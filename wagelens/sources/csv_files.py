@@ -50,7 +50,9 @@ def write_csv_per_group(rows: DataFrame, path: str, group: str, record_no: str)
 def read_csv(spark: SparkSession, path: str, schema: str = schemas.POSTING_CSV) -> DataFrame:
     """Read files made by ``write_csv``, of any size. Empty fields are null, and a broken record is an error."""
     folders.require(spark, path, "CSV files")
-    return spark.read.schema(schema).options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(path)
+    # Left unset, the character that escapes an escape is NUL, and the reader would drop it from values.
+    exact = {"multiLine": True, "mode": "FAILFAST", "charToEscapeQuoteEscaping": '"'}
+    return spark.read.schema(schema).options(**_DIALECT, **exact).csv(path)
 
 
 def read_delivered_folder(spark: SparkSession, path: str) -> DataFrame:

@@ -37,6 +37,13 @@ def read_input(spark: SparkSession, path: str, name: str) -> DataFrame:
     return rows.select(*columns)
 
 
+def read_postings(spark: SparkSession, path: str) -> DataFrame:
+    """Read raw postings under any of their keys, such as the ``raw_postings`` table or a posting archive."""
+    postings = read_parquet(spark, path, "raw postings")
+    schemas.require_columns(postings, schemas.POSTING_FIELDS, "raw postings")
+    return postings.select(*schemas.posting_key(postings), *schemas.POSTING_FIELDS)
+
+
 def read_parquet(spark: SparkSession, path: str, what: str) -> DataFrame:
     """Read Parquet with whatever columns it has."""
     folders.require(spark, path, what)

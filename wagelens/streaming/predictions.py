@@ -12,7 +12,7 @@ from wagelens.streaming.runtime import Schedule
 ANSWER_SCHEMA = "profile_id bigint, unseen_city boolean, unseen_degree boolean, monthly_pay bigint, annual_pay bigint"
 
 
-def start_predicting(profiles: DataFrame, schedule: Schedule, model: SalaryModel, output: str) -> StreamingQuery:
+def start_predicting(profiles: DataFrame, schedule: Schedule, output: str, model: SalaryModel) -> StreamingQuery:
     """Append one pay estimate per arriving profile, all from the same loaded model.
 
     Spark's file sink records the files of each finished batch, so readers see every answer exactly once.
