@@ -85,7 +85,7 @@ def test_the_forest_beats_the_mean(accuracy, tables, sample_tables):
 def test_predictions_are_the_forest_applied_to_vectors_in_catalog_order(spark, tables, model):
     aligned = stated(tables, "align_profiles")[1]
     vectors = [
-        (profile_id, *unseen, Vectors.sparse(model.catalog.n_features, {0: years, **dict.fromkeys(active, 1.0)}))
+        (profile_id, *unseen, Vectors.dense([years if index == 0 else index in active for index in model.indexes]))
         for profile_id, years, active, *unseen in aligned
     ]
     scored = model.forest.transform(spark.createDataFrame(vectors, ["id", "city", "degree", "features"])).drop("features")
@@ -239,6 +239,15 @@ def test_custom_skills_and_endless_experience_survive_saving(spark, tmp_path):
     assert low < high and [low, high] == estimates(spark, fitted, profiles)
 
 
+def test_rare_cities_cost_nothing_and_one_heavy_card_is_still_learned(spark):
+    rare = [posting(number, place=f"南京{number}·甲区") for number in range(30_000)]
+    sponsored = [posting(-number, "30-40K", place="北京") for number in range(1, 15_000)]
+    model, _ = evaluation.train(rows_of(spark, rare + sponsored), ForestSettings(trees=20, max_depth=2))
+    assert (model.catalog.n_features, len(model.indexes)) == (30_012, 12)
+    usual, heavy = estimates(spark, model, [("南京7", "本科", 4.0, []), ("北京", "本科", 4.0, [])])
+    assert (usual, heavy) == pytest.approx((15_000, 35_000), rel=0.05)
+
+
 def test_a_missing_or_mismatched_model_is_an_error(spark, tmp_path):
     with pytest.raises(MissingInputError):
         SalaryModel.load(spark, str(tmp_path))

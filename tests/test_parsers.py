@@ -113,7 +113,7 @@ def test_salary_is_parsed(spark):
 
 
 def test_city_is_guessed_from_the_top_and_resolved_from_the_bottom(spark):
-    located = parsing.with_location(texts(spark, "raw_text", HINTS_AND_CITIES))
+    located = parsing.with_city(texts(spark, "raw_text", HINTS_AND_CITIES))
     assert by_text(located.select("raw_text", city_hint(F.col("raw_text")), "city_clean")) == HINTS_AND_CITIES
 
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, configured, plan_of, stated, tuples
 from wagelens.errors import UnsafeLocationError
-from wagelens.operators import dictionaries, lookup, ordering
+from wagelens.operators import capture_reports, dictionaries, lookup, ordering
 from wagelens.plans import inputs
 from wagelens.plans.catalog import named_queries
-from wagelens.sources import scratch
+from wagelens.sources import scratch, tables
 
 QUERIES = named_queries()
 
@@ -99,10 +99,27 @@ def test_skill_premiums_come_from_one_scan_of_the_needed_columns(spark, odd_tabl
     assert plan.count("FileScan") == 1 and "ReadSchema: struct<title:string,salary:string,raw_text:string>" in plan
 
 
-def test_run_yield_reads_card_texts_once(spark, odd_tables):
-    result = QUERIES["capture_run_yield"](spark, odd_tables)
-    result.collect()
-    assert "ReusedExchange" in plan_of(result)
+def test_page_progress_reads_card_texts_once(spark, odd_tables, monkeypatch):
+    plans = []
+
+    def note_plan(counts, *how):
+        counts.collect()
+        plans.append(plan_of(counts))
+        return ordering.with_running_totals(counts, *how)
+
+    monkeypatch.setattr(capture_reports, "with_running_totals", note_plan)
+    QUERIES["capture_page_progress"](spark, odd_tables)
+    assert any("ReusedExchange" in step and "digest" in step for step in plans[0].splitlines())
+
+
+def test_only_an_input_that_would_leave_cores_idle_is_spread(spark, odd_tables, monkeypatch):
+    postings = inputs.raw(spark, odd_tables)
+    assert tables.spread(postings) is postings
+    monkeypatch.setattr(tables, "WORTH_SPREADING_BYTES", 1)
+    assert "Exchange" in plan_of(tables.spread(postings)) or spark.sparkContext.defaultParallelism <= 2
+    assert_same_rows(tables.spread(postings), postings)
+    monkeypatch.setattr(tables, "SMALLEST_SPLIT_BYTES", 1)
+    assert tables.spread(postings) is postings
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark):

@@ -14,6 +14,7 @@ from wagelens.model.forest import ForestSettings
 from wagelens.operators.cleaning import clean
 from wagelens.plans.files.queries import load_and_clean_files
 from wagelens.plans.streams import queries
+from wagelens.sources.tables import read_or_empty
 from wagelens.stores.archive import PostingArchive
 from wagelens.stores.cleaned import CleanedTable
 from wagelens.streaming import capture, postings, predictions
@@ -136,4 +137,5 @@ def test_each_profile_is_answered_once(spark, tmp_path):
     job = CrashingJob(spark, tmp_path, "candidate_profiles", predictions.start_predicting, model)
     job.deliver((1, "南京", "本科", 3.0, ["SQL"]))
     job.deliver((2, None, None, None, None))
-    assert_same_rows(spark.read.parquet(job.output), [(1, False, False, 15000, 195000), (2, True, True, 15000, 195000)])
+    answers = read_or_empty(spark, job.output, predictions.ANSWER_SCHEMA)
+    assert_same_rows(answers, [(1, False, False, 15000, 195000), (2, True, True, 15000, 195000)])

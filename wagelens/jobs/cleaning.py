@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wagelens.operators import deliveries
 from wagelens.operators.cleaning import clean
 from wagelens.sources.csv_files import read_delivered_folder
-from wagelens.sources.tables import read_input, read_postings
+from wagelens.sources.tables import read_input, read_postings, spread
 from wagelens.stores.cleaned import CleanedTable, RevisionCounts
 from wagelens.vocabulary import DEFAULT_RULES, CleaningRules
 
@@ -31,7 +31,7 @@ class CleaningCounts:
 
 def clean_table(spark: SparkSession, raw_postings: str, table: str, rules: CleaningRules = DEFAULT_RULES) -> CleaningCounts:
     """Replace the cleaned table with the cleaned raw postings, in one pass without a shuffle."""
-    return _store(read_postings(spark, raw_postings), CleanedTable(spark, table), rules)
+    return _store(spread(read_postings(spark, raw_postings)), CleanedTable(spark, table), rules)
 
 
 def clean_files(spark: SparkSession, files: str, table: str, rules: CleaningRules = DEFAULT_RULES) -> CleaningCounts:
@@ -42,7 +42,7 @@ def clean_files(spark: SparkSession, files: str, table: str, rules: CleaningRule
     """
     is_table = files.rstrip("/").endswith(".parquet")
     delivered = read_input(spark, files, "posting_files") if is_table else read_delivered_folder(spark, files)
-    opened, cleaned, seen = deliveries.open_files(delivered), CleanedTable(spark, table), Observation()
+    opened, cleaned, seen = deliveries.open_files(spread(delivered)), CleanedTable(spark, table), Observation()
     watched = opened.observe(seen, F.count_if(F.col("status") != deliveries.READABLE).alias("unreadable_files"))
     counts = replace(_store(deliveries.file_postings(watched), cleaned, rules), **seen.get)
     if counts.unreadable_files:

@@ -10,18 +10,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+import numpy as np
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagelens.functions.skills import FLAG_PREFIX, flagged_skills
 from wagelens.operators.lookup import Lookup, table_bytes
 from wagelens.operators.ordering import with_rank
+from wagelens.operators.parsing import with_computed
 from wagelens.sources.scratch import materialize
 from wagelens.vocabulary import ANY_DEGREE
 
 # The blocks of the feature vector, in order.
 EXPERIENCE, SKILL, CITY, DEGREE = range(4)
+# In place of an index, for a city or degree that training never saw. Its whole block stays at zero.
+UNSEEN = -1
 
 # A long run of digits parses to infinite years, which MLlib rejects. Trees only compare, so any huge value will do.
 _MOST_YEARS = 1e300
@@ -33,8 +37,9 @@ class FeatureCatalog:
 
     table: DataFrame
     skills: dict[str, str]
-    degrees: tuple[int, ...]
-    n_cities: int
+    degrees: dict[int, int]
+    n_features: int
+    n_postings: int
     n_bytes: int
 
     @classmethod
@@ -49,24 +54,20 @@ class FeatureCatalog:
     @classmethod
     def from_table(cls, table: DataFrame) -> FeatureCatalog:
         """Open a stored catalog. Only its skills and degrees are fetched; the cities stay in the table."""
-        block = F.col("block")
+        is_skill, is_degree = F.col("block") == SKILL, F.col("block") == DEGREE
         entry = F.struct("feature_index", "feature_name", "level")
-        skills, degrees, n_cities, n_bytes = table.agg(
-            F.sort_array(F.collect_list(F.when(block == SKILL, entry))),
-            F.sort_array(F.collect_list(F.when(block == DEGREE, entry))),
-            F.count_if(block == CITY),
+        skills, degrees, *sizes = table.agg(
+            F.sort_array(F.collect_list(F.when(is_skill, entry))),
+            F.sort_array(F.collect_list(F.when(is_degree, entry))),
+            F.count("*"),
+            F.sum(F.when(is_degree, F.col("n_nonzero")).otherwise(0)),
             table_bytes(table),
         ).first()
-        codes = tuple(int(degree.level) for degree in degrees)
-        if ANY_DEGREE in codes:
+        index_of_degree = {int(degree.level): degree.feature_index for degree in degrees}
+        if ANY_DEGREE in index_of_degree:
             raise ValueError("postings without a stated degree must not become a feature")
-        names = {skill.level: skill.feature_name.removeprefix(FLAG_PREFIX) for skill in skills}
-        return cls(table, names, codes, n_cities, n_bytes)
-
-    @property
-    def n_features(self) -> int:
-        """The length of the feature vector."""
-        return self._first_city + self.n_cities + len(self.degrees)
+        name_of_flag = {skill.level: skill.feature_name.removeprefix(FLAG_PREFIX) for skill in skills}
+        return cls(table, name_of_flag, index_of_degree, *sizes)
 
     @property
     def skill_choices(self) -> list[str]:
@@ -75,57 +76,47 @@ class FeatureCatalog:
 
     @property
     def inputs(self) -> list[str]:
-        """The columns of an aligned row that decide its feature vector."""
-        return ["exp_years", *self.skills, "city_slot", "degree_slot"]
-
-    @property
-    def _first_city(self) -> int:
-        return 1 + len(self.skills)
+        """The columns of an aligned row that decide its features."""
+        return ["exp_years", "degree_index", *self.skills, "city_index"]
 
     def features(self) -> DataFrame:
         """Index and name of each feature, and the number of training rows in which it is not zero."""
         return self.table.select("feature_index", "feature_name", "n_nonzero")
 
-    def degree_slot(self, degree_value: Column) -> Column:
-        """A degree's place among the degree features; one past the last if training never saw it."""
-        places = (F.when(degree_value == code, place) for place, code in enumerate(self.degrees))
-        return F.coalesce(*places, F.lit(len(self.degrees)))
+    def indexes_without_rare_cities(self, min_share: float) -> list[int]:
+        """All feature indexes but those of cities below this share of the postings, so ``1 / min_share`` cities at most."""
+        kept = self.table.where((F.col("block") != CITY) | (F.col("n_nonzero") >= min_share * self.n_postings))
+        return sorted(index for (index,) in kept.select("feature_index").collect())
+
+    def degree_index(self, degree_value: Column) -> Column:
+        """The index of a degree's feature, or ``UNSEEN``."""
+        indexes = (F.when(degree_value == code, index) for code, index in self.degrees.items())
+        return F.coalesce(*indexes, F.lit(UNSEEN))
 
     def align(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-        """Add ``city_slot`` and ``degree_slot``, and flag what training never saw as ``unseen_city`` or ``unseen_degree``."""
-        cities = self.table.where(F.col("block") == CITY).select(
-            F.col("level").alias("city_clean"), (F.col("feature_index") - self._first_city).alias("city_slot")
-        )
-        placed = Lookup(cities, ["city_clean"], self.n_bytes).join(rows, spread_by, "left")
-        degree_slot = self.degree_slot(F.col("degree_value"))
-        return placed.withColumns(
-            {
-                "unseen_city": F.col("city_slot").isNull(),
-                "unseen_degree": degree_slot == len(self.degrees),
-                "city_slot": F.coalesce("city_slot", F.lit(self.n_cities)),
-                "degree_slot": degree_slot,
-            }
+        """Add ``city_index`` and ``degree_index``, and the flags ``unseen_city`` and ``unseen_degree``."""
+        cities = self.table.where(F.col("block") == CITY).select("level", "feature_index")
+        lookup = Lookup(cities.toDF("city_clean", "city_index"), ["city_clean"], self.n_bytes)
+        city, degree = F.coalesce("city_index", F.lit(UNSEEN)), self.degree_index(F.col("degree_value"))
+        return lookup.join(rows, spread_by, "left").withColumns(
+            {"city_index": city, "degree_index": degree, "unseen_city": city == UNSEEN, "unseen_degree": degree == UNSEEN}
         )
 
     def active_indexes(self) -> Column:
         """For an aligned row, the ascending indexes of the indicators that are 1."""
-        skills = (F.when(F.col(flag) == 1, index) for index, flag in enumerate(self.skills, start=1))
-        city = F.when(~F.col("unseen_city"), self._first_city + F.col("city_slot"))
-        degree = F.when(~F.col("unseen_degree"), self._first_city + self.n_cities + F.col("degree_slot"))
-        return F.array_compact(F.array(*skills, city, degree)).alias("active_indexes")
-
-    def with_vector(self, aligned: DataFrame) -> DataFrame:
-        """Add the sparse ``features`` vector. An unseen city or degree leaves its whole block at zero.
-
-        The slot columns declare their sizes, so the encoder needs no pass over the data.
-        """
-        sizes = {"city_slot": self.n_cities + 1, "degree_slot": len(self.degrees) + 1}
-        declared = aligned.withColumn("_years", F.least("exp_years", F.lit(_MOST_YEARS)))
-        for slot, size in sizes.items():
-            declared = declared.withMetadata(slot, {"ml_attr": {"type": "nominal", "num_vals": size}})
-        encoder = OneHotEncoder(inputCols=list(sizes), outputCols=["_city", "_degree"], dropLast=True)
-        assembler = VectorAssembler(inputCols=["_years", *self.skills, "_city", "_degree"], outputCol="features")
-        return assembler.transform(encoder.fit(declared).transform(declared)).select(*aligned.columns, "features")
+        skills = (F.when(F.col(flag) == 1, index).otherwise(UNSEEN) for index, flag in enumerate(self.skills, start=1))
+        return F.array_remove(F.array(*skills, "city_index", "degree_index"), UNSEEN).alias("active_indexes")
+
+    def with_vector(self, aligned: DataFrame, indexes: Sequence[int]) -> DataFrame:
+        """Add the vector ``features`` with the values of the features that have these indexes."""
+        values = F.transform(
+            F.lit(np.array(indexes, dtype=np.int32)),
+            lambda index: F.when(index == 0, F.least("exp_years", F.lit(_MOST_YEARS))).otherwise(
+                F.array_contains("_active", index).cast("double")
+            ),
+        )
+        encoded = with_computed(aligned, _active=self.active_indexes())
+        return encoded.withColumn("features", array_to_vector(values)).drop("_active")
 
 
 def _occurrences(rows: DataFrame, weight: Column) -> DataFrame:

@@ -20,20 +20,27 @@ from wagelens.operators.ordering import with_rank
 from wagelens.sources import folders
 from wagelens.sources.scratch import materialize_measured
 
-# Fitting uses at least this many tasks, and one more for every so many feature combinations.
+# Fitting uses at least this many tasks, and otherwise one for every so many rows.
 MIN_FIT_TASKS = 8
-COMBINATIONS_PER_TASK = 20_000
-# On a small table, a leaf needs no more than this share of the postings.
-LARGEST_MIN_LEAF_SHARE = 1 / 400
+ROWS_PER_FIT_TASK = 20_000
+# MLlib looks for split thresholds in a sample of this many rows. On more, indicators are declared as such, which
+# is slower but keeps one that is set in a few heavy combinations from being overlooked.
+THRESHOLD_SAMPLE = 10_000
+# A combination that could fill a leaf alone is fitted as this many rows.
+BOOTSTRAP_PIECES = 5
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The size of the forest. Each extra level of depth costs a pass and up to doubles the nodes."""
+    """The size of the forest.
+
+    Each extra level of depth costs a pass and up to doubles the nodes. A leaf must hold ``min_leaf_share`` of the
+    postings, so the model does not grow with the table.
+    """
 
     trees: int = 200
-    max_depth: int = 8
-    min_leaf_postings: int = 10
+    max_depth: int = 10
+    min_leaf_share: float = 0.002
     seed: int = DEFAULT_SEED
 
 
@@ -42,9 +49,14 @@ DEFAULT_SETTINGS = ForestSettings()
 
 @dataclass(frozen=True)
 class SalaryModel:
-    """A fitted forest together with the catalog that says what its inputs mean."""
+    """A fitted forest, its catalog, and the catalog ``indexes`` of the features in the forest's input vector.
+
+    The vector leaves out cities that are too rare to fill a leaf. No tree could split on them, and MLlib's cost
+    grows with every feature, so a long tail of misspelt places costs nothing.
+    """
 
     catalog: FeatureCatalog
+    indexes: list[int]
     forest: RandomForestRegressionModel
 
     @classmethod
@@ -53,37 +65,39 @@ class SalaryModel:
     ) -> SalaryModel:
         """Fit a forest on weighted examples.
 
-        MLlib gets each feature combination once, with its mean pay and its number of postings as weight. A split
-        reduces the squared error of those rows exactly as much as that of the postings; the one difference is
-        that each tree's bootstrap draws combinations.
+        MLlib gets feature combinations, with their mean pay and their number of postings as weight. A split
+        reduces the squared error of those rows exactly as much as that of the postings.
 
-        The same postings give the same forest on any cluster: the combinations are laid out by their number
-        alone, and means are rounded to half a yuan so that sums do not depend on the order of tasks.
+        The same postings give the same forest on any cluster: the rows are laid out by their number alone, and
+        means are rounded to half a yuan so that sums do not depend on the order of tasks.
         """
-        combinations, totals = materialize_measured(
+        combinations = (
             catalog.align(examples, feature_columns(examples))
             .groupBy(*catalog.inputs)
-            .agg((F.round(2 * pay_counts.mean()) / 2).alias("label"), pay_counts.n_postings().alias("weight")),
-            combinations=F.count("*"),
-            postings=pay_counts.n_postings(),
+            .agg((F.round(2 * pay_counts.mean()) / 2).alias("label"), pay_counts.n_postings().alias("weight"))
         )
-        if not totals["combinations"]:
+        leaf_postings = max(1.0, settings.min_leaf_share * catalog.n_postings)
+        pieces, found = materialize_measured(_in_pieces(combinations, leaf_postings), n=F.count("*"))
+        if not found["n"]:
             raise TooFewRowsError("no postings are left to fit on")
-        if totals["combinations"] == 1:
-            # MLlib refuses indicator features unless it has at least two rows.
-            combinations = combinations.union(combinations)
-        tasks = max(MIN_FIT_TASKS, math.ceil(totals["combinations"] / COMBINATIONS_PER_TASK))
-        laid_out = combinations.repartition(tasks, *catalog.inputs).sortWithinPartitions(*catalog.inputs)
+        tasks = max(MIN_FIT_TASKS, math.ceil(found["n"] / ROWS_PER_FIT_TASK))
+        laid_out = pieces.repartition(tasks, *catalog.inputs).sortWithinPartitions(*catalog.inputs, "piece")
+        indexes = catalog.indexes_without_rare_cities(settings.min_leaf_share)
         regressor = RandomForestRegressor(
             numTrees=settings.trees,
             maxDepth=settings.max_depth,
+            minWeightFractionPerNode=settings.min_leaf_share,
             seed=settings.seed,
             weightCol="weight",
-            minWeightFractionPerNode=min(settings.min_leaf_postings / totals["postings"], LARGEST_MIN_LEAF_SHARE),
             featureSubsetStrategy="all",
             cacheNodeIds=True,
         )
-        return cls(catalog, regressor.fit(catalog.with_vector(laid_out)))
+        vectors = catalog.with_vector(laid_out, indexes)
+        if found["n"] > THRESHOLD_SAMPLE:
+            indicators = [{"idx": position} for position in range(1, len(indexes))]
+            kinds = {"attrs": {"numeric": [{"idx": 0}], "binary": indicators}, "num_attrs": len(indexes)}
+            vectors = vectors.withMetadata("features", {"ml_attr": kinds})
+        return cls(catalog, indexes, regressor.fit(vectors))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> SalaryModel:
@@ -91,37 +105,53 @@ class SalaryModel:
         folders.require_finished(spark, f"{path}/features", "model")
         folders.require(spark, f"{path}/forest/data", "model")
         features, forest = spark.read.parquet(f"{path}/features"), RandomForestRegressionModel.load(f"{path}/forest")
-        if features.schema["feature_index"].metadata.get("forest") != forest.uid:
+        saved_for = features.schema["feature_index"].metadata
+        if saved_for.get("forest") != forest.uid:
             raise MissingInputError(f"no complete model at {path}: its features belong to another forest")
-        return cls(FeatureCatalog.from_table(features), forest)
+        return cls(FeatureCatalog.from_table(features), saved_for["indexes"], forest)
 
     def save(self, path: str) -> None:
         """Replace the model at the path. The features are written last and name the forest they belong to."""
-        features = self.catalog.table.withMetadata("feature_index", {"forest": self.forest.uid})
-        features_writer = folders.replacing(features, f"{path}/features")
+        saved_for = {"forest": self.forest.uid, "indexes": self.indexes}
+        features = folders.replacing(self.catalog.table.withMetadata("feature_index", saved_for), f"{path}/features")
         self.forest.write().overwrite().save(f"{path}/forest")
-        features_writer.parquet(f"{path}/features")
+        features.parquet(f"{path}/features")
 
     def score(self, aligned: DataFrame) -> DataFrame:
-        """Add ``predicted_pay`` by running each row through the forest. Needs no shuffle, so it suits streams."""
-        scored = self.forest.transform(self.catalog.with_vector(aligned))
-        return scored.select(*aligned.columns, F.col("prediction").alias("predicted_pay"))
+        """Add ``predicted_pay`` by running each row through the forest.
+
+        The rows are few in bytes but costly, so they are spread over all cores. Sorting them makes neighbours
+        take the same paths through the trees, which keeps those paths in the processor's cache.
+        """
+        tasks = aligned.sparkSession.sparkContext.defaultParallelism
+        ordered = aligned.repartition(tasks).sortWithinPartitions(*self.catalog.inputs)
+        scored = self.forest.transform(self.catalog.with_vector(ordered, self.indexes))
+        return scored.withColumnRenamed("prediction", "predicted_pay").drop("features")
 
     def estimate(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
         """Align rows that have a cleaned posting's feature columns, and add ``predicted_pay``.
 
-        Walking every tree costs far more than a lookup, so a table has each feature combination scored once.
+        Walking every tree costs far more than a lookup, so each feature combination is scored once.
         """
         aligned, inputs = self.catalog.align(rows, spread_by), self.catalog.inputs
-        if rows.isStreaming:
-            return self.score(aligned)
         return Lookup.of(self.score(aligned.select(*inputs).distinct()), inputs).join(aligned, spread_by, "left")
 
     def importances(self) -> DataFrame:
         """Each feature's share of the error that the forest's splits remove, ranked, with the leaders marked."""
-        shares = F.lit(self.forest.featureImportances.toArray())
-        features = self.catalog.table.select("feature_name", "feature_index")
-        ranked = with_rank(
-            features.withColumn("importance", shares[F.col("feature_index")]), [F.desc("importance"), "feature_name"]
-        )
+        shares = F.map_from_arrays(F.lit(self.indexes), F.lit(self.forest.featureImportances.toArray()))
+        importance = F.coalesce(F.try_element_at(shares, "feature_index"), F.lit(0.0)).alias("importance")
+        features = self.catalog.table.select("feature_name", "feature_index", importance)
+        ranked = with_rank(features, [F.desc("importance"), "feature_name"])
         return ranked.withColumn("in_top_ten", F.col("rank_no") <= 10)
+
+
+def _in_pieces(combinations: DataFrame, leaf_postings: float) -> DataFrame:
+    """Divide each heavy combination's weight over a few rows.
+
+    A tree's bootstrap leaves out a third of the rows. It would never miss all postings of a common combination,
+    so it must not be likely to miss all of its rows.
+    """
+    weight = F.col("weight")
+    pieces = F.least(weight, F.ceil(BOOTSTRAP_PIECES * F.least(weight / leaf_postings, F.lit(1))))
+    numbered = combinations.withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return numbered.withColumn("weight", F.floor((weight + F.col("piece")) / pieces))

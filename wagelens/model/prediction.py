@@ -28,7 +28,7 @@ def align_profiles(catalog: FeatureCatalog, profiles: DataFrame) -> DataFrame:
 
 
 def predict(model: SalaryModel, profiles: DataFrame, months: int = YEAR_MONTHS) -> DataFrame:
-    """Each profile's estimate, as monthly and annual pay in whole yuan. Works on a stream as well."""
+    """Each profile's estimate, as monthly and annual pay in whole yuan."""
     pay = F.col("predicted_pay")
     return model.estimate(as_postings(profiles, model.catalog.skills), ["profile_id"]).select(
         "profile_id",
@@ -80,7 +80,7 @@ def degree_gains(model: SalaryModel, profiles: DataFrame) -> DataFrame:
     """Per known city, what one degree more would add to its candidates' estimates, all else being equal."""
     catalog = model.catalog
     steps = [higher for lower, higher in pairwise(ORDERED_DEGREES) if {lower, higher} <= set(catalog.degrees)]
-    others = ["city_clean", *(name for name in catalog.inputs if name != "degree_slot")]
+    others = ["city_clean", *(name for name in catalog.inputs if name != "degree_index")]
     degree, gain = F.col("higher_degree"), F.col("gain")
     variants = (
         align_profiles(catalog, profiles)
@@ -88,7 +88,7 @@ def degree_gains(model: SalaryModel, profiles: DataFrame) -> DataFrame:
         .groupBy(*others)
         .agg(F.count("*").alias("weight"))
         .withColumn("higher_degree", F.explode(F.lit(list(ORDERED_DEGREES))))
-        .withColumn("degree_slot", catalog.degree_slot(degree))
+        .withColumn("degree_index", catalog.degree_index(degree))
     )
     one_lower = F.lag("predicted_pay").over(Window.partitionBy(*others).orderBy(degree))
     return (

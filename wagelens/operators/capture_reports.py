@@ -13,6 +13,7 @@ from wagelens.functions.text import text_digest
 from wagelens.operators.capture import accepted_sightings, card_sightings
 from wagelens.operators.ordering import with_running_totals
 from wagelens.operators.parsing import with_repaired_salary
+from wagelens.sources.scratch import materialize
 
 # 2^15 registers give a standard error of about 0.6 percent.
 SKETCH_BITS = 15
@@ -21,7 +22,7 @@ SKETCH_BITS = 15
 def run_yield(elements: DataFrame) -> DataFrame:
     """Per run: pages, elements and cards seen, and what became of the cards."""
     accepted, sightings = F.col("digest").isNotNull(), F.col("sightings")
-    texts = (
+    texts = materialize(
         _card_digests(elements)
         .groupBy("run_id", "digest")
         .agg(F.count("*").alias("sightings"), F.min("element_id").alias("first_id"))
@@ -42,6 +43,7 @@ def page_progress(elements: DataFrame) -> DataFrame:
     """Per run and page, in scan order: cards found, postings new to the run, and postings saved so far."""
     page = ["run_id", "page_id"]
     cards = _card_digests(elements)
+    # Rejected cards count as zero instead of being filtered out, so both uses of the cards share one shuffle.
     first_pages = cards.groupBy("run_id", "digest").agg(F.min_by("page_id", "element_id").alias("page_id"))
     counts = _add_up(
         page,
@@ -99,11 +101,7 @@ def _pages(elements: DataFrame) -> DataFrame:
 
 
 def _card_digests(elements: DataFrame) -> DataFrame:
-    """Each card once, with a digest in place of its text. The digest is null if the card is rejected.
-
-    Callers count rejected cards as zero instead of filtering them out. Their branches then start with the
-    same shuffle, which Spark runs once.
-    """
+    """Each card once, with a digest in place of its text. The digest is null if the card is rejected."""
     digest = F.when(F.col("salary").isNotNull(), text_digest(F.col("text")))
     cards = with_repaired_salary(card_sightings(elements))
     return cards.select("element_id", "run_id", "page_id", digest.alias("digest")).distinct()

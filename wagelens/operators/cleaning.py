@@ -41,11 +41,5 @@ def clean(postings: DataFrame, rules: CleaningRules = DEFAULT_RULES, tally: Obse
 
 def _read_cards(paid: DataFrame, input_columns: list[str], rules: CleaningRules) -> DataFrame:
     own = [*POSTING_FIELDS, *PARSED_COLUMNS, *map(flag_column, rules.skills)]
-    return (
-        paid.transform(parsing.with_location, rules)
-        .transform(parsing.with_experience)
-        .transform(parsing.with_degree)
-        .transform(parsing.with_skill_flags, rules.skills)
-        .withColumns({"city": F.col("city_clean"), "real_city": F.col("city_clean")})
-        .select(*(name for name in input_columns if name not in own), *own)
-    )
+    parsed = parsing.with_card_details(paid, rules).withColumns(dict.fromkeys(["city", "real_city"], F.col("city_clean")))
+    return parsed.select(*(name for name in input_columns if name not in own), *own)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wagelens.operators import pay_counts
 from wagelens.operators.cleaning import in_pay_band
-from wagelens.operators.parsing import with_degree, with_location, with_pay, with_repaired_salary
+from wagelens.operators.parsing import with_city, with_degree, with_pay, with_repaired_salary
 from wagelens.vocabulary import ANY_DEGREE, DEFAULT_RULES, MIN_TRAINING_ROWS, CleaningRules
 
 
@@ -78,7 +78,7 @@ def city_corrections(postings: DataFrame, rules: CleaningRules = DEFAULT_RULES)
     """Per resolved city, how often capture's guess was the same, longer, wrong or missing."""
     guess, city = F.col("city"), F.col("city_clean")
     return (
-        with_location(postings, rules)
+        with_city(postings, rules)
         .groupBy(city)
         .agg(
             F.count("*").alias("n_postings"),

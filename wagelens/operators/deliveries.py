@@ -23,6 +23,7 @@ _RECORD = rf"{_FIELD}(?:,{_FIELD}){{0,{len(POSTING_FIELDS) - 1}}}+"
 # Skips empty lines and captures one record. Where no record fits, because a quote stays open or there are
 # too many fields, it swallows the rest of the file and captures nothing.
 _NEXT_RECORD = rf"\G(?:\r?\n)*+(?!\z)(?:({_RECORD})(?:\r?\n|\z)|(?s:.++))"
+_NEXT_FIELD = rf'\G(?:"({_IN_QUOTES})")?+([^,]*+),'
 
 
 def open_files(files: DataFrame) -> DataFrame:
@@ -37,12 +38,12 @@ def open_files(files: DataFrame) -> DataFrame:
         F.when(found.isNull(), "undecodable")
         .when(F.size(found) == 0, "empty")
         .when(F.element_at(found, -1) == "", "malformed")
-        .when(F.array(*_values(F.col("_header"))) != F.lit(list(POSTING_FIELDS)), "bad_header")
+        .when(F.array(*POSTING_FIELDS) != F.lit(list(POSTING_FIELDS)), "bad_header")
         .otherwise(READABLE)
     )
     return (
         with_computed(decoded, _found=F.regexp_extract_all(text.otherwise(as_utf8), F.lit(_NEXT_RECORD), 1))
-        .withColumn("_header", _fields(F.get(found, 0)))
+        .transform(_with_fields, F.get(found, 0))
         .transform(with_computed, status=status)
         .select(
             "file_id",
@@ -67,23 +68,19 @@ def unreadable_files(opened: DataFrame) -> DataFrame:
 def file_postings(opened: DataFrame) -> DataFrame:
     """The raw postings in the opened files, keyed by ``file_id`` and ``record_no``. Empty fields are null."""
     records = opened.select("file_id", F.posexplode("records").alias("position", "record"))
-    split = records.withColumn("fields", _fields(F.col("record")))
-    postings = split.select("file_id", F.col("position") + 1, *_values(F.col("fields")))
-    return postings.toDF("file_id", "record_no", *POSTING_FIELDS)
-
-
-def _fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-
-
-def _values(fields: Column) -> list[Column]:
-    return [_unquoted(F.get(fields, index)) for index in range(len(POSTING_FIELDS))]
-
-
-def _unquoted(field: Column) -> Column:
-    inside, after = (F.regexp_extract(field, rf'(?s)\A"({_IN_QUOTES})"(.*)', group) for group in (1, 2))
-    unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
-    return F.nullif(F.when(field.startswith('"'), unquoted).otherwise(field), F.lit(""))
+    postings = _with_fields(records, F.col("record")).withColumn("record_no", F.col("position") + 1)
+    return postings.select("file_id", "record_no", *POSTING_FIELDS)
+
+
+def _with_fields(rows: DataFrame, record: Column) -> DataFrame:
+    """Add a record's four values. Each is what stood inside quotes, if anything, followed by the plain rest."""
+    quoted, plain = (F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_FIELD), part) for part in (1, 2))
+    values = {
+        name: F.concat(F.replace(F.get("_quoted", index), F.lit('""'), F.lit('"')), F.get("_plain", index))
+        for index, name in enumerate(POSTING_FIELDS)
+    }
+    split = rows.withColumns({"_quoted": quoted, "_plain": plain})
+    return split.withColumns({name: F.nullif(value, F.lit("")) for name, value in values.items()})
 
 
 def _from_gbk(content: Column) -> Column:

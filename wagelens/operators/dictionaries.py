@@ -15,9 +15,9 @@ from wagelens.functions import location
 from wagelens.functions.skills import searched_text
 from wagelens.functions.text import contains_any, strip, stripped_lines, substrings
 from wagelens.operators.lookup import Lookup
-from wagelens.operators.parsing import with_computed
+from wagelens.operators.parsing import with_city, with_computed
 from wagelens.sources.schemas import posting_key
-from wagelens.vocabulary import COMPANY_WORDS, UNKNOWN_CITY
+from wagelens.vocabulary import COMPANY_WORDS, UNKNOWN_CITY, CleaningRules
 
 # The most entries that are compiled into a plan. Each costs one search of every text.
 INLINE_ENTRIES = 500
@@ -34,15 +34,15 @@ def posting_skills(cleaned: DataFrame, skill_terms: DataFrame) -> DataFrame:
     kept = [*posting_key(cleaned), "avg_salary"]
     terms = usable_terms(skill_terms)
     texts = with_computed(cleaned, text=searched_text(F.col("title"), F.col("raw_text"))).select(*kept, "text")
-    none = F.array().cast("array<string>")
+    no_skill = F.lit(None).cast("string")
     entries = _short_list(terms)
     if entries is None:
         found = find_terms(texts, terms.distinct()).groupBy(*kept).agg(F.collect_set("skill").alias("skills"))
         matched = cleaned.select(*kept).join(found, kept, "left")
     else:
-        names, spellings = (F.lit([row[name] for row in entries]).cast("array<string>") for name in ("skill", "term"))
-        matched = texts.withColumn("skills", F.filter(names, lambda _, index: F.col("text").contains(spellings[index])))
-    return matched.select(*kept, F.sort_array(F.array_distinct(F.coalesce("skills", none))).alias("skills"))
+        mentions = (F.when(F.col("text").contains(term), skill) for skill, term in _without_implied(entries))
+        matched = texts.withColumn("skills", F.array_except(F.array(no_skill, *mentions), F.array(no_skill)))
+    return matched.select(*kept, F.sort_array(F.coalesce("skills", F.array())).alias("skills"))
 
 
 def with_listed_city(
@@ -53,9 +53,8 @@ def with_listed_city(
     entries = _short_list(names)
     if entries is None:
         return _with_joined_city(postings, names.groupBy("term").agg(F.min("city_id").alias("city_id")), company_words)
-    cities = list(dict.fromkeys(row.term for row in sorted(entries, key=lambda row: row.city_id)))
-    lines = postings.withColumn("_line", location.location_line(F.col("raw_text"), cities, company_words))
-    return lines.withColumn("city", location.line_city(F.col("_line"), cities)).drop("_line")
+    cities = dict.fromkeys(row.term for row in sorted(entries, key=lambda row: row.city_id))
+    return with_city(postings, CleaningRules(tuple(cities), tuple(company_words)), "city")
 
 
 def find_terms(texts: DataFrame, entries: DataFrame) -> DataFrame:
@@ -76,6 +75,15 @@ def _short_list(entries: DataFrame) -> list[Row] | None:
     return rows if len(rows) <= INLINE_ENTRIES else None
 
 
+def _without_implied(entries: list[Row]) -> list[Row]:
+    """Each entry once, less those like MySQL for SQL, which can only match where a shorter one does."""
+    return [
+        entry
+        for entry in dict.fromkeys(entries)
+        if not any(other.skill == entry.skill and other != entry and other.term in entry.term for other in entries)
+    ]
+
+
 def _with_joined_city(postings: DataFrame, names: DataFrame, company_words: Sequence[str]) -> DataFrame:
     key = list(posting_key(postings))
     line, prefix, term = F.col("text"), F.col("prefix"), F.col("term")

@@ -17,7 +17,7 @@ from wagelens.functions.requirements import degree_label, experience_band
 from wagelens.operators import pay_counts
 from wagelens.operators.dictionaries import with_listed_city
 from wagelens.operators.ordering import top_rows, with_rank, with_rank_among_few
-from wagelens.operators.parsing import with_computed, with_location
+from wagelens.operators.parsing import with_district
 from wagelens.operators.skills import skill_premium
 from wagelens.sources.scratch import materialize
 from wagelens.vocabulary import ANY_DEGREE, DEFAULT_RULES, CleaningRules
@@ -55,9 +55,7 @@ def listed_city_ranking(cleaned: DataFrame, city_names: DataFrame, rules: Cleani
 
 def district_ranking(cleaned: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Each city's districts by descending mean pay."""
-    located = with_location(cleaned, rules).withColumnRenamed("district", "_district")
-    in_districts = with_computed(located, district=F.col("_district")).where(F.col("district").isNotNull())
-    districts = _pay_by_place(in_districts, ["city_clean", "district"])
+    districts = _pay_by_place(with_district(cleaned, rules).dropna(subset="district"), ["city_clean", "district"])
     return with_rank(districts, [F.desc("mean_pay"), "district"], ["city_clean"])
 
 

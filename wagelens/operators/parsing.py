@@ -2,11 +2,16 @@
 
 A costly intermediate, such as the match of a regular expression, gets a column of its own before it is used.
 Spark then computes it once per row, and not at all if no later step asks for what follows from it.
+
+The expressions take thousands of calls into the JVM to build, so each parser builds its steps once. Streams
+would otherwise pay for that in every batch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
+from itertools import chain, zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +22,9 @@ from wagelens.vocabulary import DEFAULT_RULES, SKILLS, CleaningRules
 
 PAY_COLUMNS = ("min_salary", "max_salary", "avg_salary")
 
+# Lists of named columns, each of which may use the columns of the lists before it.
+Steps = list[list[Column]]
+
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Like ``withColumns``, for costly columns that will be filtered on.
@@ -25,70 +33,116 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     would run a parser dozens of times per row. It does not do that to the output of a generator, so the
     columns come out of a one-element ``inline``. Filters on other columns still reach the scan.
     """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.drop(*columns).select("*", F.inline(F.array(values)))
+    return _add(rows, [_computed(**columns)], list(columns))
 
 
 def with_pay(postings: DataFrame, source: str = "salary") -> DataFrame:
-    """Add monthly ``min_salary``, ``max_salary`` and ``avg_salary`` in yuan, and the ``salary_form`` they came from."""
-    text, first, second = F.col(source), F.col("_first"), F.col("_second")
-    left, right = salary.pay_ends(first, second)
-    figures = postings.withColumns({"_first": salary.first_figure(text), "_second": salary.second_figure(text)})
-    pay = salary.pay_columns(F.col("_left"), F.col("_right"))
-    return (
-        with_computed(figures, _left=left, _right=right)
-        .withColumns({**pay, "salary_form": salary.salary_form(text, first, second)})
-        .drop("_first", "_second", "_left", "_right")
-    )
+    """Add monthly ``min_salary``, ``max_salary`` and ``avg_salary`` in yuan, and the text's ``salary_form``."""
+    return _add(postings, _pay_steps(source), [*PAY_COLUMNS, "salary_form"], "_first", "_second", "_left", "_right")
 
 
 def with_repaired_salary(rows: DataFrame, source: str = "ocr_salary", target: str = "salary") -> DataFrame:
     """Add the recognised salary text without its noise and with a lost hyphen restored; null if it is unusable."""
-    text, intact, digits = F.col("_text"), F.col("_intact"), F.col("_digits")
-    steps = (
-        rows.withColumn("_text", salary.without_noise(F.col(source)))
-        .withColumn("_intact", salary.intact_range(text))
-        .withColumn("_digits", F.when(intact.isNull(), salary.leading_thousands(text)))
-        .withColumn("_value", to_number(digits))
-    )
-    repaired = F.coalesce(intact, salary.restore_hyphen(text, digits, F.col("_value")))
-    return with_computed(steps, **{target: repaired}).drop("_text", "_intact", "_digits", "_value")
-
-
-def with_location(postings: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Add ``city_clean`` and ``district``, read from the bottom of the card upwards."""
-    line = F.col("_line")
-    return (
-        postings.withColumn("_line", location.location_line(F.col("raw_text"), rules.cities, rules.company_words))
-        .withColumns(
-            {
-                "city_clean": location.line_city(line, rules.cities),
-                "district": location.line_district(line, rules.cities),
-            }
-        )
-        .drop("_line")
-    )
+    return _add(rows, _repair_steps(source, target), [target], "_text", "_intact", "_digits", "_value")
+
+
+def with_city(postings: DataFrame, rules: CleaningRules = DEFAULT_RULES, target: str = "city_clean") -> DataFrame:
+    """Add the city, read from the bottom of the card upwards."""
+    return _add(postings, _city_steps(rules, target), [target], "_line")
+
+
+def with_district(postings: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Add ``city_clean`` and the ``district`` that follows it on the same line, if any."""
+    district = _computed(district=location.line_district(F.col("_line"), rules.cities))
+    return _add(postings, [*_city_steps(rules, "city_clean"), district], ["city_clean", "district"], "_line")
 
 
 def with_experience(postings: DataFrame) -> DataFrame:
     """Add ``exp_years``, the years of experience that the card asks for."""
-    return (
-        postings.withColumn("_span", requirements.experience_span(F.col("raw_text")))
-        .withColumn("exp_years", requirements.span_midpoint(F.col("_span")))
-        .drop("_span")
-    )
+    return _add(postings, _experience_steps(), ["exp_years"], "_span")
 
 
 def with_degree(postings: DataFrame) -> DataFrame:
     """Add ``degree_value``, the code of the degree that the card asks for."""
-    return postings.withColumn("degree_value", requirements.required_degree(F.col("raw_text")))
+    return _add(postings, _degree_steps(), ["degree_value"])
 
 
 def with_skill_flags(postings: DataFrame, names: Sequence[str] = SKILLS) -> DataFrame:
     """Add one flag per skill that says whether the title or the card mentions it."""
-    return (
-        postings.drop(*map(skills.flag_column, names))
-        .withColumn("_searched", skills.searched_text(F.col("title"), F.col("raw_text")))
-        .select("*", *skills.skill_flags(F.col("_searched"), names))
-        .drop("_searched")
-    )
+    return _add(postings, _skill_steps(tuple(names)), list(map(skills.flag_column, names)), "_searched")
+
+
+def with_card_details(postings: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Add city, experience, degree and skill flags together, in as few projections as each needs alone."""
+    parsers = (_city_steps(rules, "city_clean"), _experience_steps(), _degree_steps(), _skill_steps(rules.skills))
+    steps = [list(chain(*level)) for level in zip_longest(*parsers, fillvalue=[])]
+    added = ["city_clean", "exp_years", "degree_value", *map(skills.flag_column, rules.skills)]
+    return _add(postings, steps, added, "_line", "_span", "_searched")
+
+
+def _add(rows: DataFrame, steps: Steps, added: Sequence[str], *intermediates: str) -> DataFrame:
+    rows = rows.drop(*added)
+    for step in steps:
+        rows = rows.select("*", *step)
+    return rows.drop(*intermediates)
+
+
+def _named(**columns: Column) -> list[Column]:
+    return [column.alias(name) for name, column in columns.items()]
+
+
+def _computed(**columns: Column) -> list[Column]:
+    return [F.inline(F.array(F.struct(*_named(**columns))))]
+
+
+@cache
+def _pay_steps(source: str) -> Steps:
+    text, first, second = F.col(source), F.col("_first"), F.col("_second")
+    left, right = salary.pay_ends(first, second)
+    pay = salary.pay_columns(F.col("_left"), F.col("_right"))
+    return [
+        _named(_first=salary.first_figure(text), _second=salary.second_figure(text)),
+        _computed(_left=left, _right=right),
+        _named(**pay, salary_form=salary.salary_form(text, first, second)),
+    ]
+
+
+@cache
+def _repair_steps(source: str, target: str) -> Steps:
+    text, intact, digits = F.col("_text"), F.col("_intact"), F.col("_digits")
+    return [
+        _named(_text=salary.without_noise(F.col(source))),
+        _named(_intact=salary.intact_range(text)),
+        _named(_digits=F.when(intact.isNull(), salary.leading_thousands(text))),
+        _named(_value=to_number(digits)),
+        _computed(**{target: F.coalesce(intact, salary.restore_hyphen(text, digits, F.col("_value")))}),
+    ]
+
+
+@cache
+def _city_steps(rules: CleaningRules, target: str) -> Steps:
+    return [
+        _named(_line=location.location_line(F.col("raw_text"), rules.cities, rules.company_words)),
+        _named(**{target: location.line_city(F.col("_line"), rules.cities)}),
+    ]
+
+
+@cache
+def _experience_steps() -> Steps:
+    return [
+        _named(_span=requirements.experience_span(F.col("raw_text"))),
+        _named(exp_years=requirements.span_midpoint(F.col("_span"))),
+    ]
+
+
+@cache
+def _degree_steps() -> Steps:
+    return [_named(degree_value=requirements.required_degree(F.col("raw_text")))]
+
+
+@cache
+def _skill_steps(names: tuple[str, ...]) -> Steps:
+    return [
+        _named(_searched=skills.searched_text(F.col("title"), F.col("raw_text"))),
+        skills.skill_flags(F.col("_searched"), names),
+    ]

@@ -64,7 +64,7 @@ class CleanedTable:
 
     def unreadable_files(self) -> DataFrame:
         """The delivered files that gave this table no postings, with the reason as ``status``."""
-        return read_or_empty(self.spark, self.unreadable_path, UNREADABLE_SCHEMA).drop(folders.BATCH_COLUMN)
+        return read_or_empty(self.spark, self.unreadable_path, UNREADABLE_SCHEMA)
 
     def revise(self, arrived: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> RevisionCounts:
         """Insert, replace and remove postings. Revisions that are stale or already applied write nothing."""

@@ -7,14 +7,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wagelens.model.forest import SalaryModel
 from wagelens.model.prediction import predict
-from wagelens.streaming.runtime import Schedule
+from wagelens.streaming.runtime import Schedule, write_batch
 
 ANSWER_SCHEMA = "profile_id bigint, unseen_city boolean, unseen_degree boolean, monthly_pay bigint, annual_pay bigint"
 
 
 def start_predicting(profiles: DataFrame, schedule: Schedule, output: str, model: SalaryModel) -> StreamingQuery:
-    """Append one pay estimate per arriving profile, all from the same loaded model.
+    """Append one pay estimate per arriving profile, all from the same loaded model."""
 
-    Spark's file sink records the files of each finished batch, so readers see every answer exactly once.
-    """
-    return schedule.writer(predict(model, profiles).drop("predicted_pay")).format("parquet").start(output)
+    def answer(batch: DataFrame, batch_no: int) -> None:
+        write_batch(predict(model, batch).drop("predicted_pay"), output, batch_no)
+
+    return schedule.each_batch(profiles, answer)
