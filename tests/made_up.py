@@ -34,8 +34,9 @@ _PLACES = [
     *["南京市·甲区", "南京 · 甲区 ", "\u3000南京·", "江苏·南京", "上海或北京", "南京大学·甲区", "·南京", "远程", "", "南砚州·丙区", "砚州"],
 ]
 _SALARIES = [
-    *["2140K14新", "812K", "46K", "120K", "105K", "4020K", "0812K", "00812K", "15K-25K", "1.5-2K", "８-１４k", "8 -\u30009K"],
-    *["8500-12001", "1001-9000", "1000-2000", "40-60K", "1-3K", "1-2K", "60-80K", "8000", "9" * 30 + "K", "面议", "", None],
+    *["2140K14新", "812K", "46K", "120K", "105K", "4020K", "0812K", "00812K", "15K-25K"],
+    *["1.5-2K", "８-１４k", "8 -\u30009K", "8500-12001", "1001-9000", "1000-2000"],
+    *["40-60K", "1-3K", "1-2K", "60-80K", "8000", "9" * 30 + "K", "面议", "", None],
 ]
 
 
@@ -90,7 +91,8 @@ def odd_rows(seed=7):
     rng = random.Random(seed)
 
     def any_card():
-        lines = [rng.choice(choices) for choices in (_TITLES, _SALARY_LINES, _EXPERIENCE, _DEGREES, _TAGS, _EMPLOYERS, _PLACES)]
+        kinds = (_TITLES, _SALARY_LINES, _EXPERIENCE, _DEGREES, _TAGS, _EMPLOYERS, _PLACES)
+        lines = [rng.choice(choices) for choices in kinds]
         text = rng.choice(["\n", "\n", "\n", "\r\n"]).join(line for line in lines if rng.random() > 0.08)
         return rng.choices([text, text + "\n \n", "", None], [30, 2, 1, 1])[0]
 
@@ -120,13 +122,17 @@ def odd_rows(seed=7):
             number,
             rng.choice(["南京", "南京", "南京", "北京", "南京市", "南京 ", "未知", "天津", "", None]),
             rng.choice(["本科", "本科", "大专", "硕士", "博士", "学历不限", " 本科", None]),
-            rng.choice([0.0, -0.0, 1.0, 2.5, 3.0, 3.0, 3.2, 5.0, 9.5, -0.3, -1.0, 2025.0, 1e300, math.nan, math.inf, None]),
+            rng.choice(
+                [0.0, -0.0, 1.0, 2.5, 3.0, 3.0, 3.2, 5.0, 9.5, -0.3, -1.0, 2025.0, 1e300, math.nan, math.inf, None]
+            ),
             rng.choices(skills, k=rng.randint(0, 9)) if rng.random() < 0.9 else None,
         )
 
     def any_file(number):
         text = csv_text([(0, *content()) for _ in range(rng.randint(0, 12))], rng.choice(["\n", "\r\n", "\n\n"]))
-        text = rng.choices([text, text[:-3], text + "a,b,c,d,e", text + "a,9-12K", "x" + text, ""], [12, 1, 1, 2, 1, 1])[0]
+        text = rng.choices(
+            [text, text[:-3], text + "a,b,c,d,e", text + "a,9-12K", "x" + text, ""], [12, 1, 1, 2, 1, 1]
+        )[0]
         encoding = rng.choices(["utf-8-sig", "utf-8", "gbk", "utf-16"], [4, 2, 3, 1])[0]
         return number, f"台 {number % 5}/cards.csv", text.encode(encoding, "replace")
 
@@ -141,7 +147,9 @@ def odd_rows(seed=7):
     terms += [("C++", "C++"), ("C#", ".NET"), ("BI", "Tableau"), ("Big", "hadoop"), ("Never", "a.c"), ("Blank", " ")]
     names = ["砚州", "南砚州", "北京", "南京 ", "南京", "甲区·某园", "", None, "北京", "某\n南", "(", "远程"]
     return {
-        "raw_postings": [(3 * number, *content()) for number in rng.sample(range(600), 600)] + [(-1, None, None, None, None)],
+        "raw_postings": [
+            (3 * number, *content()) for number in rng.sample(range(600), 600)
+        ] + [(-1, None, None, None, None)],
         "captured_elements": with_repeats([any_element(number) for number in range(900)]),
         "posting_revisions": with_repeats([any_revision(number) for number in range(200)]),
         "posting_files": [any_file(number) for number in range(40)],

@@ -33,7 +33,9 @@ def stated(tables, name):
 
 def assert_same_rows(actual, expected):
     """Compare DataFrames or lists of rows in any order, allowing for rounding in floats."""
-    actual, expected = (sorted(rows if isinstance(rows, list) else tuples(rows), key=_order) for rows in (actual, expected))
+    actual, expected = (
+        sorted(rows if isinstance(rows, list) else tuples(rows), key=_order) for rows in (actual, expected)
+    )
     for found, wanted in zip(actual, expected):
         assert len(found) == len(wanted) and all(map(_close, found, wanted)), f"{found!r} != {wanted!r}"
     assert len(actual) == len(expected)

@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.made_up import HEADER, csv_text, posting
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import assert_same_rows, frame, plan_of, tuples
 from wagelens.errors import MissingInputError, UnsafeLocationError
 from wagelens.operators import deliveries
 from wagelens.operators.cleaning import clean
 from wagelens.plans.files import queries
 from wagelens.sources import csv_files, schemas
 
-AWKWARD = ['"', '""', ",", "\n", "\r", "\r\n", "\\", '\\"', " ", "\t", "#", "\0", "NA", "null", "南", "😀", csv_files.BYTE_ORDER_MARK]
+AWKWARD = ['"', '""', ",", "\n", "\r", "\r\n", "\\", '\\"', " ", "\t", "#", "\0"]
+AWKWARD += ["NA", "null", "南", "😀", csv_files.BYTE_ORDER_MARK]
 
 
 def expected_report(files):
@@ -51,21 +52,29 @@ def test_delivered_files_are_read_like_a_character_by_character_reader(spark, re
 
 def test_random_junk_is_read_like_a_character_by_character_reader(spark):
     rng = random.Random(1)
-    starts = [HEADER + "\n"] * 6 + ["", "\r\n\n" + HEADER + "\r\n", HEADER, '"title",salary,city,"raw_text"\n', '"ti"tle' + HEADER[5:]]
-    junk = [rng.choice(starts) + "".join(rng.choices([*AWKWARD, "a", ",", "\n"], k=rng.randint(0, 12))) for _ in range(4000)]
+    starts = [HEADER + "\n"] * 6 + [
+        "", "\r\n\n" + HEADER + "\r\n", HEADER, '"title",salary,city,"raw_text"\n', '"ti"tle' + HEADER[5:]
+    ]
+    junk = [
+        rng.choice(starts) + "".join(rng.choices([*AWKWARD, "a", ",", "\n"], k=rng.randint(0, 12))) for _ in range(4000)
+    ]
     encodings = ["utf-8", "utf-8", "utf-8-sig", "gbk", "utf-16"]
     files = [(number, "f.csv", text.encode(rng.choice(encodings), "replace")) for number, text in enumerate(junk)]
-    opened = deliveries.open_files(frame(spark, "posting_files", files))
+    delivered = frame(spark, "posting_files", files)
     report = expected_report(files)
     assert {row[3] for row in report} == {"ok", "empty", "malformed", "bad_header", "undecodable"}
-    assert_same_rows(deliveries.file_report(opened), report)
-    assert_same_rows(deliveries.file_postings(opened), expected_postings(files))
+    assert_same_rows(deliveries.file_report(delivered), report)
+    assert_same_rows(deliveries.file_postings(delivered), expected_postings(files))
 
 
-def test_a_large_file_with_a_huge_field_is_read_whole(spark):
-    rows = [posting(number) for number in range(20_000)] + [(0, "t", "s", "c", '"引号",\r\n' * 100_000)]
-    postings = deliveries.file_postings(deliveries.open_files(frame(spark, "posting_files", [(1, "f", csv_text(rows).encode())])))
-    assert tuples(postings.agg(F.max("record_no"), F.max(F.length("raw_text")))) == [(20_001, 700_000)]
+def test_a_large_file_is_read_whole_and_dealt_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(deliveries, "LARGE_FILE_BYTES", 1 << 20)
+    rows = [posting(number, title=str(number)) for number in range(20_000)] + [(0, "t", "s", "c", '"引",\r\n' * 10**5)]
+    files = [(1, "large.csv", csv_text(rows).encode()), (2, "small.csv", csv_text(rows[:3]).encode())]
+    delivered = frame(spark, "posting_files", files)
+    for postings in (deliveries.file_postings(delivered), deliveries.Delivery.of(delivered).postings):
+        assert_same_rows(postings, expected_postings(files))
+        assert "hashpartitioning(file_id" in plan_of(postings)
 
 
 def test_awkward_values_survive_a_round_trip(spark, tmp_path):
@@ -74,7 +83,9 @@ def test_awkward_values_survive_a_round_trip(spark, tmp_path):
     rows += [(None,) * 4, (None,) * 4, tuple(HEADER.split(",")), ("t", "s", "c", "长" * 100_000)]
     expected = [tuple(value or None for value in row) for row in rows]
     output = tmp_path / "csv"
-    assert csv_files.write_csv(spark.createDataFrame(rows, schemas.POSTING_CSV).repartition(5), str(output)) == len(rows)
+    assert csv_files.write_csv(
+        spark.createDataFrame(rows, schemas.POSTING_CSV).repartition(5), str(output)
+    ) == len(rows)
     assert_same_rows(csv_files.read_csv(spark, str(output)), expected)
     parts = [part.read_bytes() for part in output.glob("*.csv")]
     assert len(parts) == 5 and all(part.startswith(codecs.BOM_UTF8 + HEADER.encode() + b"\n") for part in parts)
@@ -123,7 +134,7 @@ def test_a_folder_of_mixed_encodings_gives_the_same_rows_from_every_file(spark,
     (tmp_path / "notes.txt").write_text("not a delivery")
     files = csv_files.read_delivered_folder(spark, str(tmp_path))
     assert {name for _, name, _ in tuples(files)} == set(names)
-    assert [row[2:] for row in tuples(deliveries.file_postings(deliveries.open_files(files)))] == [rows[0][1:]] * 3
+    assert [row[2:] for row in tuples(deliveries.file_postings(files))] == [rows[0][1:]] * 3
     assert tuples(csv_files.read_delivered_folder(spark, str(tmp_path / "a.csv")).select("file_name")) == [("a.csv",)]
 
 

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from tests.made_up import posting, write_tables
 from tests.support import tuples
-from wagelens.operators import segmentation
+from wagelens.operators import discovery, segmentation
+from wagelens.plans import inputs
 from wagelens.plans.skills.queries import discover_skill_terms
+from wagelens.sources.tables import read_table
 
 FIELDS = ["港口", "门店", "票务", "光伏", "冷链", "养老"]
 ROLES = ["分析师", "专员", "顾问", "研究岗"]
@@ -53,6 +55,13 @@ def test_figures_match_a_direct_count_of_distinct_cards(proposals, market):
         assert row.premium == pytest.approx(mean(pay[True]) - mean(pay[False]), abs=1)
 
 
+def test_terms_held_out_of_the_dictionary_are_found_again(spark, sample_tables):
+    held_out = ["机器学习", "神经网络", "运筹优化", "实时计算", "电子表格", "kafka", "vba"]
+    dictionary = read_table(spark, sample_tables, "skill_terms").where(~F.lower("term").isin(held_out))
+    proposed = discovery.propose_terms(inputs.cleaned(spark, sample_tables), dictionary)
+    assert set(held_out) <= {term for (term,) in tuples(proposed.select("term"))}
+
+
 @pytest.mark.parametrize("folder", ["odd_tables", "empty_tables"])
 def test_nothing_is_proposed_without_a_strong_effect(spark, request, folder):
     assert all(abs(row.z_score) < 6 for row in discover_skill_terms(spark, request.getfixturevalue(folder)).collect())

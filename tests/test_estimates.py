@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import assert_same_rows, stated, tuples
+from tests.support import assert_same_rows, configured, stated, tuples
 from wagelens.functions.text import WHITE_SPACE
 from wagelens.operators import audit, sketches
 from wagelens.plans import inputs
@@ -51,7 +51,9 @@ def test_approximate_quantiles_are_within_one_percent_of_rank(spark, tables):
 
 
 def test_distinct_cards_are_estimated_within_five_percent(spark, tables):
-    day_of = {row[0]: row[-1].astimezone(timezone.utc).date() for row in brute_force.input_rows(tables, "captured_elements")}
+    day_of = {
+        row[0]: row[-1].astimezone(timezone.utc).date() for row in brute_force.input_rows(tables, "captured_elements")
+    }
     cards = defaultdict(list)
     for element_id, *_, text in stated(tables, "cards_to_postings")[1]:
         cards[day_of[element_id]].append(text)
@@ -79,7 +81,8 @@ def test_frequent_titles_are_found_among_far_more_titles_than_the_sketch_holds(s
     number = F.col("id")
     title = F.when(number % 1000 == 1, "just enough").when(number % 2100 == 2, "too few").when(number % 3 == 0, "hot")
     postings = spark.range(0, 600_000, numPartitions=6).select(title.otherwise(number.cast("string")).alias("title"))
-    result = tuples(sketches.frequent_titles(postings))
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        result = tuples(sketches.frequent_titles(postings))
     assert_frequent(result, dict(tuples(postings.groupBy("title").count())))
     assert {row[0] for row in result} == {"hot", "just enough"}
 
@@ -90,7 +93,9 @@ def test_review_sample_draws_five_real_rows_per_city_whatever_the_layout(spark,
     assert_same_rows([row[:3] for row in sample], sizes)
     assert len({row[3] for row in sample}) == len(sample)
     for city, _, _, *drawn in sample:
-        assert drawn in [[row[name] for name in ("posting_id", "salary", "avg_salary", "raw_text")] for row in cities[city,]]
+        assert drawn in [
+            [row[name] for name in ("posting_id", "salary", "avg_salary", "raw_text")] for row in cities[city,]
+        ]
     assert_same_rows(audit.review_sample(inputs.cleaned(spark, tables).repartition(7)), sample)
 
 

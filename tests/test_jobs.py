@@ -2,12 +2,13 @@
 
 import csv
 import logging
+import shutil
 
 import pytest
 
 from tests.made_up import card, csv_text, element, posting, revision, write_table
-from tests.support import assert_same_rows, tuples
-from wagelens.errors import MissingColumnsError, MissingInputError
+from tests.support import assert_same_rows, frame, tuples
+from wagelens.errors import MissingColumnsError, MissingInputError, UnsafeLocationError
 from wagelens.jobs import capture, cleaning, export, modelling, reports, stages
 from wagelens.model.forest import ForestSettings, SalaryModel
 from wagelens.plans.files.queries import load_and_clean_files, read_posting_files, run_all_stages
@@ -35,7 +36,9 @@ def store(spark, tmp_path):
 
 def test_capture_saves_the_first_usable_copy_of_each_card(spark, tmp_path):
     rows = [element(1, card(), "双休"), element(2, card(), "812K"), element(3, card(), "9-12K")]
-    postings = capture.save_postings(spark, write_table(tmp_path / "e.parquet", "captured_elements", rows), f"{tmp_path}/out")
+    postings = capture.save_postings(
+        spark, write_table(tmp_path / "e.parquet", "captured_elements", rows), f"{tmp_path}/out"
+    )
     assert tuples(postings) == [(2, "分析师", "8-12K", "南京·甲区", card())]
     assert tuples(read_csv(spark, f"{tmp_path}/out")) == [("分析师", "8-12K", "南京·甲区", card())]
 
@@ -51,7 +54,9 @@ def test_each_run_gets_its_own_file_up_to_the_target(spark, tmp_path):
     rows = [element(number, card(title=f"岗位{number // 2}")) for number in range(8)]
     rows += [element(20, card(title="岗位0"), run=2), element(21, card(), "双休", run=3)]
     capture.save_run_files(spark, write_table(tmp_path / "e.parquet", "captured_elements", rows), f"{tmp_path}/runs", 3)
-    saved = {run.name: [row[0] for row in tuples(read_csv(spark, str(run)))] for run in (tmp_path / "runs").glob("run_id=*")}
+    saved = {
+        run.name: [row[0] for row in tuples(read_csv(spark, str(run)))] for run in (tmp_path / "runs").glob("run_id=*")
+    }
     assert saved == {"run_id=1": ["岗位0", "岗位1", "岗位2"], "run_id=2": ["岗位0"]}
 
 
@@ -68,6 +73,15 @@ def test_merging_again_leaves_the_archive_untouched(spark, tmp_path):
     assert cleaning.clean_table(spark, str(archive), f"{tmp_path}/cleaned").stored == 3
 
 
+def test_what_a_killed_merge_left_uncommitted_is_not_stored_twice(spark, tmp_path):
+    elements = write_table(tmp_path / "e.parquet", "captured_elements", [element(1, card())])
+    capture.merge_postings(spark, elements, f"{tmp_path}/finished")
+    (addition,) = (tmp_path / "finished").iterdir()
+    shutil.copytree(addition, tmp_path / "killed" / addition.name / "_temporary/0/task_0_0000_m_000000")
+    assert capture.merge_postings(spark, elements, f"{tmp_path}/killed") == 1
+    assert PostingArchive(spark, f"{tmp_path}/killed").read().count() == 1
+
+
 def test_cleaning_reports_its_losses_and_replaces_the_table(spark, tmp_path, store):
     table = store([posting(9)])
     rows = [posting(1), posting(2), posting(3, "面议"), posting(4, "1-2K"), posting(5, "60-80K")]
@@ -108,15 +122,35 @@ def test_revisions_reach_later_jobs_and_apply_only_once(spark, tmp_path, store):
     assert tuples(store([posting(2)]).read().select("posting_id")) == [(2,)]
 
 
+def test_a_compacted_table_has_the_same_rows_and_still_ignores_stale_revisions(spark, tmp_path, store):
+    table, compacted = store([posting(1), posting(2), posting(3)]), CleanedTable(spark, f"{tmp_path}/compacted")
+    table.revise(frame(spark, "posting_revisions", [revision(1, 1, 5, "20-30K"), revision(2, 2, 5, withdrawn=True)]))
+    cleaning.compact_table(spark, table.path, compacted.path)
+    assert_same_rows(compacted.read(), table.read())
+    assert_same_rows(spark.read.parquet(compacted.path), table.read_with_revision_ids())
+    compacted.revise(frame(spark, "posting_revisions", [revision(number + 2, number, 4) for number in (1, 2, 3)]))
+    assert_same_rows(compacted.read_with_revision_ids().select("posting_id", "revision_id"), [(1, 1), (3, 5)])
+
+
+def test_no_job_overwrites_its_own_input(spark, tmp_path):
+    table = CleanedTable(spark, f"{tmp_path}/岗位 100%")
+    cleaning.clean_table(spark, write_table(tmp_path / "raw.parquet", "raw_postings", [posting(1)]), table.path)
+    for job in (cleaning.clean_table, cleaning.compact_table, export.export_table):
+        with pytest.raises(UnsafeLocationError, match="own input"):
+            job(spark, table.path, table.path + "/")
+    assert table.read().count() == 1
+
+
 def test_export_has_chinese_headers_and_applies_the_band_again(spark, tmp_path, store):
     table = store([posting(1, title=" SQL,Python "), posting(2, "30-40K")])
     counts = export.export_table(spark, table.path, f"{tmp_path}/export", CleaningRules(pay_ceiling=30000))
     assert counts == export.ExportCounts(stored=2, written=1)
     (part,) = (tmp_path / "export").glob("*.csv")
-    with part.open(encoding="utf-8-sig", newline="") as text:
-        assert list(csv.reader(text)) == [
+    text = card(title=" SQL,Python ")
+    with part.open(encoding="utf-8-sig", newline="") as lines:
+        assert list(csv.reader(lines)) == [
             ["职位名称", "城市", "学历标签", "经验要求(年)", "薪资下限", "薪资上限", "平均月薪", "技能标签", "原始描述"],
-            [" SQL,Python ", "南京", "本科", "4.0", "10000.0", "20000.0", "15000.0", "Python,SQL", card(title=" SQL,Python ")],
+            [" SQL,Python ", "南京", "本科", "4.0", "10000.0", "20000.0", "15000.0", "Python,SQL", text],
         ]
 
 
@@ -136,7 +170,9 @@ def test_an_empty_table_is_reported(spark, store, caplog):
 
 def test_jobs_refuse_a_missing_or_half_written_table(spark, tmp_path):
     (tmp_path / "half/_temporary").mkdir(parents=True)
-    jobs = [(reports.market_overview,), (reports.audit_table,), (export.export_table, "out"), (modelling.train_model, "out")]
+    jobs = [
+        (reports.market_overview,), (reports.audit_table,), (export.export_table, "out"), (modelling.train_model, "out")
+    ]
     for table in ("absent", "half"):
         for job, *outputs in jobs:
             with pytest.raises(MissingInputError):
@@ -145,8 +181,14 @@ def test_jobs_refuse_a_missing_or_half_written_table(spark, tmp_path):
 
 def test_all_stages_count_what_the_single_jobs_see(spark, odd_tables):
     cleaned = load_and_clean_files(spark, odd_tables)
-    read, stored, eligible = (rows.count() for rows in (read_posting_files(spark, odd_tables), cleaned, cleaned.where("degree_value > 0")))
-    expected = [(1, "clean", "done", read, stored), (2, "train", "done", stored, eligible), (3, "export", "done", stored, stored)]
+    read, stored, eligible = (
+        rows.count() for rows in (read_posting_files(spark, odd_tables), cleaned, cleaned.where("degree_value > 0"))
+    )
+    expected = [
+        (1, "clean", "done", read, stored),
+        (2, "train", "done", stored, eligible),
+        (3, "export", "done", stored, stored),
+    ]
     assert_same_rows(run_all_stages(spark, odd_tables), expected)
 
 

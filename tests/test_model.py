@@ -60,7 +60,9 @@ def model(spark, tables, accuracy):
 @pytest.fixture(scope="module")
 def scores(spark, tables, accuracy):
     scored = queries.score_training_rows(spark, tables).toPandas()
-    return scored.merge(stated_frame(tables, "training_rows"), on=["posting_id", "avg_salary"], how="outer", validate="1:1")
+    return scored.merge(
+        stated_frame(tables, "training_rows"), on=["posting_id", "avg_salary"], how="outer", validate="1:1"
+    )
 
 
 def test_reported_accuracy_is_that_of_the_reloaded_model(accuracy, scores, tables, model):
@@ -88,7 +90,9 @@ def test_predictions_are_the_forest_applied_to_vectors_in_catalog_order(spark, t
         (profile_id, *unseen, Vectors.dense([years if index == 0 else index in active for index in model.indexes]))
         for profile_id, years, active, *unseen in aligned
     ]
-    scored = model.forest.transform(spark.createDataFrame(vectors, ["id", "city", "degree", "features"])).drop("features")
+    scored = model.forest.transform(
+        spark.createDataFrame(vectors, ["id", "city", "degree", "features"])
+    ).drop("features")
     expected = [(*row, math.floor(row[-1]), math.floor(13 * row[-1])) for row in tuples(scored)]
     assert_same_rows(queries.predict_salaries(spark, tables), expected)
     assert_same_rows(stream_predict_salaries(spark, tables), [row[:3] + row[4:] for row in expected])
@@ -127,7 +131,10 @@ def test_uplift_is_the_difference_between_two_predictions(spark, tables, model):
 def test_degree_gains_are_differences_between_predictions(spark, tables, model, scores):
     profiles = [row for row in brute_force.input_rows(tables, "candidate_profiles") if row[1] in set(scores.city_clean)]
     pay = pd.DataFrame(
-        {code: estimates(spark, model, [(row[1], DEGREE_LABELS[code], *row[3:]) for row in profiles]) for code in (1, 2, 3)},
+        {
+            code: estimates(spark, model, [(row[1], DEGREE_LABELS[code], *row[3:]) for row in profiles])
+            for code in (1, 2, 3)
+        },
         index=[row[1] for row in profiles],
     )
     expected = [
@@ -148,8 +155,12 @@ def test_segment_errors_come_from_the_test_residuals(spark, tables, scores):
 
 
 def test_importances_cover_the_catalog_and_add_up_to_one(spark, tables, model, sample_tables):
-    ranked = sorted(queries.feature_importance(spark, tables).collect(), key=lambda row: (-row.importance, row.feature_name))
-    assert {(row.feature_index, row.feature_name) for row in ranked} == {row[:2] for row in stated(tables, "feature_catalog")[1]}
+    ranked = sorted(
+        queries.feature_importance(spark, tables).collect(), key=lambda row: (-row.importance, row.feature_name)
+    )
+    assert {
+        (row.feature_index, row.feature_name) for row in ranked
+    } == {row[:2] for row in stated(tables, "feature_catalog")[1]}
     assert [(row.rank_no, row.in_top_ten) for row in ranked] == [(n, n <= 10) for n in range(1, len(ranked) + 1)]
     assert sum(row.importance for row in ranked) == pytest.approx(1) and ranked[-1].importance >= 0
     assert tables != sample_tables or ranked[0].feature_name == "exp_years"
@@ -162,7 +173,9 @@ def test_the_split_holds_out_a_fifth_of_every_group_whatever_the_layout(spark, t
     for rows in groups:
         assert abs((rows.split_name == "test").sum() - len(rows) / 5) <= 2 * math.sqrt(len(rows))
     shuffled = queries.training_rows(spark, tables).repartition(5)
-    assert dict(tuples(shuffled.select("posting_id", split_name(shuffled)))) == dict(zip(split.posting_id, split.split_name))
+    assert dict(
+        tuples(shuffled.select("posting_id", split_name(shuffled)))
+    ) == dict(zip(split.posting_id, split.split_name))
 
 
 def test_additive_effects_solve_the_full_ridge_problem(spark, tables):
@@ -173,7 +186,9 @@ def test_additive_effects_solve_the_full_ridge_problem(spark, tables):
         line[[0, *(index + 1 for index in active)]], line[1] = 1, min(years, 10)
     penalty = 0.001 * len(encoded) * np.diag([0] + [1] * (len(names) - 1))
     solution = np.linalg.solve(design.T @ design + penalty, design.T @ [row[-1] for row in encoded])
-    assert dict(tuples(queries.additive_salary_effects(spark, tables))) == pytest.approx(dict(zip(names, solution)), abs=1e-4)
+    assert dict(
+        tuples(queries.additive_salary_effects(spark, tables))
+    ) == pytest.approx(dict(zip(names, solution)), abs=1e-4)
 
 
 def test_every_fold_beats_the_mean_of_the_other_folds(spark, sample_tables):
@@ -194,7 +209,9 @@ def test_cross_validation_finds_nothing_to_learn_in_random_pay(spark, odd_tables
 def test_deeper_trees_fit_better_and_the_best_on_validation_is_chosen(spark, sample_tables):
     depths = sorted(queries.tune_forest_depth(spark, sample_tables).collect())
     n_train = queries.train_test_split(spark, sample_tables).where("split_name = 'train'").count()
-    assert [(row.max_depth, row.n_fit + row.n_validation) for row in depths] == [(depth, n_train) for depth in (2, 4, 8, 12)]
+    assert [
+        (row.max_depth, row.n_fit + row.n_validation) for row in depths
+    ] == [(depth, n_train) for depth in (2, 4, 8, 12)]
     assert all(deeper.fit_mae < row.fit_mae for row, deeper in zip(depths, depths[1:]))
     (chosen,) = (row for row in depths if row.chosen)
     assert chosen.validation_mae == min(row.validation_mae for row in depths) and chosen.max_depth > 4
@@ -207,7 +224,9 @@ def test_the_same_postings_give_the_same_forest_in_any_layout(spark, odd_tables)
     assert sorted(tuples(prediction.predict(first, profiles))) == sorted(tuples(prediction.predict(second, profiles)))
 
 
-@pytest.mark.parametrize("learn", [evaluation.train, evaluation.cross_validate, evaluation.tune_depth, effects.additive_effects])
+@pytest.mark.parametrize(
+    "learn", [evaluation.train, evaluation.cross_validate, evaluation.tune_depth, effects.additive_effects]
+)
 def test_nine_postings_with_a_degree_are_too_few(spark, learn):
     postings = [posting(number, degree="本科" if number < 9 else "学历不限") for number in range(20)]
     with pytest.raises(TooFewRowsError):
@@ -223,7 +242,9 @@ def test_ten_equal_postings_are_enough(spark):
     assert prediction.degree_gains(model, frame(spark, "candidate_profiles", [(1, "南京", "本科", 1.0, [])])).isEmpty()
     folds = evaluation.cross_validate(rows, 12, ForestSettings(trees=1, max_depth=1)).collect()
     assert len(folds) == 12 and all((fold.mae is None) == (fold.n_test == 0) for fold in folds)
-    assert dict(tuples(effects.additive_effects(rows).where(F.abs("effect") > 1e-6))) == pytest.approx({"intercept": 15000})
+    assert dict(
+        tuples(effects.additive_effects(rows).where(F.abs("effect") > 1e-6))
+    ) == pytest.approx({"intercept": 15000})
 
 
 def test_custom_skills_and_endless_experience_survive_saving(spark, tmp_path):

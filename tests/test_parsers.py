@@ -109,7 +109,9 @@ def test_salary_text_is_repaired(spark):
 
 def test_salary_is_parsed(spark):
     parsed = parsing.with_pay(texts(spark, "salary", PAY_RANGES)).select("salary", *parsing.PAY_COLUMNS)
-    assert by_text(parsed) == {text: (*ends, sum(ends) / 2) if ends else (None,) * 3 for text, ends in PAY_RANGES.items()}
+    assert by_text(parsed) == {
+        text: (*ends, sum(ends) / 2) if ends else (None,) * 3 for text, ends in PAY_RANGES.items()
+    }
 
 
 def test_city_is_guessed_from_the_top_and_resolved_from_the_bottom(spark):
@@ -131,7 +133,9 @@ def test_skills_match_as_substrings_in_any_case(spark):
         ("", "Python", "Python"),
         (None, "Python", "无"),
     ]
-    flagged = parsing.with_skill_flags(spark.createDataFrame([case[:2] for case in cases], "title string, raw_text string"))
+    flagged = parsing.with_skill_flags(
+        spark.createDataFrame([case[:2] for case in cases], "title string, raw_text string")
+    )
     assert tuples(flagged.select("title", "raw_text", skill_tags(flagged_skills(flagged.schema)))) == cases
 
 

@@ -32,7 +32,8 @@ def as_if_large(spark, monkeypatch):
 
 
 def largest_share(rows):
-    sizes = [n for _, n in tuples(scratch.materialize(rows.withColumn("task", F.spark_partition_id())).groupBy("task").count())]
+    placed = scratch.materialize(rows.withColumn("task", F.spark_partition_id()))
+    sizes = [n for _, n in tuples(placed.groupBy("task").count())]
     return max(sizes) / sum(sizes)
 
 

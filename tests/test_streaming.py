@@ -2,6 +2,7 @@
 
 import shutil
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
@@ -54,7 +55,9 @@ def hours(n):
 
 def test_ingest_ends_with_one_accepted_copy_of_every_card(spark, tables):
     ingested = tuples(queries.stream_ingest(spark, tables))
-    accepted = {(text, element_id, *fields) for element_id, _, _, *fields, text in stated(tables, "cards_to_postings")[1]}
+    accepted = {
+        (text, element_id, *fields) for element_id, _, _, *fields, text in stated(tables, "cards_to_postings")[1]
+    }
     assert sorted(row[0] for row in ingested) == sorted({row[0] for row in accepted})
     assert set(ingested) <= accepted
 
@@ -72,6 +75,23 @@ def test_ingest_keeps_the_first_usable_copy(spark, tmp_path):
     assert_same_rows(PostingArchive(spark, job.output).read().select("source_id", "salary"), [(2, "6-7K"), (6, "8-9K")])
 
 
+def test_a_running_stream_leaves_no_scratch_files_behind(spark, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    (tmp_path / "inbox").mkdir()
+    before, archive = set(shared.rglob("*.parquet")), PostingArchive(spark, f"{tmp_path}/archive")
+    stream = read_inbox(spark, f"{tmp_path}/inbox", "captured_elements")
+    query = capture.start_ingest(stream, Schedule(f"{tmp_path}/progress", "100 milliseconds"), archive.path)
+    try:
+        for number, place in enumerate(["北京", "上海"], start=1):
+            write_table(tmp_path / "next.parquet", "captured_elements", [element(number, card(place), page=number)])
+            (tmp_path / "next.parquet").rename(tmp_path / f"inbox/{number}.parquet")
+            query.processAllAvailable()
+            assert archive.read().count() == number
+    finally:
+        query.stop()
+    assert set(shared.rglob("*.parquet")) == before
+
+
 def test_late_elements_correct_their_own_hour_and_repeats_count_once(spark, tmp_path):
     job = CrashingJob(spark, tmp_path, "captured_elements", capture.start_health)
     job.deliver(element(1, card(), hours=0.9), element(2, "菜单", css_class=None, hours=2000))
@@ -98,7 +118,9 @@ def test_totals_are_current_after_every_batch(spark, tmp_path):
 
 
 def test_each_file_is_loaded_once_and_unreadable_ones_are_listed(spark, tmp_path):
-    job, content = CrashingJob(spark, tmp_path, "posting_files", postings.start_cleaning), csv_text([posting(1)]).encode()
+    job, content = CrashingJob(
+        spark, tmp_path, "posting_files", postings.start_cleaning
+    ), csv_text([posting(1)]).encode()
     job.deliver((1, "cut.csv", content[:-2]))
     job.deliver((2, "cards.csv", content), (3, "cards.csv", content))
     table = CleanedTable(spark, job.output)
@@ -131,6 +153,13 @@ def test_a_stream_does_not_append_to_a_batch_jobs_table(spark, tmp_path):
         job.deliver()
 
 
+def test_a_new_checkpoint_cannot_overwrite_earlier_batches(spark, tmp_path):
+    job = CrashingJob(spark, tmp_path, "captured_elements", capture.start_spells)
+    job.deliver(element(1, "甲"))
+    with pytest.raises(UnsafeLocationError):
+        capture.start_spells(read_inbox(spark, f"{tmp_path}/inbox", job.table), Schedule(f"{tmp_path}/new"), job.output)
+
+
 def test_each_profile_is_answered_once(spark, tmp_path):
     rows = training_rows(clean(frame(spark, "raw_postings", [posting(number) for number in range(10)])))
     model, _ = evaluation.train(rows, ForestSettings(trees=2))

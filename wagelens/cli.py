@@ -59,7 +59,9 @@ def build_parser() -> ArgumentParser:
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(run: Callable, *locations: str, options: Sequence[type] = (), reports_rows: bool = False) -> ArgumentParser:
+    def command(
+        run: Callable, *locations: str, options: Sequence[type] = (), reports_rows: bool = False
+    ) -> ArgumentParser:
         added = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         for location in locations:
@@ -78,6 +80,7 @@ def build_parser() -> ArgumentParser:
     command(_clean, "postings", "table", options=[CleaningRules])
     command(_load, "files", "table", options=[CleaningRules])
     command(_revise, "revisions", "table", options=[CleaningRules])
+    command(_compact, "table", "target")
     command(_export, "table", "output", options=[CleaningRules])
     command(_overview, "table", reports_rows=True)
     audits = command(_audit, "table", options=[CleaningRules], reports_rows=True)
@@ -136,6 +139,11 @@ def _revise(spark: SparkSession, args: Namespace) -> None:
     cleaning.revise_table(spark, args.revisions, args.table, _chosen(CleaningRules, args))
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Write a much-revised cleaned table anew, with its revisions merged in."""
+    cleaning.compact_table(spark, args.table, args.target)
+
+
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Write the cleaned table as CSV with labels and Chinese headers."""
     export.export_table(spark, args.table, args.output, _chosen(CleaningRules, args))
@@ -208,7 +216,8 @@ def _add_options(parser: ArgumentParser, kind: type) -> None:
     """Offer each field of a settings class as an option."""
     for field in fields(kind):
         form = {"nargs": "+"} if isinstance(field.default, tuple) else {"type": type(field.default)}
-        parser.add_argument(f"--{field.name.replace('_', '-')}", default=field.default, help="default: %(default)s", **form)
+        option = "--" + field.name.replace("_", "-")
+        parser.add_argument(option, default=field.default, help="default: %(default)s", **form)
 
 
 def _chosen(kind: type[Options], args: Namespace) -> Options:

@@ -12,7 +12,7 @@ from wagelens.vocabulary import CARD_CLASS
 FULL_CARD_LINES = 6
 
 # Listings draw each salary digit with one of these private-use characters.
-_GLYPHS = "[\ue031-\ue03a]++"
+GLYPH = "[\ue031-\ue03a]"
 
 
 def has_card_class(css_class: Column) -> Column:
@@ -36,7 +36,12 @@ def card_employer(card: Column) -> Column:
     return F.get(F.slice(lines, -FULL_CARD_LINES, FULL_CARD_LINES), FULL_CARD_LINES - 2)
 
 
-def displayed_digit_counts(card: Column) -> tuple[Column, Column]:
-    """How many digits each end of the range on the card's second line has; 0 if it shows no such range."""
-    pattern = rf"\A[^\n]*+\n({_GLYPHS})-({_GLYPHS})K"
-    return F.length(F.regexp_extract(card, pattern, 1)), F.length(F.regexp_extract(card, pattern, 2))
+def displayed_salary(card: Column) -> Column:
+    """The card's second line, where the salary stands in glyphs."""
+    return F.regexp_extract(card, r"\A[^\n]*+\n([^\n]*+)", 1)
+
+
+def displayed_range(card: Column) -> tuple[Column, Column]:
+    """The glyphs of both ends if the card's second line starts with a range in thousands; otherwise empty."""
+    pattern = rf"\A[^\n]*+\n({GLYPH}++)-({GLYPH}++)K"
+    return F.regexp_extract(card, pattern, 1), F.regexp_extract(card, pattern, 2)

@@ -19,6 +19,7 @@ log = logging.getLogger(__name__)
 
 def save_postings(spark: SparkSession, elements: str, output: str) -> DataFrame:
     """Write each distinct usable card as a raw posting in CSV, and return the postings."""
+    folders.require_apart(spark, elements, output)
     postings = materialize(capture.distinct_postings(read_input(spark, elements, "captured_elements")))
     written = csv_files.write_csv(postings.select(*POSTING_FIELDS), output)
     log.info("capture: %d postings written to %s", written, output)
@@ -38,11 +39,11 @@ def save_run_files(spark: SparkSession, elements: str, output: str, target: int
 def merge_postings(spark: SparkSession, elements: str, archive: str, raw_postings: str | None = None) -> int:
     """Add the cards that the archive does not hold yet, and return their number.
 
-    An archive that does not exist yet starts from ``raw_postings``, if they are given.
+    A new archive starts from ``raw_postings``, if they are given.
     """
     table = PostingArchive(spark, archive)
     captured = read_input(spark, elements, "captured_elements")
-    if raw_postings and not folders.is_finished(spark, archive):
+    if raw_postings:
         table.start_from(read_input(spark, raw_postings, "raw_postings"))
     added = table.add_unseen(capture.distinct_postings(captured))
     log.info("merge: %d new postings added to %s", added, archive)

@@ -6,10 +6,10 @@ import logging
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
 from wagelens.operators import deliveries
 from wagelens.operators.cleaning import clean
+from wagelens.sources import folders
 from wagelens.sources.csv_files import read_delivered_folder
 from wagelens.sources.tables import read_input, read_postings, spread
 from wagelens.stores.cleaned import CleanedTable, RevisionCounts
@@ -29,8 +29,11 @@ class CleaningCounts:
     unreadable_files: int = 0
 
 
-def clean_table(spark: SparkSession, raw_postings: str, table: str, rules: CleaningRules = DEFAULT_RULES) -> CleaningCounts:
-    """Replace the cleaned table with the cleaned raw postings, in one pass without a shuffle."""
+def clean_table(
+    spark: SparkSession, raw_postings: str, table: str, rules: CleaningRules = DEFAULT_RULES
+) -> CleaningCounts:
+    """Replace the cleaned table with the cleaned raw postings, in one pass."""
+    folders.require_apart(spark, raw_postings, table)
     return _store(spread(read_postings(spark, raw_postings)), CleanedTable(spark, table), rules)
 
 
@@ -40,24 +43,33 @@ def clean_files(spark: SparkSession, files: str, table: str, rules: CleaningRule
     ``files`` is a ``posting_files`` table if it ends in ``.parquet``, and otherwise a CSV file or a folder of
     them. Unreadable files are skipped and listed with the table.
     """
+    folders.require_apart(spark, files, table)
     is_table = files.rstrip("/").endswith(".parquet")
     delivered = read_input(spark, files, "posting_files") if is_table else read_delivered_folder(spark, files)
-    opened, cleaned, seen = deliveries.open_files(spread(delivered)), CleanedTable(spark, table), Observation()
-    watched = opened.observe(seen, F.count_if(F.col("status") != deliveries.READABLE).alias("unreadable_files"))
-    counts = replace(_store(deliveries.file_postings(watched), cleaned, rules), **seen.get)
-    if counts.unreadable_files:
-        deliveries.unreadable_files(opened).write.parquet(cleaned.unreadable_path)
-        log.warning("clean: %d unreadable files, listed in %s", counts.unreadable_files, cleaned.unreadable_path)
-    return counts
+    delivery, cleaned = deliveries.Delivery.of(spread(delivered)), CleanedTable(spark, table)
+    counts = _store(delivery.postings, cleaned, rules)
+    if delivery.n_unreadable:
+        delivery.unreadable.write.parquet(cleaned.unreadable_path)
+        log.warning("clean: %d unreadable files, listed in %s", delivery.n_unreadable, cleaned.unreadable_path)
+    return replace(counts, unreadable_files=delivery.n_unreadable)
 
 
-def revise_table(spark: SparkSession, revisions: str, table: str, rules: CleaningRules = DEFAULT_RULES) -> RevisionCounts:
+def revise_table(
+    spark: SparkSession, revisions: str, table: str, rules: CleaningRules = DEFAULT_RULES
+) -> RevisionCounts:
     """Apply corrected, new and withdrawn postings to the cleaned table, cleaning only those."""
     counts = CleanedTable(spark, table).revise(read_input(spark, revisions, "posting_revisions"), rules)
     log.info("revise: %d postings inserted or replaced and %d removed in %s", counts.written, counts.removed, table)
     return counts
 
 
+def compact_table(spark: SparkSession, table: str, target: str) -> None:
+    """Write a much-revised table anew at another location, so that readers no longer have to merge."""
+    folders.require_apart(spark, table, target)
+    CleanedTable(spark, table).compact_into(CleanedTable(spark, target))
+    log.info("compact: %s can now be used in place of %s", target, table)
+
+
 def _store(postings: DataFrame, table: CleanedTable, rules: CleaningRules) -> CleaningCounts:
     tally = Observation()
     table.replace(clean(postings, rules, tally))

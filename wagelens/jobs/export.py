@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from wagelens.operators.export import export_rows, with_headers
+from wagelens.sources import folders
 from wagelens.sources.csv_files import write_csv
 from wagelens.stores.cleaned import CleanedTable
 from wagelens.vocabulary import DEFAULT_RULES, CleaningRules
@@ -25,6 +26,7 @@ class ExportCounts:
 
 def export_table(spark: SparkSession, table: str, output: str, rules: CleaningRules = DEFAULT_RULES) -> ExportCounts:
     """Replace the export with the cleaned postings under Chinese headers. Without rows, nothing is written."""
+    folders.require_apart(spark, table, output)
     cleaned = CleanedTable(spark, table).read()
     stored, written = cleaned.count(), write_csv(with_headers(export_rows(cleaned, rules)), output)
     log.info("export: %d postings stored, %d outside the pay band, %d written", stored, stored - written, written)

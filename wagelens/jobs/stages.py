@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -58,8 +59,11 @@ def run_stages(
         "train": _train(spark, table, f"{output}/model", rules, settings) if train else skipped,
         "export": _export(spark, table, f"{output}/export", rules) if export else skipped,
     }
-    report = [(number, stage, *outcome) for number, (stage, outcome) in enumerate(outcomes.items(), start=1)]
-    return spark.createDataFrame(report, _REPORT_SCHEMA)
+    report = [
+        {"stage_no": number, "stage": stage, **outcome._asdict()}
+        for number, (stage, outcome) in enumerate(outcomes.items(), start=1)
+    ]
+    return spark.createDataFrame(pa.Table.from_pylist(report), _REPORT_SCHEMA)
 
 
 def _clean(spark: SparkSession, files: str, table: str, rules: CleaningRules) -> Outcome:

@@ -69,7 +69,8 @@ def tune_depth(
         return F.max(F.when(F.col("part") == part, F.col(figure)))
 
     def try_depth(depth: int) -> DataFrame:
-        model = SalaryModel.fit(examples.table.where(F.col("part") == "fit"), catalog, replace(settings, max_depth=depth))
+        seen = examples.table.where(F.col("part") == "fit")
+        model = SalaryModel.fit(seen, catalog, replace(settings, max_depth=depth))
         return _accuracy(model, examples.table, ["fit", "validation"]).agg(
             F.lit(depth).alias("max_depth"),
             _n_total(examples),

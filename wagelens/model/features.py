@@ -84,7 +84,7 @@ class FeatureCatalog:
         return self.table.select("feature_index", "feature_name", "n_nonzero")
 
     def indexes_without_rare_cities(self, min_share: float) -> list[int]:
-        """All feature indexes but those of cities below this share of the postings, so ``1 / min_share`` cities at most."""
+        """All indexes but those of cities below this share of postings, which leaves ``1 / min_share`` at most."""
         kept = self.table.where((F.col("block") != CITY) | (F.col("n_nonzero") >= min_share * self.n_postings))
         return sorted(index for (index,) in kept.select("feature_index").collect())
 
@@ -98,9 +98,8 @@ class FeatureCatalog:
         cities = self.table.where(F.col("block") == CITY).select("level", "feature_index")
         lookup = Lookup(cities.toDF("city_clean", "city_index"), ["city_clean"], self.n_bytes)
         city, degree = F.coalesce("city_index", F.lit(UNSEEN)), self.degree_index(F.col("degree_value"))
-        return lookup.join(rows, spread_by, "left").withColumns(
-            {"city_index": city, "degree_index": degree, "unseen_city": city == UNSEEN, "unseen_degree": degree == UNSEEN}
-        )
+        flags = {"unseen_city": city == UNSEEN, "unseen_degree": degree == UNSEEN}
+        return lookup.join(rows, spread_by, "left").withColumns({"city_index": city, "degree_index": degree, **flags})
 
     def active_indexes(self) -> Column:
         """For an aligned row, the ascending indexes of the indicators that are 1."""

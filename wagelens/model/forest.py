@@ -35,12 +35,13 @@ class ForestSettings:
     """The size of the forest.
 
     Each extra level of depth costs a pass and up to doubles the nodes. A leaf must hold ``min_leaf_share`` of the
-    postings, so the model does not grow with the table.
+    postings, so the model does not grow with the table, and on a small table at least ``min_leaf_postings``.
     """
 
     trees: int = 200
     max_depth: int = 10
     min_leaf_share: float = 0.002
+    min_leaf_postings: int = 3
     seed: int = DEFAULT_SEED
 
 
@@ -76,17 +77,18 @@ class SalaryModel:
             .groupBy(*catalog.inputs)
             .agg((F.round(2 * pay_counts.mean()) / 2).alias("label"), pay_counts.n_postings().alias("weight"))
         )
-        leaf_postings = max(1.0, settings.min_leaf_share * catalog.n_postings)
+        leaf_postings = max(settings.min_leaf_postings, settings.min_leaf_share * catalog.n_postings)
         pieces, found = materialize_measured(_in_pieces(combinations, leaf_postings), n=F.count("*"))
         if not found["n"]:
             raise TooFewRowsError("no postings are left to fit on")
         tasks = max(MIN_FIT_TASKS, math.ceil(found["n"] / ROWS_PER_FIT_TASK))
         laid_out = pieces.repartition(tasks, *catalog.inputs).sortWithinPartitions(*catalog.inputs, "piece")
-        indexes = catalog.indexes_without_rare_cities(settings.min_leaf_share)
+        leaf_share = leaf_postings / catalog.n_postings
+        indexes = catalog.indexes_without_rare_cities(leaf_share)
         regressor = RandomForestRegressor(
             numTrees=settings.trees,
             maxDepth=settings.max_depth,
-            minWeightFractionPerNode=settings.min_leaf_share,
+            minWeightFractionPerNode=leaf_share,
             seed=settings.seed,
             weightCol="weight",
             featureSubsetStrategy="all",

@@ -8,13 +8,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wagelens.functions.cards import displayed_digit_counts
 from wagelens.functions.sampling import DEFAULT_SEED, uniform_draw
 from wagelens.functions.text import text_digest
 from wagelens.operators import pay_counts
 from wagelens.operators.market import ALL
 from wagelens.operators.ordering import top_rows, with_rank_among_few
-from wagelens.operators.parsing import with_computed
 from wagelens.sources.schemas import posting_key
 from wagelens.sources.scratch import materialize
 from wagelens.vocabulary import ANY_DEGREE, DEFAULT_RULES, CleaningRules
@@ -87,21 +85,6 @@ def duplicate_bias(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def glyph_mismatches(cleaned: DataFrame) -> DataFrame:
-    """Postings whose parsed pay cannot be what the card shows, such as 46K for a range of two single digits."""
-
-    def digits_in_thousands(pay: str) -> Column:
-        return F.length(F.floor(F.col(pay) / 1000).cast("string"))
-
-    low_digits, high_digits = displayed_digit_counts(F.col("raw_text"))
-    shaped = with_computed(cleaned, low_digits=low_digits, high_digits=high_digits).where(F.col("low_digits") > 0)
-    return shaped.where(
-        (F.col("min_salary") == F.col("max_salary"))
-        | (F.col("low_digits") != digits_in_thousands("min_salary"))
-        | (F.col("high_digits") != digits_in_thousands("max_salary"))
-    ).select(*posting_key(cleaned), "salary", "min_salary", "max_salary", "low_digits", "high_digits")
-
-
 def latest_postings(cleaned: DataFrame, n: int = 5) -> DataFrame:
     """The last ``n`` postings in load order, with their resolved city beside their card."""
     key = posting_key(cleaned)

@@ -47,7 +47,8 @@ def accepted_sightings(elements: DataFrame) -> DataFrame:
 
 def select_cards(elements: DataFrame) -> DataFrame:
     """Each job card of each page, once."""
-    return card_sightings(elements).select("element_id", "run_id", "page_id", "text", "ocr_salary", "found_by").distinct()
+    cards = card_sightings(elements)
+    return cards.select("element_id", "run_id", "page_id", "text", "ocr_salary", "found_by").distinct()
 
 
 def accepted_cards(elements: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def run_yield(elements: DataFrame) -> DataFrame:
         .groupBy("run_id", "digest")
         .agg(F.count("*").alias("sightings"), F.min("element_id").alias("first_id"))
     )
-    seen = _pages(elements).groupBy("run_id").agg(F.count("*").alias("n_pages"), F.sum("n_elements").alias("n_elements"))
+    seen = _pages(elements).select("run_id", F.lit(1).alias("n_pages"), "n_elements")
     outcomes = texts.select(
         "run_id",
         sightings.alias("n_cards"),

@@ -41,5 +41,6 @@ def clean(postings: DataFrame, rules: CleaningRules = DEFAULT_RULES, tally: Obse
 
 def _read_cards(paid: DataFrame, input_columns: list[str], rules: CleaningRules) -> DataFrame:
     own = [*POSTING_FIELDS, *PARSED_COLUMNS, *map(flag_column, rules.skills)]
-    parsed = parsing.with_card_details(paid, rules).withColumns(dict.fromkeys(["city", "real_city"], F.col("city_clean")))
+    city = F.col("city_clean")
+    parsed = parsing.with_card_details(paid, rules).withColumns({"city": city, "real_city": city})
     return parsed.select(*(name for name in input_columns if name not in own), *own)

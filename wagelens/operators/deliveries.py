@@ -6,6 +6,8 @@ whole. So the records are cut out with ``regexp_extract_all``, in the task that
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +15,11 @@ from pyspark.sql import functions as F
 from wagelens.operators.parsing import with_computed
 from wagelens.sources.csv_files import BYTE_ORDER_MARK
 from wagelens.sources.schemas import POSTING_FIELDS
+from wagelens.sources.scratch import materialize_measured
 
 READABLE = "ok"
+# The records of a larger file are dealt over all cores, so that one task does not parse and clean them alone.
+LARGE_FILE_BYTES = 16 << 20
 
 _IN_QUOTES = r'(?:[^"]++|"")*+'
 _PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
@@ -26,7 +31,57 @@ _NEXT_RECORD = rf"\G(?:\r?\n)*+(?!\z)(?:({_RECORD})(?:\r?\n|\z)|(?s:.++))"
 _NEXT_FIELD = rf'\G(?:"({_IN_QUOTES})")?+([^,]*+),'
 
 
-def open_files(files: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class Delivery:
+    """Delivered files that have been checked: their postings, and the files that give none and why."""
+
+    postings: DataFrame
+    unreadable: DataFrame
+    n_unreadable: int
+
+    @classmethod
+    def of(cls, files: DataFrame) -> Delivery:
+        """Check the files now. Their postings are read when they are used."""
+        is_unreadable = F.col("status") != READABLE
+        notable, found = materialize_measured(
+            _opened(files).where(is_unreadable | F.col("is_large")).drop("records"),
+            unreadable=F.count_if(is_unreadable),
+            large=F.count_if("is_large"),
+        )
+        unreadable = notable.where(is_unreadable).drop("is_large")
+        return cls(_postings(files, any_large=found["large"] > 0), unreadable, found["unreadable"])
+
+
+def file_report(files: DataFrame) -> DataFrame:
+    """Encoding, status and number of records of each file."""
+    n_records = F.coalesce(F.array_size("records"), F.lit(0)).cast("long")
+    return _opened(files).withColumn("n_records", n_records).drop("records", "is_large")
+
+
+def file_postings(files: DataFrame) -> DataFrame:
+    """The raw postings in the readable files, keyed by ``file_id`` and ``record_no``. Empty fields are null."""
+    return _postings(files, any_large=files.where(_is_large()).count() > 0)
+
+
+def _is_large() -> Column:
+    return F.length("file_bytes") > LARGE_FILE_BYTES
+
+
+def _postings(files: DataFrame, any_large: bool) -> DataFrame:
+    def records_of(chosen: DataFrame) -> DataFrame:
+        return _opened(chosen).select("file_id", F.posexplode("records").alias("position", "record"))
+
+    if any_large:
+        tasks = files.sparkSession.sparkContext.defaultParallelism
+        dealt = records_of(files.where(_is_large())).repartition(tasks, "file_id", "position")
+        records = records_of(files.where(~_is_large())).union(dealt)
+    else:
+        records = records_of(files)
+    postings = _with_fields(records, F.col("record")).withColumn("record_no", F.col("position") + 1)
+    return postings.select("file_id", "record_no", *POSTING_FIELDS)
+
+
+def _opened(files: DataFrame) -> DataFrame:
     """One row per file with its ``file_encoding``, its ``status`` and, if it is readable, its data ``records``."""
     as_utf8, is_utf8, gbk_text = F.col("file_bytes").cast("string"), F.col("_is_utf8"), F.col("_gbk_text")
     decoded = files.withColumn("_is_utf8", F.is_valid_utf8(as_utf8)).withColumn(
@@ -50,28 +105,12 @@ def open_files(files: DataFrame) -> DataFrame:
             "file_name",
             F.when(is_utf8, "utf-8").when(found.isNotNull(), "gbk").alias("file_encoding"),
             "status",
+            _is_large().alias("is_large"),
             F.when(F.col("status") == READABLE, F.slice(found, 2, F.size(found))).alias("records"),
         )
     )
 
 
-def file_report(opened: DataFrame) -> DataFrame:
-    """Encoding, status and number of records of each opened file."""
-    return opened.withColumn("n_records", F.coalesce(F.array_size("records"), F.lit(0)).cast("long")).drop("records")
-
-
-def unreadable_files(opened: DataFrame) -> DataFrame:
-    """The opened files that give no postings, with the reason as ``status``."""
-    return opened.where(F.col("status") != READABLE).drop("records")
-
-
-def file_postings(opened: DataFrame) -> DataFrame:
-    """The raw postings in the opened files, keyed by ``file_id`` and ``record_no``. Empty fields are null."""
-    records = opened.select("file_id", F.posexplode("records").alias("position", "record"))
-    postings = _with_fields(records, F.col("record")).withColumn("record_no", F.col("position") + 1)
-    return postings.select("file_id", "record_no", *POSTING_FIELDS)
-
-
 def _with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add a record's four values. Each is what stood inside quotes, if anything, followed by the plain rest."""
     quoted, plain = (F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_FIELD), part) for part in (1, 2))

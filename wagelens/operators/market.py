@@ -121,7 +121,9 @@ def top_employers(cleaned: DataFrame, n: int = 10) -> DataFrame:
     cities = employers.groupBy("city_clean").agg(F.sum("n_postings").alias("n_in_city"))
     leaders = top_rows(employers.dropna(subset="employer"), n, [F.desc("n_postings"), "employer"], ["city_clean"])
     share = (F.col("n_postings") / F.col("n_in_city")).alias("city_share")
-    return leaders.join(cities, "city_clean").select("city_clean", "employer", "n_postings", share, "mean_pay", "rank_no")
+    return leaders.join(cities, "city_clean").select(
+        "city_clean", "employer", "n_postings", share, "mean_pay", "rank_no"
+    )
 
 
 def weekly_trend(cleaned: DataFrame) -> DataFrame:

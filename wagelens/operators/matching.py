@@ -60,7 +60,8 @@ def best_postings(cleaned: DataFrame, profiles: DataFrame, n: int = 3) -> DataFr
     """Per profile, the ``n`` best-paid postings of its city that ask for no more than it has.
 
     "No other skills" becomes an equality by trying each subset of the profile's flagged skills, and "no higher
-    degree" by listing a posting under every degree that satisfies it.
+    degree" by listing a posting under every degree that satisfies it. The subsets double with each flagged
+    skill that a profile has, which suits a short list of flags like the built-in nine.
     """
     key, flags = posting_key(cleaned), flagged_skills(cleaned.schema)
     best_first = [F.desc("avg_salary"), *key]

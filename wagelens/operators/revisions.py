@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagelens.operators.cleaning import in_pay_band, parse_postings
+from wagelens.operators.lookup import Lookup
 from wagelens.operators.ordering import top_rows
 from wagelens.vocabulary import DEFAULT_RULES, CleaningRules
 
@@ -22,10 +23,15 @@ def newest(revisions: DataFrame) -> DataFrame:
     return top_rows(revisions, 1, [F.desc(name) for name in VERSION], ["posting_id"]).drop("rank_no")
 
 
-def newer_than(revisions: DataFrame, changes: DataFrame) -> DataFrame:
-    """Of at most one revision per posting, those that are newer than all of that posting's ``changes``."""
-    applied = changes.groupBy("posting_id").agg(F.max(F.struct(*VERSION)).alias("applied"))
-    compared = revisions.join(applied, "posting_id", "left")
+def still_to_apply(revisions: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each posting's latest revision, if it is newer than all of the posting's applied ``versions``.
+
+    Only the versions of the revised postings are shuffled; the rest of the history is just scanned.
+    """
+    revised = Lookup.of(revisions.select("posting_id").distinct(), ["posting_id"])
+    history = revised.join(versions, ["revision_id"], "left_semi")
+    applied = history.groupBy("posting_id").agg(F.max(F.struct(*VERSION)).alias("applied"))
+    compared = newest(revisions).join(applied, "posting_id", "left")
     return compared.where(F.col("applied").isNull() | (F.struct(*VERSION) > F.col("applied"))).drop("applied")
 
 
@@ -37,7 +43,7 @@ def as_changes(revisions: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Da
 
 def apply_changes(cleaned: DataFrame, changes: DataFrame) -> DataFrame:
     """The cleaned postings after the changes, with the ``revision_id`` that each row comes from, if any."""
-    columns = ["posting_id", "revision_id", *(name for name in cleaned.columns if name != "posting_id")]
+    columns = list(dict.fromkeys(["posting_id", "revision_id", *cleaned.columns]))
     untouched = cleaned.join(changes.select("posting_id").distinct(), "posting_id", "left_anti")
     revised = newest(changes).where("live").select(*columns)
     return untouched.unionByName(revised, allowMissingColumns=True).select(*columns)

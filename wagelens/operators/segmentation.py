@@ -25,7 +25,7 @@ MIN_COMPOUND_LIFT = 5.0
 
 
 def learn_words(runs: DataFrame, n_texts: int, min_count: int) -> DataFrame:
-    """The words, of two characters or more, that occur at least ``min_count`` times in the runs of ``n_texts`` texts."""
+    """The words of two characters or more that occur at least ``min_count`` times in ``n_texts`` texts."""
     neighbours = (
         _strings(runs)
         .unpivot(["word", "weight"], ["before", "after"], "side", "neighbour")
@@ -60,7 +60,7 @@ def segment(runs: DataFrame, words: DataFrame) -> DataFrame:
 
 
 def _strings(runs: DataFrame) -> DataFrame:
-    """Every string of a run that could be a ``word``, with its ``start`` and the characters ``before`` and ``after``."""
+    """Every possible ``word`` of a run, with its ``start`` and the characters ``before`` and ``after`` it."""
     characters, start, length = F.col("characters"), F.col("start"), F.col("length")
     return (
         with_computed(runs, characters=F.split("run", ""))

@@ -12,9 +12,11 @@ from wagelens.operators.market import ALL
 from wagelens.operators.parsing import with_computed
 
 QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9}
+# Title sketches are merged in two steps, first by this many tasks, so that no task reads them all.
+SKETCH_MERGERS = 256
 
 
-def pay_quantiles(cleaned: DataFrame, rank_error: float = 0.001) -> DataFrame:
+def pay_quantiles(cleaned: DataFrame, rank_error: float = 0.0025) -> DataFrame:
     """Pay quantiles per city and for the whole market, each off by at most ``rank_error`` of the group's rows."""
     estimates = F.percentile_approx("avg_salary", list(QUANTILES.values()), math.ceil(1 / rank_error))
     groups = cleaned.rollup("city_clean").agg(F.count("*").alias("n_postings"), estimates.alias("estimates"))
@@ -31,9 +33,13 @@ def frequent_titles(postings: DataFrame, min_share: float = 0.001) -> DataFrame:
     """
     tracked, reported, cut = math.ceil(14 / min_share), math.ceil(2 / min_share), 0.75 * min_share
     titled = with_computed(postings, job_title=F.lower(strip(F.col("title")))).where(F.col("job_title") != "")
-    leaders = F.call_function("approx_top_k", F.col("job_title"), F.lit(reported), F.lit(tracked))
+    leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})")
     return (
-        titled.agg(leaders.alias("leaders"), F.count("*").alias("n_total"))
+        titled.groupBy(F.spark_partition_id() % SKETCH_MERGERS)
+        .agg(F.expr(f"approx_top_k_accumulate(job_title, {tracked})").alias("sketch"), F.count("*").alias("n"))
+        # An ungrouped merge would make an empty task emit a sketch without a type, on which Spark fails.
+        .groupBy(F.lit(ALL))
+        .agg(leaders.alias("leaders"), F.sum("n").alias("n_total"))
         .select(F.inline("leaders").alias("job_title", "n_estimate"), "n_total")
         .where(F.col("n_estimate") >= cut * F.col("n_total"))
     )

@@ -47,7 +47,8 @@ def first_n_postings(spark: SparkSession, tables: str) -> DataFrame:
 def merge_new_postings(spark: SparkSession, tables: str) -> DataFrame:
     """The raw postings after adding the captured cards whose text they did not hold."""
     archive = PostingArchive(spark, new_folder(spark, "archive"))
-    jobs.merge_postings(spark, table_path(tables, "captured_elements"), archive.path, table_path(tables, "raw_postings"))
+    elements, earlier = table_path(tables, "captured_elements"), table_path(tables, "raw_postings")
+    jobs.merge_postings(spark, elements, archive.path, earlier)
     return archive.read()
 
 

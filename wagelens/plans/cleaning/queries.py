@@ -15,7 +15,7 @@ from wagelens.sources.tables import table_path
 
 def resolve_city(spark: SparkSession, tables: str) -> DataFrame:
     """Each posting's city, read from the bottom of its card and not from an employer's name."""
-    return parsing.with_location(inputs.raw(spark, tables)).select("posting_id", "city_clean")
+    return parsing.with_city(inputs.raw(spark, tables)).select("posting_id", "city_clean")
 
 
 def parse_salary(spark: SparkSession, tables: str) -> DataFrame:

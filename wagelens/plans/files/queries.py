@@ -18,12 +18,12 @@ from wagelens.stores.cleaned import CleanedTable
 
 def read_posting_files(spark: SparkSession, tables: str) -> DataFrame:
     """The raw postings in the delivered files, whether these are UTF-8 or GBK."""
-    return deliveries.file_postings(deliveries.open_files(read_table(spark, tables, "posting_files")))
+    return deliveries.file_postings(read_table(spark, tables, "posting_files"))
 
 
 def posting_file_check(spark: SparkSession, tables: str) -> DataFrame:
     """Each delivered file's encoding, whether it can be read, and how many records it holds."""
-    return deliveries.file_report(deliveries.open_files(read_table(spark, tables, "posting_files")))
+    return deliveries.file_report(read_table(spark, tables, "posting_files"))
 
 
 def load_and_clean_files(spark: SparkSession, tables: str) -> DataFrame:

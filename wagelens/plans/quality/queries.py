@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wagelens.functions.requirements import degree_label
 from wagelens.jobs.reports import audit_table
 from wagelens.model.examples import is_eligible
-from wagelens.operators import audit, cleaning_reports, outliers
+from wagelens.operators import audit, cleaning_reports, glyphs, outliers
 from wagelens.operators.parsing import with_pay
 from wagelens.plans import inputs
 from wagelens.sources.tables import table_path
@@ -72,7 +72,17 @@ def salary_rule_conflicts(spark: SparkSession, tables: str) -> DataFrame:
 
 def salary_glyph_mismatch(spark: SparkSession, tables: str) -> DataFrame:
     """Misread salaries that pass cleaning, caught by the shape of the card's salary line."""
-    return audit.glyph_mismatches(inputs.cleaned(spark, tables))
+    return glyphs.shape_mismatches(inputs.cleaned(spark, tables))
+
+
+def salary_glyph_digits(spark: SparkSession, tables: str) -> DataFrame:
+    """Which digit each glyph of the displayed salaries stands for, by a vote of the recognised salaries."""
+    return glyphs.glyph_digits(inputs.raw(spark, tables))
+
+
+def salary_glyph_corrections(spark: SparkSession, tables: str) -> DataFrame:
+    """Salaries that recognition lost or misread, restored by decoding the card's own salary line."""
+    return glyphs.salary_corrections(inputs.raw(spark, tables))
 
 
 def duplicate_bias_by_city(spark: SparkSession, tables: str) -> DataFrame:

@@ -21,6 +21,11 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def batch_folder(table: str, batch_no: int) -> str:
+    """Where a stream puts one batch of a table."""
+    return f"{table}/{BATCH_COLUMN}={batch_no}"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     files, location = locate(spark, path)
@@ -51,14 +56,32 @@ def fingerprint(spark: SparkSession, path: str) -> tuple[int, int, int]:
     return content.getLength(), content.getFileCount(), files.getFileStatus(location).getModificationTime()
 
 
+def require_apart(spark: SparkSession, source: str, output: str) -> None:
+    """Fail if replacing the output would remove the source."""
+    source_path, output_path = (qualified(spark, path) + "/" for path in (source, output))
+    if source_path.startswith(output_path):
+        raise UnsafeLocationError(f"{output} holds the job's own input; choose another place")
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its scheme and without a closing slash."""
+    files, location = locate(spark, path)
+    return files.makeQualified(location).toString().rstrip("/")
+
+
 def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces earlier output at the path.
 
-    It refuses a path that holds anything else, so a mistyped argument cannot cost anyone their files.
+    It refuses a path that Spark did not write, so that a mistyped argument does not cost anyone their files.
     """
-    spark = rows.sparkSession
-    files, location = locate(spark, path)
-    occupied = files.exists(location) and files.listStatusIterator(location).hasNext()
-    if occupied and not any(exists(spark, f"{path}/{marker}") for marker in (_FINISHED, _INTERRUPTED)):
+    if not _is_free_or_output(rows.sparkSession, path):
         raise UnsafeLocationError(f"{path} holds something other than a job's earlier output; choose another place")
     return rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+
+
+def _is_free_or_output(spark: SparkSession, path: str) -> bool:
+    files, location = locate(spark, path)
+    if not files.exists(location) or any(exists(spark, f"{path}/{marker}") for marker in (_FINISHED, _INTERRUPTED)):
+        return True
+    entries = files.listStatusIterator(location)
+    return not entries.hasNext() or entries.next().getPath().getName().startswith(("part-", ".part-"))

@@ -1,14 +1,16 @@
 """Intermediate results, kept as Parquet in the cluster's shared checkpoint folder.
 
 A written table outlives any executor, is computed once however many steps read it, and cuts the lineage of
-what follows. Each application works in a folder of its own, which is removed when the application ends.
+what follows. Each application makes a folder of its own for them, which is removed when the application ends.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from typing import Any
 
@@ -19,10 +21,26 @@ from wagelens.sources import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_application_folders: dict[tuple[str, str], str] = {}
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
+
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path that all executors can reach and that lasts as long as the application."""
-    return f"{_application_folder(spark.sparkContext.applicationId, _shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    """An unused path that all executors can reach."""
+    return f"{_block_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """Give a block a new scratch folder and remove it afterwards, so that a stream can run for months."""
+    path = new_folder(spark, "block")
+    token = _block_folder.set(path)
+    try:
+        yield
+    finally:
+        _block_folder.reset(token)
+        files, own_folder = folders.locate(spark, path)
+        files.delete(own_folder, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -33,26 +51,31 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like ``materialize``, and also return aggregates over all rows, taken while they are written."""
+    """Like ``materialize``, and also return aggregates over all rows.
+
+    They are taken by the tasks that write the rows, so they cost no pass and count a retried task once.
+    """
     observation = Observation()
     stored = materialize(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
     return stored, observation.get
 
 
+def _application_folder(spark: SparkSession) -> str:
+    application, shared = spark.sparkContext.applicationId, _shared_folder(spark)
+    if (application, shared) not in _application_folders:
+        path = f"{shared}/wagelens-{application}-{uuid.uuid4().hex}"
+        files, own_folder = folders.locate(spark, path)
+        files.mkdirs(own_folder)
+        files.deleteOnExit(own_folder)
+        _application_folders[application, shared] = path
+    return _application_folders[application, shared]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if shared:
         return shared.rstrip("/")
     if context.master == "local" or context.master.startswith("local["):
-        return Path(tempfile.gettempdir()).as_uri()
+        return f"file://{Path(tempfile.gettempdir()).as_posix()}"
     raise UnsafeLocationError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-
-
-@cache
-def _application_folder(application_id: str, shared: str) -> str:
-    path = f"{shared}/wagelens-{application_id}-{uuid.uuid4().hex}"
-    files, location = folders.locate(SparkSession.active(), path)
-    files.mkdirs(location)
-    files.deleteOnExit(location)
-    return path

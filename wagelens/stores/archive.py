@@ -1,24 +1,31 @@
 """The stored table of raw postings, to which captures add the cards that it does not hold yet.
 
 Each row carries a digest of its card, so finding out what is new reads 32 bytes per stored posting and no
-text. New postings are appended and stored rows never change. The table is its own memory: after a stop,
-adding the same capture again inserts exactly what is still missing.
+text. Stored rows never change. The table is its own memory: after a stop, adding the same capture again
+inserts exactly what is still missing.
+
+Every addition gets a partition of its own. Appending to a shared folder would also publish whatever a killed
+job had left uncommitted there, and those postings would then be stored twice.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagelens.functions.text import text_digest
+from wagelens.operators.lookup import Lookup
 from wagelens.sources import folders
 from wagelens.sources.schemas import POSTING_CSV, POSTING_FIELDS
 from wagelens.sources.scratch import materialize_measured
 from wagelens.sources.tables import read_or_empty
 
-_SCHEMA = f"origin string, source_id bigint, {POSTING_CSV}, text_digest binary"
+_SCHEMA = f"origin string, source_id bigint, {POSTING_CSV}, text_digest binary, addition string"
+# What one digest takes in a broadcast, with its share of the hash table.
+_BYTES_PER_DIGEST = 100
 
 
 @dataclass(frozen=True)
@@ -29,21 +36,28 @@ class PostingArchive:
     path: str
 
     def start_from(self, raw_postings: DataFrame) -> None:
-        """Make earlier postings the whole table, repeats included, with origin ``stored``."""
-        folders.replacing(_archived(raw_postings, "stored", "posting_id"), self.path).parquet(self.path)
+        """Store earlier postings, repeats included, with origin ``stored``, unless that has been done."""
+        folder = f"{self.path}/addition=first"
+        if not folders.is_finished(self.spark, folder):
+            folders.replacing(_archived(raw_postings, "stored", "posting_id"), folder).parquet(folder)
 
     def add_unseen(self, captured: DataFrame) -> int:
-        """Append those of the distinct captured postings whose card is new, and return their number."""
-        known = self._rows().select("text_digest").distinct()
-        unseen = _archived(captured, "captured", "element_id").join(known, "text_digest", "left_anti")
-        new, counted = materialize_measured(unseen, n=F.count("*"))
-        if counted["n"]:
-            new.write.mode("append").parquet(self.path)
-        return counted["n"]
+        """Add those of the distinct captured postings whose card is new, and return their number.
+
+        The capture's digests are looked up in the archive, not the other way round, so a small capture does not
+        make a large archive shuffle.
+        """
+        arrived, n_arrived = _counted(_archived(captured, "captured", "element_id"))
+        repeats = _digests(arrived, n_arrived).join(self._rows(), ["source_id"], "left_semi")
+        known, n_known = _counted(repeats.select("text_digest").distinct())
+        if n_arrived > n_known:
+            unseen = _digests(known, n_known).join(arrived, ["source_id"], "left_anti").select(*arrived.columns)
+            unseen.write.parquet(f"{self.path}/addition=capture-{uuid.uuid4().hex}")
+        return n_arrived - n_known
 
     def read(self) -> DataFrame:
         """All postings; none if nothing has been stored yet."""
-        return self._rows().drop("text_digest")
+        return self._rows().drop("text_digest", "addition")
 
     def _rows(self) -> DataFrame:
         return read_or_empty(self.spark, self.path, _SCHEMA)
@@ -56,3 +70,12 @@ def _archived(postings: DataFrame, origin: str, id_column: str) -> DataFrame:
         *POSTING_FIELDS,
         text_digest(F.col("raw_text")).alias("text_digest"),
     )
+
+
+def _counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    stored, measured = materialize_measured(rows, n=F.count("*"))
+    return stored, measured["n"]
+
+
+def _digests(stored: DataFrame, n_rows: int) -> Lookup:
+    return Lookup(stored.select("text_digest"), ["text_digest"], n_rows * _BYTES_PER_DIGEST)

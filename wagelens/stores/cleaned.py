@@ -3,6 +3,7 @@
 The folder holds the rows of the last full cleaning, or those that a stream has appended. Revisions do not
 rewrite them: their changes are appended under ``_revisions`` and merged in on reading. Applying revisions
 therefore never touches the bulk of the table, and an interrupted write cannot damage anything that was stored.
+When many changes have gathered, compaction writes the merged rows out as a new table.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from wagelens.sources.scratch import materialize_measured
 from wagelens.sources.tables import read_or_empty
 from wagelens.vocabulary import DEFAULT_RULES, CleaningRules
 
-UNREADABLE_SCHEMA = "file_id bigint, file_name string, file_encoding string, status string"
+_VERSION_SCHEMA = "posting_id bigint, revision_id bigint, revised_at timestamp"
+_UNREADABLE_SCHEMA = "file_id bigint, file_name string, file_encoding string, status string"
 
 
 @dataclass(frozen=True)
@@ -47,15 +49,18 @@ class CleanedTable:
     def _changes_path(self) -> str:
         return f"{self.path}/_revisions/changes"
 
+    @property
+    def _versions_path(self) -> str:
+        return f"{self.path}/_revisions/versions"
+
     def replace(self, cleaned: DataFrame) -> None:
         """Make these rows the whole table. Earlier rows, revisions and reports go."""
         folders.replacing(cleaned, self.path).parquet(self.path)
 
     def read(self) -> DataFrame:
         """The current rows. The files are listed once, so every use of the result sees the same state."""
-        if folders.exists(self.spark, self._changes_path):
-            return self.read_with_revision_ids().drop("revision_id")
-        return self._base()
+        is_revised = folders.exists(self.spark, self._changes_path)
+        return (self.read_with_revision_ids() if is_revised else self._base()).drop("revision_id")
 
     def read_with_revision_ids(self) -> DataFrame:
         """The current rows, each with the ``revision_id`` that it comes from, or null."""
@@ -64,14 +69,13 @@ class CleanedTable:
 
     def unreadable_files(self) -> DataFrame:
         """The delivered files that gave this table no postings, with the reason as ``status``."""
-        return read_or_empty(self.spark, self.unreadable_path, UNREADABLE_SCHEMA)
+        return read_or_empty(self.spark, self.unreadable_path, _UNREADABLE_SCHEMA)
 
     def revise(self, arrived: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> RevisionCounts:
         """Insert, replace and remove postings. Revisions that are stale or already applied write nothing."""
         base = self._base()
-        require_columns(base, ["posting_id"], "a table that takes revisions")
         applied = self._changes(base)
-        fresh = revisions.newer_than(revisions.newest(arrived), applied)
+        fresh = revisions.still_to_apply(arrived, self._versions(base, applied))
         changes, counts = materialize_measured(
             revisions.as_changes(fresh, rules).select(*applied.columns),
             written=F.count_if("live"),
@@ -81,12 +85,29 @@ class CleanedTable:
             changes.write.mode("append").parquet(self._changes_path)
         return RevisionCounts(**counts)
 
+    def compact_into(self, target: CleanedTable) -> None:
+        """Write the current rows as another table with nothing left to merge; it still knows stale revisions."""
+        base = self._base()
+        changes = self._changes(base)
+        target.replace(revisions.apply_changes(base, changes))
+        versions = revisions.newest(self._versions(base, changes))
+        folders.replacing(versions, target._versions_path).parquet(target._versions_path)
+
     def _base(self) -> DataFrame:
-        streamed = folders.is_finished(self.spark, f"{self.path}/{folders.BATCH_COLUMN}=0")
+        streamed = folders.is_finished(self.spark, folders.batch_folder(self.path, 0))
         if not streamed:
             folders.require_finished(self.spark, self.path, "cleaned table")
         return self.spark.read.parquet(self.path).drop(folders.BATCH_COLUMN)
 
     def _changes(self, base: DataFrame) -> DataFrame:
-        bookkeeping = StructType.fromDDL("revision_id bigint, revised_at timestamp, live boolean")
-        return read_or_empty(self.spark, self._changes_path, StructType([*base.schema, *bookkeeping]))
+        require_columns(base, ["posting_id"], "a table that takes revisions")
+        bookkeeping = StructType.fromDDL(f"{_VERSION_SCHEMA}, live boolean")
+        content = (field for field in base.schema if field.name not in bookkeeping.names)
+        return read_or_empty(self.spark, self._changes_path, StructType([*bookkeeping, *content]))
+
+    def _versions(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        """Which revisions have been applied: those of the changes, and those compacted into the base rows."""
+        if "revision_id" in base.columns:
+            folders.require_finished(self.spark, self._versions_path, "record of compacted revisions")
+        compacted = read_or_empty(self.spark, self._versions_path, _VERSION_SCHEMA)
+        return compacted.unionByName(changes.select(*compacted.columns))

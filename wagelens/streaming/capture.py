@@ -64,6 +64,7 @@ def start_spells(elements: DataFrame, schedule: Schedule, output: str) -> Stream
 
     The state holds element ids only. Each batch adds its stints to the output and rewrites nothing.
     """
+    schedule.require_own(elements.sparkSession, output)
     cards = elements.where(has_card_class(F.col("css_class")) & F.col("text").isNotNull())
     sightings = cards.select("element_id", "text", "captured_at").dropDuplicates(["element_id"])
     return schedule.each_batch(sightings, lambda batch, batch_no: write_batch(spells.stints(batch), output, batch_no))

@@ -4,13 +4,11 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wagelens.errors import UnsafeLocationError
-from wagelens.operators import deliveries
 from wagelens.operators.cleaning import clean
+from wagelens.operators.deliveries import Delivery
 from wagelens.operators.market import segment_totals
 from wagelens.sources import folders
 from wagelens.stores.cleaned import CleanedTable
@@ -22,32 +20,33 @@ log = logging.getLogger(__name__)
 TOTALS_SCHEMA = "city_clean string, degree_value int, n_postings bigint, mean_pay double, top_pay double"
 
 
-def start_cleaning(files: DataFrame, schedule: Schedule, table: str, rules: CleaningRules = DEFAULT_RULES) -> StreamingQuery:
+def start_cleaning(
+    files: DataFrame, schedule: Schedule, table: str, rules: CleaningRules = DEFAULT_RULES
+) -> StreamingQuery:
     """Append the cleaned postings of each arriving file to a cleaned table, and list unreadable files with it."""
-    if folders.is_finished(files.sparkSession, table):
-        raise UnsafeLocationError(f"{table} was written by a batch job; a stream needs a table of its own")
+    schedule.require_own(files.sparkSession, table)
     unreadable_path = CleanedTable(files.sparkSession, table).unreadable_path
 
     def load(batch: DataFrame, batch_no: int) -> None:
-        opened, skipped = deliveries.open_files(batch).persist(), Observation()
-        try:
-            write_batch(clean(deliveries.file_postings(opened), rules), table, batch_no)
-            unreadable = deliveries.unreadable_files(opened).observe(skipped, F.count("*").alias("n"))
-            write_batch(unreadable, unreadable_path, batch_no)
-        finally:
-            opened.unpersist()
-        if skipped.get["n"]:
-            log.warning("clean: %d unreadable files in batch %d, see %s", skipped.get["n"], batch_no, unreadable_path)
+        delivery = Delivery.of(batch)
+        write_batch(clean(delivery.postings, rules), table, batch_no)
+        if delivery.n_unreadable:
+            write_batch(delivery.unreadable, unreadable_path, batch_no)
+            log.warning("clean: %d more unreadable files, listed in %s", delivery.n_unreadable, unreadable_path)
 
     return schedule.each_batch(files, load)
 
 
-def start_totals(postings: DataFrame, schedule: Schedule, output: str, rules: CleaningRules = DEFAULT_RULES) -> StreamingQuery:
+def start_totals(
+    postings: DataFrame, schedule: Schedule, output: str, rules: CleaningRules = DEFAULT_RULES
+) -> StreamingQuery:
     """Publish the number, mean pay and top pay of the postings so far, per city and degree."""
     return schedule.publish_totals(segment_totals(clean(postings, rules)), output)
 
 
-def start_revising(revisions: DataFrame, schedule: Schedule, table: str, rules: CleaningRules = DEFAULT_RULES) -> StreamingQuery:
+def start_revising(
+    revisions: DataFrame, schedule: Schedule, table: str, rules: CleaningRules = DEFAULT_RULES
+) -> StreamingQuery:
     """Apply revisions to the cleaned table as they arrive.
 
     The table records which revision each posting is at, removed ones included, so the query needs no state

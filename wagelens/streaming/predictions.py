@@ -14,6 +14,7 @@ ANSWER_SCHEMA = "profile_id bigint, unseen_city boolean, unseen_degree boolean,
 
 def start_predicting(profiles: DataFrame, schedule: Schedule, output: str, model: SalaryModel) -> StreamingQuery:
     """Append one pay estimate per arriving profile, all from the same loaded model."""
+    schedule.require_own(profiles.sparkSession, output)
 
     def answer(batch: DataFrame, batch_no: int) -> None:
         write_batch(predict(model, batch).drop("predicted_pay"), output, batch_no)

@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wagelens.sources import folders
+from wagelens.errors import UnsafeLocationError
+from wagelens.sources import folders, scratch
 from wagelens.sources.tables import INPUT_SCHEMAS
 
 
@@ -22,14 +23,20 @@ class Schedule:
     checkpoint: str
     every: str | None = None
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """A writer for the stream with this checkpoint and trigger."""
-        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return stream.writeStream.option("checkpointLocation", self.checkpoint).trigger(**trigger)
+    def require_own(self, spark: SparkSession, output: str) -> None:
+        """Refuse to start a new query on an output that has rows: its batch numbers would replace them."""
+        has_rows = any(folders.is_finished(spark, path) for path in (output, folders.batch_folder(output, 0)))
+        if has_rows and not folders.exists(spark, f"{self.checkpoint}/offsets"):
+            raise UnsafeLocationError(f"{output} was not written under the checkpoint {self.checkpoint}")
 
     def each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Hand each batch and its number to a function. After a stop, the last batch may be handed over again."""
-        return self.writer(stream).foreachBatch(handle).start()
+
+        def handle_and_tidy(batch: DataFrame, batch_no: int) -> None:
+            with scratch.short_lived(batch.sparkSession):
+                handle(batch, batch_no)
+
+        return self._writer(stream).foreachBatch(handle_and_tidy).start()
 
     def publish_totals(self, totals: DataFrame, path: str) -> StreamingQuery:
         """Replace the table at the path with a streaming aggregate's current rows after each batch."""
@@ -37,7 +44,11 @@ class Schedule:
         def publish(current: DataFrame, _: int) -> None:
             folders.replacing(current, path).parquet(path)
 
-        return self.writer(totals).outputMode("complete").foreachBatch(publish).start()
+        return self._writer(totals).outputMode("complete").foreachBatch(publish).start()
+
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+        return stream.writeStream.option("checkpointLocation", self.checkpoint).trigger(**trigger)
 
 
 def read_inbox(spark: SparkSession, inbox: str, name: str) -> DataFrame:
@@ -48,5 +59,5 @@ def read_inbox(spark: SparkSession, inbox: str, name: str) -> DataFrame:
 
 def write_batch(rows: DataFrame, path: str, batch_no: int) -> None:
     """Add rows to a table as the partition of one batch, so that a batch written twice is there once."""
-    folder = f"{path}/{folders.BATCH_COLUMN}={batch_no}"
+    folder = folders.batch_folder(path, batch_no)
     folders.replacing(rows, folder).parquet(folder)
