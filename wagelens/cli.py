@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from typing import TypeVar
 
+from pyspark.errors import AnalysisException, IllegalArgumentException
 from pyspark.sql import DataFrame, SparkSession
 
 from wagelens.errors import WagelensError
@@ -47,7 +48,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         args.run(SparkSession.getActiveSession() or open_session(args.master), args)
-    except WagelensError as error:
+    except (WagelensError, AnalysisException, IllegalArgumentException) as error:
         log.error("%s", error)
         return 1
     return 0

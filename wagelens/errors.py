@@ -18,4 +18,4 @@ class TooFewRowsError(WagelensError, ValueError):
 
 
 class UnsafeLocationError(WagelensError, ValueError):
-    """Writing to a location would destroy other data or be invisible to executors."""
+    """Using a location would destroy or overlook data."""

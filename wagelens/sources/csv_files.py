@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from wagelens.errors import UnsafeLocationError
 from wagelens.sources import folders, schemas
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -12,6 +13,9 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # A group with more records than this is written by several tasks, to files whose names sort in record order.
 RECORDS_PER_TASK = 1_000_000
 
+# What Java calls the file-name encoding of the POSIX locale.
+_ASCII_NAMES = ("ANSI_X3.4-1968", "US-ASCII")
+
 # The line separator is fixed because a detected CRLF would also be rewritten inside quoted fields.
 _DIALECT = {
     "header": True,
@@ -59,9 +63,13 @@ def read_delivered_folder(spark: SparkSession, path: str) -> DataFrame:
     """Present the ``.csv`` files under a folder as ``posting_files`` rows, to be decoded and checked one by one.
 
     A file's id is a hash of its relative path. Each file becomes one value, so it must stay below 2 GB.
+    Spark does not list files of zero bytes.
     """
     folders.require(spark, path, "delivered files")
     files, location = folders.locate(spark, path)
+    name_encoding = spark._jvm.java.lang.System.getProperty("sun.jnu.encoding")
+    if files.getScheme() == "file" and name_encoding in _ASCII_NAMES:
+        raise UnsafeLocationError("start Spark in a UTF-8 locale, or it silently skips local files with Chinese names")
     root = files.makeQualified(location if files.getFileStatus(location).isDirectory() else location.getParent())
     name = F.substr("path", F.lit(len(root.toString().rstrip("/")) + 2))
     found = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]")
