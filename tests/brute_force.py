@@ -48,7 +48,8 @@ def _split_records(text):
         if quoted and not char:
             return None
         if quoted and pair == '""':
-            value, at = value + '"', at + 1
+            value += '"'
+            at += 1
         elif quoted:
             quoted = char != '"'
             value += char if quoted else ""

@@ -5,7 +5,6 @@ import csv
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.made_up import HEADER, csv_text, posting

@@ -11,6 +11,8 @@ from tests.support import assert_same_rows, frame, tuples
 from wagelens.errors import MissingColumnsError, MissingInputError, UnsafeLocationError
 from wagelens.jobs import capture, cleaning, export, modelling, reports, stages
 from wagelens.model.forest import ForestSettings, SalaryModel
+from wagelens.operators.cleaning import rules_of
+from wagelens.operators.export import export_rows
 from wagelens.plans.files.queries import load_and_clean_files, read_posting_files, run_all_stages
 from wagelens.sources.csv_files import read_csv
 from wagelens.stores.archive import PostingArchive
@@ -132,6 +134,18 @@ def test_a_compacted_table_has_the_same_rows_and_still_ignores_stale_revisions(s
     assert_same_rows(compacted.read_with_revision_ids().select("posting_id", "revision_id"), [(1, 1), (3, 5)])
 
 
+def test_later_jobs_follow_the_rules_that_a_table_was_cleaned_by(spark, tmp_path):
+    rules = CleaningRules(cities=["甲区"], skills=["分析"], pay_ceiling=90000)
+    table, compacted = CleanedTable(spark, f"{tmp_path}/cleaned"), CleanedTable(spark, f"{tmp_path}/compacted")
+    raw = write_table(tmp_path / "raw.parquet", "raw_postings", [posting(1, "60-80K")])
+    cleaning.clean_table(spark, raw, table.path, rules)
+    table.revise(frame(spark, "posting_revisions", [revision(1, 2, 0, "70-90K")]))
+    table.compact_into(compacted)
+    assert rules_of(compacted.read()) == rules
+    exported = export_rows(compacted.read()).select("city_clean", "avg_salary", "skill_tags")
+    assert_same_rows(exported, [("甲区", 70000.0, "分析"), ("甲区", 80000.0, "分析")])
+
+
 def test_no_job_overwrites_its_own_input(spark, tmp_path):
     table = CleanedTable(spark, f"{tmp_path}/岗位 100%")
     cleaning.clean_table(spark, write_table(tmp_path / "raw.parquet", "raw_postings", [posting(1)]), table.path)
@@ -143,7 +157,7 @@ def test_no_job_overwrites_its_own_input(spark, tmp_path):
 
 def test_export_has_chinese_headers_and_applies_the_band_again(spark, tmp_path, store):
     table = store([posting(1, title=" SQL,Python "), posting(2, "30-40K")])
-    counts = export.export_table(spark, table.path, f"{tmp_path}/export", CleaningRules(pay_ceiling=30000))
+    counts = export.export_table(spark, table.path, f"{tmp_path}/export", band=(2000, 30000))
     assert counts == export.ExportCounts(stored=2, written=1)
     (part,) = (tmp_path / "export").glob("*.csv")
     text = card(title=" SQL,Python ")

@@ -1,5 +1,7 @@
 """Every query that SQL can state gives the same rows in Spark as its statement gives in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_same_rows, stated
@@ -9,12 +11,14 @@ from wagelens.plans.catalog import named_queries
 QUERIES = named_queries()
 
 
-@pytest.mark.parametrize("folder", ["sample_tables", "odd_tables", "empty_tables"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in statements.names()])
-def test_query_matches_its_statement(spark, request, name, folder):
-    tables = request.getfixturevalue(folder)
-    columns, expected = stated(tables, name)
-    result = QUERIES[name](spark, tables)
-    assert result.columns == columns
-    assert_same_rows(result, expected)
-    assert expected or folder == "empty_tables"
+def test_query_matches_its_statement(spark, sample_tables, odd_tables, empty_tables, name):
+    def compare_on(tables):
+        columns, expected = stated(tables, name)
+        result = QUERIES[name](spark, tables)
+        assert result.columns == columns
+        assert_same_rows(result, expected)
+        assert expected or tables == empty_tables
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(compare_on, [sample_tables, odd_tables, empty_tables]))

@@ -36,7 +36,7 @@ STREAMS = {
     "spells": ("captured_elements", capture_streams.start_spells, False),
     "load": ("posting_files", posting_streams.start_cleaning, True),
     "totals": ("raw_postings", posting_streams.start_totals, True),
-    "revise": ("posting_revisions", posting_streams.start_revising, True),
+    "revise": ("posting_revisions", posting_streams.start_revising, False),
     "predict": ("candidate_profiles", start_predicting, False),
 }
 
@@ -80,13 +80,14 @@ def build_parser() -> ArgumentParser:
     command(_merge, "elements", "archive").add_argument("--start-from", help="raw postings for a new archive")
     command(_clean, "postings", "table", options=[CleaningRules])
     command(_load, "files", "table", options=[CleaningRules])
-    command(_revise, "revisions", "table", options=[CleaningRules])
+    command(_revise, "revisions", "table")
     command(_compact, "table", "target")
-    command(_export, "table", "output", options=[CleaningRules])
+    exports = command(_export, "table", "output")
+    exports.add_argument("--band", nargs=2, type=float, metavar=("FLOOR", "CEILING"), help="a narrower pay band")
     command(_overview, "table", reports_rows=True)
-    audits = command(_audit, "table", options=[CleaningRules], reports_rows=True)
+    audits = command(_audit, "table", reports_rows=True)
     audits.add_argument("--postings", help="raw postings in which to count outliers")
-    command(_train, "table", "model", options=[ForestSettings, CleaningRules], reports_rows=True)
+    command(_train, "table", "model", options=[ForestSettings], reports_rows=True)
     command(_predict, "profiles", "model", reports_rows=True)
 
     estimates = command(_estimate, "model", "city", reports_rows=True)
@@ -137,7 +138,7 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 
 def _revise(spark: SparkSession, args: Namespace) -> None:
     """Apply corrected, new and withdrawn postings to the cleaned table."""
-    cleaning.revise_table(spark, args.revisions, args.table, _chosen(CleaningRules, args))
+    cleaning.revise_table(spark, args.revisions, args.table)
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
@@ -147,7 +148,7 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Write the cleaned table as CSV with labels and Chinese headers."""
-    export.export_table(spark, args.table, args.output, _chosen(CleaningRules, args))
+    export.export_table(spark, args.table, args.output, args.band)
 
 
 def _overview(spark: SparkSession, args: Namespace) -> None:
@@ -157,14 +158,12 @@ def _overview(spark: SparkSession, args: Namespace) -> None:
 
 def _audit(spark: SparkSession, args: Namespace) -> None:
     """Check the cleaned table's degrees, outliers and pay order."""
-    figures = reports.audit_table(spark, args.table, args.postings, _chosen(CleaningRules, args))
-    _report(figures.orderBy("measure", "subject"), args)
+    _report(reports.audit_table(spark, args.table, args.postings).orderBy("measure", "subject"), args)
 
 
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Train, evaluate and save the salary model."""
-    settings, rules = _chosen(ForestSettings, args), _chosen(CleaningRules, args)
-    _report(modelling.train_model(spark, args.table, args.model, settings, rules), args)
+    _report(modelling.train_model(spark, args.table, args.model, _chosen(ForestSettings, args)), args)
 
 
 def _predict(spark: SparkSession, args: Namespace) -> None:
@@ -222,8 +221,7 @@ def _add_options(parser: ArgumentParser, kind: type) -> None:
 
 
 def _chosen(kind: type[Options], args: Namespace) -> Options:
-    values = (getattr(args, field.name) for field in fields(kind))
-    return kind(*(tuple(value) if isinstance(value, list) else value for value in values))
+    return kind(*(getattr(args, field.name) for field in fields(kind)))
 
 
 def _report(rows: DataFrame, args: Namespace) -> None:

@@ -54,11 +54,9 @@ def clean_files(spark: SparkSession, files: str, table: str, rules: CleaningRule
     return replace(counts, unreadable_files=delivery.n_unreadable)
 
 
-def revise_table(
-    spark: SparkSession, revisions: str, table: str, rules: CleaningRules = DEFAULT_RULES
-) -> RevisionCounts:
-    """Apply corrected, new and withdrawn postings to the cleaned table, cleaning only those."""
-    counts = CleanedTable(spark, table).revise(read_input(spark, revisions, "posting_revisions"), rules)
+def revise_table(spark: SparkSession, revisions: str, table: str) -> RevisionCounts:
+    """Apply corrected, new and withdrawn postings to the cleaned table, cleaning only those, by its own rules."""
+    counts = CleanedTable(spark, table).revise(read_input(spark, revisions, "posting_revisions"))
     log.info("revise: %d postings inserted or replaced and %d removed in %s", counts.written, counts.removed, table)
     return counts
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -11,7 +12,6 @@ from wagelens.operators.export import export_rows, with_headers
 from wagelens.sources import folders
 from wagelens.sources.csv_files import write_csv
 from wagelens.stores.cleaned import CleanedTable
-from wagelens.vocabulary import DEFAULT_RULES, CleaningRules
 
 log = logging.getLogger(__name__)
 
@@ -24,11 +24,11 @@ class ExportCounts:
     written: int
 
 
-def export_table(spark: SparkSession, table: str, output: str, rules: CleaningRules = DEFAULT_RULES) -> ExportCounts:
+def export_table(spark: SparkSession, table: str, output: str, band: Sequence[float] | None = None) -> ExportCounts:
     """Replace the export with the cleaned postings under Chinese headers. Without rows, nothing is written."""
     folders.require_apart(spark, table, output)
     cleaned = CleanedTable(spark, table).read()
-    stored, written = cleaned.count(), write_csv(with_headers(export_rows(cleaned, rules)), output)
+    stored, written = cleaned.count(), write_csv(with_headers(export_rows(cleaned, band)), output)
     log.info("export: %d postings stored, %d outside the pay band, %d written", stored, stored - written, written)
     if not written:
         log.warning("export: nothing to write, so %s is left as it was", output)

@@ -11,20 +11,13 @@ from wagelens.model.examples import training_rows
 from wagelens.model.forest import DEFAULT_SETTINGS, ForestSettings, SalaryModel
 from wagelens.sources.tables import read_input
 from wagelens.stores.cleaned import CleanedTable
-from wagelens.vocabulary import DEFAULT_RULES, CleaningRules
 
 log = logging.getLogger(__name__)
 
 
-def train_model(
-    spark: SparkSession,
-    table: str,
-    model: str,
-    settings: ForestSettings = DEFAULT_SETTINGS,
-    rules: CleaningRules = DEFAULT_RULES,
-) -> DataFrame:
+def train_model(spark: SparkSession, table: str, model: str, settings: ForestSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Train on the cleaned table, replace the saved model, and return its accuracy on both splits."""
-    fitted, accuracy = evaluation.train(training_rows(CleanedTable(spark, table).read(), rules), settings)
+    fitted, accuracy = evaluation.train(training_rows(CleanedTable(spark, table).read()), settings)
     fitted.save(model)
     leaders = fitted.importances().where("in_top_ten").collect()
     ranking = (f"{row.feature_name} {row.importance:.3f}" for row in sorted(leaders, key=lambda row: row.rank_no))

@@ -12,7 +12,6 @@ from wagelens.operators.parsing import with_pay
 from wagelens.sources.scratch import materialize_measured
 from wagelens.sources.tables import read_postings
 from wagelens.stores.cleaned import CleanedTable
-from wagelens.vocabulary import DEFAULT_RULES, CleaningRules
 
 log = logging.getLogger(__name__)
 
@@ -25,9 +24,7 @@ def market_overview(spark: SparkSession, table: str) -> DataFrame:
     return market.dashboard(cleaned)
 
 
-def audit_table(
-    spark: SparkSession, table: str, raw_postings: str | None = None, rules: CleaningRules = DEFAULT_RULES
-) -> DataFrame:
+def audit_table(spark: SparkSession, table: str, raw_postings: str | None = None) -> DataFrame:
     """Audit the cleaned table, and warn where pay does not rise with degree.
 
     With ``raw_postings``, the outlier counts show what the pay band removed. Without, they show whether any
@@ -37,7 +34,7 @@ def audit_table(
     paid = with_pay(read_postings(spark, raw_postings)) if raw_postings else cleaned
     failed = F.when((F.col("measure") == "order_ok") & (F.col("amount") == 0), F.col("subject"))
     report, found = materialize_measured(
-        audit.audit(cleaned, paid, rules), failed=F.array_join(F.sort_array(F.collect_list(failed)), " and ")
+        audit.audit(cleaned, paid), failed=F.array_join(F.sort_array(F.collect_list(failed)), " and ")
     )
     if found["failed"]:
         log.warning("audit: mean pay does not rise with degree; %s failed", found["failed"])

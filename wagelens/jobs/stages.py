@@ -56,8 +56,8 @@ def run_stages(
     table, skipped = f"{output}/cleaned", Outcome("skipped")
     outcomes = {
         "clean": _clean(spark, files, table, rules) if clean else skipped,
-        "train": _train(spark, table, f"{output}/model", rules, settings) if train else skipped,
-        "export": _export(spark, table, f"{output}/export", rules) if export else skipped,
+        "train": _train(spark, table, f"{output}/model", settings) if train else skipped,
+        "export": _export(spark, table, f"{output}/export") if export else skipped,
     }
     report = [
         {"stage_no": number, "stage": stage, **outcome._asdict()}
@@ -71,10 +71,11 @@ def _clean(spark: SparkSession, files: str, table: str, rules: CleaningRules) ->
     return Outcome("done", counts.loaded, counts.stored)
 
 
-def _train(spark: SparkSession, table: str, model: str, rules: CleaningRules, settings: ForestSettings) -> Outcome:
-    counts = CleanedTable(spark, table).read().agg(F.count("*"), F.count_if(is_eligible(rules))).first()
+def _train(spark: SparkSession, table: str, model: str, settings: ForestSettings) -> Outcome:
+    cleaned = CleanedTable(spark, table).read()
+    counts = cleaned.agg(F.count("*"), F.count_if(is_eligible(cleaned))).first()
     try:
-        for split in train_model(spark, table, model, settings, rules).collect():
+        for split in train_model(spark, table, model, settings).collect():
             log.info("train: on %d %s rows, r2 is %s and mae %s", split.n_rows, split.split_name, split.r2, split.mae)
     except TooFewRowsError as refusal:
         log.warning("train: %s", refusal)
@@ -85,6 +86,6 @@ def _train(spark: SparkSession, table: str, model: str, rules: CleaningRules, se
     return Outcome("done", *counts)
 
 
-def _export(spark: SparkSession, table: str, output: str, rules: CleaningRules) -> Outcome:
-    counts = export_table(spark, table, output, rules)
+def _export(spark: SparkSession, table: str, output: str) -> Outcome:
+    counts = export_table(spark, table, output)
     return Outcome("done" if counts.written else "empty", counts.stored, counts.written)

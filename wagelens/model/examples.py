@@ -16,9 +16,10 @@ from wagelens.errors import TooFewRowsError
 from wagelens.functions.sampling import DEFAULT_SEED, uniform_draw
 from wagelens.functions.skills import flagged_skills
 from wagelens.operators import pay_counts
+from wagelens.operators.cleaning import rules_of
 from wagelens.sources.schemas import posting_key
 from wagelens.sources.scratch import materialize_measured
-from wagelens.vocabulary import ANY_DEGREE, DEFAULT_RULES, MIN_TRAINING_ROWS, CleaningRules
+from wagelens.vocabulary import ANY_DEGREE, MIN_TRAINING_ROWS
 
 TRAIN, TEST = "train", "test"
 TEST_SHARE = 0.2
@@ -29,14 +30,14 @@ def feature_columns(postings: DataFrame) -> list[str]:
     return ["exp_years", "city_clean", "degree_value", *flagged_skills(postings.schema)]
 
 
-def is_eligible(rules: CleaningRules = DEFAULT_RULES) -> Column:
+def is_eligible(cleaned: DataFrame) -> Column:
     """Whether a cleaned posting is fit for training. One that is open to any degree says nothing about degrees."""
-    return (F.col("degree_value") > ANY_DEGREE) & (F.col("avg_salary") < rules.pay_ceiling)
+    return (F.col("degree_value") > ANY_DEGREE) & (F.col("avg_salary") < rules_of(cleaned).pay_ceiling)
 
 
-def training_rows(cleaned: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+def training_rows(cleaned: DataFrame) -> DataFrame:
     """Key, features and pay of the eligible postings."""
-    return cleaned.where(is_eligible(rules)).select(*posting_key(cleaned), *feature_columns(cleaned), "avg_salary")
+    return cleaned.where(is_eligible(cleaned)).select(*posting_key(cleaned), *feature_columns(cleaned), "avg_salary")
 
 
 def split_name(rows: DataFrame, seed: int = DEFAULT_SEED) -> Column:

@@ -18,7 +18,7 @@ from wagelens.operators import pay_counts
 from wagelens.operators.lookup import Lookup
 from wagelens.operators.ordering import with_rank
 from wagelens.sources import folders
-from wagelens.sources.scratch import materialize_measured
+from wagelens.sources.scratch import materialize, materialize_measured
 
 # Fitting uses at least this many tasks, and otherwise one for every so many rows.
 MIN_FIT_TASKS = 8
@@ -69,8 +69,8 @@ class SalaryModel:
         MLlib gets feature combinations, with their mean pay and their number of postings as weight. A split
         reduces the squared error of those rows exactly as much as that of the postings.
 
-        The same postings give the same forest on any cluster: the rows are laid out by their number alone, and
-        means are rounded to half a yuan so that sums do not depend on the order of tasks.
+        To make fits repeatable on any cluster, the rows are laid out by their number alone, and means are rounded
+        to half a yuan, which keeps sums exact, whatever the order of tasks, up to millions of postings.
         """
         combinations = (
             catalog.align(examples, feature_columns(examples))
@@ -103,14 +103,17 @@ class SalaryModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> SalaryModel:
-        """Load a saved model; it is an error if there is none or if saving it was interrupted."""
+        """Load a saved model; it is an error if there is none or if saving it was interrupted.
+
+        The result does not read from the path again, so a stream keeps its model when another is saved there.
+        """
         folders.require_finished(spark, f"{path}/features", "model")
         folders.require(spark, f"{path}/forest/data", "model")
         features, forest = spark.read.parquet(f"{path}/features"), RandomForestRegressionModel.load(f"{path}/forest")
         saved_for = features.schema["feature_index"].metadata
         if saved_for.get("forest") != forest.uid:
             raise MissingInputError(f"no complete model at {path}: its features belong to another forest")
-        return cls(FeatureCatalog.from_table(features), saved_for["indexes"], forest)
+        return cls(FeatureCatalog.from_table(materialize(features)), saved_for["indexes"], forest)
 
     def save(self, path: str) -> None:
         """Replace the model at the path. The features are written last and name the forest they belong to."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from wagelens.functions.sampling import DEFAULT_SEED, uniform_draw
 from wagelens.functions.text import text_digest
 from wagelens.operators import pay_counts
+from wagelens.operators.cleaning import rules_of
 from wagelens.operators.market import ALL
 from wagelens.operators.ordering import top_rows, with_rank_among_few
 from wagelens.sources.schemas import posting_key
@@ -42,7 +43,7 @@ def degree_order(cleaned: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return _compare_neighbours(degrees, within)
 
 
-def audit(cleaned: DataFrame, paid: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+def audit(cleaned: DataFrame, paid: DataFrame) -> DataFrame:
     """All audit figures as rows of ``measure``, ``subject`` and ``amount``.
 
     ``paid`` is where outliers are counted: the postings with parsed pay, before the band removed any.
@@ -61,7 +62,7 @@ def audit(cleaned: DataFrame, paid: DataFrame, rules: CleaningRules = DEFAULT_RU
     )
     parts = [
         measures(totals, F.lit(ALL), *totals.columns),
-        measures(outlier_counts(paid, rules), F.lit(ALL), "high_outliers", "low_outliers"),
+        measures(outlier_counts(paid, rules_of(cleaned)), F.lit(ALL), "high_outliers", "low_outliers"),
         measures(degrees.withColumnRenamed("n_postings", "degree_rows"), degree.cast("string"), "degree_rows"),
         measures(degrees.where(degree > ANY_DEGREE), degree.cast("string"), "mean_pay", "median_pay"),
         measures(_compare_neighbours(degrees, ()), F.concat_ws(">", higher, higher - 1), "order_ok"),

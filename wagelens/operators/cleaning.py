@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from dataclasses import asdict
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -39,8 +42,16 @@ def clean(postings: DataFrame, rules: CleaningRules = DEFAULT_RULES, tally: Obse
     return _read_cards(paid.where(plausible), postings.columns, rules)
 
 
+def rules_of(cleaned: DataFrame) -> CleaningRules:
+    """The rules that these postings were cleaned by. They travel in the schema, and so into the stored table."""
+    recorded = cleaned.schema["avg_salary"].metadata.get("rules")
+    return CleaningRules(**json.loads(recorded)) if recorded else DEFAULT_RULES
+
+
 def _read_cards(paid: DataFrame, input_columns: list[str], rules: CleaningRules) -> DataFrame:
     own = [*POSTING_FIELDS, *PARSED_COLUMNS, *map(flag_column, rules.skills)]
     city = F.col("city_clean")
     parsed = parsing.with_card_details(paid, rules).withColumns({"city": city, "real_city": city})
+    if rules != DEFAULT_RULES:
+        parsed = parsed.withMetadata("avg_salary", {"rules": json.dumps(asdict(rules))})
     return parsed.select(*(name for name in input_columns if name not in own), *own)

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagelens.functions.requirements import degree_label
 from wagelens.functions.skills import flagged_skills, skill_tags
-from wagelens.operators.cleaning import in_pay_band
+from wagelens.operators.cleaning import in_pay_band, rules_of
 from wagelens.operators.ordering import with_rank_among_few
 from wagelens.sources.schemas import posting_key
-from wagelens.vocabulary import DEFAULT_RULES, CleaningRules
+from wagelens.vocabulary import CleaningRules
 
 # The exported columns, in order, and their Chinese headers.
 HEADERS = {
@@ -26,8 +28,9 @@ HEADERS = {
 }
 
 
-def export_rows(cleaned: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """The key and the exported columns. The pay band is applied again, as it may be narrower than at cleaning."""
+def export_rows(cleaned: DataFrame, band: Sequence[float] | None = None) -> DataFrame:
+    """The key and the exported columns. The table's pay band is applied again, or a narrower ``band``."""
+    rules = CleaningRules(pay_floor=band[0], pay_ceiling=band[1]) if band else rules_of(cleaned)
     readable = {
         "degree_label": degree_label(F.col("degree_value")),
         "skill_tags": skill_tags(flagged_skills(cleaned.schema)),

@@ -15,12 +15,13 @@ from wagelens.functions.cards import card_employer
 from wagelens.functions.periods import utc_week
 from wagelens.functions.requirements import degree_label, experience_band
 from wagelens.operators import pay_counts
+from wagelens.operators.cleaning import rules_of
 from wagelens.operators.dictionaries import with_listed_city
 from wagelens.operators.ordering import top_rows, with_rank, with_rank_among_few
 from wagelens.operators.parsing import with_district
 from wagelens.operators.skills import skill_premium
 from wagelens.sources.scratch import materialize
-from wagelens.vocabulary import ANY_DEGREE, DEFAULT_RULES, CleaningRules
+from wagelens.vocabulary import ANY_DEGREE
 
 # Stands for a dimension that a subtotal leaves out.
 ALL = "all"
@@ -46,16 +47,17 @@ def city_ranking(cleaned: DataFrame) -> DataFrame:
     return with_rank(_pay_by_place(cleaned, ["city_clean"]), ["mean_pay", "city_clean"])
 
 
-def listed_city_ranking(cleaned: DataFrame, city_names: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+def listed_city_ranking(cleaned: DataFrame, city_names: DataFrame) -> DataFrame:
     """The city ranking under the user's own city list, with how many postings the list moved to each city."""
     moved = F.count_if(F.col("city") != F.col("city_clean")).alias("n_changed")
-    relocated = with_listed_city(cleaned, city_names, rules.company_words)
+    relocated = with_listed_city(cleaned, city_names, rules_of(cleaned).company_words)
     return with_rank(_pay_by_place(relocated, ["city"], moved), ["mean_pay", "city"])
 
 
-def district_ranking(cleaned: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+def district_ranking(cleaned: DataFrame) -> DataFrame:
     """Each city's districts by descending mean pay."""
-    districts = _pay_by_place(with_district(cleaned, rules).dropna(subset="district"), ["city_clean", "district"])
+    located = with_district(cleaned, rules_of(cleaned)).dropna(subset="district")
+    districts = _pay_by_place(located, ["city_clean", "district"])
     return with_rank(districts, [F.desc("mean_pay"), "district"], ["city_clean"])
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wagelens.functions.requirements import degree_label
 from wagelens.jobs.reports import audit_table
-from wagelens.model.examples import is_eligible
+from wagelens.model.examples import training_rows
 from wagelens.operators import audit, cleaning_reports, glyphs, outliers
 from wagelens.operators.parsing import with_pay
 from wagelens.plans import inputs
@@ -26,7 +26,7 @@ def degree_histogram(spark: SparkSession, tables: str) -> DataFrame:
 
 def degree_salary_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Count, mean and median pay per degree among the postings that the model learns from."""
-    degrees = audit.degree_pay(inputs.cleaned(spark, tables).where(is_eligible()))
+    degrees = audit.degree_pay(training_rows(inputs.cleaned(spark, tables)))
     return degrees.withColumn("degree_label", degree_label(F.col("degree_value")))
 
 

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wagelens.operators import revisions
+from wagelens.operators.cleaning import rules_of
 from wagelens.sources import folders
 from wagelens.sources.schemas import require_columns
 from wagelens.sources.scratch import materialize_measured
 from wagelens.sources.tables import read_or_empty
-from wagelens.vocabulary import DEFAULT_RULES, CleaningRules
 
 _VERSION_SCHEMA = "posting_id bigint, revision_id bigint, revised_at timestamp"
 _UNREADABLE_SCHEMA = "file_id bigint, file_name string, file_encoding string, status string"
@@ -71,13 +71,13 @@ class CleanedTable:
         """The delivered files that gave this table no postings, with the reason as ``status``."""
         return read_or_empty(self.spark, self.unreadable_path, _UNREADABLE_SCHEMA)
 
-    def revise(self, arrived: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> RevisionCounts:
+    def revise(self, arrived: DataFrame) -> RevisionCounts:
         """Insert, replace and remove postings. Revisions that are stale or already applied write nothing."""
         base = self._base()
         applied = self._changes(base)
         fresh = revisions.still_to_apply(arrived, self._versions(base, applied))
         changes, counts = materialize_measured(
-            revisions.as_changes(fresh, rules).select(*applied.columns),
+            revisions.as_changes(fresh, rules_of(base)).select(*applied.columns),
             written=F.count_if("live"),
             removed=F.count_if(~F.col("live")),
         )

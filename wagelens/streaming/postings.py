@@ -44,9 +44,7 @@ def start_totals(
     return schedule.publish_totals(segment_totals(clean(postings, rules)), output)
 
 
-def start_revising(
-    revisions: DataFrame, schedule: Schedule, table: str, rules: CleaningRules = DEFAULT_RULES
-) -> StreamingQuery:
+def start_revising(revisions: DataFrame, schedule: Schedule, table: str) -> StreamingQuery:
     """Apply revisions to the cleaned table as they arrive.
 
     The table records which revision each posting is at, removed ones included, so the query needs no state
@@ -54,7 +52,7 @@ def start_revising(
     """
 
     def revise(batch: DataFrame, batch_no: int) -> None:
-        counts = CleanedTable(batch.sparkSession, table).revise(batch, rules)
+        counts = CleanedTable(batch.sparkSession, table).revise(batch)
         log.info("revise: batch %d wrote %d postings and removed %d", batch_no, counts.written, counts.removed)
 
     folders.require_finished(revisions.sparkSession, table, "cleaned table")

@@ -49,5 +49,9 @@ class CleaningRules:
     pay_floor: float = 2000.0
     pay_ceiling: float = 50000.0
 
+    def __post_init__(self) -> None:
+        for words in ("cities", "company_words", "skills"):
+            object.__setattr__(self, words, tuple(getattr(self, words)))
+
 
 DEFAULT_RULES = CleaningRules()
