@@ -5,6 +5,7 @@ import pytest
 from tests.made_up import odd_rows, write_table
 from tests.support import stated
 from wagelens.cli import STREAMS, main
+from wagelens.jobs.reports import TABLE_REPORTS
 from wagelens.plans.catalog import named_queries
 from wagelens.sources.tables import table_path
 from wagelens.stores.cleaned import CleanedTable
@@ -37,6 +38,13 @@ def test_from_raw_postings_through_streamed_revisions_to_the_export(spark, odd_t
     assert list((tmp_path / "export").glob("*.csv")) and "eligible_rows" in capsys.readouterr().out
 
 
+def test_every_report_runs_on_a_table_loaded_from_files(spark, odd_tables, tmp_path):
+    run("load", table_path(odd_tables, "posting_files"), tmp_path / "cleaned")
+    for name in TABLE_REPORTS:
+        run("report", name, tmp_path / "cleaned", "--save", tmp_path / "report")
+        assert not spark.read.parquet(str(tmp_path / "report")).isEmpty()
+
+
 def test_queries_are_listed_and_run_by_name(spark, odd_tables, capsys):
     run("queries")
     assert len(capsys.readouterr().out.splitlines()) == len(named_queries())

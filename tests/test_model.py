@@ -13,6 +13,7 @@ from tests import brute_force
 from tests.made_up import posting
 from tests.support import assert_same_rows, frame, stated, tuples
 from wagelens.errors import MissingInputError, TooFewRowsError
+from wagelens.functions.sampling import uniform_draw
 from wagelens.model import effects, evaluation, prediction
 from wagelens.model.examples import split_name, training_rows
 from wagelens.model.features import FeatureCatalog
@@ -217,6 +218,20 @@ def test_deeper_trees_fit_better_and_the_best_on_validation_is_chosen(spark, sam
     assert chosen.validation_mae == min(row.validation_mae for row in depths) and chosen.max_depth > 4
 
 
+def test_tuning_fits_on_neither_validation_nor_test_rows(spark, odd_tables):
+    rows = queries.training_rows(spark, odd_tables)
+    is_test, is_validation = split_name(rows) == "test", uniform_draw(["posting_id"], "validation") < 0.2
+
+    def tuned_with_other_pay(changed):
+        altered = rows.withColumn("avg_salary", F.when(changed, 49000.0).otherwise(F.col("avg_salary")))
+        return evaluation.tune_depth(altered, [12], SMALL_FOREST).first()
+
+    plain, other_test, other_validation = map(tuned_with_other_pay, (F.lit(False), is_test, is_validation))
+    assert other_test == pytest.approx(tuple(plain))
+    assert other_validation.fit_mae == pytest.approx(plain.fit_mae)
+    assert other_validation.validation_mae > 5 * plain.validation_mae
+
+
 def test_the_same_postings_give_the_same_forest_in_any_layout(spark, odd_tables):
     rows = queries.training_rows(spark, odd_tables)
     first, second = (evaluation.train(layout, SMALL_FOREST)[0] for layout in (rows, rows.repartition(7)))

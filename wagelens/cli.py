@@ -44,6 +44,9 @@ STREAMS = {
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     args = build_parser().parse_args(argv)
+    if args.run is None:
+        print("\n".join(f"{name}: {query.__doc__}" for name, query in named_queries().items()))
+        return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
@@ -85,6 +88,9 @@ def build_parser() -> ArgumentParser:
     exports = command(_export, "table", "output")
     exports.add_argument("--band", nargs=2, type=float, metavar=("FLOOR", "CEILING"), help="a narrower pay band")
     command(_overview, "table", reports_rows=True)
+    single_reports = command(_report, reports_rows=True)
+    single_reports.add_argument("name", choices=reports.TABLE_REPORTS)
+    single_reports.add_argument("table")
     audits = command(_audit, "table", reports_rows=True)
     audits.add_argument("--postings", help="raw postings in which to count outliers")
     command(_train, "table", "model", options=[ForestSettings], reports_rows=True)
@@ -109,7 +115,7 @@ def build_parser() -> ArgumentParser:
     streams.add_argument("--model", help="the saved model, for the predict job")
 
     command(_query, "name", "tables", reports_rows=True)
-    command(_queries)
+    commands.add_parser("queries", help="List the named queries.").set_defaults(run=None)
     return parser
 
 
@@ -153,35 +159,40 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 
 def _overview(spark: SparkSession, args: Namespace) -> None:
     """Report headline numbers, city ranking, degree shares and skill premiums."""
-    _report(reports.market_overview(spark, args.table).orderBy("panel", "item_no"), args)
+    _present(reports.market_overview(spark, args.table).orderBy("panel", "item_no"), args)
+
+
+def _report(spark: SparkSession, args: Namespace) -> None:
+    """Give one report on the cleaned table."""
+    _present(reports.table_report(spark, args.table, args.name), args)
 
 
 def _audit(spark: SparkSession, args: Namespace) -> None:
     """Check the cleaned table's degrees, outliers and pay order."""
-    _report(reports.audit_table(spark, args.table, args.postings).orderBy("measure", "subject"), args)
+    _present(reports.audit_table(spark, args.table, args.postings).orderBy("measure", "subject"), args)
 
 
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Train, evaluate and save the salary model."""
-    _report(modelling.train_model(spark, args.table, args.model, _chosen(ForestSettings, args)), args)
+    _present(modelling.train_model(spark, args.table, args.model, _chosen(ForestSettings, args)), args)
 
 
 def _predict(spark: SparkSession, args: Namespace) -> None:
     """Estimate pay for a table of candidate profiles."""
-    _report(modelling.predict_pay(spark, args.profiles, args.model), args)
+    _present(modelling.predict_pay(spark, args.profiles, args.model), args)
 
 
 def _estimate(spark: SparkSession, args: Namespace) -> None:
     """Estimate pay for one candidate."""
     profile = spark.createDataFrame([(1, args.city, args.degree, args.years, args.skills)], schemas.CANDIDATE_PROFILES)
-    _report(predict(SalaryModel.load(spark, args.model), profile).drop("profile_id"), args)
+    _present(predict(SalaryModel.load(spark, args.model), profile).drop("profile_id"), args)
 
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Run cleaning, training and export in turn."""
     rules, settings = _chosen(CleaningRules, args), _chosen(ForestSettings, args)
     outcomes = stages.run_stages(spark, args.output, args.files, args.clean, args.train, args.export, rules, settings)
-    _report(outcomes, args)
+    _present(outcomes, args)
     if not outcomes.where(outcomes.status == stages.FAILED).isEmpty():
         raise WagelensError("a stage failed")
 
@@ -203,13 +214,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     query = named_queries().get(args.name)
     if query is None:
         raise WagelensError(f"no query named {args.name}; the queries command lists them")
-    _report(query(spark, args.tables), args)
-
-
-def _queries(spark: SparkSession, args: Namespace) -> None:
-    """List the named queries."""
-    for name, query in named_queries().items():
-        print(f"{name}: {query.__doc__}")
+    _present(query(spark, args.tables), args)
 
 
 def _add_options(parser: ArgumentParser, kind: type) -> None:
@@ -224,7 +229,7 @@ def _chosen(kind: type[Options], args: Namespace) -> Options:
     return kind(*(getattr(args, field.name) for field in fields(kind)))
 
 
-def _report(rows: DataFrame, args: Namespace) -> None:
+def _present(rows: DataFrame, args: Namespace) -> None:
     if args.save:
         folders.replacing(rows, args.save).parquet(args.save)
     else:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagelens.operators import audit, market
+from wagelens.operators import audit, export, glyphs, market, outliers, sketches, skills
 from wagelens.operators.parsing import with_pay
 from wagelens.sources.scratch import materialize_measured
 from wagelens.sources.tables import read_postings
@@ -15,6 +16,32 @@ from wagelens.stores.cleaned import CleanedTable
 
 log = logging.getLogger(__name__)
 
+# The reports that need nothing but cleaned postings.
+TABLE_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "kpis": market.kpis,
+    "cities": market.city_ranking,
+    "city-choices": market.city_choices,
+    "districts": market.district_ranking,
+    "employers": market.top_employers,
+    "degrees": market.degree_share,
+    "degree-boxes": outliers.degree_boxes,
+    "benchmark": market.benchmark_cube,
+    "quantiles": sketches.pay_quantiles,
+    "skills": skills.skill_premium,
+    "skills-like-for-like": skills.like_for_like_premium,
+    "export-summary": export.export_summary,
+    "pay-bands": outliers.stable_pay_bands,
+    "duplicates": audit.duplicate_bias,
+    "misread-salaries": glyphs.shape_mismatches,
+    "latest": audit.latest_postings,
+    "sample": audit.review_sample,
+}
+
+
+def table_report(spark: SparkSession, table: str, name: str) -> DataFrame:
+    """One of ``TABLE_REPORTS``, from the stored cleaned table and so without parsing the postings again."""
+    return TABLE_REPORTS[name](CleanedTable(spark, table).read())
+
 
 def market_overview(spark: SparkSession, table: str) -> DataFrame:
     """All panels of the market overview, from one state of the cleaned table."""

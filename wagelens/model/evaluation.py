@@ -11,7 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagelens.functions.sampling import DEFAULT_SEED, uniform_draw
+from wagelens.functions.sampling import uniform_draw
 from wagelens.model.examples import TEST, TEST_SHARE, TRAIN, Examples, feature_columns, split_name
 from wagelens.model.features import FeatureCatalog
 from wagelens.model.forest import DEFAULT_SETTINGS, ForestSettings, SalaryModel
@@ -84,16 +84,16 @@ def tune_depth(
     return ranked.withColumn("chosen", F.col("rank_no") == 1).drop("rank_no")
 
 
-def residuals(model: SalaryModel, rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+def residuals(model: SalaryModel, rows: DataFrame) -> DataFrame:
     """Each training row's split, its estimate, and how far its pay lies above that."""
     key = posting_key(rows)
-    scored = model.estimate(materialize(rows), key).withColumn("split_name", split_name(rows, seed))
+    scored = model.estimate(materialize(rows), key).withColumn("split_name", split_name(rows, model.forest.getSeed()))
     return scored.select(*key, "avg_salary", "split_name", "predicted_pay", _residual().alias("residual"))
 
 
-def error_by_segment(model: SalaryModel, rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+def error_by_segment(model: SalaryModel, rows: DataFrame) -> DataFrame:
     """Per city and degree, the mean absolute error and the bias on its test rows."""
-    examples = Examples.of(rows, split_name(rows, seed)).table
+    examples = Examples.of(rows, split_name(rows, model.forest.getSeed())).table
     is_test = F.col("part") == TEST
     return (
         model.estimate(examples, examples.columns)

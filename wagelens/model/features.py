@@ -120,23 +120,20 @@ class FeatureCatalog:
 
 def _occurrences(rows: DataFrame, weight: Column) -> DataFrame:
     """Per city and degree, one row for each feature with the number ``n`` of postings in which it is set."""
-
-    def feature(block: int, position: int, level: Column, name: Column, n: Column) -> Column:
-        fields = {"block": F.lit(block), "position": F.lit(position), "level": level, "feature_name": name, "n": n}
-        return F.struct(*(value.alias(field) for field, value in fields.items()))
-
-    always = {"exp_years": (EXPERIENCE, "exp_years")}
-    always |= {flag: (SKILL, FLAG_PREFIX + skill) for flag, skill in flagged_skills(rows.schema).items()}
-    counts = (F.sum(F.when(F.col(column) != 0, weight).otherwise(0)).alias(column) for column in always)
-    segments = rows.groupBy("city_clean", "degree_value").agg(F.sum(weight).alias("n"), *counts)
+    skills = flagged_skills(rows.schema)
+    always, categories = ["exp_years", *skills], ["city_clean", "degree_value"]
+    counts = (F.sum(F.when(F.col(column) != 0, weight)).alias(column) for column in always)
+    segments = rows.groupBy(*categories).agg(F.sum(weight).alias("n"), *counts)
     # A blank segment keeps experience and the skills in the catalog when there are no rows at all.
-    blank = rows.sparkSession.range(0, 1, numPartitions=1).select(*(F.col("id").alias(column) for column in always))
-    features = [
-        feature(block, position, F.lit(column), F.lit(name), F.col(column))
-        for position, (column, (block, name)) in enumerate(always.items())
-    ]
-    for block, column in ((CITY, "city_clean"), (DEGREE, "degree_value")):
-        level = F.col(column).cast("string")
-        features.append(feature(block, 0, level, F.concat(F.lit(f"{column}_"), level), F.col("n")))
-    listed = segments.unionByName(blank, allowMissingColumns=True).select(F.inline(F.array(*features)))
-    return listed.where(F.col("level").isNotNull())
+    blank = rows.sparkSession.range(0, 1, numPartitions=1)
+    levels = [F.col(column).cast("string") for column in categories]
+    names = [F.concat(F.lit(f"{column}_"), level) for column, level in zip(categories, levels)]
+    features = {
+        "block": F.lit([EXPERIENCE, *[SKILL] * len(skills), CITY, DEGREE]),
+        "position": F.sequence(F.lit(1), F.lit(len(always) + len(categories))),
+        "level": F.array(*map(F.lit, always), *levels),
+        "feature_name": F.array(F.lit("exp_years"), *(F.lit(FLAG_PREFIX + name) for name in skills.values()), *names),
+        "n": F.array(*always, "n", "n"),
+    }
+    listed = F.inline(F.arrays_zip(*features.values())).alias(*features)
+    return segments.unionByName(blank, allowMissingColumns=True).select(listed).dropna(subset="level").fillna(0, "n")

@@ -17,6 +17,7 @@ from wagelens.model.features import FeatureCatalog
 from wagelens.operators import pay_counts
 from wagelens.operators.lookup import Lookup
 from wagelens.operators.ordering import with_rank
+from wagelens.operators.tasks import over_all_cores
 from wagelens.sources import folders
 from wagelens.sources.scratch import materialize, materialize_measured
 
@@ -125,11 +126,9 @@ class SalaryModel:
     def score(self, aligned: DataFrame) -> DataFrame:
         """Add ``predicted_pay`` by running each row through the forest.
 
-        The rows are few in bytes but costly, so they are spread over all cores. Sorting them makes neighbours
-        take the same paths through the trees, which keeps those paths in the processor's cache.
+        Sorted rows take much the same paths through the trees, which keeps those paths in the processor's cache.
         """
-        tasks = aligned.sparkSession.sparkContext.defaultParallelism
-        ordered = aligned.repartition(tasks).sortWithinPartitions(*self.catalog.inputs)
+        ordered = over_all_cores(aligned).sortWithinPartitions(*self.catalog.inputs)
         scored = self.forest.transform(self.catalog.with_vector(ordered, self.indexes))
         return scored.withColumnRenamed("prediction", "predicted_pay").drop("features")
 

@@ -26,17 +26,18 @@ DEFAULT_TARGET = 300
 def card_sightings(elements: DataFrame) -> DataFrame:
     """The elements that are job cards, with ``found_by``. Repeated input rows are still repeated.
 
-    An element with the card class is a card whatever else is on its page, so it needs no join. Only unmarked
-    elements are checked against the pages that have no marked one.
+    If the list of pages without a marked element can be broadcast, one scan of the texts decides everything.
+    Otherwise the marked elements, which are cards whatever else is on their page, bypass the shuffled join.
     """
-    marked = has_card_class(F.col("css_class"))
-    pages = elements.groupBy("page_id").agg(F.max(marked).alias("has_marked"))
-    unmarked_pages = Lookup.of(pages.where(~F.col("has_marked")).select("page_id"), ["page_id"])
-    fallback = unmarked_pages.join(elements, ["element_id"], "left_semi").where(
-        ~marked & looks_like_card(F.col("tag"), F.col("text"))
-    )
-    by_class = elements.where(marked).withColumn("found_by", F.lit("class"))
-    return by_class.unionByName(fallback.withColumn("found_by", F.lit("fallback")))
+    marked, similar = has_card_class(F.col("css_class")), looks_like_card(F.col("tag"), F.col("text"))
+    pages = elements.groupBy("page_id").agg((~F.max(marked)).alias("is_unmarked"))
+    unmarked_pages = Lookup.of(pages.where("is_unmarked"), ["page_id"])
+    if unmarked_pages.can_broadcast:
+        cards = unmarked_pages.join(elements, ["element_id"], "left").where(marked | (F.col("is_unmarked") & similar))
+    else:
+        fallback = unmarked_pages.join(elements, ["element_id"], "left_semi").where(~marked & similar)
+        cards = elements.where(marked).unionByName(fallback)
+    return cards.select(*elements.columns, F.when(marked, "class").otherwise("fallback").alias("found_by"))
 
 
 def accepted_sightings(elements: DataFrame) -> DataFrame:

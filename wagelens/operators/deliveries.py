@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagelens.operators.parsing import with_computed
+from wagelens.operators.tasks import over_all_cores
 from wagelens.sources.csv_files import BYTE_ORDER_MARK
 from wagelens.sources.schemas import POSTING_FIELDS
 from wagelens.sources.scratch import materialize_measured
@@ -72,8 +73,7 @@ def _postings(files: DataFrame, any_large: bool) -> DataFrame:
         return _opened(chosen).select("file_id", F.posexplode("records").alias("position", "record"))
 
     if any_large:
-        tasks = files.sparkSession.sparkContext.defaultParallelism
-        dealt = records_of(files.where(_is_large())).repartition(tasks, "file_id", "position")
+        dealt = over_all_cores(records_of(files.where(_is_large())), "file_id", "position")
         records = records_of(files.where(~_is_large())).union(dealt)
     else:
         records = records_of(files)

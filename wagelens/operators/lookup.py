@@ -37,6 +37,11 @@ class Lookup:
         table, measured = materialize_measured(rows, n_bytes=table_bytes(rows))
         return cls(table, keys, measured["n_bytes"])
 
+    @property
+    def can_broadcast(self) -> bool:
+        """Whether the table is small enough to send to every executor."""
+        return self.n_bytes <= BROADCAST_BYTES
+
     def join(self, rows: DataFrame, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
         """Join ``rows`` to the lookup; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
@@ -45,7 +50,7 @@ class Lookup:
         lookup rows are copied to each salt.
         """
         keys = list(self.keys)
-        if self.n_bytes <= BROADCAST_BYTES:
+        if self.can_broadcast:
             return rows.join(F.broadcast(self.table), keys, how)
         salts_needed = rows.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
         hot = materialize(salts_needed.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(SALTED_KEYS))

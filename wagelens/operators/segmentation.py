@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wagelens.operators.lookup import Lookup
 from wagelens.operators.parsing import with_computed
+from wagelens.operators.tasks import over_all_cores
 
 # The longest word, in characters.
 LONGEST_WORD = 8
@@ -63,7 +64,7 @@ def _strings(runs: DataFrame) -> DataFrame:
     """Every possible ``word`` of a run, with its ``start`` and the characters ``before`` and ``after`` it."""
     characters, start, length = F.col("characters"), F.col("start"), F.col("length")
     return (
-        with_computed(runs, characters=F.split("run", ""))
+        with_computed(over_all_cores(runs, "run_id"), characters=F.split("run", ""))
         .withColumn("start", F.explode(F.sequence(F.lit(1), F.size(characters))))
         .withColumn("length", F.explode(F.sequence(F.lit(2), F.lit(LONGEST_WORD))))
         .where(start + length - 1 <= F.size(characters))

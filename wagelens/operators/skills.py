@@ -12,6 +12,7 @@ from wagelens.functions.skills import flagged_skills
 from wagelens.operators.dictionaries import posting_skills
 from wagelens.operators.lookup import Lookup
 from wagelens.operators.ordering import with_rank_among_few
+from wagelens.operators.tasks import over_all_cores
 from wagelens.sources.scratch import materialize_measured
 
 
@@ -85,7 +86,11 @@ def skill_bundles(
     growing = sets.withColumn("members", F.array().cast("array<string>"))
     levels: list[Lookup] = []
     for _ in range(max_skills):
-        growing = _add_one_skill(levels[-1].join(growing, ["skills"], "left_semi") if levels else growing)
+        if levels:
+            growing = levels[-1].join(growing, ["skills"], "left_semi")
+        if len(levels) == 1:
+            growing = over_all_cores(growing)
+        growing = _add_one_skill(growing)
         totals = growing.groupBy("members").agg(F.sum("n_postings").alias("n_postings"), F.sum("pay").alias("pay"))
         levels.append(Lookup.of(totals.where(is_frequent), ["members"]))
     return reduce(DataFrame.unionByName, (level.table for level in levels[1:])).select(

@@ -48,7 +48,7 @@ def export_dataset(spark: SparkSession, tables: str) -> DataFrame:
 
 def export_summary(spark: SparkSession, tables: str) -> DataFrame:
     """The export's size and mean pay, overall and per degree label."""
-    return export.export_summary(export.export_rows(inputs.cleaned(spark, tables)))
+    return export.export_summary(inputs.cleaned(spark, tables))
 
 
 def run_all_stages(spark: SparkSession, tables: str) -> DataFrame:

@@ -44,8 +44,7 @@ class PostingArchive:
     def add_unseen(self, captured: DataFrame) -> int:
         """Add those of the distinct captured postings whose card is new, and return their number.
 
-        The capture's digests are looked up in the archive, not the other way round, so a small capture does not
-        make a large archive shuffle.
+        The capture's digests are looked up in the archive, so a small capture does not shuffle a large archive.
         """
         arrived, n_arrived = _counted(_archived(captured, "captured", "element_id"))
         repeats = _digests(arrived, n_arrived).join(self._rows(), ["source_id"], "left_semi")
