@@ -45,20 +45,29 @@ class Lookup:
     def join(self, rows: DataFrame, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
         """Join ``rows`` to the lookup; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
-        A small lookup is broadcast, and the rows stay where they are. Otherwise both sides are shuffled: the
-        rows of a frequent key are dealt over salts by their ``spread_by`` columns, and only that key's
-        lookup rows are copied to each salt.
+        A small lookup is broadcast, and the rows stay where they are. Otherwise this is a ``salted_join``.
         """
-        keys = list(self.keys)
         if self.can_broadcast:
-            return rows.join(F.broadcast(self.table), keys, how)
-        salts_needed = rows.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
-        hot = materialize(salts_needed.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(SALTED_KEYS))
-        salts = F.coalesce("_salts", F.lit(1))
+            return rows.join(F.broadcast(self.table), list(self.keys), how)
+        return salted_join(rows, self.table, self.keys, spread_by, how)
 
-        def salted(side: DataFrame, salt: Column) -> DataFrame:
-            return side.join(F.broadcast(hot), keys, "left").withColumn("_salt", salt).drop("_salts")
 
-        dealt = salted(rows, F.pmod(F.xxhash64(*spread_by), salts))
-        copied = salted(self.table, F.explode(F.sequence(F.lit(0), salts - 1)))
-        return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Shuffle ``rows`` and a table with few rows per key, and join them.
+
+    The rows of a frequent key are dealt over salts by their ``spread_by`` columns, and only that key's table rows
+    are copied to each salt. ``rows`` is read twice, the first time for its keys alone.
+    """
+    keys = list(keys)
+    salts_needed = rows.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+    hot = materialize(salts_needed.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(SALTED_KEYS))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(F.broadcast(hot), keys, "left").withColumn("_salt", salt).drop("_salts")
+
+    dealt = salted(rows, F.pmod(F.xxhash64(*spread_by), salts))
+    copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The jobs reuse more generated code than fits Spark's default cache of 100 classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Lets merge joins rely on the order inside bucket files instead of sorting them again.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Streams remember every element id, which is more state than belongs on the heap.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -13,6 +15,8 @@ BATCH_COLUMN = "batch_no"
 # Spark leaves the first of these in a finished output folder and the second in an interrupted one.
 _FINISHED = "_SUCCESS"
 _INTERRUPTED = "_temporary"
+# The file that says what kind of output a folder holds.
+_KIND = "_KIND"
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -32,6 +36,51 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def children(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names in a folder that is known to hold few entries; none if it is absent."""
+    files, location = locate(spark, path)
+    return sorted(entry.getPath().getName() for entry in files.listStatus(location)) if files.exists(location) else []
+
+
+def read_small(spark: SparkSession, path: str) -> bytes:
+    """The content of a file of metadata."""
+    files, location = locate(spark, path)
+    stream = files.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def publish(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that appears whole or not at all. An existing file is never replaced."""
+    files, location = locate(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    stream = files.create(draft, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    if files.exists(location) or not files.rename(draft, location):
+        files.delete(draft, False)
+        raise UnsafeLocationError(f"another job has just written {path}")
+
+
+def kind_at(spark: SparkSession, path: str) -> str | None:
+    """What kind of output a folder was claimed for, if any."""
+    marker = f"{path}/{_KIND}"
+    return read_small(spark, marker).decode() if exists(spark, marker) else None
+
+
+def claim(spark: SparkSession, path: str, kind: str) -> None:
+    """Mark a new or empty folder as holding one kind of output, and refuse a location that holds anything else."""
+    found = kind_at(spark, path)
+    if found is None and _is_free(spark, path):
+        publish(spark, f"{path}/{_KIND}", kind.encode())
+    elif found != kind:
+        raise UnsafeLocationError(f"{path} holds {found or 'other files'}, not {kind}; choose another place")
+
+
 def require(spark: SparkSession, path: str, what: str) -> None:
     """Fail unless there is something at the path."""
     if not exists(spark, path):
@@ -85,3 +134,15 @@ def _is_free_or_output(spark: SparkSession, path: str) -> bool:
         return True
     entries = files.listStatusIterator(location)
     return not entries.hasNext() or entries.next().getPath().getName().startswith(("part-", ".part-"))
+
+
+def _is_free(spark: SparkSession, path: str) -> bool:
+    """Whether the path holds nothing but, at most, the draft of a claim that was interrupted."""
+    files, location = locate(spark, path)
+    if not files.exists(location):
+        return True
+    entries = files.listStatusIterator(location)
+    while entries.hasNext():
+        if not entries.next().getPath().getName().startswith(_KIND):
+            return False
+    return True

@@ -27,7 +27,7 @@ _block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path that all executors can reach."""
-    return f"{_block_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_block_folder.get() or application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -60,7 +60,8 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return stored, observation.get
 
 
-def _application_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """This application's own folder, which lasts as long as the application does."""
     application, shared = spark.sparkContext.applicationId, _shared_folder(spark)
     if (application, shared) not in _application_folders:
         path = f"{shared}/wagelens-{application}-{uuid.uuid4().hex}"
