@@ -64,6 +64,19 @@ def whole_groups(batches: Batches, keys: Sequence[str]) -> Batches:
         yield held
 
 
+def without_repeats(batches: Batches, keys: Sequence[str]) -> Batches:
+    """Drop each row whose integer ``keys`` equal those of the row before it."""
+    previous = None
+    for batch in batches:
+        values = [batch[key].to_numpy() for key in keys]
+        firsts = arrays.run_starts(*values)
+        if [key[0] for key in values] == previous:
+            firsts = firsts[1:]
+        previous = [key[-1] for key in values]
+        if len(firsts):
+            yield batch.take(firsts)
+
+
 def columns_of(batch: pa.RecordBatch, names: Iterable[str], rows: Sequence[int] | None = None) -> Columns:
     """Columns to hand on as they are, or picked at the given rows."""
     return {name: batch[name] if rows is None else batch[name].take(np.asarray(rows, np.int64)) for name in names}
