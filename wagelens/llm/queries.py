@@ -8,10 +8,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagelens.llm import documents
+from wagelens.llm.decontamination import find_leaks
 from wagelens.llm.line_dedup import dedup_lines
+from wagelens.llm.lm_scoring import score_documents
 from wagelens.llm.packing import pack_documents
+from wagelens.llm.pii import replace_personal_data
 from wagelens.llm.quality_rules import RESULTS as QUALITY_RESULTS
 from wagelens.llm.quality_rules import clean_lines
+from wagelens.llm.simhash import near_duplicate_groups
+from wagelens.llm.substring_dedup import dedup_substrings
 from wagelens.llm.token_counts import count_section_tokens
 from wagelens.llm.token_files import read_token_files, write_token_files
 from wagelens.llm.tokenizer import vocabulary_file
@@ -22,12 +28,33 @@ from wagelens.sources.tables import read_parquet, table_path
 BYTE_VOCABULARY, BYTE_END_ID = "byte_bpe_50k.json", 0
 WORD_VOCABULARY, WORD_END_ID = "word_bpe_49k.json", 1
 
+# The session setting that holds the secret key for surrogates. Spark hides settings of such a name in its logs.
+SURROGATE_KEY_SETTING = "spark.wagelens.surrogate.secret"
+# Anyone can check guesses against surrogates under this key, so it is only for trying the query out.
+_PUBLIC_TRIAL_KEY = "trial"
+
 
 def read_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The corpus."""
     return read_parquet(spark, table_path(tables, "documents"), "documents")
 
 
+def read_benchmark(spark: SparkSession, tables: str) -> DataFrame:
+    """The test items that training data must not contain."""
+    return read_parquet(spark, table_path(tables, "benchmark"), "benchmark items")
+
+
+def with_piece_checksums(pieces: DataFrame) -> DataFrame:
+    """Packed pieces with ``ids_crc32``, by which a reader can verify their ids."""
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
+
+
+def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's probability under a hidden Markov model that learned from nine tenths of them."""
+    return score_documents(read_documents(spark, tables))
+
+
 def section_token_counts(spark: SparkSession, tables: str) -> DataFrame:
     """The tokens of each line of each document, from one encoding of the whole document."""
     return count_section_tokens(read_documents(spark, tables), vocabulary_file(BYTE_VOCABULARY))
@@ -43,17 +70,42 @@ def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, tables: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens."""
     pieces = pack_documents(read_documents(spark, tables), vocabulary_file(WORD_VOCABULARY), WORD_END_ID)
-    digest = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", digest, "doc_tokens", "sequence_id", "offset")
+    return with_piece_checksums(pieces).drop("ids")
 
 
 def line_dedup_digests(spark: SparkSession, tables: str) -> DataFrame:
     """What is left of each document without the lines that ten or more documents share."""
     kept = dedup_lines(read_documents(spark, tables))
-    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
+    digest = F.sha2(documents.text_or_empty(), 256).alias("kept_sha256")
     return kept.select("doc_id", "n_lines", "n_dropped", digest)
 
 
+def surrogate_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document with surrogates in place of its personal data."""
+    key = spark.conf.get(SURROGATE_KEY_SETTING, _PUBLIC_TRIAL_KEY).encode()
+    replaced = replace_personal_data(read_documents(spark, tables), key)
+    return replaced.select("doc_id", "text", "n_entities", "entity_kinds")
+
+
+def simhash_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's fingerprint, and the smallest id in its group of near duplicates."""
+    groups = near_duplicate_groups(read_documents(spark, tables))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Each pair of a document and a benchmark item that it contains."""
+    return find_leaks(read_documents(spark, tables), read_benchmark(spark, tables))
+
+
+def substring_dedup_digests(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of each document without the runs of fifty words that an earlier document has."""
+    kept = dedup_substrings(read_documents(spark, tables))
+    words = kept.select("doc_id", "n_removed", documents.words(documents.text_or_empty()).alias("words"))
+    digest = F.sha2(F.array_join("words", " "), 256).alias("kept_sha256")
+    return words.select("doc_id", (F.size("words") + F.col("n_removed")).alias("n_words"), "n_removed", digest)
+
+
 def token_file_digests(spark: SparkSession, tables: str) -> DataFrame:
     """Each document as read back from Simple-8b token files of the whole corpus."""
     path = new_folder(spark, "token-files")
