@@ -1,8 +1,10 @@
 """Building small DataFrames and comparing results."""
 
 import math
+from configparser import ConfigParser
 from contextlib import contextmanager
 from datetime import datetime, timezone
+from pathlib import Path
 
 import duckdb
 
@@ -10,6 +12,13 @@ from tests import made_up
 from wagelens.plans import statements
 from wagelens.sources.tables import INPUT_SCHEMAS, table_path
 
+FAILURE = "made to fail"
+
+
+def failing(rows):
+    """The same columns, but computing them raises an error that says ``FAILURE``."""
+    return rows.where(f"assert_true(rand() > 1, '{FAILURE}') IS NULL")
+
 
 def frame(spark, name, rows):
     """Rows as the named input table."""
@@ -31,6 +40,13 @@ def stated(tables, name):
         return list(result.columns), result.fetchall()
 
 
+def promised_columns(name):
+    """The names and types of a named query's columns."""
+    promises = ConfigParser()
+    promises.read(Path(__file__).with_name("result_columns.ini"))
+    return [tuple(column.split()) for column in promises["columns"][name].split(",")]
+
+
 def assert_same_rows(actual, expected):
     """Compare DataFrames or lists of rows in any order, allowing for rounding in floats."""
     actual, expected = (
@@ -46,6 +62,17 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_scans(result):
+    """The file scans in a DataFrame's plan that have an exchange above them."""
+    above = []
+    for line in plan_of(result).splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        above = [step for step in above if step[0] < depth]
+        if "FileScan" in line and any("Exchange" in step for _, step in above):
+            yield line
+        above.append((depth, line))
+
+
 @contextmanager
 def configured(spark, settings):
     """Change session settings for the length of a block."""

@@ -45,6 +45,26 @@ def test_every_report_runs_on_a_table_loaded_from_files(spark, odd_tables, tmp_p
         assert not spark.read.parquet(str(tmp_path / "report")).isEmpty()
 
 
+def test_a_report_is_not_saved_over_another_table(spark, odd_tables, tmp_path):
+    run("clean", table_path(odd_tables, "raw_postings"), tmp_path / "cleaned")
+    spark.range(3).write.parquet(f"{tmp_path}/foreign")
+    for target in ("cleaned", "foreign"):
+        assert main(["report", "kpis", f"{tmp_path}/cleaned", "--save", f"{tmp_path}/{target}"]) == 1
+    assert spark.read.parquet(f"{tmp_path}/foreign").count() == 3
+    assert not CleanedTable(spark, f"{tmp_path}/cleaned").read().isEmpty()
+
+
+def test_upkeep_and_history_commands(spark, odd_tables, tmp_path, capsys):
+    sources = [table_path(odd_tables, name) for name in ("raw_postings", "posting_revisions")]
+    run("clean", sources[0], tmp_path / "cleaned")
+    run("revise", sources[1], tmp_path / "cleaned")
+    for command in ("compact", "unused", "unreadable"):
+        run(command, tmp_path / "cleaned")
+    run("history", *sources, tmp_path / "history")
+    run("report", "cities", tmp_path / "history", "--as-of", "2025-03-03T02:00")
+    assert "南京" in capsys.readouterr().out
+
+
 def test_queries_are_listed_and_run_by_name(spark, odd_tables, capsys):
     run("queries")
     assert len(capsys.readouterr().out.splitlines()) == len(named_queries())

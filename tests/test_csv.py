@@ -8,7 +8,7 @@ import pytest
 
 from tests import brute_force
 from tests.made_up import HEADER, csv_text, posting
-from tests.support import assert_same_rows, frame, plan_of, tuples
+from tests.support import assert_same_rows, configured, frame, plan_of, tuples
 from wagelens.errors import MissingInputError, UnsafeLocationError
 from wagelens.operators import deliveries
 from wagelens.operators.cleaning import clean
@@ -66,14 +66,23 @@ def test_random_junk_is_read_like_a_character_by_character_reader(spark):
     assert_same_rows(deliveries.file_postings(delivered), expected_postings(files))
 
 
-def test_a_large_file_is_read_whole_and_dealt_over_tasks(spark, monkeypatch):
-    monkeypatch.setattr(deliveries, "LARGE_FILE_BYTES", 1 << 20)
+def test_a_large_file_is_read_whole_and_every_file_is_opened_once(spark):
     rows = [posting(number, title=str(number)) for number in range(20_000)] + [(0, "t", "s", "c", '"引",\r\n' * 10**5)]
-    files = [(1, "large.csv", csv_text(rows).encode()), (2, "small.csv", csv_text(rows[:3]).encode())]
-    delivered = frame(spark, "posting_files", files)
-    for postings in (deliveries.file_postings(delivered), deliveries.Delivery.of(delivered).postings):
-        assert_same_rows(postings, expected_postings(files))
-        assert "hashpartitioning(file_id" in plan_of(postings)
+    files = [(1, "large.csv", csv_text(rows).encode()), (2, "small.csv", csv_text(rows[:3]).encode()), (3, "x", b"")]
+    opened = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            opened.add(batch.num_rows)
+            yield batch
+
+    delivered = frame(spark, "posting_files", files).mapInArrow(counting, schemas.POSTING_FILES)
+    assert_same_rows(deliveries.file_postings(delivered), expected_postings(files))
+    assert opened.value == len(files)
+    delivery = deliveries.Delivery.of(delivered)
+    assert_same_rows(delivery.postings, expected_postings(files))
+    assert tuples(delivery.unreadable) == [(3, "x", "utf-8", "empty")]
+    assert opened.value == 2 * len(files) and "file_bytes" not in plan_of(delivery.postings)
 
 
 def test_awkward_values_survive_a_round_trip(spark, tmp_path):
@@ -137,6 +146,17 @@ def test_a_folder_of_mixed_encodings_gives_the_same_rows_from_every_file(spark,
     assert tuples(csv_files.read_delivered_folder(spark, str(tmp_path / "a.csv")).select("file_name")) == [("a.csv",)]
 
 
+def test_empty_and_oversized_files_are_reported_and_do_not_stop_the_others(spark, tmp_path):
+    folder = tmp_path / "交付 100%"
+    folder.mkdir()
+    for name, content in {"good.csv": csv_text([posting(1)]), "空 %20.csv": "", "huge.csv": "x" * 5000}.items():
+        (folder / name).write_bytes(content.encode())
+    with configured(spark, {"spark.sql.sources.binaryFile.maxLength": "1000"}):
+        report = deliveries.file_report(csv_files.read_delivered_folder(spark, str(folder)))
+        expected = [("good.csv", "ok", 1), ("空 %20.csv", "empty", 0), ("huge.csv", "too_large", 0)]
+        assert_same_rows(report.select("file_name", "status", "n_records"), expected)
+
+
 def test_missing_files_are_an_error(spark, tmp_path):
     for read in (csv_files.read_csv, csv_files.read_delivered_folder):
         with pytest.raises(MissingInputError):

@@ -3,20 +3,26 @@
 import csv
 import logging
 import shutil
+from datetime import timedelta, timezone
+from pathlib import Path
 
 import pytest
 
-from tests.made_up import card, csv_text, element, posting, revision, write_table
-from tests.support import assert_same_rows, frame, tuples
+from tests.made_up import START, card, csv_text, element, posting, revision, write_table
+from tests.support import FAILURE, assert_same_rows, configured, failing, frame, plan_of, shuffled_scans, tuples
 from wagelens.errors import MissingColumnsError, MissingInputError, UnsafeLocationError
 from wagelens.jobs import capture, cleaning, export, modelling, reports, stages
 from wagelens.model.forest import ForestSettings, SalaryModel
+from wagelens.operators import revisions
+from wagelens.operators.capture import distinct_postings
 from wagelens.operators.cleaning import rules_of
 from wagelens.operators.export import export_rows
 from wagelens.plans.files.queries import load_and_clean_files, read_posting_files, run_all_stages
+from wagelens.sources import versions
 from wagelens.sources.csv_files import read_csv
 from wagelens.stores.archive import PostingArchive
 from wagelens.stores.cleaned import CleanedTable, RevisionCounts
+from wagelens.stores.table import StoredTable
 from wagelens.vocabulary import CleaningRules
 
 SMALL_FOREST = ForestSettings(trees=3, max_depth=2)
@@ -78,8 +84,7 @@ def test_merging_again_leaves_the_archive_untouched(spark, tmp_path):
 def test_what_a_killed_merge_left_uncommitted_is_not_stored_twice(spark, tmp_path):
     elements = write_table(tmp_path / "e.parquet", "captured_elements", [element(1, card())])
     capture.merge_postings(spark, elements, f"{tmp_path}/finished")
-    (addition,) = (tmp_path / "finished").iterdir()
-    shutil.copytree(addition, tmp_path / "killed" / addition.name / "_temporary/0/task_0_0000_m_000000")
+    shutil.copytree(tmp_path / "finished", tmp_path / "killed", ignore=shutil.ignore_patterns("_versions"))
     assert capture.merge_postings(spark, elements, f"{tmp_path}/killed") == 1
     assert PostingArchive(spark, f"{tmp_path}/killed").read().count() == 1
 
@@ -114,42 +119,117 @@ def test_unreadable_files_are_listed_and_the_rest_is_loaded(spark, tmp_path):
 def test_revisions_reach_later_jobs_and_apply_only_once(spark, tmp_path, store):
     table = store([posting(1), posting(2), posting(3), posting(4)])
     rows = [revision(1, 1, 5, "20-30K"), revision(2, 1, 1), revision(3, 2, 0, withdrawn=True), revision(4, 3, 0, "面议")]
-    revisions = write_table(tmp_path / "revisions.parquet", "posting_revisions", [*rows, revision(5, 7, 0, "4-6K")])
-    assert cleaning.revise_table(spark, revisions, table.path) == RevisionCounts(written=2, removed=2)
+    arrived = write_table(tmp_path / "revisions.parquet", "posting_revisions", [*rows, revision(5, 7, 0, "4-6K")])
+    assert cleaning.revise_table(spark, arrived, table.path) == RevisionCounts(written=2, removed=2)
     before = files_in(tmp_path / "cleaned")
-    assert cleaning.revise_table(spark, revisions, table.path) == RevisionCounts(written=0, removed=0)
+    assert cleaning.revise_table(spark, arrived, table.path) == RevisionCounts(written=0, removed=0)
     assert files_in(tmp_path / "cleaned") == before
     assert_same_rows(table.read().select("posting_id", "avg_salary"), [(1, 25000.0), (4, 15000.0), (7, 5000.0)])
     assert export.export_table(spark, table.path, f"{tmp_path}/export").written == 3
     assert tuples(store([posting(2)]).read().select("posting_id")) == [(2,)]
 
 
-def test_a_compacted_table_has_the_same_rows_and_still_ignores_stale_revisions(spark, tmp_path, store):
-    table, compacted = store([posting(1), posting(2), posting(3)]), CleanedTable(spark, f"{tmp_path}/compacted")
+def test_a_compacted_table_has_the_same_rows_and_still_ignores_stale_revisions(spark, store, monkeypatch):
+    table = store([posting(1), posting(2), posting(3)])
     table.revise(frame(spark, "posting_revisions", [revision(1, 1, 5, "20-30K"), revision(2, 2, 5, withdrawn=True)]))
-    cleaning.compact_table(spark, table.path, compacted.path)
-    assert_same_rows(compacted.read(), table.read())
-    assert_same_rows(spark.read.parquet(compacted.path), table.read_with_revision_ids())
-    compacted.revise(frame(spark, "posting_revisions", [revision(number + 2, number, 4) for number in (1, 2, 3)]))
-    assert_same_rows(compacted.read_with_revision_ids().select("posting_id", "revision_id"), [(1, 1), (3, 5)])
+    before = tuples(table.records())
+    with monkeypatch.context() as patched, pytest.raises(Exception, match=FAILURE):
+        patched.setattr(revisions, "apply_changes", lambda base, _: failing(base))
+        table.compact()
+    assert_same_rows(table.records(), before)
+    assert [table.compact(), table.compact()] == [True, False]
+    assert_same_rows(table.records(), before)
+    assert "Join" not in plan_of(table.read())
+    table.revise(frame(spark, "posting_revisions", [revision(number + 2, number, 4) for number in (1, 2, 3)]))
+    assert_same_rows(table.read_with_revision_ids().select("posting_id", "revision_id"), [(1, 1), (3, 5)])
+
+
+def test_reading_a_revised_table_shuffles_only_its_changes(spark, store):
+    table = store([posting(number) for number in range(50)])
+    for batch in range(5):
+        table.revise(frame(spark, "posting_revisions", [revision(batch, batch % 2, batch, f"{10 + batch}K")]))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "13"}):
+        rows = table.read()
+        assert sorted(row.avg_salary for row in rows.collect()) == [13_000, 14_000, *[15_000] * 48]
+    assert "Bucketed: true" in plan_of(rows) and not any("Bucketed" in scan for scan in shuffled_scans(rows))
+
+
+def test_a_capture_meets_the_archive_without_shuffling_it_and_additions_are_merged(spark, tmp_path):
+    def captured(*numbers):
+        elements = [element(number, card(title=f"岗位{number}")) for number in numbers]
+        return distinct_postings(frame(spark, "captured_elements", elements))
+
+    archive = PostingArchive(spark, str(tmp_path))
+    archive.start_from(frame(spark, "raw_postings", [posting(0, title="岗位0")]))
+    assert [archive.add_unseen(captured(batch, batch + 1)) for batch in range(5)] == [1] * 5
+    assert archive.read().count() == 6 and len(list(tmp_path.glob("run-*"))) == 3
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "13"}):
+        unseen = archive.unseen(captured(*range(7)))
+        assert [row.source_id for row in unseen.collect()] == [6]
+    assert plan_of(unseen).count("Bucketed: true") == 3
+    assert not any("text_digest" in scan for scan in shuffled_scans(unseen))
+
+
+def test_a_failed_write_leaves_the_earlier_table_and_totals_readable(spark, tmp_path, store):
+    cleaned, totals = store([posting(1)]), StoredTable(spark, f"{tmp_path}/totals", "totals")
+    totals.replace(spark.range(1))
+    for table in (cleaned, totals):
+        before = tuples(table.read())
+        with pytest.raises(Exception, match=FAILURE):
+            table.replace(failing(table.read()))
+        assert tuples(table.read()) == before
+    with pytest.raises(UnsafeLocationError, match="cleaned table"):
+        StoredTable(spark, cleaned.path, "totals").replace(spark.range(1))
+
+
+def test_a_run_removes_its_own_superseded_versions_and_only_lists_those_of_others(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path / "copy"), "totals")
+    StoredTable(spark, str(tmp_path / "earlier"), "totals").replace(spark.range(1))
+    shutil.copytree(tmp_path / "earlier", table.path)
+    (foreign,) = Path(table.path).glob("rows-*")
+    for size in range(2, 6):
+        table.replace(spark.range(size))
+    assert table.read().count() == 5 and len(list(Path(table.path).glob("rows-*"))) == 3
+    assert [path for path in versions.Versions.at(spark, table.path).unused() if "rows-" in path] == [str(foreign)]
+
+
+def test_reports_as_of_an_instant_follow_the_history(spark, tmp_path):
+    raw = write_table(tmp_path / "raw.parquet", "raw_postings", [posting(1), posting(2, "面议"), posting(3, "6K")])
+    rows = [revision(1, 1, 2, "7K"), revision(2, 1, 2, "8K"), revision(3, 1, 4, withdrawn=True), revision(4, 2, 4, "9K")]
+    arrived = write_table(tmp_path / "revisions.parquet", "posting_revisions", [*rows, *rows, revision(0, 1, 6, "5K")])
+    history = cleaning.store_history(spark, raw, arrived, f"{tmp_path}/history")
+    numbered = [(1, 1, None), (1, 2, 2), (1, 3, 0), (2, 1, 4), (3, 1, None)]
+    assert_same_rows(history.select("posting_id", "version_no", "revision_id"), numbered)
+    for hours, figures in {1.9: (2, 10_500), 2: (2, 7000), 4: (2, 7500), 6: (3, 6666)}.items():
+        instant = (START + timedelta(hours=hours)).replace(tzinfo=timezone.utc)
+        assert reports.table_report(spark, f"{tmp_path}/history", "kpis", instant).first()[:2] == figures
+
+
+def test_cleaning_logs_its_last_cards_and_the_export_its_mean_pay(spark, tmp_path, store, caplog):
+    with caplog.at_level(logging.INFO, "wagelens"):
+        table = store([*(posting(number) for number in range(6)), posting(9, "8K", place="苏州", degree="大专")])
+        export.export_table(spark, table.path, f"{tmp_path}/export")
+    assert caplog.text.count("spot check") == 5 and "spot check, 苏州 was read from" in caplog.text
+    assert "mean pay is 14000 yuan a month; by degree: 大专 8000, 本科 15000" in caplog.text
 
 
 def test_later_jobs_follow_the_rules_that_a_table_was_cleaned_by(spark, tmp_path):
     rules = CleaningRules(cities=["甲区"], skills=["分析"], pay_ceiling=90000)
-    table, compacted = CleanedTable(spark, f"{tmp_path}/cleaned"), CleanedTable(spark, f"{tmp_path}/compacted")
+    table = CleanedTable(spark, f"{tmp_path}/cleaned")
     raw = write_table(tmp_path / "raw.parquet", "raw_postings", [posting(1, "60-80K")])
     cleaning.clean_table(spark, raw, table.path, rules)
     table.revise(frame(spark, "posting_revisions", [revision(1, 2, 0, "70-90K")]))
-    table.compact_into(compacted)
-    assert rules_of(compacted.read()) == rules
-    exported = export_rows(compacted.read()).select("city_clean", "avg_salary", "skill_tags")
+    assert rules_of(table.read()) == rules
+    table.compact()
+    assert rules_of(table.read()) == rules
+    exported = export_rows(table.read()).select("city_clean", "avg_salary", "skill_tags")
     assert_same_rows(exported, [("甲区", 70000.0, "分析"), ("甲区", 80000.0, "分析")])
 
 
 def test_no_job_overwrites_its_own_input(spark, tmp_path):
     table = CleanedTable(spark, f"{tmp_path}/岗位 100%")
     cleaning.clean_table(spark, write_table(tmp_path / "raw.parquet", "raw_postings", [posting(1)]), table.path)
-    for job in (cleaning.clean_table, cleaning.compact_table, export.export_table):
+    for job in (cleaning.clean_table, cleaning.clean_files, export.export_table):
         with pytest.raises(UnsafeLocationError, match="own input"):
             job(spark, table.path, table.path + "/")
     assert table.read().count() == 1

@@ -1,7 +1,9 @@
 """The salary model: held-out accuracy, and agreement between everything that is derived from one forest."""
 
+import logging
 import math
 from collections import defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -11,10 +13,12 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.made_up import posting
-from tests.support import assert_same_rows, frame, stated, tuples
+from tests.support import FAILURE, assert_same_rows, failing, frame, stated, tuples
 from wagelens.errors import MissingInputError, TooFewRowsError
 from wagelens.functions.sampling import uniform_draw
-from wagelens.model import effects, evaluation, prediction
+from wagelens.functions.skills import flag_column
+from wagelens.jobs import modelling
+from wagelens.model import drift, effects, evaluation, prediction
 from wagelens.model.examples import split_name, training_rows
 from wagelens.model.features import FeatureCatalog
 from wagelens.model.forest import ForestSettings, SalaryModel
@@ -23,6 +27,7 @@ from wagelens.plans import inputs
 from wagelens.plans.model import queries
 from wagelens.plans.model.saved import saved_model
 from wagelens.plans.streams.queries import stream_predict_salaries
+from wagelens.stores.cleaned import CleanedTable
 from wagelens.vocabulary import DEGREE_LABELS, SKILLS, CleaningRules
 
 SMALL_FOREST = ForestSettings(trees=10)
@@ -68,7 +73,7 @@ def scores(spark, tables, accuracy):
 
 def test_reported_accuracy_is_that_of_the_reloaded_model(accuracy, scores, tables, model):
     train_pay = scores.avg_salary[scores.split_name == "train"]
-    assert model.forest.getNumTrees == 200
+    assert (model.forest.getNumTrees, model.forest.numFeatures) == (200, model.catalog.n_features)
     assert scores.predicted_pay.between(train_pay.min(), train_pay.max()).all()
     assert np.allclose(scores.residual, scores.avg_salary - scores.predicted_pay)
     for name, rows in scores.groupby("split_name"):
@@ -86,9 +91,9 @@ def test_the_forest_beats_the_mean(accuracy, tables, sample_tables):
 
 
 def test_predictions_are_the_forest_applied_to_vectors_in_catalog_order(spark, tables, model):
-    aligned = stated(tables, "align_profiles")[1]
+    aligned, indexes = stated(tables, "align_profiles")[1], range(model.catalog.n_features)
     vectors = [
-        (profile_id, *unseen, Vectors.dense([years if index == 0 else index in active for index in model.indexes]))
+        (profile_id, *unseen, Vectors.dense([years if index == 0 else index in active for index in indexes]))
         for profile_id, years, active, *unseen in aligned
     ]
     scored = model.forest.transform(
@@ -146,6 +151,16 @@ def test_degree_gains_are_differences_between_predictions(spark, tables, model,
     assert_same_rows(queries.predicted_degree_order(spark, tables), expected)
 
 
+def test_estimates_rise_with_experience_with_spark_and_with_degree(spark, sample_tables):
+    predicted = queries.predict_salaries(spark, sample_tables).join(inputs.profiles(spark, sample_tables), "profile_id")
+    seniors, juniors = (F.avg(F.when(F.expr(who), F.col("predicted_pay"))) for who in ("exp_years >= 5", "exp_years <= 1"))
+    assert predicted.select(seniors > juniors).first()[0]
+    uplift = dict(tuples(queries.profile_skill_uplift(spark, sample_tables).groupBy("skill").avg("uplift")))
+    assert uplift["Spark"] > uplift["Excel"]
+    steps = queries.predicted_degree_order(spark, sample_tables).groupBy("higher_degree")
+    assert_same_rows(steps.agg(F.expr("sum(mean_gain * n_profiles) > 0")), [(2, True), (3, True)])
+
+
 def test_segment_errors_come_from_the_test_residuals(spark, tables, scores):
     expected = []
     for (city, degree), rows in scores.groupby(["city_clean", "degree_value"]):
@@ -275,24 +290,106 @@ def test_custom_skills_and_endless_experience_survive_saving(spark, tmp_path):
     assert low < high and [low, high] == estimates(spark, fitted, profiles)
 
 
-def test_rare_cities_cost_nothing_and_one_heavy_card_is_still_learned(spark):
-    rare = [posting(number, place=f"南京{number}·甲区") for number in range(30_000)]
-    sponsored = [posting(-number, "30-40K", place="北京") for number in range(1, 15_000)]
+def market_with_one_small_city(spark):
+    """200,000 made-up training rows, of which 0.19% are in 合肥."""
+    city = "CASE WHEN id < 380 THEN '合肥' WHEN id % 2 = 0 THEN '南京' ELSE '北京' END"
+    pay = "CASE WHEN id < 380 THEN 40000D WHEN id % 2 = 0 THEN 10000D ELSE 12000D END"
+    columns = {"posting_id": "id", "exp_years": "4D", "city_clean": city, "degree_value": "2", "avg_salary": pay}
+    return spark.range(200_000).selectExpr(*(f"{value} AS {name}" for name, value in columns.items()))
+
+
+@pytest.mark.parametrize("max_fit_rows", [ForestSettings.max_fit_rows, 20_000])
+def test_a_small_city_is_learned_and_every_row_is_scored_whatever_the_bound(spark, max_fit_rows):
+    settings = ForestSettings(trees=20, max_fit_rows=max_fit_rows)
+    model, accuracy = evaluation.train(market_with_one_small_city(spark), settings)
+    assert model.forest.numFeatures == model.catalog.n_features == 5
+    assert sum(split.n_rows for split in accuracy.collect()) == 200_000
+    pay = estimates(spark, model, [(city, "本科", 4.0, []) for city in ("南京", "北京", "合肥")])
+    assert pay == pytest.approx([10_000, 12_000, 40_000], rel=0.01)
+
+
+def test_one_heavy_card_is_learned_among_many_rare_cities(spark):
+    rare = [posting(number, place=f"南京{number % 300}·甲区") for number in range(12_000)]
+    sponsored = [posting(-number, "30-40K", place="北京") for number in range(1, 6_000)]
     model, _ = evaluation.train(rows_of(spark, rare + sponsored), ForestSettings(trees=20, max_depth=2))
-    assert (model.catalog.n_features, len(model.indexes)) == (30_012, 12)
+    assert model.forest.numFeatures == model.catalog.n_features == 312
     usual, heavy = estimates(spark, model, [("南京7", "本科", 4.0, []), ("北京", "本科", 4.0, [])])
     assert (usual, heavy) == pytest.approx((15_000, 35_000), rel=0.05)
 
 
-def test_a_missing_or_mismatched_model_is_an_error(spark, tmp_path):
-    with pytest.raises(MissingInputError):
-        SalaryModel.load(spark, str(tmp_path))
+def test_a_missing_model_is_an_error_and_a_failed_save_leaves_the_earlier_one(spark, tmp_path):
     rows = rows_of(spark, [posting(number) for number in range(10)])
     old, new = (evaluation.train(rows, ForestSettings(trees=1))[0] for _ in range(2))
-    old.save(str(tmp_path))
-    new.forest.write().overwrite().save(f"{tmp_path}/forest")
-    with pytest.raises(MissingInputError, match="another forest"):
+    broken = replace(new, catalog=replace(new.catalog, table=failing(new.catalog.table)))
+    with pytest.raises(Exception, match=FAILURE):
+        broken.save(str(tmp_path))
+    with pytest.raises(MissingInputError):
         SalaryModel.load(spark, str(tmp_path))
+    old.save(str(tmp_path))
+    with pytest.raises(Exception, match=FAILURE):
+        broken.save(str(tmp_path))
+    assert SalaryModel.load(spark, str(tmp_path)).forest.uid == old.forest.uid
+
+
+def test_a_refresh_replaces_the_model_only_with_a_strictly_better_one(spark, tmp_path, caplog):
+    table, path = CleanedTable(spark, f"{tmp_path}/cleaned"), f"{tmp_path}/model"
+
+    def store(salary):
+        postings = [posting(number, salary) for number in range(40)] + [posting(99, degree="学历不限")]
+        table.replace(clean(frame(spark, "raw_postings", postings)))
+
+    def refreshed():
+        contest = modelling.refresh_model(spark, table.path, path, SMALL_FOREST)
+        return sorted(tuples(contest.select("model_name", "n_total", "mae", "baseline_mae", "chosen")))
+
+    store("10-20K")
+    with pytest.raises(MissingInputError):
+        refreshed()
+    with caplog.at_level(logging.INFO, "wagelens"):
+        modelling.train_model(spark, table.path, path, SMALL_FOREST)
+    assert "41 postings stored, 1 lost to the degree filter" in caplog.text
+    first = SalaryModel.load(spark, path).forest.uid
+    assert refreshed() == [("candidate", 40, 0, 0, False), ("current", 40, 0, 0, True)]
+    assert SalaryModel.load(spark, path).forest.uid == first
+    store("20-30K")
+    assert refreshed() == [("candidate", 40, 0, 0, True), ("current", 40, 10_000, 10_000, False)]
+    assert SalaryModel.load(spark, path).train_mean == 25_000
+
+
+def test_the_refresh_query_compares_two_good_models_and_leaves_the_saved_one_alone(spark, sample_tables):
+    before = saved_model(spark, sample_tables).forest.uid
+    contest = queries.refresh_salary_model(spark, sample_tables).collect()
+    assert all(row.mae < row.baseline_mae and row.r2 >= 0.35 for row in contest)
+    assert [row.mae for row in contest if row.chosen] == [min(row.mae for row in contest)]
+    assert saved_model(spark, sample_tables).forest.uid == before
+
+
+def test_drift_equals_a_direct_comparison_of_distributions(spark, tables):
+    def with_features(rows):
+        cities = {name: "city_clean_" + rows.city_clean == name for name in names if name.startswith("city_")}
+        degrees = {name: rows.degree_value == int(name[-1]) for name in names if name.startswith("degree_")}
+        skills = {f"has_{skill}": rows[flag_column(skill)] for skill in SKILLS}
+        unseen = {"unseen_city": sum(cities.values()) == 0, "unseen_degree": sum(degrees.values()) == 0}
+        return rows.assign(**cities, **degrees, **skills, **unseen)
+
+    names = [*stated_frame(tables, "feature_catalog").feature_name, "unseen_city", "unseen_degree", "avg_salary"]
+    profiles = stated_frame(tables, "coded_profiles")
+    profiles = profiles.set_axis(["profile_id", "city_clean", "degree_value", "exp_years", "offered"], axis=1)
+    profiles = profiles.assign(**{flag_column(skill): [skill in own for own in profiles.offered] for skill in SKILLS})
+    captured = stated_frame(tables, "captured_raw_postings").itertuples(index=False)
+    sources = {"profiles": profiles, "captured": rows_of(spark, list(captured)).toPandas()}
+    training, expected = with_features(stated_frame(tables, "training_rows")), []
+    for source, rows in zip(sources, map(with_features, sources.values())):
+        for name in rows.columns.intersection(names):
+            one, other = training[name].to_numpy(float), rows[name].to_numpy(float)
+            distance = max(abs((one <= x).mean() - (other <= x).mean()) for x in {*one, *other})
+            expected.append((source, name, len(one), len(other), one.mean(), other.mean(), distance))
+    assert_same_rows(queries.model_input_drift(spark, tables), expected)
+
+
+def test_there_is_no_drift_to_report_against_an_empty_side(spark):
+    some, none = rows_of(spark, [posting(1)]), rows_of(spark, [])
+    assert drift.input_drift(some, {"none": none}).isEmpty() and drift.input_drift(none, {"some": some}).isEmpty()
 
 
 def test_postings_without_a_degree_cannot_become_a_feature(spark):

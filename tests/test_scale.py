@@ -1,17 +1,23 @@
 """The paths that only large inputs take, forced on small ones, and the plan shapes that large inputs need."""
 
+import random
 from itertools import accumulate, groupby
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, configured, plan_of, stated, tuples
+from tests.made_up import posting
+from tests.support import assert_same_rows, configured, frame, plan_of, stated, tuples
 from wagelens.errors import UnsafeLocationError
 from wagelens.operators import capture_reports, dictionaries, lookup, ordering
+from wagelens.operators.cleaning import clean
+from wagelens.operators.matching import best_postings
+from wagelens.operators.tasks import in_tasks_of
 from wagelens.plans import inputs
 from wagelens.plans.catalog import named_queries
-from wagelens.sources import scratch, tables
+from wagelens.sources import scratch
+from wagelens.vocabulary import CleaningRules
 
 QUERIES = named_queries()
 
@@ -52,12 +58,22 @@ def largest_share(rows):
         "profile_best_postings",
         "encode_features",
         "align_profiles",
+        "merge_new_postings",
+        "upsert_cleaned_postings",
+        "posting_history",
     ],
 )
 def test_large_input_paths_give_the_same_rows(spark, odd_tables, as_if_large, name):
     assert_same_rows(QUERIES[name](spark, odd_tables), stated(odd_tables, name)[1])
 
 
+@pytest.mark.parametrize("name", ["stream_ingest", "predict_salaries", "discover_skill_terms"])
+def test_large_input_paths_agree_with_the_small_ones(spark, sample_tables, request, name):
+    expected = tuples(QUERIES[name](spark, sample_tables))
+    request.getfixturevalue("as_if_large")
+    assert_same_rows(QUERIES[name](spark, sample_tables), expected)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, as_if_large, how):
     rows = spark.range(300).withColumn("key", F.when(F.col("id") % 2 == 0, 0).when(F.col("id") > 20, F.col("id") % 50))
@@ -113,14 +129,26 @@ def test_page_progress_reads_card_texts_once(spark, odd_tables, monkeypatch):
     assert any("ReusedExchange" in step and "digest" in step for step in plans[0].splitlines())
 
 
-def test_only_an_input_that_would_leave_cores_idle_is_spread(spark, odd_tables, monkeypatch):
-    postings = inputs.raw(spark, odd_tables)
-    assert tables.spread(postings) is postings
-    monkeypatch.setattr(tables, "WORTH_SPREADING_BYTES", 1)
-    assert "Exchange" in plan_of(tables.spread(postings)) or spark.sparkContext.defaultParallelism <= 2
-    assert_same_rows(tables.spread(postings), postings)
-    monkeypatch.setattr(tables, "SMALLEST_SPLIT_BYTES", 1)
-    assert tables.spread(postings) is postings
+def test_the_review_sample_parses_cards_once(spark, odd_tables):
+    assert "regexp" not in plan_of(QUERIES["review_sample"](spark, odd_tables))
+
+
+def test_costly_rows_get_more_tasks_as_they_grow(spark):
+    cores = spark.sparkContext.defaultParallelism
+    sizes = [in_tasks_of(spark.range(n), 10).rdd.getNumPartitions() for n in (0, 30 * cores + 1)]
+    assert sizes == [cores, 3 * cores + 1]
+
+
+def test_seventy_flagged_skills_and_a_profile_with_thirty(spark):
+    skills, draw = [f"tool{number:02d}" for number in range(70)], random.Random(7)
+    offered = skills[40:]
+    asked = [draw.sample(draw.choice([skills, offered]), draw.randrange(7)) for _ in range(40)] + [[*offered, skills[0]]]
+    rows = [posting(number, f"{number + 3}K", title=" ".join(own)) for number, own in enumerate(asked)]
+    cleaned = clean(frame(spark, "raw_postings", rows), CleaningRules(skills=skills))
+    profiles = frame(spark, "candidate_profiles", [(1, "南京", "本科", 4.0, offered)])
+    met = [number for number, own in enumerate(asked) if set(own) <= set(offered)]
+    best = best_postings(cleaned, profiles, n=8).select("rank_no", "posting_id")
+    assert_same_rows(best, list(enumerate(met[::-1][:8], start=1)))
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark):

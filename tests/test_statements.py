@@ -1,10 +1,14 @@
-"""Every query that SQL can state gives the same rows in Spark as its statement gives in DuckDB."""
+"""Every query that SQL can state gives the same rows in Spark as its statement gives in DuckDB.
+
+All queries have the columns and types that are promised for them.
+"""
 
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_same_rows, stated
+from tests.made_up import posting, write_tables
+from tests.support import assert_same_rows, promised_columns, stated
 from wagelens.plans import statements
 from wagelens.plans.catalog import named_queries
 
@@ -16,9 +20,17 @@ def test_query_matches_its_statement(spark, sample_tables, odd_tables, empty_tab
     def compare_on(tables):
         columns, expected = stated(tables, name)
         result = QUERIES[name](spark, tables)
-        assert result.columns == columns
+        assert result.columns == columns and result.dtypes == promised_columns(name)
         assert_same_rows(result, expected)
         assert expected or tables == empty_tables
 
     with ThreadPoolExecutor() as pool:
         list(pool.map(compare_on, [sample_tables, odd_tables, empty_tables]))
+
+
+def test_the_other_queries_have_their_promised_columns(spark, tmp_path):
+    tables = write_tables(tmp_path, raw_postings=[posting(number) for number in range(30)])
+    names = [name for name in QUERIES if name not in statements.names()]
+    with ThreadPoolExecutor(4) as pool:
+        found = dict(zip(names, pool.map(lambda name: QUERIES[name](spark, tables).dtypes, names)))
+    assert found == {name: promised_columns(name) for name in names}

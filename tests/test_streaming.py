@@ -1,6 +1,8 @@
 """Streaming jobs under late, repeated and out-of-order input, and after a crash."""
 
+import os
 import shutil
+import time
 from datetime import timedelta
 from pathlib import Path
 
@@ -29,8 +31,9 @@ class CrashingJob:
         self.spark, self.folder, self.table, self.start, self.extras = spark, folder, table, start, extras
         self.output, self.batch_no = str(folder / "output"), 0
 
-    def deliver(self, *rows):
-        write_table(self.folder / "inbox" / f"{self.batch_no}.parquet", self.table, rows)
+    def deliver(self, *rows, age=timedelta()):
+        file = write_table(self.folder / "inbox" / f"{self.batch_no}.parquet", self.table, rows)
+        os.utime(file, (time.time() - age.total_seconds(),) * 2)
         before, after = (self.folder / f"checkpoint-{self.batch_no + step}" for step in (0, 1))
         self._run(before)
         commit = [str(self.batch_no), f".{self.batch_no}.crc"]
@@ -75,6 +78,14 @@ def test_ingest_keeps_the_first_usable_copy(spark, tmp_path):
     assert_same_rows(PostingArchive(spark, job.output).read().select("source_id", "salary"), [(2, "6-7K"), (6, "8-9K")])
 
 
+def test_a_file_dated_long_ago_is_read_exactly_once(spark, tmp_path):
+    job = CrashingJob(spark, tmp_path, "raw_postings", postings.start_totals)
+    job.deliver(posting(1))
+    job.deliver(posting(2, "20-30K"), age=timedelta(days=60))
+    job.deliver(posting(3, "5K"))
+    assert tuples(postings.read_totals(spark, job.output)) == [("南京", 2, 3, 15000, 25000)]
+
+
 def test_a_running_stream_leaves_no_scratch_files_behind(spark, tmp_path):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     (tmp_path / "inbox").mkdir()
@@ -95,9 +106,10 @@ def test_a_running_stream_leaves_no_scratch_files_behind(spark, tmp_path):
 def test_late_elements_correct_their_own_hour_and_repeats_count_once(spark, tmp_path):
     job = CrashingJob(spark, tmp_path, "captured_elements", capture.start_health)
     job.deliver(element(1, card(), hours=0.9), element(2, "菜单", css_class=None, hours=2000))
-    assert_same_rows(spark.read.parquet(job.output), [(hours(0), 1, 1, 0, 0.0), (hours(2000), 1, 0, 0, None)])
+    menu_hour = (hours(2000), 1, 0, 0, None)
+    assert_same_rows(capture.read_health(spark, job.output), [(hours(0), 1, 1, 0, 0.0), menu_hour])
     job.deliver(element(1, card(), hours=0.9), element(3, card(), "双休"))
-    assert_same_rows(spark.read.parquet(job.output), [(hours(0), 2, 2, 1, 0.5), (hours(2000), 1, 0, 0, None)])
+    assert_same_rows(capture.read_health(spark, job.output), [(hours(0), 2, 2, 1, 0.5), menu_hour])
 
 
 def test_a_late_sighting_joins_two_spells(spark, tmp_path):
@@ -112,9 +124,9 @@ def test_a_late_sighting_joins_two_spells(spark, tmp_path):
 def test_totals_are_current_after_every_batch(spark, tmp_path):
     job = CrashingJob(spark, tmp_path, "raw_postings", postings.start_totals)
     job.deliver(posting(1), posting(2, "面议"))
-    assert tuples(spark.read.parquet(job.output)) == [("南京", 2, 1, 15000, 15000)]
+    assert tuples(postings.read_totals(spark, job.output)) == [("南京", 2, 1, 15000, 15000)]
     job.deliver(posting(3, "20-30K"))
-    assert tuples(spark.read.parquet(job.output)) == [("南京", 2, 2, 20000, 25000)]
+    assert tuples(postings.read_totals(spark, job.output)) == [("南京", 2, 2, 20000, 25000)]
 
 
 def test_each_file_is_loaded_once_and_unreadable_ones_are_listed(spark, tmp_path):

@@ -6,6 +6,7 @@ import logging
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from datetime import datetime, timezone
 from typing import TypeVar
 
 from pyspark.errors import AnalysisException, IllegalArgumentException
@@ -19,6 +20,9 @@ from wagelens.operators.capture import DEFAULT_TARGET
 from wagelens.plans.catalog import named_queries
 from wagelens.session import open_session
 from wagelens.sources import folders, schemas
+from wagelens.sources.scratch import materialize
+from wagelens.sources.versions import Versions
+from wagelens.stores.cleaned import CleanedTable
 from wagelens.streaming import capture as capture_streams
 from wagelens.streaming import postings as posting_streams
 from wagelens.streaming.predictions import start_predicting
@@ -84,16 +88,21 @@ def build_parser() -> ArgumentParser:
     command(_clean, "postings", "table", options=[CleaningRules])
     command(_load, "files", "table", options=[CleaningRules])
     command(_revise, "revisions", "table")
-    command(_compact, "table", "target")
+    command(_compact, "table")
+    command(_history, "postings", "revisions", "output", options=[CleaningRules])
+    command(_unreadable, "table", reports_rows=True)
+    command(_unused, "output")
     exports = command(_export, "table", "output")
     exports.add_argument("--band", nargs=2, type=float, metavar=("FLOOR", "CEILING"), help="a narrower pay band")
     command(_overview, "table", reports_rows=True)
     single_reports = command(_report, reports_rows=True)
     single_reports.add_argument("name", choices=reports.TABLE_REPORTS)
     single_reports.add_argument("table")
+    single_reports.add_argument("--as-of", type=_instant, help="an ISO time, by default UTC; the table is a history")
     audits = command(_audit, "table", reports_rows=True)
     audits.add_argument("--postings", help="raw postings in which to count outliers")
     command(_train, "table", "model", options=[ForestSettings], reports_rows=True)
+    command(_refresh, "table", "model", options=[ForestSettings], reports_rows=True)
     command(_predict, "profiles", "model", reports_rows=True)
 
     estimates = command(_estimate, "model", "city", reports_rows=True)
@@ -148,8 +157,23 @@ def _revise(spark: SparkSession, args: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Write a much-revised cleaned table anew, with its revisions merged in."""
-    cleaning.compact_table(spark, args.table, args.target)
+    """Merge a much-revised cleaned table's revisions into its rows."""
+    cleaning.compact_table(spark, args.table)
+
+
+def _history(spark: SparkSession, args: Namespace) -> None:
+    """Store every cleaned version of each posting, for reports as of a past instant."""
+    cleaning.store_history(spark, args.postings, args.revisions, args.output, _chosen(CleaningRules, args))
+
+
+def _unreadable(spark: SparkSession, args: Namespace) -> None:
+    """List the delivered files that gave the cleaned table no postings, and why."""
+    _present(CleanedTable(spark, args.table).unreadable_files(), args)
+
+
+def _unused(spark: SparkSession, args: Namespace) -> None:
+    """List the superseded parts of a table, archive or model, which are safe to delete while no job writes there."""
+    print("\n".join(Versions.at(spark, args.output).unused()))
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
@@ -164,7 +188,7 @@ def _overview(spark: SparkSession, args: Namespace) -> None:
 
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Give one report on the cleaned table."""
-    _present(reports.table_report(spark, args.table, args.name), args)
+    _present(reports.table_report(spark, args.table, args.name, args.as_of), args)
 
 
 def _audit(spark: SparkSession, args: Namespace) -> None:
@@ -177,6 +201,11 @@ def _train(spark: SparkSession, args: Namespace) -> None:
     _present(modelling.train_model(spark, args.table, args.model, _chosen(ForestSettings, args)), args)
 
 
+def _refresh(spark: SparkSession, args: Namespace) -> None:
+    """Train a new salary model, and replace the saved one only if the new one does better."""
+    _present(modelling.refresh_model(spark, args.table, args.model, _chosen(ForestSettings, args)), args)
+
+
 def _predict(spark: SparkSession, args: Namespace) -> None:
     """Estimate pay for a table of candidate profiles."""
     _present(modelling.predict_pay(spark, args.profiles, args.model), args)
@@ -229,8 +258,15 @@ def _chosen(kind: type[Options], args: Namespace) -> Options:
     return kind(*(getattr(args, field.name) for field in fields(kind)))
 
 
+def _instant(text: str) -> datetime:
+    parsed = datetime.fromisoformat(text)
+    return parsed if parsed.tzinfo else parsed.replace(tzinfo=timezone.utc)
+
+
 def _present(rows: DataFrame, args: Namespace) -> None:
     if args.save:
-        folders.replacing(rows, args.save).parquet(args.save)
+        # The rows are computed first, so a report that fails, or that reads the earlier one, does not cost that.
+        with folders.replacing(materialize(rows), args.save, "saved report") as writer:
+            writer.parquet(args.save)
     else:
         rows.show(args.show, truncate=60)

@@ -62,16 +62,17 @@ def skill_tags(flags: Mapping[str, str]) -> Column:
     return F.coalesce(F.nullif(tags, F.lit("")), F.lit(NO_SKILLS))
 
 
-def skill_mask(flags: Sequence[str]) -> Column:
-    """The flags as the bits of one number, the first flag lowest."""
-    return sum((F.col(flag).cast("long") * (1 << bit) for bit, flag in enumerate(flags)), F.lit(0).cast("long"))
-
-
-def mask_subsets(mask: Column, width: int) -> Column:
-    """Every mask whose bits are all set in this one, the empty mask included."""
-    bits = F.filter(F.lit([1 << bit for bit in range(width)]).cast("array<long>"), lambda bit: mask.bitwiseAND(bit) > 0)
-    return F.aggregate(
-        bits,
-        F.array(F.lit(0).cast("long")),
-        lambda subsets, bit: F.concat(subsets, F.transform(subsets, lambda subset: subset + bit)),
-    )
+def skill_set(flags: Sequence[str]) -> Column:
+    """The positions of the set flags, in ascending order."""
+    positions = (F.when(F.col(flag) == 1, position).otherwise(-1) for position, flag in enumerate(flags))
+    return F.array_remove(F.array(F.lit(-1), *positions), -1)
+
+
+def small_subsets(skills: Column) -> Column:
+    """The subsets of a skill set that have at most two members, each in ascending order."""
+
+    def starting_with(first: Column, position: Column) -> Column:
+        pairs = F.transform(F.slice(skills, position + 2, F.size(skills)), lambda second: F.array(first, second))
+        return F.array_append(pairs, F.array(first))
+
+    return F.array_append(F.flatten(F.transform(skills, starting_with)), F.slice(skills, 1, 0))

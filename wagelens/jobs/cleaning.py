@@ -4,19 +4,24 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass, replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from wagelens.operators import deliveries
+from wagelens.operators import audit, deliveries, history
 from wagelens.operators.cleaning import clean
 from wagelens.sources import folders
 from wagelens.sources.csv_files import read_delivered_folder
-from wagelens.sources.tables import read_input, read_postings, spread
+from wagelens.sources.tables import read_input
+from wagelens.stores.archive import read_postings
 from wagelens.stores.cleaned import CleanedTable, RevisionCounts
+from wagelens.stores.table import StoredTable
 from wagelens.vocabulary import DEFAULT_RULES, CleaningRules
 
 log = logging.getLogger(__name__)
 
+_HISTORY = "posting history"
+
 
 @dataclass(frozen=True)
 class CleaningCounts:
@@ -34,7 +39,7 @@ def clean_table(
 ) -> CleaningCounts:
     """Replace the cleaned table with the cleaned raw postings, in one pass."""
     folders.require_apart(spark, raw_postings, table)
-    return _store(spread(read_postings(spark, raw_postings)), CleanedTable(spark, table), rules)
+    return _store(read_postings(spark, raw_postings), CleanedTable(spark, table), rules)
 
 
 def clean_files(spark: SparkSession, files: str, table: str, rules: CleaningRules = DEFAULT_RULES) -> CleaningCounts:
@@ -46,11 +51,11 @@ def clean_files(spark: SparkSession, files: str, table: str, rules: CleaningRule
     folders.require_apart(spark, files, table)
     is_table = files.rstrip("/").endswith(".parquet")
     delivered = read_input(spark, files, "posting_files") if is_table else read_delivered_folder(spark, files)
-    delivery, cleaned = deliveries.Delivery.of(spread(delivered)), CleanedTable(spark, table)
-    counts = _store(delivery.postings, cleaned, rules)
+    delivery = deliveries.Delivery.of(delivered)
+    unreadable = delivery.unreadable if delivery.n_unreadable else None
+    counts = _store(delivery.postings, CleanedTable(spark, table), rules, unreadable)
     if delivery.n_unreadable:
-        delivery.unreadable.write.parquet(cleaned.unreadable_path)
-        log.warning("clean: %d unreadable files, listed in %s", delivery.n_unreadable, cleaned.unreadable_path)
+        log.warning("clean: %d unreadable files, listed with the table %s", delivery.n_unreadable, table)
     return replace(counts, unreadable_files=delivery.n_unreadable)
 
 
@@ -61,16 +66,33 @@ def revise_table(spark: SparkSession, revisions: str, table: str) -> RevisionCou
     return counts
 
 
-def compact_table(spark: SparkSession, table: str, target: str) -> None:
-    """Write a much-revised table anew at another location, so that readers no longer have to merge."""
-    folders.require_apart(spark, table, target)
-    CleanedTable(spark, table).compact_into(CleanedTable(spark, target))
-    log.info("compact: %s can now be used in place of %s", target, table)
+def compact_table(spark: SparkSession, table: str) -> None:
+    """Rewrite a much-revised table so that readers no longer have to merge. Until that is done, they read as before."""
+    compacted = CleanedTable(spark, table).compact()
+    log.info("compact: %s %s", table, "now has its revisions merged in" if compacted else "has nothing to merge")
+
+
+def store_history(
+    spark: SparkSession, raw_postings: str, revisions: str, output: str, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
+    """Replace the history with every cleaned version of each posting and its period, and return it."""
+    inputs = read_input(spark, raw_postings, "raw_postings"), read_input(spark, revisions, "posting_revisions")
+    table = StoredTable(spark, output, _HISTORY)
+    table.replace(history.posting_history(*inputs, rules))
+    log.info("history: written to %s", output)
+    return table.read()
 
 
-def _store(postings: DataFrame, table: CleanedTable, rules: CleaningRules) -> CleaningCounts:
+def read_as_of(spark: SparkSession, stored_history: str, instant: datetime) -> DataFrame:
+    """The cleaned table as it stood at an instant, from the stored history."""
+    return history.as_of(StoredTable(spark, stored_history, _HISTORY).read(), instant)
+
+
+def _store(
+    postings: DataFrame, table: CleanedTable, rules: CleaningRules, unreadable: DataFrame | None = None
+) -> CleaningCounts:
     tally = Observation()
-    table.replace(clean(postings, rules, tally))
+    table.replace(clean(postings, rules, tally), unreadable)
     loaded, parsed, kept = (tally.get[name] for name in ("loaded", "parsed", "kept"))
     log.info(
         "clean: %d postings loaded, %d without readable pay, %d outside the pay band, %d stored in %s",
@@ -80,4 +102,7 @@ def _store(postings: DataFrame, table: CleanedTable, rules: CleaningRules) -> Cl
         kept,
         table.path,
     )
+    if log.isEnabledFor(logging.INFO):
+        for row in audit.latest_postings(table.read()).collect():
+            log.info("clean: spot check, %s was read from %r", row.city_clean, row.raw_text)
     return CleaningCounts(loaded, loaded - parsed, parsed - kept, kept)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from wagelens.operators.export import export_rows, with_headers
+from wagelens.operators.export import export_rows, export_summary, with_headers
 from wagelens.sources import folders
 from wagelens.sources.csv_files import write_csv
 from wagelens.stores.cleaned import CleanedTable
@@ -32,4 +32,8 @@ def export_table(spark: SparkSession, table: str, output: str, band: Sequence[fl
     log.info("export: %d postings stored, %d outside the pay band, %d written", stored, stored - written, written)
     if not written:
         log.warning("export: nothing to write, so %s is left as it was", output)
+    elif log.isEnabledFor(logging.INFO):
+        degrees = export_summary(cleaned, band).orderBy("rank_no").collect()
+        by_degree = ", ".join(f"{degree.degree_label} {degree.mean_pay:.0f}" for degree in degrees)
+        log.info("export: mean pay is %d yuan a month; by degree: %s", degrees[0].overall_mean_pay, by_degree)
     return ExportCounts(stored, written)

@@ -5,9 +5,10 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wagelens.model import evaluation, prediction
-from wagelens.model.examples import training_rows
+from wagelens.model.examples import is_eligible, training_rows
 from wagelens.model.forest import DEFAULT_SETTINGS, ForestSettings, SalaryModel
 from wagelens.sources.tables import read_input
 from wagelens.stores.cleaned import CleanedTable
@@ -17,7 +18,7 @@ log = logging.getLogger(__name__)
 
 def train_model(spark: SparkSession, table: str, model: str, settings: ForestSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Train on the cleaned table, replace the saved model, and return its accuracy on both splits."""
-    fitted, accuracy = evaluation.train(training_rows(CleanedTable(spark, table).read()), settings)
+    fitted, accuracy = evaluation.train(_rows_to_learn_from(spark, table), settings)
     fitted.save(model)
     leaders = fitted.importances().where("in_top_ten").collect()
     ranking = (f"{row.feature_name} {row.importance:.3f}" for row in sorted(leaders, key=lambda row: row.rank_no))
@@ -27,6 +28,29 @@ def train_model(spark: SparkSession, table: str, model: str, settings: ForestSet
     return accuracy
 
 
+def refresh_model(
+    spark: SparkSession, table: str, model: str, settings: ForestSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Train a candidate on the cleaned table, and let it replace the saved model only if its test error is lower.
+
+    Returns the accuracy of both, with the winner marked as ``chosen``.
+    """
+    current = SalaryModel.load(spark, model)
+    candidate, contest = evaluation.challenge(current, _rows_to_learn_from(spark, table), settings)
+    winner = contest.where("chosen").first()
+    if winner.model_name == evaluation.CANDIDATE:
+        candidate.save(model)
+    log.info("refresh: %s holds the %s model, with a test mae of %s", model, winner.model_name, winner.mae)
+    return contest
+
+
 def predict_pay(spark: SparkSession, profiles: str, model: str) -> DataFrame:
     """Estimate monthly and annual pay for every candidate profile with the saved model."""
     return prediction.predict(SalaryModel.load(spark, model), read_input(spark, profiles, "candidate_profiles"))
+
+
+def _rows_to_learn_from(spark: SparkSession, table: str) -> DataFrame:
+    cleaned = CleanedTable(spark, table).read()
+    stored, eligible = cleaned.agg(F.count("*"), F.count_if(is_eligible(cleaned))).first()
+    log.info("train: %d postings stored, %d lost to the degree filter, %d left", stored, stored - eligible, eligible)
+    return training_rows(cleaned)

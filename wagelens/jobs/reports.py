@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagelens.jobs.cleaning import read_as_of
 from wagelens.operators import audit, export, glyphs, market, outliers, sketches, skills
 from wagelens.operators.parsing import with_pay
 from wagelens.sources.scratch import materialize_measured
-from wagelens.sources.tables import read_postings
+from wagelens.stores.archive import read_postings
 from wagelens.stores.cleaned import CleanedTable
 
 log = logging.getLogger(__name__)
@@ -38,9 +40,12 @@ TABLE_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
-def table_report(spark: SparkSession, table: str, name: str) -> DataFrame:
-    """One of ``TABLE_REPORTS``, from the stored cleaned table and so without parsing the postings again."""
-    return TABLE_REPORTS[name](CleanedTable(spark, table).read())
+def table_report(spark: SparkSession, table: str, name: str, as_of: datetime | None = None) -> DataFrame:
+    """One of ``TABLE_REPORTS``, from the stored cleaned table and so without parsing the postings again.
+
+    With ``as_of``, ``table`` is a stored history, and the report is on the market at that instant.
+    """
+    return TABLE_REPORTS[name](read_as_of(spark, table, as_of) if as_of else CleanedTable(spark, table).read())
 
 
 def market_overview(spark: SparkSession, table: str) -> DataFrame:

@@ -8,7 +8,7 @@ from dataclasses import replace
 from functools import reduce
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagelens.functions.sampling import uniform_draw
@@ -21,6 +21,7 @@ from wagelens.sources.schemas import posting_key
 from wagelens.sources.scratch import materialize
 
 CANDIDATE_DEPTHS = (2, 4, 8, 12)
+CURRENT, CANDIDATE = "current", "candidate"
 
 
 def train(rows: DataFrame, settings: ForestSettings = DEFAULT_SETTINGS) -> tuple[SalaryModel, DataFrame]:
@@ -29,7 +30,7 @@ def train(rows: DataFrame, settings: ForestSettings = DEFAULT_SETTINGS) -> tuple
     catalog = FeatureCatalog.of(examples.table)
     seen = examples.table.where(F.col("part") == TRAIN)
     model = SalaryModel.fit(seen, catalog, settings)
-    accuracy = _accuracy(model, examples.table, [TRAIN, TEST], _mean_pay(seen)).select(
+    accuracy = _accuracy(model, examples.table, [TRAIN, TEST]).select(
         F.col("part").alias("split_name"),
         _n_total(examples),
         F.lit(catalog.n_features).alias("n_features"),
@@ -41,6 +42,31 @@ def train(rows: DataFrame, settings: ForestSettings = DEFAULT_SETTINGS) -> tuple
     return model, accuracy
 
 
+def challenge(
+    current: SalaryModel, rows: DataFrame, settings: ForestSettings = DEFAULT_SETTINGS
+) -> tuple[SalaryModel, DataFrame]:
+    """Fit a candidate; return it and both models' accuracy on the test rows. A tie leaves the current one chosen.
+
+    The split follows the current model's seed, so neither model has learned from a test row.
+    """
+    settings = replace(settings, seed=current.forest.getSeed())
+    examples = Examples.of(rows, split_name(rows, settings.seed))
+    seen = examples.table.where(F.col("part") == TRAIN)
+    candidate = SalaryModel.fit(seen, FeatureCatalog.of(examples.table), settings)
+
+    def tested(name: str, model: SalaryModel) -> DataFrame:
+        sizes = [_n_total(examples), F.col("n_rows").alias("n_test"), F.lit(model.catalog.n_features).alias("n_features")]
+        figures = _accuracy(model, examples.table, [TEST])
+        return figures.select(F.lit(name).alias("model_name"), *sizes, "r2", "mae", "baseline_mae")
+
+    def mae_of(name: str) -> Column:
+        return F.max(F.when(F.col("model_name") == name, F.col("mae"))).over(Window.partitionBy())
+
+    winner = F.when(mae_of(CANDIDATE) < mae_of(CURRENT), CANDIDATE).otherwise(CURRENT)
+    both = tested(CURRENT, current).union(tested(CANDIDATE, candidate))
+    return candidate, materialize(both.withColumn("chosen", F.col("model_name") == winner))
+
+
 def cross_validate(rows: DataFrame, folds: int = 5, settings: ForestSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The accuracy on each random fold of a forest fitted on all the others."""
     fold_no = (F.floor(uniform_draw(posting_key(rows), "fold", settings.seed) * folds) + 1).cast("int")
@@ -49,7 +75,7 @@ def cross_validate(rows: DataFrame, folds: int = 5, settings: ForestSettings = D
 
     def hold_out(fold: int) -> DataFrame:
         others = examples.table.where(F.col("part") != fold)
-        return _accuracy(SalaryModel.fit(others, catalog, settings), examples.table, [fold], _mean_pay(others))
+        return _accuracy(SalaryModel.fit(others, catalog, settings), examples.table, [fold])
 
     return _side_by_side(examples, hold_out, range(1, folds + 1)).select(
         F.col("part").alias("fold_no"), _n_total(examples), F.col("n_rows").alias("n_test"), "r2", "mae", "baseline_mae"
@@ -108,10 +134,10 @@ def error_by_segment(model: SalaryModel, rows: DataFrame) -> DataFrame:
     )
 
 
-def _accuracy(model: SalaryModel, examples: DataFrame, parts: list, baseline: float = 0.0) -> DataFrame:
-    """One row for each of the ``parts``, even an empty one. ``baseline`` is the constant guess to beat."""
+def _accuracy(model: SalaryModel, examples: DataFrame, parts: list) -> DataFrame:
+    """One row for each of the ``parts``, even an empty one. The baseline always guesses the model's train mean."""
     scored = model.estimate(examples.where(F.col("part").isin(parts)), [*feature_columns(examples), "avg_salary"])
-    off_baseline = F.col("avg_salary") - baseline
+    off_baseline = F.col("avg_salary") - model.train_mean
     variance = pay_counts.mean(off_baseline * off_baseline) - pay_counts.mean(off_baseline) ** 2
     pay_varies = F.min("avg_salary") < F.max("avg_salary")
     figures = scored.groupBy("part").agg(
@@ -136,9 +162,5 @@ def _residual() -> Column:
     return F.col("avg_salary") - F.col("predicted_pay")
 
 
-def _mean_pay(examples: DataFrame) -> float:
-    return examples.agg(pay_counts.mean()).first()[0]
-
-
 def _n_total(examples: Examples) -> Column:
     return F.lit(examples.n_postings).cast("long").alias("n_total")

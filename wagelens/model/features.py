@@ -10,15 +10,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagelens.functions.skills import FLAG_PREFIX, flagged_skills
 from wagelens.operators.lookup import Lookup, table_bytes
 from wagelens.operators.ordering import with_rank
-from wagelens.operators.parsing import with_computed
 from wagelens.sources.scratch import materialize
 from wagelens.vocabulary import ANY_DEGREE
 
@@ -39,7 +37,6 @@ class FeatureCatalog:
     skills: dict[str, str]
     degrees: dict[int, int]
     n_features: int
-    n_postings: int
     n_bytes: int
 
     @classmethod
@@ -60,7 +57,6 @@ class FeatureCatalog:
             F.sort_array(F.collect_list(F.when(is_skill, entry))),
             F.sort_array(F.collect_list(F.when(is_degree, entry))),
             F.count("*"),
-            F.sum(F.when(is_degree, F.col("n_nonzero")).otherwise(0)),
             table_bytes(table),
         ).first()
         index_of_degree = {int(degree.level): degree.feature_index for degree in degrees}
@@ -83,11 +79,6 @@ class FeatureCatalog:
         """Index and name of each feature, and the number of training rows in which it is not zero."""
         return self.table.select("feature_index", "feature_name", "n_nonzero")
 
-    def indexes_without_rare_cities(self, min_share: float) -> list[int]:
-        """All indexes but those of cities below this share of postings, which leaves ``1 / min_share`` at most."""
-        kept = self.table.where((F.col("block") != CITY) | (F.col("n_nonzero") >= min_share * self.n_postings))
-        return sorted(index for (index,) in kept.select("feature_index").collect())
-
     def degree_index(self, degree_value: Column) -> Column:
         """The index of a degree's feature, or ``UNSEEN``."""
         indexes = (F.when(degree_value == code, index) for code, index in self.degrees.items())
@@ -106,16 +97,28 @@ class FeatureCatalog:
         skills = (F.when(F.col(flag) == 1, index).otherwise(UNSEEN) for index, flag in enumerate(self.skills, start=1))
         return F.array_remove(F.array(*skills, "city_index", "degree_index"), UNSEEN).alias("active_indexes")
 
-    def with_vector(self, aligned: DataFrame, indexes: Sequence[int]) -> DataFrame:
-        """Add the vector ``features`` with the values of the features that have these indexes."""
-        values = F.transform(
-            F.lit(np.array(indexes, dtype=np.int32)),
-            lambda index: F.when(index == 0, F.least("exp_years", F.lit(_MOST_YEARS))).otherwise(
-                F.array_contains("_active", index).cast("double")
-            ),
-        )
-        encoded = with_computed(aligned, _active=self.active_indexes())
-        return encoded.withColumn("features", array_to_vector(values)).drop("_active")
+    def with_vector(self, aligned: DataFrame) -> DataFrame:
+        """Add the sparse vector ``features`` in the catalog's order, with every indicator declared as one."""
+        first_city, first_degree = 1 + len(self.skills), self.n_features - len(self.degrees)
+        indicator = {"ml_attr": {"type": "binary"}}
+        numbers = {
+            "_years": F.least("exp_years", F.lit(_MOST_YEARS)).alias("_years"),
+            **{f"_{flag}": F.col(flag).cast("double").alias(f"_{flag}", metadata=indicator) for flag in self.skills},
+        }
+        levels = {
+            "_city": _level("city_index", first_city, first_degree, "_city"),
+            "_degree": _level("degree_index", first_degree, self.n_features, "_degree"),
+        }
+        rows, blocks = aligned.select("*", *numbers.values(), *levels.values()), [f"{name}_block" for name in levels]
+        encoded = OneHotEncoder(inputCols=list(levels), outputCols=blocks).fit(rows).transform(rows)
+        assembler = VectorAssembler(inputCols=[*numbers, *blocks], outputCol="features")
+        return assembler.transform(encoded).select(*aligned.columns, "features")
+
+
+def _level(index: str, first: int, end: int, name: str) -> Column:
+    """A feature's position in its block. ``UNSEEN`` becomes one more level, the last, which encoding leaves out."""
+    position = F.when(F.col(index) == UNSEEN, end).otherwise(F.col(index)) - first
+    return position.cast("double").alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": end - first + 1}})
 
 
 def _occurrences(rows: DataFrame, weight: Column) -> DataFrame:

@@ -10,39 +10,38 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagelens.errors import MissingInputError, TooFewRowsError
-from wagelens.functions.sampling import DEFAULT_SEED
+from wagelens.errors import TooFewRowsError
+from wagelens.functions.sampling import DEFAULT_SEED, uniform_draw
 from wagelens.model.examples import feature_columns
 from wagelens.model.features import FeatureCatalog
 from wagelens.operators import pay_counts
 from wagelens.operators.lookup import Lookup
 from wagelens.operators.ordering import with_rank
-from wagelens.operators.tasks import over_all_cores
-from wagelens.sources import folders
-from wagelens.sources.scratch import materialize, materialize_measured
+from wagelens.operators.tasks import in_tasks_of
+from wagelens.sources.scratch import materialize
+from wagelens.sources.versions import Versions
 
 # Fitting uses at least this many tasks, and otherwise one for every so many rows.
 MIN_FIT_TASKS = 8
 ROWS_PER_FIT_TASK = 20_000
-# MLlib looks for split thresholds in a sample of this many rows. On more, indicators are declared as such, which
-# is slower but keeps one that is set in a few heavy combinations from being overlooked.
-THRESHOLD_SAMPLE = 10_000
-# A combination that could fill a leaf alone is fitted as this many rows.
-BOOTSTRAP_PIECES = 5
+ROWS_PER_SCORING_TASK = 200_000
+
+_KIND = "model"
 
 
 @dataclass(frozen=True)
 class ForestSettings:
     """The size of the forest.
 
-    Each extra level of depth costs a pass and up to doubles the nodes. A leaf must hold ``min_leaf_share`` of the
-    postings, so the model does not grow with the table, and on a small table at least ``min_leaf_postings``.
+    Each extra level of depth costs a pass and up to doubles the nodes. If there are more labelled postings than
+    ``max_fit_rows``, the forest is fitted on a repeatable random sample of about that many. The catalog, the
+    evaluation and all scoring cover every posting whatever that bound is.
     """
 
     trees: int = 200
     max_depth: int = 10
-    min_leaf_share: float = 0.002
     min_leaf_postings: int = 3
+    max_fit_rows: int = 10_000_000
     seed: int = DEFAULT_SEED
 
 
@@ -51,85 +50,73 @@ DEFAULT_SETTINGS = ForestSettings()
 
 @dataclass(frozen=True)
 class SalaryModel:
-    """A fitted forest, its catalog, and the catalog ``indexes`` of the features in the forest's input vector.
-
-    The vector leaves out cities that are too rare to fill a leaf. No tree could split on them, and MLlib's cost
-    grows with every feature, so a long tail of misspelt places costs nothing.
-    """
+    """A forest over every feature of its catalog, and the mean pay of the postings that it learned from."""
 
     catalog: FeatureCatalog
-    indexes: list[int]
     forest: RandomForestRegressionModel
+    train_mean: float
 
     @classmethod
     def fit(
         cls, examples: DataFrame, catalog: FeatureCatalog, settings: ForestSettings = DEFAULT_SETTINGS
     ) -> SalaryModel:
-        """Fit a forest on weighted examples.
+        """Fit a forest on weighted examples. MLlib gets one row per posting, so each tree resamples postings.
 
-        MLlib gets feature combinations, with their mean pay and their number of postings as weight. A split
-        reduces the squared error of those rows exactly as much as that of the postings.
-
-        To make fits repeatable on any cluster, the rows are laid out by their number alone, and means are rounded
-        to half a yuan, which keeps sums exact, whatever the order of tasks, up to millions of postings.
+        To make fits repeatable on any cluster, the rows are laid out by their number and content alone.
         """
-        combinations = (
+        n_postings, mean_pay = examples.agg(pay_counts.n_postings(), pay_counts.mean()).first()
+        if not n_postings:
+            raise TooFewRowsError("no postings are left to fit on")
+        n_rows, identity = min(n_postings, settings.max_fit_rows), [*catalog.inputs, "avg_salary"]
+        # Rounding up or down at random gives every posting the same chance to be in the sample.
+        copies = F.floor(F.sum("weight") * (n_rows / n_postings) + uniform_draw(identity, "fit", settings.seed))
+        postings = (
             catalog.align(examples, feature_columns(examples))
-            .groupBy(*catalog.inputs)
-            .agg((F.round(2 * pay_counts.mean()) / 2).alias("label"), pay_counts.n_postings().alias("weight"))
+            .groupBy(*identity)
+            .agg(copies.alias("copies"))
+            .where("copies > 0")
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+            .repartition(max(MIN_FIT_TASKS, math.ceil(n_rows / ROWS_PER_FIT_TASK)), *identity, "copy")
+            .sortWithinPartitions(*identity, "copy")
         )
-        leaf_postings = max(settings.min_leaf_postings, settings.min_leaf_share * catalog.n_postings)
-        pieces, found = materialize_measured(_in_pieces(combinations, leaf_postings), n=F.count("*"))
-        if not found["n"]:
-            raise TooFewRowsError("no postings are left to fit on")
-        tasks = max(MIN_FIT_TASKS, math.ceil(found["n"] / ROWS_PER_FIT_TASK))
-        laid_out = pieces.repartition(tasks, *catalog.inputs).sortWithinPartitions(*catalog.inputs, "piece")
-        leaf_share = leaf_postings / catalog.n_postings
-        indexes = catalog.indexes_without_rare_cities(leaf_share)
         regressor = RandomForestRegressor(
+            labelCol="avg_salary",
             numTrees=settings.trees,
             maxDepth=settings.max_depth,
-            minWeightFractionPerNode=leaf_share,
+            minInstancesPerNode=settings.min_leaf_postings,
             seed=settings.seed,
-            weightCol="weight",
             featureSubsetStrategy="all",
             cacheNodeIds=True,
         )
-        vectors = catalog.with_vector(laid_out, indexes)
-        if found["n"] > THRESHOLD_SAMPLE:
-            indicators = [{"idx": position} for position in range(1, len(indexes))]
-            kinds = {"attrs": {"numeric": [{"idx": 0}], "binary": indicators}, "num_attrs": len(indexes)}
-            vectors = vectors.withMetadata("features", {"ml_attr": kinds})
-        return cls(catalog, indexes, regressor.fit(vectors))
+        return cls(catalog, regressor.fit(catalog.with_vector(postings)), mean_pay)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> SalaryModel:
-        """Load a saved model; it is an error if there is none or if saving it was interrupted.
+        """Load the model that was last saved to the end; it is an error if there is none.
 
         The result does not read from the path again, so a stream keeps its model when another is saved there.
         """
-        folders.require_finished(spark, f"{path}/features", "model")
-        folders.require(spark, f"{path}/forest/data", "model")
-        features, forest = spark.read.parquet(f"{path}/features"), RandomForestRegressionModel.load(f"{path}/forest")
-        saved_for = features.schema["feature_index"].metadata
-        if saved_for.get("forest") != forest.uid:
-            raise MissingInputError(f"no complete model at {path}: its features belong to another forest")
-        return cls(FeatureCatalog.from_table(materialize(features)), saved_for["indexes"], forest)
+        versions = Versions(spark, path, _KIND)
+        saved = versions.require()
+        folder = versions.location(saved["part"])
+        catalog = FeatureCatalog.from_table(materialize(spark.read.parquet(f"{folder}/features")))
+        return cls(catalog, RandomForestRegressionModel.load(f"{folder}/forest"), saved["train_mean"])
 
     def save(self, path: str) -> None:
-        """Replace the model at the path. The features are written last and name the forest they belong to."""
-        saved_for = {"forest": self.forest.uid, "indexes": self.indexes}
-        features = folders.replacing(self.catalog.table.withMetadata("feature_index", saved_for), f"{path}/features")
-        self.forest.write().overwrite().save(f"{path}/forest")
-        features.parquet(f"{path}/features")
+        """Replace the model at the path. If saving fails, the earlier model stays in use."""
+        versions = Versions(self.catalog.table.sparkSession, path, _KIND)
+        part = versions.new_part("model")
+        self.forest.write().save(f"{versions.location(part)}/forest")
+        self.catalog.table.write.parquet(f"{versions.location(part)}/features")
+        versions.commit({"part": part, "train_mean": self.train_mean}, [part])
 
     def score(self, aligned: DataFrame) -> DataFrame:
         """Add ``predicted_pay`` by running each row through the forest.
 
         Sorted rows take much the same paths through the trees, which keeps those paths in the processor's cache.
         """
-        ordered = over_all_cores(aligned).sortWithinPartitions(*self.catalog.inputs)
-        scored = self.forest.transform(self.catalog.with_vector(ordered, self.indexes))
+        ordered = in_tasks_of(aligned, ROWS_PER_SCORING_TASK).sortWithinPartitions(*self.catalog.inputs)
+        scored = self.forest.transform(self.catalog.with_vector(ordered))
         return scored.withColumnRenamed("prediction", "predicted_pay").drop("features")
 
     def estimate(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
@@ -142,8 +129,7 @@ class SalaryModel:
 
     def importances(self) -> DataFrame:
         """Each feature's share of the error that the forest's splits remove, ranked, with the leaders marked."""
-        shares = F.map_from_arrays(F.lit(self.indexes), F.lit(self.forest.featureImportances.toArray()))
-        importance = F.coalesce(F.try_element_at(shares, "feature_index"), F.lit(0.0)).alias("importance")
+        importance = F.get(F.lit(self.forest.featureImportances.toArray()), "feature_index").alias("importance")
         features = self.catalog.table.select("feature_name", "feature_index", importance)
         ranked = with_rank(features, [F.desc("importance"), "feature_name"])
         return ranked.withColumn("in_top_ten", F.col("rank_no") <= 10)

@@ -16,6 +16,7 @@ from wagelens.operators.market import ALL
 from wagelens.operators.ordering import top_rows, with_rank_among_few
 from wagelens.sources.schemas import posting_key
 from wagelens.sources.scratch import materialize
+from wagelens.sources.scratch import materialize
 from wagelens.vocabulary import ANY_DEGREE, DEFAULT_RULES, CleaningRules
 
 # Associate, bachelor and master. Doctorates are too rare for their mean to be held to an order.
@@ -96,8 +97,9 @@ def latest_postings(cleaned: DataFrame, n: int = 5) -> DataFrame:
 def review_sample(cleaned: DataFrame, per_city: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
     """A repeatable simple random sample of each city's postings, with the size of the city."""
     key = posting_key(cleaned)
-    drawn = top_rows(cleaned, per_city, [uniform_draw(key, "review", seed), *key], ["city_clean"], "sample_no")
-    cities = cleaned.groupBy("city_clean").agg(F.count("*").alias("n_postings"))
+    parsed = materialize(cleaned.select(*key, "city_clean", "salary", "avg_salary", "raw_text"))
+    drawn = top_rows(parsed, per_city, [uniform_draw(key, "review", seed), *key], ["city_clean"], "sample_no")
+    cities = parsed.groupBy("city_clean").agg(F.count("*").alias("n_postings"))
     return drawn.join(cities, "city_clean").select(
         "city_clean", "sample_no", "n_postings", *key, "salary", "avg_salary", "raw_text"
     )

@@ -13,14 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagelens.operators.parsing import with_computed
-from wagelens.operators.tasks import over_all_cores
 from wagelens.sources.csv_files import BYTE_ORDER_MARK
 from wagelens.sources.schemas import POSTING_FIELDS
 from wagelens.sources.scratch import materialize_measured
 
 READABLE = "ok"
-# The records of a larger file are dealt over all cores, so that one task does not parse and clean them alone.
-LARGE_FILE_BYTES = 16 << 20
 
 _IN_QUOTES = r'(?:[^"]++|"")*+'
 _PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
@@ -42,43 +39,34 @@ class Delivery:
 
     @classmethod
     def of(cls, files: DataFrame) -> Delivery:
-        """Check the files now. Their postings are read when they are used."""
+        """Open each file once, and store its records or else its status.
+
+        The postings are then read from that table in tasks of even size, however large a single file was.
+        """
         is_unreadable = F.col("status") != READABLE
-        notable, found = materialize_measured(
-            _opened(files).where(is_unreadable | F.col("is_large")).drop("records"),
-            unreadable=F.count_if(is_unreadable),
-            large=F.count_if("is_large"),
-        )
-        unreadable = notable.where(is_unreadable).drop("is_large")
-        return cls(_postings(files, any_large=found["large"] > 0), unreadable, found["unreadable"])
+        opened, found = materialize_measured(_records(files), unreadable=F.count_if(is_unreadable))
+        return cls(_postings(opened), opened.where(is_unreadable).drop("position", "record"), found["unreadable"])
 
 
 def file_report(files: DataFrame) -> DataFrame:
     """Encoding, status and number of records of each file."""
     n_records = F.coalesce(F.array_size("records"), F.lit(0)).cast("long")
-    return _opened(files).withColumn("n_records", n_records).drop("records", "is_large")
+    return _opened(files).withColumn("n_records", n_records).drop("records")
 
 
 def file_postings(files: DataFrame) -> DataFrame:
     """The raw postings in the readable files, keyed by ``file_id`` and ``record_no``. Empty fields are null."""
-    return _postings(files, any_large=files.where(_is_large()).count() > 0)
-
+    return _postings(_records(files))
 
-def _is_large() -> Column:
-    return F.length("file_bytes") > LARGE_FILE_BYTES
 
+def _records(files: DataFrame) -> DataFrame:
+    """One row per record, and one with a null ``record`` for a file that has none."""
+    return _opened(files).select("*", F.posexplode_outer("records").alias("position", "record")).drop("records")
 
-def _postings(files: DataFrame, any_large: bool) -> DataFrame:
-    def records_of(chosen: DataFrame) -> DataFrame:
-        return _opened(chosen).select("file_id", F.posexplode("records").alias("position", "record"))
 
-    if any_large:
-        dealt = over_all_cores(records_of(files.where(_is_large())), "file_id", "position")
-        records = records_of(files.where(~_is_large())).union(dealt)
-    else:
-        records = records_of(files)
-    postings = _with_fields(records, F.col("record")).withColumn("record_no", F.col("position") + 1)
-    return postings.select("file_id", "record_no", *POSTING_FIELDS)
+def _postings(records: DataFrame) -> DataFrame:
+    postings = _with_fields(records.where(F.col("record").isNotNull()), F.col("record"))
+    return postings.select("file_id", (F.col("position") + 1).alias("record_no"), *POSTING_FIELDS)
 
 
 def _opened(files: DataFrame) -> DataFrame:
@@ -90,7 +78,8 @@ def _opened(files: DataFrame) -> DataFrame:
     text = F.when(~is_utf8, gbk_text).when(as_utf8.startswith(BYTE_ORDER_MARK), F.substr(as_utf8, F.lit(2)))
     found = F.col("_found")
     status = (
-        F.when(found.isNull(), "undecodable")
+        F.when(F.col("file_bytes").isNull(), "too_large")
+        .when(found.isNull(), "undecodable")
         .when(F.size(found) == 0, "empty")
         .when(F.element_at(found, -1) == "", "malformed")
         .when(F.array(*POSTING_FIELDS) != F.lit(list(POSTING_FIELDS)), "bad_header")
@@ -105,7 +94,6 @@ def _opened(files: DataFrame) -> DataFrame:
             "file_name",
             F.when(is_utf8, "utf-8").when(found.isNotNull(), "gbk").alias("file_encoding"),
             "status",
-            _is_large().alias("is_large"),
             F.when(F.col("status") == READABLE, F.slice(found, 2, F.size(found))).alias("records"),
         )
     )

@@ -43,9 +43,10 @@ def with_headers(exported: DataFrame) -> DataFrame:
     return exported.select(*HEADERS).toDF(*HEADERS.values())
 
 
-def export_summary(cleaned: DataFrame) -> DataFrame:
+def export_summary(cleaned: DataFrame, band: Sequence[float] | None = None) -> DataFrame:
     """Mean pay per degree label, lowest first, beside the size and the mean pay of the whole export."""
-    labels = export_rows(cleaned).groupBy("degree_label").agg(F.count("*").alias("n"), F.sum("avg_salary").alias("pay"))
+    exported = export_rows(cleaned, band)
+    labels = exported.groupBy("degree_label").agg(F.count("*").alias("n"), F.sum("avg_salary").alias("pay"))
     ranked = with_rank_among_few(labels.withColumn("mean_pay", F.col("pay") / F.col("n")), ["mean_pay", "degree_label"])
     n_all, pay_all = (F.sum(name).over(Window.partitionBy()) for name in ("n", "pay"))
     overall = [n_all.alias("n_exported"), F.floor(pay_all / n_all).alias("overall_mean_pay")]

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagelens.functions.requirements import degree_code, usable_years
-from wagelens.functions.skills import flagged_skills, holds_skill, mask_subsets, skill_mask
+from wagelens.functions.skills import flagged_skills, holds_skill, skill_set, small_subsets
 from wagelens.operators import pay_counts
 from wagelens.operators.lookup import Lookup
 from wagelens.operators.ordering import top_rows
@@ -59,21 +59,23 @@ def market_benchmark(cleaned: DataFrame, profiles: DataFrame, years_apart: float
 def best_postings(cleaned: DataFrame, profiles: DataFrame, n: int = 3) -> DataFrame:
     """Per profile, the ``n`` best-paid postings of its city that ask for no more than it has.
 
-    "No other skills" becomes an equality by trying each subset of the profile's flagged skills, and "no higher
-    degree" by listing a posting under every degree that satisfies it. The subsets double with each flagged
-    skill that a profile has, which suits a short list of flags like the built-in nine.
+    "No higher degree" becomes an equality by listing a posting under every degree that satisfies it. For "no other
+    skills", the skill sets that occur are filed under their first two skills. A profile looks under each pair that it
+    has and checks the rest, so any number of skills may be flagged.
     """
     key, flags = posting_key(cleaned), flagged_skills(cleaned.schema)
     best_first = [F.desc("avg_salary"), *key]
     question = ["city_clean", "degree_value", "years", "skills"]
     asking = as_postings(profiles, flags).withColumns(
-        {"years": _level_reached(F.col("exp_years")), "skills": skill_mask(list(flags))}
+        {"years": _level_reached(F.col("exp_years")), "skills": skill_set(list(flags))}
     )
+    contenders = _contenders(cleaned, n, best_first).withColumn("leading", F.slice("required", 1, 2))
     offers = (
         asking.select(*question)
         .distinct()
-        .withColumn("required", F.explode(mask_subsets(F.col("skills"), len(flags))))
-        .join(_contenders(cleaned, n, best_first), ["city_clean", "degree_value", "required"])
+        .withColumn("leading", F.explode(small_subsets(F.col("skills"))))
+        .join(contenders, ["city_clean", "degree_value", "leading"])
+        .where(F.size(F.array_except("required", "skills")) == 0)
         .where((F.col("exp_years") <= F.col("years")) & (F.col("years") < F.col("outranked_at")))
     )
     winners = top_rows(offers, n, best_first, question).select(*question, "rank_no", *key, "avg_salary")
@@ -89,7 +91,7 @@ def _contenders(cleaned: DataFrame, n: int, best_first: list[Column | str]) -> D
     requirement among the better postings, and each running minimum below finds the next one.
     """
     kind = ["city_clean", "required", "degree_value"]
-    postings = cleaned.withColumn("required", skill_mask(list(flagged_skills(cleaned.schema))))
+    postings = cleaned.withColumn("required", skill_set(list(flagged_skills(cleaned.schema))))
     contenders = (
         top_rows(postings, n, best_first, [*kind, "exp_years"])
         .select(*kind, "exp_years", *posting_key(cleaned), "avg_salary")

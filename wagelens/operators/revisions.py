@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagelens.operators.cleaning import in_pay_band, parse_postings
-from wagelens.operators.lookup import Lookup
 from wagelens.operators.ordering import top_rows
 from wagelens.vocabulary import DEFAULT_RULES, CleaningRules
 
@@ -23,16 +22,11 @@ def newest(revisions: DataFrame) -> DataFrame:
     return top_rows(revisions, 1, [F.desc(name) for name in VERSION], ["posting_id"]).drop("rank_no")
 
 
-def still_to_apply(revisions: DataFrame, versions: DataFrame) -> DataFrame:
-    """Each posting's latest revision, if it is newer than all of the posting's applied ``versions``.
-
-    Only the versions of the revised postings are shuffled; the rest of the history is just scanned.
-    """
-    revised = Lookup.of(revisions.select("posting_id").distinct(), ["posting_id"])
-    history = revised.join(versions, ["revision_id"], "left_semi")
-    applied = history.groupBy("posting_id").agg(F.max(F.struct(*VERSION)).alias("applied"))
-    compared = newest(revisions).join(applied, "posting_id", "left")
-    return compared.where(F.col("applied").isNull() | (F.struct(*VERSION) > F.col("applied"))).drop("applied")
+def newer_than(revisions: DataFrame, applied: DataFrame) -> DataFrame:
+    """The revisions that no applied one of the same posting equals or follows."""
+    known = applied.select(F.col("posting_id").alias("known_id"), F.struct(*VERSION).alias("known_version"))
+    is_stale = (F.col("posting_id") == F.col("known_id")) & (F.struct(*VERSION) <= F.col("known_version"))
+    return revisions.join(known.hint("merge"), is_stale, "left_anti")
 
 
 def as_changes(revisions: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -41,9 +35,14 @@ def as_changes(revisions: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Da
     return parse_postings(revisions, rules).withColumn("live", live).drop("withdrawn")
 
 
+def with_revision_ids(cleaned: DataFrame) -> DataFrame:
+    """Cleaned postings with ``revision_id`` after their key; it is null where no revision has been applied."""
+    revision_id = F.col("revision_id") if "revision_id" in cleaned.columns else F.lit(None).cast("long")
+    content = cleaned.drop("posting_id", "revision_id").columns
+    return cleaned.select("posting_id", revision_id.alias("revision_id"), *content)
+
+
 def apply_changes(cleaned: DataFrame, changes: DataFrame) -> DataFrame:
     """The cleaned postings after the changes, with the ``revision_id`` that each row comes from, if any."""
-    columns = list(dict.fromkeys(["posting_id", "revision_id", *cleaned.columns]))
-    untouched = cleaned.join(changes.select("posting_id").distinct(), "posting_id", "left_anti")
-    revised = newest(changes).where("live").select(*columns)
-    return untouched.unionByName(revised, allowMissingColumns=True).select(*columns)
+    untouched = with_revision_ids(cleaned.join(changes.select("posting_id").hint("merge"), "posting_id", "left_anti"))
+    return untouched.unionByName(newest(changes).where("live").select(*untouched.columns))

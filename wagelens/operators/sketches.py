@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagelens.functions.text import strip
@@ -16,12 +16,17 @@ QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9}
 SKETCH_MERGERS = 256
 
 
-def pay_quantiles(cleaned: DataFrame, rank_error: float = 0.0025) -> DataFrame:
-    """Pay quantiles per city and for the whole market, each off by at most ``rank_error`` of the group's rows."""
-    estimates = F.percentile_approx("avg_salary", list(QUANTILES.values()), math.ceil(1 / rank_error))
-    groups = cleaned.rollup("city_clean").agg(F.count("*").alias("n_postings"), estimates.alias("estimates"))
-    named = {name: F.col("estimates")[index] for index, name in enumerate(QUANTILES)}
-    return groups.fillna(ALL, "city_clean").withColumns(named).drop("estimates")
+def pay_quantiles(cleaned: DataFrame) -> DataFrame:
+    """Pay quantiles per city and for the whole market: the lowest pay that each share of the postings stays within.
+
+    They are read off counts per pay value, which are smaller than any sketch and add up in many tasks.
+    """
+    counts = cleaned.groupingSets([["city_clean", "avg_salary"], ["avg_salary"]], "city_clean", "avg_salary").count()
+    city = Window.partitionBy("city_clean")
+    reached = F.sum("count").over(city.orderBy("avg_salary")) / F.sum("count").over(city)
+    lowest = (F.min(F.when(F.col("reached") >= q, F.col("avg_salary"))).alias(name) for name, q in QUANTILES.items())
+    groups = counts.withColumn("reached", reached).groupBy("city_clean")
+    return groups.agg(F.sum("count").alias("n_postings"), *lowest).fillna(ALL, "city_clean")
 
 
 def frequent_titles(postings: DataFrame, min_share: float = 0.001) -> DataFrame:

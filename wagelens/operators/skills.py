@@ -12,9 +12,12 @@ from wagelens.functions.skills import flagged_skills
 from wagelens.operators.dictionaries import posting_skills
 from wagelens.operators.lookup import Lookup
 from wagelens.operators.ordering import with_rank_among_few
-from wagelens.operators.tasks import over_all_cores
+from wagelens.operators.tasks import in_tasks_of
 from wagelens.sources.scratch import materialize_measured
 
+# Each one-skill bundle grows into many longer ones without another shuffle.
+_BUNDLE_SEEDS_PER_TASK = 100_000
+
 
 def skill_premium(cleaned: DataFrame) -> DataFrame:
     """Per skill, mean pay with it minus mean pay without it, highest first."""
@@ -89,7 +92,7 @@ def skill_bundles(
         if levels:
             growing = levels[-1].join(growing, ["skills"], "left_semi")
         if len(levels) == 1:
-            growing = over_all_cores(growing)
+            growing = in_tasks_of(growing, _BUNDLE_SEEDS_PER_TASK)
         growing = _add_one_skill(growing)
         totals = growing.groupBy("members").agg(F.sum("n_postings").alias("n_postings"), F.sum("pay").alias("pay"))
         levels.append(Lookup.of(totals.where(is_frequent), ["members"]))

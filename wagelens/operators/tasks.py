@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wagelens.sources.scratch import materialize_measured
 
 
-def over_all_cores(rows: DataFrame, *by: str) -> DataFrame:
-    """Deal rows that are costly to process over all cores, by the given columns or else in turn."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)
+def in_tasks_of(rows: DataFrame, rows_per_task: int) -> DataFrame:
+    """Count rows that are costly to process, and deal them into tasks of at most this size, one per core at least."""
+    stored, found = materialize_measured(rows, n=F.count("*"))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(max(math.ceil(found["n"] / rows_per_task), cores))

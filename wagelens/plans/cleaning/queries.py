@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from wagelens.functions.requirements import degree_label
 from wagelens.functions.skills import flagged_skills, skill_tags
-from wagelens.jobs.cleaning import revise_table
-from wagelens.operators import parsing
+from wagelens.jobs.cleaning import compact_table, store_history
+from wagelens.operators import parsing, revisions
 from wagelens.plans import inputs
-from wagelens.sources.tables import table_path
+from wagelens.sources.scratch import new_folder
+from wagelens.sources.tables import read_table, table_path
+
+# Before compaction, all revisions arrive in so many batches.
+REVISION_BATCHES = 3
 
 
 def resolve_city(spark: SparkSession, tables: str) -> DataFrame:
@@ -48,6 +52,20 @@ def clean_postings(spark: SparkSession, tables: str) -> DataFrame:
 
 def upsert_cleaned_postings(spark: SparkSession, tables: str) -> DataFrame:
     """The stored cleaned table after each posting's latest revision has been applied to it."""
-    table = inputs.stored_cleaned(spark, tables)
-    revise_table(spark, table_path(tables, "posting_revisions"), table.path)
-    return table.read_with_revision_ids()
+    return inputs.stored_revised(spark, tables).read_with_revision_ids()
+
+
+def compact_cleaned_postings(spark: SparkSession, tables: str) -> DataFrame:
+    """What a revised and compacted table records of each posting, after the stale revisions have come again."""
+    table, arrived = inputs.stored_cleaned(spark, tables), read_table(spark, tables, "posting_revisions")
+    for batch in range(REVISION_BATCHES):
+        table.revise(arrived.where(F.pmod(F.xxhash64("revision_id"), F.lit(REVISION_BATCHES)) == batch))
+    compact_table(spark, table.path)
+    table.revise(arrived.join(revisions.newest(arrived), "revision_id", "left_anti"))
+    return table.records()
+
+
+def posting_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Every cleaned version of each posting, with the period in which it held."""
+    sources = (table_path(tables, name) for name in ("raw_postings", "posting_revisions"))
+    return store_history(spark, *sources, new_folder(spark, "history"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wagelens.jobs.cleaning import clean_table
+from wagelens.jobs.cleaning import clean_table, revise_table
 from wagelens.operators.cleaning import clean
 from wagelens.sources.scratch import new_folder
 from wagelens.sources.tables import read_table, table_path
@@ -36,3 +36,10 @@ def stored_cleaned(spark: SparkSession, tables: str) -> CleanedTable:
     table = CleanedTable(spark, new_folder(spark, "cleaned"))
     clean_table(spark, table_path(tables, "raw_postings"), table.path)
     return table
+
+
+def stored_revised(spark: SparkSession, tables: str) -> CleanedTable:
+    """A new cleaned table to which all revisions have been applied."""
+    table = stored_cleaned(spark, tables)
+    revise_table(spark, table_path(tables, "posting_revisions"), table.path)
+    return table

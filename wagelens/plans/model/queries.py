@@ -6,13 +6,16 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wagelens.jobs.modelling import predict_pay
-from wagelens.model import effects, evaluation, examples, prediction
+from wagelens.functions.skills import flagged_skills
+from wagelens.jobs.modelling import predict_pay, refresh_model
+from wagelens.model import drift, effects, evaluation, examples, prediction
 from wagelens.model.features import FeatureCatalog
-from wagelens.operators.cleaning import parse_postings
+from wagelens.operators.capture import distinct_postings
+from wagelens.operators.cleaning import clean, parse_postings
+from wagelens.operators.matching import as_postings
 from wagelens.plans import inputs
 from wagelens.plans.model.saved import saved_model, saved_model_path, train_and_save
-from wagelens.sources.scratch import materialize
+from wagelens.sources.scratch import materialize, new_folder
 from wagelens.sources.tables import table_path
 
 log = logging.getLogger(__name__)
@@ -56,6 +59,21 @@ def train_salary_model(spark: SparkSession, tables: str) -> DataFrame:
     return train_and_save(spark, tables)
 
 
+def refresh_salary_model(spark: SparkSession, tables: str) -> DataFrame:
+    """A copy of the saved model against one trained on the revised postings, and which of them is kept."""
+    own_copy = new_folder(spark, "model")
+    saved_model(spark, tables).save(own_copy)
+    return refresh_model(spark, inputs.stored_revised(spark, tables).path, own_copy)
+
+
+def model_input_drift(spark: SparkSession, tables: str) -> DataFrame:
+    """Per feature, how far captured postings and candidates differ from the postings that the model learned from."""
+    rows = training_rows(spark, tables)
+    captured = examples.training_rows(clean(distinct_postings(inputs.elements(spark, tables))))
+    profiles = as_postings(inputs.profiles(spark, tables), flagged_skills(rows.schema))
+    return drift.input_drift(rows, {"captured": captured, "profiles": profiles})
+
+
 def cross_validate_model(spark: SparkSession, tables: str) -> DataFrame:
     """The forest's accuracy on each of five folds, to show how stable it is."""
     return evaluation.cross_validate(training_rows(spark, tables))

@@ -31,7 +31,7 @@ def stream_capture_health(spark: SparkSession, tables: str) -> DataFrame:
     """Per hour, the elements captured, those marked as cards, and the share of these with no usable salary."""
     output = new_folder(spark, "health")
     replay(spark, tables, "captured_elements", partial(capture.start_health, output=output))
-    return read_or_empty(spark, output, capture.HEALTH_SCHEMA)
+    return capture.read_health(spark, output)
 
 
 def stream_listing_spells(spark: SparkSession, tables: str) -> DataFrame:
@@ -52,7 +52,7 @@ def stream_market_totals(spark: SparkSession, tables: str) -> DataFrame:
     """Postings, mean pay and top pay per city and degree, kept current while raw postings arrive."""
     output = new_folder(spark, "totals")
     replay(spark, tables, "raw_postings", partial(postings.start_totals, output=output))
-    return read_or_empty(spark, output, postings.TOTALS_SCHEMA)
+    return postings.read_totals(spark, output)
 
 
 def stream_apply_revisions(spark: SparkSession, tables: str) -> DataFrame:

@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from wagelens.sources import folders
 
@@ -39,15 +40,20 @@ class Buckets:
         with _passing_name(spark) as name:
             writer.saveAsTable(name, format="parquet", path=folders.qualified(spark, path))
 
-    def read(self, spark: SparkSession, path: str, schema: str) -> DataFrame:
-        """Open a folder that was written in this layout."""
+    def read(self, spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+        """Open a folder that was written in this layout. The columns keep the schema's metadata."""
+        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         location = folders.qualified(spark, path).replace("\\", "\\\\").replace("'", "\\'")
         with _passing_name(spark) as name:
             spark.sql(
-                f"CREATE TABLE {name} ({schema}) USING parquet CLUSTERED BY ({self.key}) SORTED BY ({self.key}) "
-                f"INTO {self.count} BUCKETS LOCATION '{location}'"
+                f"CREATE TABLE {name} ({fields.toDDL()}) USING parquet CLUSTERED BY ({self.key}) "
+                f"SORTED BY ({self.key}) INTO {self.count} BUCKETS LOCATION '{location}'"
             )
-            return spark.table(name)
+            rows = spark.table(name)
+        for field in fields:
+            if field.metadata:
+                rows = rows.withMetadata(field.name, field.metadata)
+        return rows
 
 
 @contextmanager

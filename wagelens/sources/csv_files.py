@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote, urlsplit
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,13 +32,14 @@ _DIALECT = {
 def write_csv(rows: DataFrame, path: str) -> int:
     """Replace the output with one file per partition and return the number of records.
 
-    Without rows nothing is written and earlier output stays.
+    Only earlier CSV output with the same columns is replaced. Without rows nothing is written and that stays.
     """
     if rows.isEmpty():
         return 0
     written = Observation()
     marked = _with_mark(rows.observe(written, F.count("*").alias("records")))
-    folders.replacing(marked, path).options(**_DIALECT).csv(path)
+    with folders.replacing(marked, path, f"CSV of {', '.join(rows.columns)}") as writer:
+        writer.options(**_DIALECT).csv(path)
     return written.get["records"]
 
 
@@ -44,6 +48,7 @@ def write_csv_per_group(rows: DataFrame, path: str, group: str, record_no: str)
 
     Only the folders of groups that have rows are replaced. Neither of the two columns is written to the files.
     """
+    folders.claim(rows.sparkSession, path, f"CSV per {group}")
     block = F.floor((F.col(record_no) - 1) / RECORDS_PER_TASK)
     fields = [name for name in rows.columns if name not in (group, record_no)]
     ordered = rows.repartitionByRange(group, block).sortWithinPartitions(group, record_no).select(*fields, group)
@@ -62,8 +67,8 @@ def read_csv(spark: SparkSession, path: str, schema: str = schemas.POSTING_CSV)
 def read_delivered_folder(spark: SparkSession, path: str) -> DataFrame:
     """Present the ``.csv`` files under a folder as ``posting_files`` rows, to be decoded and checked one by one.
 
-    A file's id is a hash of its relative path. Each file becomes one value, so it must stay below 2 GB.
-    Spark does not list files of zero bytes.
+    A file's id is a hash of its relative path. Each file becomes one value, so one beyond Spark's limit for that,
+    2 GB by default, has null ``file_bytes``.
     """
     folders.require(spark, path, "delivered files")
     files, location = folders.locate(spark, path)
@@ -71,11 +76,20 @@ def read_delivered_folder(spark: SparkSession, path: str) -> DataFrame:
     if files.getScheme() == "file" and name_encoding in _ASCII_NAMES:
         raise UnsafeLocationError("start Spark in a UTF-8 locale, or it silently skips local files with Chinese names")
     root = files.makeQualified(location if files.getFileStatus(location).isDirectory() else location.getParent())
-    name = F.substr("path", F.lit(len(root.toString().rstrip("/")) + 2))
-    found = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]")
-    return found.load(path).select(
-        F.xxhash64(name).alias("file_id"), name.alias("file_name"), F.col("content").alias("file_bytes")
+    found = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]").load(path)
+    named = found.withColumn("file_name", F.substr("path", F.lit(len(root.toString().rstrip("/")) + 2)))
+    fits = F.col("length") <= int(spark.conf.get("spark.sql.sources.binaryFile.maxLength"))
+    # Spark lists files of zero bytes, but its scan gives no row for them.
+    prefix = root.toUri().getPath().rstrip("/") + "/"
+    listed = pa.array([unquote(urlsplit(uri).path).removeprefix(prefix) for uri in found.inputFiles()], pa.string())
+    empty = spark.createDataFrame(pa.table({"file_name": listed})).join(named, "file_name", "left_anti")
+    contents = (
+        named.where(fits)
+        .select("file_name", F.col("content").alias("file_bytes"))
+        .union(named.where(~fits).select("file_name", F.lit(None)))
+        .union(empty.select("file_name", F.lit(b"")))
     )
+    return contents.select(F.xxhash64("file_name").alias("file_id"), "file_name", "file_bytes")
 
 
 def _with_mark(rows: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -78,7 +80,7 @@ def claim(spark: SparkSession, path: str, kind: str) -> None:
     if found is None and _is_free(spark, path):
         publish(spark, f"{path}/{_KIND}", kind.encode())
     elif found != kind:
-        raise UnsafeLocationError(f"{path} holds {found or 'other files'}, not {kind}; choose another place")
+        raise UnsafeLocationError(f"{path} holds other data ({found or 'of unknown kind'}); choose another place")
 
 
 def require(spark: SparkSession, path: str, what: str) -> None:
@@ -92,12 +94,6 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/{_FINISHED}")
 
 
-def require_finished(spark: SparkSession, path: str, what: str) -> None:
-    """Fail if the output at the path is missing or was interrupted."""
-    if not is_finished(spark, path):
-        raise MissingInputError(f"no complete {what} at {path}")
-
-
 def fingerprint(spark: SparkSession, path: str) -> tuple[int, int, int]:
     """Bytes, files and modification time of a table, which change when it is rewritten or added to."""
     files, location = locate(spark, path)
@@ -118,22 +114,21 @@ def qualified(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toString().rstrip("/")
 
 
-def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces earlier output at the path.
+@contextmanager
+def replacing(rows: DataFrame, path: str, kind: str) -> Iterator[DataFrameWriter]:
+    """A writer for plain files that other tools read, which replaces earlier output of the same kind and no other.
 
-    It refuses a path that Spark did not write, so that a mistyped argument does not cost anyone their files.
+    The earlier files go before the new ones are complete, so this is only for what can be made again.
     """
-    if not _is_free_or_output(rows.sparkSession, path):
-        raise UnsafeLocationError(f"{path} holds something other than a job's earlier output; choose another place")
-    return rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-
-
-def _is_free_or_output(spark: SparkSession, path: str) -> bool:
-    files, location = locate(spark, path)
-    if not files.exists(location) or any(exists(spark, f"{path}/{marker}") for marker in (_FINISHED, _INTERRUPTED)):
-        return True
-    entries = files.listStatusIterator(location)
-    return not entries.hasNext() or entries.next().getPath().getName().startswith(("part-", ".part-"))
+    spark = rows.sparkSession
+    was_killed = exists(spark, f"{path}/{_INTERRUPTED}") and not is_finished(spark, path)
+    if kind_at(spark, path) or not was_killed:
+        claim(spark, path, kind)
+    try:
+        yield rows.write.mode("overwrite")
+    finally:
+        if kind_at(spark, path) is None:
+            publish(spark, f"{path}/{_KIND}", kind.encode())
 
 
 def _is_free(spark: SparkSession, path: str) -> bool:

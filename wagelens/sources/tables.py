@@ -18,11 +18,6 @@ INPUT_SCHEMAS = {
     "city_names": schemas.CITY_NAMES,
 }
 
-# Spark gives a scan task at least this many bytes, however many cores are idle.
-SMALLEST_SPLIT_BYTES = 4 << 20
-# Below this size, parsing takes less time than a shuffle takes to start.
-WORTH_SPREADING_BYTES = 512 << 10
-
 
 def table_path(tables: str, name: str) -> str:
     """Where an input table lies in a folder of tables."""
@@ -55,18 +50,6 @@ def read_parquet(spark: SparkSession, path: str, what: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a freshly read table over all cores if its scan would leave half of them idle during parsing.
-
-    A table large enough to fill the cores by itself is returned as it is, and is not shuffled.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    n_bytes = int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    if WORTH_SPREADING_BYTES < n_bytes < SMALLEST_SPLIT_BYTES * cores / 2 and len(scan.inputFiles()) < cores / 2:
-        return scan.repartition(cores)
-    return scan
-
-
 def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a table that a job adds to and may not have started yet."""
     if not folders.exists(spark, path):

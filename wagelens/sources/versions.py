@@ -36,6 +36,11 @@ class Versions:
     path: str
     kind: str
 
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> Versions:
+        """Whatever kind of output lies at a location."""
+        return cls(spark, path, folders.kind_at(spark, path) or "output")
+
     def current(self) -> dict[str, Any] | None:
         """The state that was committed last, if any."""
         manifests = self._manifests()
@@ -76,6 +81,7 @@ class Versions:
 
     def unused(self) -> list[str]:
         """Locations of the parts and manifests that no reader needs any more."""
+        self.require()
         parts = (name for name in folders.children(self.spark, self.path) if not name.startswith(("_", ".")))
         return [self.location(name) for name in sorted({*parts, *self._manifests()} - self._needed())]
 

@@ -1,31 +1,36 @@
 """The stored table of raw postings, to which captures add the cards that it does not hold yet.
 
-Each row carries a digest of its card, so finding out what is new reads 32 bytes per stored posting and no
-text. Stored rows never change. The table is its own memory: after a stop, adding the same capture again
-inserts exactly what is still missing.
-
-Every addition gets a partition of its own. Appending to a shared folder would also publish whatever a killed
-job had left uncommitted there, and those postings would then be stored twice.
+Captured postings lie in ``Runs`` that are bucketed by a digest of their card. Finding out what is new reads 32 bytes
+per stored card and shuffles only the capture. Stored rows never change. The table is its own memory: after a stop,
+adding the same capture again inserts exactly what is still missing.
 """
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
+from typing import TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagelens.functions.text import text_digest
-from wagelens.operators.lookup import Lookup
-from wagelens.sources import folders
+from wagelens.sources import buckets, folders, tables
 from wagelens.sources.schemas import POSTING_CSV, POSTING_FIELDS
 from wagelens.sources.scratch import materialize_measured
-from wagelens.sources.tables import read_or_empty
+from wagelens.sources.versions import Versions
+from wagelens.stores.runs import Run, Runs
+
+_KIND = "posting archive"
+_SCHEMA = f"origin string, source_id bigint, {POSTING_CSV}, text_digest binary"
+
+
+class _State(TypedDict):
+    """The postings that an archive started from may repeat one card endlessly, so only their digests are bucketed."""
 
-_SCHEMA = f"origin string, source_id bigint, {POSTING_CSV}, text_digest binary, addition string"
-# What one digest takes in a broadcast, with its share of the hash table.
-_BYTES_PER_DIGEST = 100
+    n_buckets: int
+    first_rows: str | None
+    first_digests: list[Run]
+    captures: list[Run]
 
 
 @dataclass(frozen=True)
@@ -37,29 +42,59 @@ class PostingArchive:
 
     def start_from(self, raw_postings: DataFrame) -> None:
         """Store earlier postings, repeats included, with origin ``stored``, unless that has been done."""
-        folder = f"{self.path}/addition=first"
-        if not folders.is_finished(self.spark, folder):
-            folders.replacing(_archived(raw_postings, "stored", "posting_id"), folder).parquet(folder)
+        state = self._state()
+        if state["first_rows"] is None:
+            state["first_rows"] = part = self._versions.new_part("first")
+            _archived(raw_postings, "stored", "posting_id").write.parquet(self._versions.location(part))
+            digests = self._first_rows(part).select("text_digest").dropna().distinct()
+            self._commit({**state, "first_digests": [self._runs(state).write(digests)]})
+
+    def unseen(self, captured: DataFrame) -> DataFrame:
+        """Those of the distinct captured postings whose card is new, as rows of the archive."""
+        state = self._state()
+        runs = self._runs(state)
+        rows = runs.layout.deal(_archived(captured, "captured", "element_id"))
+        for run in state["first_digests"] + state["captures"]:
+            rows = rows.join(runs.read(run).select("text_digest").hint("merge"), "text_digest", "left_anti")
+        return rows
 
     def add_unseen(self, captured: DataFrame) -> int:
-        """Add those of the distinct captured postings whose card is new, and return their number.
-
-        The capture's digests are looked up in the archive, so a small capture does not shuffle a large archive.
-        """
-        arrived, n_arrived = _counted(_archived(captured, "captured", "element_id"))
-        repeats = _digests(arrived, n_arrived).join(self._rows(), ["source_id"], "left_semi")
-        known, n_known = _counted(repeats.select("text_digest").distinct())
-        if n_arrived > n_known:
-            unseen = _digests(known, n_known).join(arrived, ["source_id"], "left_anti").select(*arrived.columns)
-            unseen.write.parquet(f"{self.path}/addition=capture-{uuid.uuid4().hex}")
-        return n_arrived - n_known
+        """Add the ``unseen`` postings, and return their number."""
+        state = self._state()
+        unseen, found = materialize_measured(self.unseen(captured), n=F.count("*"))
+        if found["n"]:
+            self._commit({**state, "captures": self._runs(state).extended(state["captures"], unseen)})
+        return found["n"]
 
     def read(self) -> DataFrame:
         """All postings; none if nothing has been stored yet."""
-        return self._rows().drop("text_digest", "addition")
+        state = self._state()
+        rows = self._runs(state).read_all(state["captures"])
+        return (rows.union(self._first_rows(state["first_rows"])) if state["first_rows"] else rows).drop("text_digest")
+
+    @property
+    def _versions(self) -> Versions:
+        return Versions(self.spark, self.path, _KIND)
+
+    def _state(self) -> _State:
+        new = _State(n_buckets=buckets.default_count(self.spark), first_rows=None, first_digests=[], captures=[])
+        return self._versions.current() or new
+
+    def _runs(self, state: _State) -> Runs:
+        return Runs(self._versions, buckets.Buckets("text_digest", state["n_buckets"]), _SCHEMA)
 
-    def _rows(self) -> DataFrame:
-        return read_or_empty(self.spark, self.path, _SCHEMA)
+    def _first_rows(self, part: str) -> DataFrame:
+        return self.spark.read.schema(_SCHEMA).parquet(self._versions.location(part))
+
+    def _commit(self, state: _State) -> None:
+        runs = state["first_digests"] + state["captures"]
+        self._versions.commit(state, filter(None, [state["first_rows"], *(run["part"] for run in runs)]))
+
+
+def read_postings(spark: SparkSession, path: str) -> DataFrame:
+    """Read raw postings from an archive or from plain Parquet."""
+    is_archive = folders.kind_at(spark, path) == _KIND
+    return PostingArchive(spark, path).read() if is_archive else tables.read_postings(spark, path)
 
 
 def _archived(postings: DataFrame, origin: str, id_column: str) -> DataFrame:
@@ -69,12 +104,3 @@ def _archived(postings: DataFrame, origin: str, id_column: str) -> DataFrame:
         *POSTING_FIELDS,
         text_digest(F.col("raw_text")).alias("text_digest"),
     )
-
-
-def _counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    stored, measured = materialize_measured(rows, n=F.count("*"))
-    return stored, measured["n"]
-
-
-def _digests(stored: DataFrame, n_rows: int) -> Lookup:
-    return Lookup(stored.select("text_digest"), ["text_digest"], n_rows * _BYTES_PER_DIGEST)

@@ -1,14 +1,14 @@
 """The stored table of cleaned postings, through which cleaning hands over to reports, export and training.
 
-The folder holds the rows of the last full cleaning, or those that a stream has appended. Revisions do not
-rewrite them: their changes are appended under ``_revisions`` and merged in on reading. Applying revisions
-therefore never touches the bulk of the table, and an interrupted write cannot damage anything that was stored.
-When many changes have gathered, compaction writes the merged rows out as a new table.
+Cleaning writes the base rows as they come, without a shuffle. When the table takes its first revision, they are laid
+out in buckets of ``posting_id``, once. Revisions then only add ``Runs`` of changes in that layout, and a reader
+merges them in bucket by bucket, so the base rows never move. Compaction folds the changes into new base rows and a
+ledger of each posting's latest revision. Every step becomes visible at once or not at all (see ``Versions``).
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +16,14 @@ from pyspark.sql.types import StructType
 
 from wagelens.operators import revisions
 from wagelens.operators.cleaning import rules_of
-from wagelens.sources import folders
+from wagelens.sources import buckets, folders
 from wagelens.sources.schemas import require_columns
 from wagelens.sources.scratch import materialize_measured
-from wagelens.sources.tables import read_or_empty
+from wagelens.sources.tables import no_rows
+from wagelens.sources.versions import Versions
+from wagelens.stores.runs import Run, Runs
 
-_VERSION_SCHEMA = "posting_id bigint, revision_id bigint, revised_at timestamp"
+_LEDGER_SCHEMA = "posting_id bigint, revision_id bigint, revised_at timestamp, live boolean"
 _UNREADABLE_SCHEMA = "file_id bigint, file_name string, file_encoding string, status string"
 
 
@@ -33,6 +35,19 @@ class RevisionCounts:
     removed: int
 
 
+@dataclass(frozen=True)
+class _State:
+    """One version of the table. ``n_buckets`` is set once it is bucketed, and ``last_batch`` if a stream fills it."""
+
+    schema: dict
+    base: str
+    unreadable: str
+    n_buckets: int | None = None
+    last_batch: int | None = None
+    changes: list[Run] = field(default_factory=list)
+    ledger: list[Run] = field(default_factory=list)
+
+
 @dataclass(frozen=True)
 class CleanedTable:
     """The cleaned postings stored at ``path``."""
@@ -40,74 +55,120 @@ class CleanedTable:
     spark: SparkSession
     path: str
 
-    @property
-    def unreadable_path(self) -> str:
-        """Where loading lists the delivered files that it could not read."""
-        return f"{self.path}/_reports/unreadable_files"
-
-    @property
-    def _changes_path(self) -> str:
-        return f"{self.path}/_revisions/changes"
-
-    @property
-    def _versions_path(self) -> str:
-        return f"{self.path}/_revisions/versions"
-
-    def replace(self, cleaned: DataFrame) -> None:
-        """Make these rows the whole table. Earlier rows, revisions and reports go."""
-        folders.replacing(cleaned, self.path).parquet(self.path)
+    def replace(self, cleaned: DataFrame, unreadable: DataFrame | None = None) -> None:
+        """Make these rows the whole table, with a list of the files that gave none. Earlier revisions go."""
+        state = self._new_state(cleaned)
+        cleaned.write.parquet(self._versions.location(state.base))
+        if unreadable is not None:
+            unreadable.write.parquet(self._versions.location(state.unreadable))
+        self._commit(state)
+
+    def append(self, batch_no: int, cleaned: DataFrame, unreadable: DataFrame | None = None) -> None:
+        """Add one batch of a stream, unless the table has it already."""
+        state = self._state() if self._versions.current() else replace(self._new_state(cleaned), last_batch=-1)
+        if batch_no > state.last_batch:
+            for rows, part in ((cleaned, state.base), (unreadable, state.unreadable)):
+                if rows is not None:
+                    rows.write.mode("overwrite").parquet(folders.batch_folder(self._versions.location(part), batch_no))
+            self._commit(replace(state, last_batch=batch_no))
+
+    def require(self) -> None:
+        """Fail unless the table has been written to the end."""
+        self._versions.require()
 
     def read(self) -> DataFrame:
         """The current rows. The files are listed once, so every use of the result sees the same state."""
-        is_revised = folders.exists(self.spark, self._changes_path)
-        return (self.read_with_revision_ids() if is_revised else self._base()).drop("revision_id")
+        return self._current(self._state()).drop("revision_id")
 
     def read_with_revision_ids(self) -> DataFrame:
         """The current rows, each with the ``revision_id`` that it comes from, or null."""
-        base = self._base()
-        return revisions.apply_changes(base, self._changes(base))
+        return revisions.with_revision_ids(self._current(self._state()))
+
+    def records(self) -> DataFrame:
+        """All that the table knows of each posting: its latest revision, whether that ``removed`` it, and its row."""
+        state = self._state()
+        applied = self._runs(state, _LEDGER_SCHEMA)
+        latest = applied.layout.deal(revisions.newest(applied.read_all(state.ledger + state.changes)))
+        rows = self._current(state).drop("revision_id")
+        removed = F.coalesce(~F.col("live"), F.lit(False)).alias("removed")
+        columns = ["posting_id", "revision_id", "revised_at", removed, *rows.drop("posting_id").columns]
+        return rows.join(latest, "posting_id", "full").select(columns)
 
     def unreadable_files(self) -> DataFrame:
         """The delivered files that gave this table no postings, with the reason as ``status``."""
-        return read_or_empty(self.spark, self.unreadable_path, _UNREADABLE_SCHEMA)
+        state = self._state()
+        return self._plain(state, state.unreadable, _UNREADABLE_SCHEMA)
 
     def revise(self, arrived: DataFrame) -> RevisionCounts:
         """Insert, replace and remove postings. Revisions that are stale or already applied write nothing."""
-        base = self._base()
-        applied = self._changes(base)
-        fresh = revisions.still_to_apply(arrived, self._versions(base, applied))
+        state = self._state()
+        base, applied, runs = self._base(state), self._runs(state, _LEDGER_SCHEMA), self._change_runs(state)
+        require_columns(base, ["posting_id"], "a table that takes revisions")
+        fresh = runs.layout.deal(revisions.newest(arrived))
+        for run in state.ledger + state.changes:
+            fresh = revisions.newer_than(fresh, applied.read(run))
         changes, counts = materialize_measured(
-            revisions.as_changes(fresh, rules_of(base)).select(*applied.columns),
+            revisions.as_changes(fresh, rules_of(base)).select(*runs.schema.names),
             written=F.count_if("live"),
             removed=F.count_if(~F.col("live")),
         )
         if any(counts.values()):
-            changes.write.mode("append").parquet(self._changes_path)
+            if state.n_buckets is None:
+                state = replace(state, base=runs.write(base)["part"], n_buckets=runs.layout.count)
+            self._commit(replace(state, changes=runs.extended(state.changes, changes, revisions.newest)))
         return RevisionCounts(**counts)
 
-    def compact_into(self, target: CleanedTable) -> None:
-        """Write the current rows as another table with nothing left to merge; it still knows stale revisions."""
-        base = self._base()
-        changes = self._changes(base)
-        target.replace(revisions.apply_changes(base, changes))
-        versions = revisions.newest(self._versions(base, changes))
-        folders.replacing(versions, target._versions_path).parquet(target._versions_path)
-
-    def _base(self) -> DataFrame:
-        streamed = folders.is_finished(self.spark, folders.batch_folder(self.path, 0))
-        if not streamed:
-            folders.require_finished(self.spark, self.path, "cleaned table")
-        return self.spark.read.parquet(self.path).drop(folders.BATCH_COLUMN)
-
-    def _changes(self, base: DataFrame) -> DataFrame:
-        require_columns(base, ["posting_id"], "a table that takes revisions")
-        bookkeeping = StructType.fromDDL(f"{_VERSION_SCHEMA}, live boolean")
-        content = (field for field in base.schema if field.name not in bookkeeping.names)
-        return read_or_empty(self.spark, self._changes_path, StructType([*bookkeeping, *content]))
-
-    def _versions(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        """Which revisions have been applied: those of the changes, and those compacted into the base rows."""
-        if "revision_id" in base.columns:
-            folders.require_finished(self.spark, self._versions_path, "record of compacted revisions")
-        compacted = read_or_empty(self.spark, self._versions_path, _VERSION_SCHEMA)
-        return compacted.unionByName(changes.select(*compacted.columns))
+    def compact(self) -> bool:
+        """Fold all changes into the base rows, and say whether there were any. Stale revisions still lose."""
+        state = self._state()
+        if state.changes:
+            applied, rows = self._runs(state, _LEDGER_SCHEMA), self._current(state)
+            ledger = applied.write(revisions.newest(applied.read_all(state.ledger + state.changes)))
+            base = applied.write(rows)["part"]
+            self._commit(replace(state, schema=rows.schema.jsonValue(), base=base, changes=[], ledger=[ledger]))
+        return bool(state.changes)
+
+    @property
+    def _versions(self) -> Versions:
+        return Versions(self.spark, self.path, "cleaned table")
+
+    def _state(self) -> _State:
+        return _State(**self._versions.require())
+
+    def _new_state(self, cleaned: DataFrame) -> _State:
+        return _State(cleaned.schema.jsonValue(), *map(self._versions.new_part, ("rows", "unreadable-files")))
+
+    def _commit(self, state: _State) -> None:
+        runs = (run["part"] for run in state.changes + state.ledger)
+        self._versions.commit(asdict(state), [state.base, state.unreadable, *runs])
+
+    def _current(self, state: _State) -> DataFrame:
+        if not state.changes:
+            return self._base(state)
+        runs = self._change_runs(state)
+        return revisions.apply_changes(self._base(state), runs.layout.deal(runs.read_all(state.changes)))
+
+    def _base(self, state: _State) -> DataFrame:
+        schema, location = StructType.fromJson(state.schema), self._versions.location(state.base)
+        folders.require(self.spark, location, "cleaned rows")
+        if state.n_buckets is None:
+            return self._plain(state, state.base, schema)
+        return self._runs(state, schema).layout.read(self.spark, location, schema)
+
+    def _plain(self, state: _State, part: str, schema: StructType | str) -> DataFrame:
+        location = self._versions.location(part)
+        if not folders.exists(self.spark, location):
+            return no_rows(self.spark, schema)
+        rows = self.spark.read.schema(schema).parquet(location)
+        if folders.BATCH_COLUMN in rows.columns:
+            return rows.where(F.col(folders.BATCH_COLUMN) <= state.last_batch).drop(folders.BATCH_COLUMN)
+        return rows
+
+    def _runs(self, state: _State, schema: StructType | str) -> Runs:
+        layout = buckets.Buckets("posting_id", state.n_buckets or buckets.default_count(self.spark))
+        return Runs(self._versions, layout, schema)
+
+    def _change_runs(self, state: _State) -> Runs:
+        ledger = StructType.fromDDL(_LEDGER_SCHEMA)
+        content = (column for column in StructType.fromJson(state.schema) if column.name not in ledger.names)
+        return self._runs(state, StructType([*ledger, *content]))

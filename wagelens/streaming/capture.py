@@ -16,11 +16,13 @@ from wagelens.operators.capture import distinct_postings
 from wagelens.operators.parsing import with_repaired_salary
 from wagelens.sources.tables import read_or_empty
 from wagelens.stores.archive import PostingArchive
+from wagelens.stores.table import StoredTable
 from wagelens.streaming.runtime import Schedule, write_batch
 
 log = logging.getLogger(__name__)
 
 HEALTH_SCHEMA = "hour_start timestamp, n_elements bigint, n_marked bigint, n_unreadable bigint, unreadable_share double"
+_HEALTH = "capture health"
 
 
 def start_ingest(elements: DataFrame, schedule: Schedule, archive: str) -> StreamingQuery:
@@ -56,7 +58,12 @@ def start_health(elements: DataFrame, schedule: Schedule, output: str) -> Stream
         )
         .withColumn("unreadable_share", F.try_divide("n_unreadable", "n_marked"))
     )
-    return schedule.publish_totals(hours, output)
+    return schedule.publish_totals(hours, StoredTable(elements.sparkSession, output, _HEALTH))
+
+
+def read_health(spark: SparkSession, output: str) -> DataFrame:
+    """The hourly figures as of the last finished batch."""
+    return StoredTable(spark, output, _HEALTH).read(HEALTH_SCHEMA)
 
 
 def start_spells(elements: DataFrame, schedule: Schedule, output: str) -> StreamingQuery:
@@ -67,7 +74,11 @@ def start_spells(elements: DataFrame, schedule: Schedule, output: str) -> Stream
     schedule.require_own(elements.sparkSession, output)
     cards = elements.where(has_card_class(F.col("css_class")) & F.col("text").isNotNull())
     sightings = cards.select("element_id", "text", "captured_at").dropDuplicates(["element_id"])
-    return schedule.each_batch(sightings, lambda batch, batch_no: write_batch(spells.stints(batch), output, batch_no))
+
+    def record(batch: DataFrame, batch_no: int) -> None:
+        write_batch(spells.stints(batch), output, "listing spells", batch_no)
+
+    return schedule.each_batch(sightings, record)
 
 
 def read_spells(spark: SparkSession, output: str) -> DataFrame:

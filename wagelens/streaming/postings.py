@@ -4,20 +4,21 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wagelens.operators.cleaning import clean
 from wagelens.operators.deliveries import Delivery
 from wagelens.operators.market import segment_totals
-from wagelens.sources import folders
 from wagelens.stores.cleaned import CleanedTable
+from wagelens.stores.table import StoredTable
 from wagelens.streaming.runtime import Schedule, write_batch
 from wagelens.vocabulary import DEFAULT_RULES, CleaningRules
 
 log = logging.getLogger(__name__)
 
 TOTALS_SCHEMA = "city_clean string, degree_value int, n_postings bigint, mean_pay double, top_pay double"
+_TOTALS = "market totals"
 
 
 def start_cleaning(
@@ -25,14 +26,13 @@ def start_cleaning(
 ) -> StreamingQuery:
     """Append the cleaned postings of each arriving file to a cleaned table, and list unreadable files with it."""
     schedule.require_own(files.sparkSession, table)
-    unreadable_path = CleanedTable(files.sparkSession, table).unreadable_path
 
     def load(batch: DataFrame, batch_no: int) -> None:
         delivery = Delivery.of(batch)
-        write_batch(clean(delivery.postings, rules), table, batch_no)
+        unreadable = delivery.unreadable if delivery.n_unreadable else None
+        CleanedTable(batch.sparkSession, table).append(batch_no, clean(delivery.postings, rules), unreadable)
         if delivery.n_unreadable:
-            write_batch(delivery.unreadable, unreadable_path, batch_no)
-            log.warning("clean: %d more unreadable files, listed in %s", delivery.n_unreadable, unreadable_path)
+            log.warning("clean: %d more unreadable files, listed with the table %s", delivery.n_unreadable, table)
 
     return schedule.each_batch(files, load)
 
@@ -41,7 +41,13 @@ def start_totals(
     postings: DataFrame, schedule: Schedule, output: str, rules: CleaningRules = DEFAULT_RULES
 ) -> StreamingQuery:
     """Publish the number, mean pay and top pay of the postings so far, per city and degree."""
-    return schedule.publish_totals(segment_totals(clean(postings, rules)), output)
+    table = StoredTable(postings.sparkSession, output, _TOTALS)
+    return schedule.publish_totals(segment_totals(clean(postings, rules)), table)
+
+
+def read_totals(spark: SparkSession, output: str) -> DataFrame:
+    """The totals as of the last finished batch."""
+    return StoredTable(spark, output, _TOTALS).read(TOTALS_SCHEMA)
 
 
 def start_revising(revisions: DataFrame, schedule: Schedule, table: str) -> StreamingQuery:
@@ -55,5 +61,5 @@ def start_revising(revisions: DataFrame, schedule: Schedule, table: str) -> Stre
         counts = CleanedTable(batch.sparkSession, table).revise(batch)
         log.info("revise: batch %d wrote %d postings and removed %d", batch_no, counts.written, counts.removed)
 
-    folders.require_finished(revisions.sparkSession, table, "cleaned table")
+    CleanedTable(revisions.sparkSession, table).require()
     return schedule.each_batch(revisions, revise)

@@ -17,6 +17,6 @@ def start_predicting(profiles: DataFrame, schedule: Schedule, output: str, model
     schedule.require_own(profiles.sparkSession, output)
 
     def answer(batch: DataFrame, batch_no: int) -> None:
-        write_batch(predict(model, batch).drop("predicted_pay"), output, batch_no)
+        write_batch(predict(model, batch).drop("predicted_pay"), output, "pay estimates", batch_no)
 
     return schedule.each_batch(profiles, answer)

@@ -11,6 +11,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from wagelens.errors import UnsafeLocationError
 from wagelens.sources import folders, scratch
 from wagelens.sources.tables import INPUT_SCHEMAS
+from wagelens.sources.versions import Versions
+from wagelens.stores.table import StoredTable
+
+# Spark skips a file that is older than the newest by more than this, and its default is a week. A moved or copied
+# file may carry any date, so none must ever age out.
+_MAX_FILE_AGE = "365000d"
 
 
 @dataclass(frozen=True)
@@ -25,7 +31,7 @@ class Schedule:
 
     def require_own(self, spark: SparkSession, output: str) -> None:
         """Refuse to start a new query on an output that has rows: its batch numbers would replace them."""
-        has_rows = any(folders.is_finished(spark, path) for path in (output, folders.batch_folder(output, 0)))
+        has_rows = folders.is_finished(spark, folders.batch_folder(output, 0)) or Versions.at(spark, output).current()
         if has_rows and not folders.exists(spark, f"{self.checkpoint}/offsets"):
             raise UnsafeLocationError(f"{output} was not written under the checkpoint {self.checkpoint}")
 
@@ -38,13 +44,9 @@ class Schedule:
 
         return self._writer(stream).foreachBatch(handle_and_tidy).start()
 
-    def publish_totals(self, totals: DataFrame, path: str) -> StreamingQuery:
-        """Replace the table at the path with a streaming aggregate's current rows after each batch."""
-
-        def publish(current: DataFrame, _: int) -> None:
-            folders.replacing(current, path).parquet(path)
-
-        return self._writer(totals).outputMode("complete").foreachBatch(publish).start()
+    def publish_totals(self, totals: DataFrame, table: StoredTable) -> StreamingQuery:
+        """Replace a table with a streaming aggregate's current rows after each batch."""
+        return self._writer(totals).outputMode("complete").foreachBatch(lambda rows, _: table.replace(rows)).start()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
@@ -54,10 +56,11 @@ class Schedule:
 def read_inbox(spark: SparkSession, inbox: str, name: str) -> DataFrame:
     """The Parquet files that appear under a folder, as a stream with the named input table's schema."""
     folders.require(spark, inbox, f"inbox for {name}")
-    return spark.readStream.schema(INPUT_SCHEMAS[name]).option("recursiveFileLookup", True).parquet(inbox)
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
+    return reader.options(recursiveFileLookup=True, maxFileAge=_MAX_FILE_AGE).parquet(inbox)
 
 
-def write_batch(rows: DataFrame, path: str, batch_no: int) -> None:
+def write_batch(rows: DataFrame, path: str, kind: str, batch_no: int) -> None:
     """Add rows to a table as the partition of one batch, so that a batch written twice is there once."""
-    folder = folders.batch_folder(path, batch_no)
-    folders.replacing(rows, folder).parquet(folder)
+    folders.claim(rows.sparkSession, path, kind)
+    rows.write.mode("overwrite").parquet(folders.batch_folder(path, batch_no))
