@@ -16,7 +16,7 @@ from wagelens.sources.tables import read_table
 FIELDS = ["港口", "门店", "票务", "光伏", "冷链", "养老"]
 ROLES = ["分析师", "专员", "顾问", "研究岗"]
 # What each term adds to pay, in thousands.
-EFFECTS = {"知识图谱": 8, "手工录入": -6, "dbt": 7, "机器学习": 9, "pyspark": 9, "周末双休": 0}
+EFFECTS = {"知识图谱": 8, "异构联邦隐私求交协议": 6, "手工录入": -6, "dbt": 7, "机器学习": 9, "pyspark": 9, "周末双休": 0}
 
 
 @pytest.fixture(scope="module")
@@ -41,8 +41,8 @@ def proposals(spark, market, tmp_path_factory):
 
 
 def test_only_new_terms_that_move_pay_are_proposed(proposals):
-    assert set(proposals) == {"知识图谱", "dbt", "手工录入"}
-    assert proposals["手工录入"].rank_no == 3 and proposals["手工录入"].z_score < -3
+    assert set(proposals) == {"知识图谱", "异构联邦隐私求交协议", "dbt", "手工录入"}
+    assert proposals["手工录入"].rank_no == 4 and proposals["手工录入"].z_score < -3
 
 
 def test_figures_match_a_direct_count_of_distinct_cards(proposals, market):
@@ -59,12 +59,14 @@ def test_terms_held_out_of_the_dictionary_are_found_again(spark, sample_tables):
     held_out = ["机器学习", "神经网络", "运筹优化", "实时计算", "电子表格", "kafka", "vba"]
     dictionary = read_table(spark, sample_tables, "skill_terms").where(~F.lower("term").isin(held_out))
     proposed = discovery.propose_terms(inputs.cleaned(spark, sample_tables), dictionary)
-    assert set(held_out) <= {term for (term,) in tuples(proposed.select("term"))}
+    terms = {term for (term,) in tuples(proposed.select("term"))}
+    assert {*held_out, "排序模型", "链路运维"} <= terms
+    assert not terms & {"高阶门店数", "门店数", "中专", "中技"} and not any(term.endswith(("师", "员")) for term in terms)
 
 
 @pytest.mark.parametrize("folder", ["odd_tables", "empty_tables"])
 def test_nothing_is_proposed_without_a_strong_effect(spark, request, folder):
-    assert all(abs(row.z_score) < 6 for row in discover_skill_terms(spark, request.getfixturevalue(folder)).collect())
+    assert discover_skill_terms(spark, request.getfixturevalue(folder)).collect() == []
 
 
 def test_runs_are_cut_at_the_longest_words(spark):

@@ -7,17 +7,27 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagelens.functions.text import contains_any, strip, text_digest
+from wagelens import vocabulary
+from wagelens.functions.text import contains_any, one_of, strip, text_digest
 from wagelens.operators import segmentation
 from wagelens.operators.dictionaries import find_terms, usable_terms
 from wagelens.operators.lookup import Lookup
 from wagelens.operators.ordering import with_rank
 from wagelens.sources.scratch import materialize
-from wagelens.vocabulary import CITIES, COMPANY_WORDS, DEGREE_LABELS, GRADUATE_WORDS
 
 # A run of Chinese characters, or a Latin word such as node.js or c++.
 _STRETCH = r"\p{IsHan}++|[a-z][a-z0-9]*+(?:\.[a-z0-9]++)*+[+#]*+"
 
+# Ranks and roles, and the suffixes for "-ist" and "clerk" that close other titles. 会员 is a member and no role.
+_TITLE_FRAME = rf"{one_of(vocabulary.RANK_WORDS + vocabulary.ROLE_WORDS)}|(?:师|(?<!会)员)(?!\p{{IsHan}})"
+_NO_SKILLS = (
+    *vocabulary.CITIES,
+    *vocabulary.COMPANY_WORDS,
+    *vocabulary.DEGREE_LABELS.values(),
+    *vocabulary.SCHOOL_LEVELS,
+    *vocabulary.GRADUATE_WORDS,
+)
+
 _SEGMENT = ["city_clean", "degree_value", "exp_years"]
 
 
@@ -30,7 +40,7 @@ def propose_terms(
     experience, so a word does not score for being common among seniors. ``z_score`` is the premium over its
     standard error and must reach ``min_score`` in either direction; ``rank_no`` starts at the highest. Copies of
     a card are not independent evidence and count once. Words that mostly stand in a card's last two lines name
-    employers and places, and are not proposed.
+    employers and places, and are not proposed. Nor are school levels, or the ranks and roles in job titles.
     """
     cards, market = _distinct_cards(cleaned)
     n_all, enough = market["n_cards"], max(min_cards, math.ceil(min_share * market["n_cards"]))
@@ -61,7 +71,8 @@ def propose_terms(
 
 
 def _stretches(text: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_STRETCH), 0))
+    unframed = F.regexp_replace(F.lower(text), _TITLE_FRAME, " ")
+    return F.array_distinct(F.regexp_extract_all(unframed, F.lit(_STRETCH), 0))
 
 
 def _distinct_cards(cleaned: DataFrame) -> tuple[DataFrame, dict]:
@@ -81,15 +92,22 @@ def _distinct_cards(cleaned: DataFrame) -> tuple[DataFrame, dict]:
 
 
 def _card_words(cards: DataFrame, n_cards: int, min_count: int) -> DataFrame:
-    """One row per card and ``term``: its Latin words as they are, and its Chinese runs cut into words."""
+    """One row per card and ``term``: its Latin words, and the Chinese words that stand anywhere in it.
+
+    A Chinese word must come out of the segmentation often enough. It then counts wherever it stands, also inside a
+    longer word, because that is how the dictionary would find it.
+    """
     stretches = cards.withColumn("run", F.explode("stretches")).select(
         "card_id", "pay", "excess", "run", F.array_contains("footer", F.col("run")).alias("in_footer")
     )
     is_latin = F.ascii("run") <= ord("z")
     counted = stretches.where(~is_latin).groupBy("run").agg(F.count("*").alias("weight"))
     runs = materialize(counted.withColumn("run_id", text_digest(F.col("run"))))
-    segmented = segmentation.segment(runs, segmentation.learn_words(runs, n_cards, min_count))
-    words_of_run = Lookup.of(runs.join(segmented, "run_id").select("run", "words"), ["run"])
+    segmented = runs.join(segmentation.segment(runs, segmentation.learn_words(runs, n_cards, min_count)), "run_id")
+    uses = segmented.select("weight", F.explode("words").alias("word")).groupBy("word").agg(F.sum("weight").alias("n"))
+    found = segmentation.occurrences(runs, uses.where(F.col("n") >= min_count).select("word"))
+    held = found.groupBy("run_id").agg(F.collect_set("word").alias("words"))
+    words_of_run = Lookup.of(runs.join(held, "run_id").select("run", "words"), ["run"])
     return (
         words_of_run.join(stretches, ["card_id"], "left")
         .withColumn("term", F.explode(F.when(is_latin, F.array("run")).otherwise(F.col("words"))))
@@ -103,5 +121,4 @@ def _not_yet_known(words: DataFrame, skill_terms: DataFrame) -> DataFrame:
     terms = usable_terms(skill_terms).select("term").distinct()
     found = find_terms(words.select(F.col("term").alias("word"), F.col("term").alias("text")), terms).select("word")
     known = terms.select(F.explode(_stretches(F.col("term"))).alias("term")).union(found)
-    other_meaning = contains_any(F.col("term"), (*CITIES, *COMPANY_WORDS, *DEGREE_LABELS.values(), *GRADUATE_WORDS))
-    return words.where(~other_meaning).join(known, "term", "left_anti")
+    return words.where(~contains_any(F.col("term"), _NO_SKILLS)).join(known, "term", "left_anti")

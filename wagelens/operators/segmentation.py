@@ -1,8 +1,9 @@
 """Cutting Chinese text into words with a lexicon that is learned from the text itself.
 
-Job cards are full of jargon that no general word list has. A string is taken for a word if it is frequent,
-if its neighbours vary on both sides (after Feng et al., "Accessor Variety Criteria for Chinese Word
-Extraction", 2004), and if it is not just two such strings that meet about as often as chance would have it.
+Job cards are full of jargon that no general word list has. A string of any length is taken for a word if it is
+frequent, if its neighbours vary on both sides (after Feng et al., "Accessor Variety Criteria for Chinese Word
+Extraction", 2004), if its ends do not part characters that belong together, and if it is not just two such strings
+that meet about as often as chance would have it.
 
 All steps work on *runs*, the distinct unbroken stretches of Chinese characters, each with its count as
 ``weight`` and a digest as ``run_id``.
@@ -10,41 +11,61 @@ All steps work on *runs*, the distinct unbroken stretches of Chinese characters,
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagelens.operators.lookup import Lookup
 from wagelens.operators.parsing import with_computed
-from wagelens.operators.tasks import over_all_cores
+from wagelens.operators.tasks import in_tasks_of
+from wagelens.sources.scratch import materialize
 
-# The longest word, in characters.
-LONGEST_WORD = 8
-# A string that has one and the same neighbour more often than this is part of a longer word.
+# A string or character that has one and the same neighbour more often than this is part of a longer word.
 MAX_NEIGHBOUR_SHARE = 0.7
 # Two words make a third if they meet at least this many times as often as by chance.
 MIN_COMPOUND_LIFT = 5.0
 
+# Strings up to this length are counted first. The length then doubles for as long as some string is still frequent.
+_FIRST_LENGTH = 6
+_RUNS_PER_TASK = 100_000
+
 
 def learn_words(runs: DataFrame, n_texts: int, min_count: int) -> DataFrame:
     """The words of two characters or more that occur at least ``min_count`` times in ``n_texts`` texts."""
-    neighbours = (
-        _strings(runs)
-        .unpivot(["word", "weight"], ["before", "after"], "side", "neighbour")
-        .groupBy("word", "side", "neighbour")
-        .agg(F.sum("weight").alias("n"))
-    )
-    strings = neighbours.groupBy("word").agg(
-        (F.sum("n") / 2).alias("count"),
-        F.max(F.when(F.col("neighbour").isNotNull(), F.col("n")).otherwise(0)).alias("commonest_neighbour"),
-    )
-    is_free = F.col("commonest_neighbour") <= MAX_NEIGHBOUR_SHARE * F.col("count")
-    free = Lookup.of(strings.where((F.col("count") >= min_count) & is_free).select("word", "count"), ["word"])
+    spelled = _spelled(in_tasks_of(runs, _RUNS_PER_TASK))
+    starts, lengths, frequent = _at_every_start(spelled), (2, _FIRST_LENGTH), []
+    tight_pairs = _tight_pairs(starts, min_count)
+    while True:
+        strings = _strings(starts, *lengths)
+        frequent.append(materialize(_neighbourhoods(strings, tight_pairs).where(F.col("count") >= min_count)))
+        # A string that always follows the same character starts no word, however far it grows.
+        may_grow = (F.length("word") == lengths[1]) & (F.col("commonest_before") < F.col("count"))
+        growing = Lookup.of(frequent[-1].where(may_grow).select("word"), ["word"])
+        if not growing.n_bytes:
+            break
+        # Growing from the first place in each run keeps a run that repeats itself from costing its length squared.
+        firsts = growing.join(strings, ["run_id"], "left_semi").groupBy("run_id", "word")
+        starts = spelled.join(firsts.agg(F.min("start").alias("start")).drop("word"), "run_id")
+        lengths = (lengths[1] + 1, 2 * lengths[1])
+
+    bound = F.greatest("commonest_before", "commonest_after", "tight_before", "tight_after")
+    is_free = bound <= MAX_NEIGHBOUR_SHARE * F.col("count")
+    free = Lookup.of(reduce(DataFrame.union, frequent).where(is_free).select("word", "count"), ["word"])
     return free.table.join(_chance_compounds(free, n_texts), "word", "left_anti").select("word")
 
 
+def occurrences(runs: DataFrame, words: DataFrame) -> DataFrame:
+    """Every ``start`` at which a ``word`` stands in a run, also inside a longer word."""
+    characters, start = F.col("characters"), F.col("start")
+    places = _at_every_start(_spelled(runs)).withColumn("opening", F.array_join(F.slice(characters, start, 2), ""))
+    candidates = Lookup.of(words.withColumn("opening", F.left("word", F.lit(2))), ["opening"]).join(places, ["run_id"])
+    is_whole = F.array_join(F.slice(characters, start, F.length("word")), "") == F.col("word")
+    return candidates.where(is_whole).select("run_id", "start", "word")
+
+
 def segment(runs: DataFrame, words: DataFrame) -> DataFrame:
     """Each run's ``words``, taking the longest from left to right and skipping characters that start none."""
-    matches = Lookup.of(words, ["word"]).join(_strings(runs), ["run_id"], "left_semi")
     longest_first = F.struct("start", (-F.length("word")).alias("shortness"), "word")
     nothing = F.struct(F.lit(1).alias("next"), F.array().cast("array<string>").alias("words"))
     walk = F.aggregate(
@@ -57,16 +78,22 @@ def segment(runs: DataFrame, words: DataFrame) -> DataFrame:
             )
         ),
     )
-    return matches.groupBy("run_id").agg(walk["words"].alias("words"))
+    return occurrences(runs, words).groupBy("run_id").agg(walk["words"].alias("words"))
+
+
+def _spelled(runs: DataFrame) -> DataFrame:
+    return with_computed(runs, characters=F.split("run", ""))
+
 
+def _at_every_start(spelled: DataFrame) -> DataFrame:
+    return spelled.withColumn("start", F.explode(F.sequence(F.lit(1), F.size("characters"))))
 
-def _strings(runs: DataFrame) -> DataFrame:
-    """Every possible ``word`` of a run, with its ``start`` and the characters ``before`` and ``after`` it."""
+
+def _strings(starts: DataFrame, shortest: int, longest: int) -> DataFrame:
+    """Every possible ``word`` of these lengths, with its ``start`` and the characters ``before`` and ``after`` it."""
     characters, start, length = F.col("characters"), F.col("start"), F.col("length")
     return (
-        with_computed(over_all_cores(runs, "run_id"), characters=F.split("run", ""))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size(characters))))
-        .withColumn("length", F.explode(F.sequence(F.lit(2), F.lit(LONGEST_WORD))))
+        starts.withColumn("length", F.explode(F.sequence(F.lit(shortest), F.lit(longest))))
         .where(start + length - 1 <= F.size(characters))
         .select(
             "run_id",
@@ -79,6 +106,37 @@ def _strings(runs: DataFrame) -> DataFrame:
     )
 
 
+def _neighbours(strings: DataFrame) -> DataFrame:
+    """How often (``n``) each word has each ``neighbour`` on each ``side``, and the ``pair`` across that end."""
+    word, neighbour = F.col("word"), F.col("neighbour")
+    across = F.when(F.col("side") == "before", F.concat(neighbour, F.left(word, F.lit(1))))
+    return (
+        strings.unpivot(["word", "weight"], ["before", "after"], "side", "neighbour")
+        .groupBy(word, "side", neighbour)
+        .agg(F.sum("weight").alias("n"))
+        .withColumn("pair", across.otherwise(F.concat(F.right(word, F.lit(1)), neighbour)))
+    )
+
+
+def _tight_pairs(starts: DataFrame, min_count: int) -> Lookup:
+    """The frequent pairs of characters of which one is seldom found without the other."""
+    neighbours = materialize(_neighbours(_strings(starts, 1, 1)))
+    totals = neighbours.groupBy("word", "side").agg(F.sum("n").alias("count"))
+    is_tight = (F.col("n") >= min_count) & (F.col("n") > MAX_NEIGHBOUR_SHARE * F.col("count"))
+    pairs = neighbours.join(totals, ["word", "side"]).where(is_tight).select("pair").distinct()
+    return Lookup.of(pairs.withColumn("is_tight", F.lit(True)), ["pair"])
+
+
+def _neighbourhoods(strings: DataFrame, tight_pairs: Lookup) -> DataFrame:
+    """Per word its ``count`` and, per side, how often it has its commonest neighbour and parts a tight pair."""
+    figures = []
+    for side in ("before", "after"):
+        n = F.when((F.col("side") == side) & F.col("neighbour").isNotNull(), F.col("n")).otherwise(0)
+        figures += [F.max(n).alias(f"commonest_{side}"), F.sum(F.when(F.col("is_tight"), n)).alias(f"tight_{side}")]
+    neighbours = tight_pairs.join(_neighbours(strings), ["word"], "left")
+    return neighbours.groupBy("word").agg((F.sum("n") / 2).alias("count"), *figures)
+
+
 def _chance_compounds(free: Lookup, n_texts: int) -> DataFrame:
     compound, cut = F.col("compound"), F.col("cut")
     halves = (

@@ -21,6 +21,13 @@ DEGREE_LABELS = {0: "学历不限", 1: "大专", 2: "本科", 3: "硕士", 4: "
 ANY_DEGREE = 0
 STATED_DEGREES = (1, 2, 3, 4)
 
+# School levels below the associate degree: junior and senior secondary, technical and vocational schools.
+SCHOOL_LEVELS = ("初中", "高中", "中专", "中技", "职高", "技校")
+
+# Words that frame a job title without naming a skill: ranks before it, and roles such as engineer at its end.
+RANK_WORDS = ("实习", "见习", "储备", "兼职", "初级", "初阶", "中级", "高级", "高阶", "资深", "主任", "首席")
+ROLE_WORDS = ("工程师", "分析师", "架构师", "科学家", "研究员", "专员", "专家", "顾问", "助理", "主管", "经理", "总监")
+
 # Words for new graduates and students.
 GRADUATE_WORDS = ("应届", "在校")
 
