@@ -10,13 +10,12 @@ is frequent, and a line is frequent exactly if some run says so.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagelens.sources import buckets
 from wagelens.sources.versions import Versions
+from wagelens.stores.runs import Runs
 
 _RUN = "line_hash binary, n_docs bigint"
 
@@ -30,12 +29,11 @@ class LineRuns:
         if min_docs < 1 or fan_in < 2:
             raise ValueError("min_docs must be at least 1 and fan_in at least 2")
         self._versions = Versions(spark, path, "line runs")
-        self._fan_in = fan_in
         new = {"min_docs": min_docs, "n_buckets": n_buckets or buckets.default_count(spark), "runs": []}
         self._state = self._versions.current() or {**new, "last_batch": None}
         if self._state["min_docs"] != min_docs:
             raise ValueError(f"the runs at {path} stop counting at {self._state['min_docs']} documents")
-        self._layout = buckets.Buckets("line_hash", self._state["n_buckets"])
+        self._runs = Runs(self._versions, buckets.Buckets("line_hash", self._state["n_buckets"]), _RUN, fan_in)
 
     @property
     def levels(self) -> list[int]:
@@ -46,40 +44,28 @@ class LineRuns:
         """Add a batch's ``n_docs`` per ``line_hash``. Batch numbers must rise; one that was added before is skipped."""
         if self._state["last_batch"] is not None and batch_no <= self._state["last_batch"]:
             return
-        rows = self._without_frequent(self._layout.deal(counts)).withColumn("before", F.lit(0))
+        rows = self._without_frequent(self._runs.layout.deal(counts)).withColumn("before", F.lit(0))
         for run in self._state["runs"]:
-            stored = self._read(run).withColumnRenamed("n_docs", "stored").hint("merge")
+            stored = self._runs.read(run).withColumnRenamed("n_docs", "stored").hint("merge")
             rows = rows.join(stored, "line_hash", "left")
             rows = rows.select("line_hash", "n_docs", F.greatest("before", "stored").alias("before"))
-        own = self._write(rows.select("line_hash", (F.col("n_docs") + F.col("before")).alias("n_docs")), level=0)
-        runs = self._compacted([*self._state["runs"], own])
+        totals = rows.select("line_hash", (F.col("n_docs") + F.col("before")).alias("n_docs"))
+        runs = self._runs.extended(self._state["runs"], totals, _highest_totals)
         state = {**self._state, "runs": runs, "last_batch": batch_no}
         self._versions.commit(state, (run["part"] for run in runs))
         self._state = state
 
     def frequent_among(self, lines: DataFrame) -> DataFrame:
         """The distinct values of ``line_hash`` in ``lines`` that at least ``min_docs`` recorded documents hold."""
-        hashes = self._layout.deal(lines.select("line_hash").distinct())
+        hashes = self._runs.layout.deal(lines.select("line_hash").distinct())
         return hashes.join(self._without_frequent(hashes).hint("merge"), "line_hash", "left_anti")
 
     def _without_frequent(self, rows: DataFrame) -> DataFrame:
         for run in self._state["runs"]:
-            frequent = self._read(run).where(F.col("n_docs") >= self._state["min_docs"])
+            frequent = self._runs.read(run).where(F.col("n_docs") >= self._state["min_docs"])
             rows = rows.join(frequent.hint("merge"), "line_hash", "left_anti")
         return rows
 
-    def _compacted(self, runs: list[dict]) -> list[dict]:
-        """Levels never rise from old to new, so a full level is always at the end."""
-        while len(runs) >= self._fan_in and runs[-self._fan_in]["level"] == runs[-1]["level"]:
-            entries = reduce(DataFrame.union, map(self._read, runs[-self._fan_in :]))
-            merged = entries.groupBy("line_hash").agg(F.max("n_docs").alias("n_docs"))
-            runs = [*runs[: -self._fan_in], self._write(merged, runs[-1]["level"] + 1)]
-        return runs
-
-    def _write(self, entries: DataFrame, level: int) -> dict:
-        part = self._versions.new_part(f"level{level}")
-        self._layout.write(entries, self._versions.location(part))
-        return {"part": part, "level": level}
 
-    def _read(self, run: dict) -> DataFrame:
-        return self._layout.read(self._versions.spark, self._versions.location(run["part"]), _RUN)
+def _highest_totals(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("line_hash").agg(F.max("n_docs").alias("n_docs"))
