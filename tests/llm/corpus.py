@@ -13,7 +13,7 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "One",
     "\n\nTwo  WORDS\n",
-    "ÉCOLE İstanbul straße\xa0 no　 break\x85x \x1c \x00 é 😀 数据分析师。It's <|endoftext|> ok, x.y",
+    "ÉCOLE İstanbul straße\xa0 no\u3000 break\x85x \x1c \x00 e\u0301 😀 数据分析师。It's <|endoftext|> ok, x.y",
 ]
 # Names that operators use for results or on the way, which an input may have too.
 CLASHING = [

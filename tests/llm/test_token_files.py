@@ -62,8 +62,8 @@ def test_a_file_serves_any_range_and_a_cut_file_is_refused():
 def test_odd_rows_come_back_in_id_order_and_stray_files_are_ignored(spark, tmp_path):
     rows, path = [(i * 37 % 50, prose(i, i)) for i in range(50)] + odd_rows(), str(tmp_path / "token files")
     vocabulary = vocabulary_file(BYTE_VOCABULARY)
-    small = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "4"}
-    with configured(spark, small):
+    many_tasks = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with configured(spark, many_tasks | {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
         write_token_files(with_clashing_columns(frame(spark, rows)), path, vocabulary, end_id=0, ids_per_file=200)
     files = [Path(row.file.removeprefix("file:")) for row in list_token_files(spark, path).collect()]
     assert len(files) > 8

@@ -11,7 +11,7 @@ from tests.llm.corpus import ODD_TEXTS, prose
 from wagelens.llm import tokenizer
 from wagelens.llm.queries import BYTE_VOCABULARY, WORD_VOCABULARY
 
-PARTS = [*"aZ1.,'! \n\t\r\x1f\x7féΣ中😀́\xa0\x85  　​", " ", " ", "'s", " the", "<|endoftext|>"]
+PARTS = [*"aZ1.,'! \n\t\r\x1f\x7féΣ中😀\u0301\xa0\x85\u2003\u2028\u3000\u200b", " ", " ", "'s", " the", "<|endoftext|>"]
 
 
 def assert_like_whole_texts(encoder, library, texts):

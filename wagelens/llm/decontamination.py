@@ -109,7 +109,8 @@ class _Benchmark:
         n_entries = -(-lengths // settings.entry_words)
         self.item_of = item = arrays.owners(n_entries)
         starts = self._bounds[item] + arrays.ranges(0, n_entries) * lengths[item] // n_entries[item]
-        self.index = bm25.Index(self._terms, np.append(starts, len(words)), len(self.vocabulary)) if len(words) else None
+        entry_bounds = np.append(starts, len(words))
+        self.index = bm25.Index(self._terms, entry_bounds, len(self.vocabulary)) if len(words) else None
 
     def verify(self, item: int, text: np.ndarray, passages: list[int]) -> dict | None:
         """The overlaps and kind of the leak, if the terms around a text's passages repeat enough of the item."""

@@ -122,7 +122,7 @@ def score_documents(
 
 
 def baum_welch_step(sequences: DataFrame, model: hmm.Model) -> hmm.Model:
-    """Re-estimate a model from all rows' ``symbols``, which are uint16 bytes. What is collected has the model's size."""
+    """Re-estimate a model from all rows' ``symbols``, which are uint16 bytes. Only summed counts are collected."""
     partial = tasks.map_batches(sequences.select("symbols"), _expect, "cell int, count double", model=model)
     summed = partial.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
     sizes = [table.size for table in model]
@@ -139,7 +139,8 @@ def _summarise(vocabulary: DataFrame, settings: LanguageModelSettings) -> tuple[
     top = short.where(F.col("count") >= floor).orderBy(F.desc("count"), "word").limit(settings.shared_words).toArrow()
     lexicon = _Lexicon(top["word"].combine_chunks(), top["count"].to_numpy())
 
-    classes = vocabulary.groupBy("word_class").agg(F.sum("count").alias("tokens"), F.count("*").alias("words")).toArrow()
+    sizes = F.sum("count").alias("tokens"), F.count("*").alias("words")
+    classes = vocabulary.groupBy("word_class").agg(*sizes).toArrow()
     tokens, words = classes["tokens"].to_numpy(), classes["words"].to_numpy()
     word_masses = lexicon.counts[: settings.word_symbols] + settings.smoothing
     class_masses = np.full(settings.word_classes, settings.smoothing)

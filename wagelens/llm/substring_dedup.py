@@ -96,7 +96,8 @@ def _shared_blocks(passages: DataFrame, cutting: dict[str, int]) -> DataFrame:
     """The blocks whose anchor occurs in several documents, with their words."""
     index = materialize(tasks.map_batches(passages, _list_anchors, _ANCHORS, **cutting))
     shared = index.groupBy("anchor").agg(F.count_distinct("key_id").alias("n_docs")).where("n_docs > 1")
-    shards = materialize(shared.select("anchor", F.ceil(F.col("n_docs") / DOCS_PER_SHARD).cast("int").alias("n_shards")))
+    n_shards = F.ceil(F.col("n_docs") / DOCS_PER_SHARD).cast("int")
+    shards = materialize(shared.select("anchor", n_shards.alias("n_shards")))
     blocks = F.sort_array(F.collect_set(F.struct("block_no", "n_shards"))).alias("blocks")
     wanted = salted_join(index, shards, ["anchor"], KEY).groupBy(*_PASSAGE).agg(blocks)
     per_passage = Lookup.of(wanted.select(*_PASSAGE, "blocks.block_no", "blocks.n_shards"), _PASSAGE)
