@@ -19,7 +19,7 @@ from wagelens.llm.packing import pack_documents
 from wagelens.llm.quality_rules import clean_lines
 from wagelens.llm.simhash import drop_near_duplicates
 from wagelens.llm.tokenizer import vocabulary_file
-from wagelens.sources.scratch import materialize
+from wagelens.sources.scratch import new_folder, short_lived
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,13 +61,22 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` table. Each result is written as Parquet and read again by the next."""
+    """Apply the stages to the ``documents`` table, and return the packed pieces."""
     docs = queries.read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, _ in STAGES:
+        docs = run_stage(spark, name, docs, sf_dir)
     return docs
 
 
+def run_stage(spark: SparkSession, name: str, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Write one stage's result as Parquet and read it again. What the stage stored on the way is then removed."""
+    path = new_folder(spark, name)
+    with short_lived(spark):
+        result = dict(STAGES)[name](spark, docs, sf_dir)
+        result.write.parquet(path)
+    return spark.read.schema(result.schema).parquet(path)
+
+
 def _rewritten(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply an operator that edits texts, keep exactly the columns of ``docs``, and bring ``n_chars`` up to date."""
     hidden = [name if name in ("doc_id", "text") else f"column_{i}" for i, name in enumerate(docs.columns)]

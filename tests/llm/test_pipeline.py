@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import frame, odd_rows, prose, with_clashing_columns
-from wagelens.sources.scratch import materialize
 
 # A benchmark item that is made up for the test.
 ITEM = prose("item", 40)
@@ -16,7 +15,8 @@ ITEM = prose("item", 40)
 @pytest.fixture(scope="module")
 def tables(tmp_path_factory):
     texts = {i: f"{prose(i, 80)}\nA footer on every page." for i in range(12)}
-    texts |= {20: "too short.", 21: "Home | Jobs | About\n" * 9, 22: prose(3, 80).upper(), 23: f"{prose(23, 40)} {ITEM}"}
+    texts |= {20: "too short.", 21: "Home | Jobs | About\n" * 9}
+    texts |= {22: prose(3, 80).upper(), 23: f"{prose(23, 40)} {ITEM}"}
     texts[0] = f"Home | Jobs | About\n{texts[0]}"
     folder = tmp_path_factory.mktemp("corpus")
     rows = [{"doc_id": i, "text": text, "lang": "en", "n_chars": len(text)} for i, text in texts.items()]
@@ -26,8 +26,8 @@ def tables(tmp_path_factory):
 
 
 def test_each_stage_works_on_what_the_one_before_kept(spark, tables, monkeypatch):
-    results = []
-    monkeypatch.setattr(corpus_pipeline, "materialize", lambda rows: results.append(materialize(rows)) or results[-1])
+    results, run_stage = [], corpus_pipeline.run_stage
+    monkeypatch.setattr(corpus_pipeline, "run_stage", lambda *given: results.append(run_stage(*given)) or results[-1])
     pieces = corpus_pipeline.run(spark, tables).collect()
     kept = [{row.doc_id for row in result.collect()} - set(range(12)) for result in results]
     assert kept == [{22, 23}, {22, 23}, {23}, set(), set()]
@@ -38,9 +38,8 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tables, monkeypatch
 
 @pytest.mark.parametrize("name, n_kept", list(zip(dict(corpus_pipeline.STAGES), [8, 16, 12, 16, 16])))
 def test_stage_on_odd_rows_and_on_none(spark, tables, name, n_kept):
-    stage = dict(corpus_pipeline.STAGES)[name]
     docs = with_clashing_columns(frame(spark, odd_rows(3000))).withColumn("n_chars", F.lit(None).cast("long"))
-    result = materialize(stage(spark, docs, tables))
+    result = corpus_pipeline.run_stage(spark, name, docs, tables)
     assert result.where("start = 0" if name == "packing" else "true").count() == n_kept
     assert name == "packing" or result.dtypes == docs.dtypes
-    assert stage(spark, docs.limit(0), tables).isEmpty()
+    assert corpus_pipeline.run_stage(spark, name, docs.limit(0), tables).isEmpty()
