@@ -195,7 +195,8 @@ def test_a_run_removes_its_own_superseded_versions_and_only_lists_those_of_other
 
 def test_reports_as_of_an_instant_follow_the_history(spark, tmp_path):
     raw = write_table(tmp_path / "raw.parquet", "raw_postings", [posting(1), posting(2, "面议"), posting(3, "6K")])
-    rows = [revision(1, 1, 2, "7K"), revision(2, 1, 2, "8K"), revision(3, 1, 4, withdrawn=True), revision(4, 2, 4, "9K")]
+    rows = [revision(1, 1, 2, "7K"), revision(2, 1, 2, "8K"), revision(3, 1, 4, withdrawn=True)]
+    rows += [revision(4, 2, 4, "9K")]
     arrived = write_table(tmp_path / "revisions.parquet", "posting_revisions", [*rows, *rows, revision(0, 1, 6, "5K")])
     history = cleaning.store_history(spark, raw, arrived, f"{tmp_path}/history")
     numbered = [(1, 1, None), (1, 2, 2), (1, 3, 0), (2, 1, 4), (3, 1, None)]

@@ -153,7 +153,7 @@ def test_degree_gains_are_differences_between_predictions(spark, tables, model,
 
 def test_estimates_rise_with_experience_with_spark_and_with_degree(spark, sample_tables):
     predicted = queries.predict_salaries(spark, sample_tables).join(inputs.profiles(spark, sample_tables), "profile_id")
-    seniors, juniors = (F.avg(F.when(F.expr(who), F.col("predicted_pay"))) for who in ("exp_years >= 5", "exp_years <= 1"))
+    seniors, juniors = (F.expr(f"avg(predicted_pay) FILTER (WHERE exp_years {years})") for years in (">= 5", "<= 1"))
     assert predicted.select(seniors > juniors).first()[0]
     uplift = dict(tuples(queries.profile_skill_uplift(spark, sample_tables).groupBy("skill").avg("uplift")))
     assert uplift["Spark"] > uplift["Excel"]

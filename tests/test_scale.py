@@ -142,7 +142,8 @@ def test_costly_rows_get_more_tasks_as_they_grow(spark):
 def test_seventy_flagged_skills_and_a_profile_with_thirty(spark):
     skills, draw = [f"tool{number:02d}" for number in range(70)], random.Random(7)
     offered = skills[40:]
-    asked = [draw.sample(draw.choice([skills, offered]), draw.randrange(7)) for _ in range(40)] + [[*offered, skills[0]]]
+    asked = [draw.sample(draw.choice([skills, offered]), draw.randrange(7)) for _ in range(40)]
+    asked += [[*offered, skills[0]]]
     rows = [posting(number, f"{number + 3}K", title=" ".join(own)) for number, own in enumerate(asked)]
     cleaned = clean(frame(spark, "raw_postings", rows), CleaningRules(skills=skills))
     profiles = frame(spark, "candidate_profiles", [(1, "南京", "本科", 4.0, offered)])

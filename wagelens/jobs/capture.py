@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wagelens.operators import capture
 from wagelens.sources import csv_files, folders
 from wagelens.sources.schemas import POSTING_FIELDS
-from wagelens.sources.scratch import materialize, materialize_measured
+from wagelens.sources.scratch import materialize, materialize_measured, tidying
 from wagelens.sources.tables import read_input
 from wagelens.stores.archive import PostingArchive
 
@@ -36,6 +36,7 @@ def save_run_files(spark: SparkSession, elements: str, output: str, target: int
     return postings
 
 
+@tidying
 def merge_postings(spark: SparkSession, elements: str, archive: str, raw_postings: str | None = None) -> int:
     """Add the cards that the archive does not hold yet, and return their number.
 

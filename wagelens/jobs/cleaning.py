@@ -12,6 +12,7 @@ from wagelens.operators import audit, deliveries, history
 from wagelens.operators.cleaning import clean
 from wagelens.sources import folders
 from wagelens.sources.csv_files import read_delivered_folder
+from wagelens.sources.scratch import tidying
 from wagelens.sources.tables import read_input
 from wagelens.stores.archive import read_postings
 from wagelens.stores.cleaned import CleanedTable, RevisionCounts
@@ -42,6 +43,7 @@ def clean_table(
     return _store(read_postings(spark, raw_postings), CleanedTable(spark, table), rules)
 
 
+@tidying
 def clean_files(spark: SparkSession, files: str, table: str, rules: CleaningRules = DEFAULT_RULES) -> CleaningCounts:
     """Replace the cleaned table with the cleaned postings of delivered CSV files.
 
@@ -59,6 +61,7 @@ def clean_files(spark: SparkSession, files: str, table: str, rules: CleaningRule
     return replace(counts, unreadable_files=delivery.n_unreadable)
 
 
+@tidying
 def revise_table(spark: SparkSession, revisions: str, table: str) -> RevisionCounts:
     """Apply corrected, new and withdrawn postings to the cleaned table, cleaning only those, by its own rules."""
     counts = CleanedTable(spark, table).revise(read_input(spark, revisions, "posting_revisions"))
@@ -72,6 +75,7 @@ def compact_table(spark: SparkSession, table: str) -> None:
     log.info("compact: %s %s", table, "now has its revisions merged in" if compacted else "has nothing to merge")
 
 
+@tidying
 def store_history(
     spark: SparkSession, raw_postings: str, revisions: str, output: str, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:

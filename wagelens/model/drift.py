@@ -56,7 +56,7 @@ def _combinations(rows: DataFrame, columns: list[str]) -> tuple[DataFrame, int]:
 
 
 def _feature_names(catalog: FeatureCatalog, with_pay: bool) -> DataFrame:
-    extras = (F.struct(F.lit(index), F.lit(name)) for name, index in _EXTRAS.items() if with_pay or name != "avg_salary")
+    extras = (F.struct(F.lit(_EXTRAS[name]), F.lit(name)) for name in _EXTRAS if with_pay or name != "avg_salary")
     listed = catalog.table.sparkSession.range(0, 1, numPartitions=1).select(F.inline(F.array(*extras)))
     return catalog.table.select("feature_index", "feature_name").union(listed)
 
@@ -69,7 +69,8 @@ def _value_counts(catalog: FeatureCatalog, combinations: DataFrame, name: str) -
     measured = {"exp_years": _EXPERIENCE, **_EXTRAS}
     numbers = (entry(F.lit(index), F.col(column)) for column, index in measured.items() if column in aligned.columns)
     entries = F.concat(F.array(*numbers), F.transform(catalog.active_indexes(), lambda index: entry(index, F.lit(1))))
-    return aligned.select("weight", F.inline(entries)).groupBy("feature_index", "value").agg(F.sum("weight").alias(name))
+    listed = aligned.select("weight", F.inline(entries))
+    return listed.groupBy("feature_index", "value").agg(F.sum("weight").alias(name))
 
 
 def _mean(side: str) -> Column:

@@ -55,7 +55,8 @@ def challenge(
     candidate = SalaryModel.fit(seen, FeatureCatalog.of(examples.table), settings)
 
     def tested(name: str, model: SalaryModel) -> DataFrame:
-        sizes = [_n_total(examples), F.col("n_rows").alias("n_test"), F.lit(model.catalog.n_features).alias("n_features")]
+        n_features = F.lit(model.catalog.n_features).alias("n_features")
+        sizes = [_n_total(examples), F.col("n_rows").alias("n_test"), n_features]
         figures = _accuracy(model, examples.table, [TEST])
         return figures.select(F.lit(name).alias("model_name"), *sizes, "r2", "mae", "baseline_mae")
 

@@ -76,7 +76,8 @@ def read_delivered_folder(spark: SparkSession, path: str) -> DataFrame:
     if files.getScheme() == "file" and name_encoding in _ASCII_NAMES:
         raise UnsafeLocationError("start Spark in a UTF-8 locale, or it silently skips local files with Chinese names")
     root = files.makeQualified(location if files.getFileStatus(location).isDirectory() else location.getParent())
-    found = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]").load(path)
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]")
+    found = reader.load(path)
     named = found.withColumn("file_name", F.substr("path", F.lit(len(root.toString().rstrip("/")) + 2)))
     fits = F.col("length") <= int(spark.conf.get("spark.sql.sources.binaryFile.maxLength"))
     # Spark lists files of zero bytes, but its scan gives no row for them.

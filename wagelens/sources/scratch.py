@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from pathlib import Path
-from typing import Any
+from typing import Any, TypeVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -21,6 +22,8 @@ from wagelens.sources import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Result = TypeVar("Result")
+
 _application_folders: dict[tuple[str, str], str] = {}
 _block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
@@ -43,6 +46,17 @@ def short_lived(spark: SparkSession) -> Iterator[None]:
         files.delete(own_folder, True)
 
 
+def tidying(job: Callable[..., Result]) -> Callable[..., Result]:
+    """Make a job, which takes the session first, remove its intermediate results. Its own result must not need them."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments: Any, **options: Any) -> Result:
+        with short_lived(spark):
+            return job(spark, *arguments, **options)
+
+    return run
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now and return them as read from scratch space."""
     path = new_folder(rows.sparkSession, "step")

@@ -18,7 +18,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from wagelens.errors import MissingInputError, UnsafeLocationError
+from wagelens.errors import MissingInputError
 from wagelens.sources import folders
 
 _MANIFESTS = "_versions"
