@@ -57,6 +57,7 @@ def test_planted_leaks_are_found_over_several_shards_and_nothing_else(spark, mon
         (104, f"{prose(1, 20)} {QUESTION}", 1, "question"),
         (105, f"{ANSWER} {prose(1, 20)}", 1, "answer"),
         (106, f"有人问:{CHINESE}一万五千元左右", 2, "full"),
+        (108, " ".join([prose(1, 20), *item.split()[3:18]]), 1, "excerpt"),
         (None, item, 1, "full"),
         *[(107, item, 1, "full")] * 2,
     ]

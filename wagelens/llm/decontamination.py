@@ -49,12 +49,12 @@ class LeakSettings:
     # Entries have at most so many words. Passages have twice as many and begin that far apart.
     entry_words: int = 32
     # The share of an entry's own BM25 score that a passage must reach.
-    threshold: float = 0.55
+    threshold: float = 0.4
     # A word of an item counts as repeated if it lies in a run of so many words that the text has too.
     run_words: int = 4
     # The share of a question's or an answer's words that must be repeated.
     min_overlap: float = 0.5
-    # Unless both question and answer are repeated, a leak needs so many repeated words.
+    # A leak of only the question or the answer needs so many repeated words, and any other excerpt as many in a row.
     min_words: int = 13
 
     def __post_init__(self) -> None:
@@ -128,9 +128,14 @@ class _Benchmark:
         parts = dict(zip(("question", "answer"), np.split(repeated, [self._question_words[item]])))
         overlaps = {name: np.count_nonzero(part) / len(part) for name, part in parts.items() if len(part)}
         found = [name for name, overlap in overlaps.items() if overlap >= settings.min_overlap]
-        if len(found) < len(overlaps) and np.count_nonzero(repeated) < settings.min_words:
+        if len(found) == len(overlaps):
+            leak = "full"
+        elif found and np.count_nonzero(repeated) >= settings.min_words:
+            leak = found[0]
+        elif arrays.sliding(np.minimum, repeated, settings.min_words).any():
+            leak = "excerpt"
+        else:
             return None
-        leak = "full" if len(found) == len(overlaps) else found[0] if found else "excerpt"
         return {"leak": leak, **{f"{name}_overlap": overlaps.get(name) for name in parts}}
 
 
