@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +25,7 @@ BOILERPLATE = (
     "subscribe to our newsletter", "add to cart",
 )
 
-_MENU_SEPARATORS = r"[|•·›→]| [>/] "
+_MENU_SEPARATORS = ("|", "•", "·", "›", "→", " > ", " / ")
 _LOUD_MARKS = r"[#*$%&<>!?=~^_{}\\]"
 _SENTENCE_END = r"[.!?…؟।][\"'”’»)\]]*+(?:\s|$)|[。！？]"
 _SYMBOLS = r"[#*$%&|<>]"
@@ -80,8 +82,10 @@ def clean_lines(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFr
 def failed_rule(line: Column, rules: QualityRules = QualityRules()) -> Column:
     """The first of ``navigation``, ``boilerplate`` and ``punctuation`` that a line fails, or null."""
     length = F.length(line)
-    is_menu = let(
-        F.regexp_count(line, F.lit(_MENU_SEPARATORS)).cast("long") + 1,
+    # Plain string searches settle most lines many times faster than the patterns behind them.
+    has_sentence_end = line.endswith(".") | line.rlike(_SENTENCE_END)
+    is_menu = reduce(or_, map(line.contains, _MENU_SEPARATORS)) & let(
+        F.regexp_count(line, F.lit("|".join(map(re.escape, _MENU_SEPARATORS)))).cast("long") + 1,
         lambda items: (items >= 3) & (length <= rules.menu_item_chars * items),
     )
     phrases = "|".join(map(re.escape, rules.boilerplate)) or "(?!)"
@@ -90,7 +94,7 @@ def failed_rule(line: Column, rules: QualityRules = QualityRules()) -> Column:
         F.when(~line.rlike(documents.WORD), F.lit(None))
         .when(is_menu, "navigation")
         .when((length <= rules.boilerplate_chars) & line.rlike(f"(?iu){phrases}"), "boilerplate")
-        .when(~line.rlike(_SENTENCE_END) | is_loud, "punctuation")
+        .when(~has_sentence_end | is_loud, "punctuation")
     )
 
 
@@ -145,15 +149,27 @@ def _n_repeat_words(words: Column, width: int) -> Column:
         added = F.transform(firsts, lambda start, i: F.least(start - F.get(firsts, i - 1), F.lit(width)))
         return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))
     windows = F.transform(starts, lambda start: F.struct(window(start).alias("window"), start.alias("start")))
     return (
         F.when(n_windows < 2, 0)
-        .when(F.size(F.array_distinct(hashes)) == n_windows, 0)
+        .when(F.size(F.array_distinct(_window_hashes(words, width))) == F.size(words), 0)
         .otherwise(let(let(F.sort_array(windows), repeated_starts), n_covered))
     )
 
 
+def _window_hashes(words: Column, width: int) -> Column:
+    """For each word, a hash of the window that starts there, built from two shorter windows at a time."""
+
+    def paired(shift: int, shorter: Column) -> Column:
+        return F.zip_with(shorter, F.slice(shorter, shift + 1, F.size(shorter)), lambda a, b: F.xxhash64(a, b))
+
+    hashes, covered = words, 1
+    while covered < width:
+        step = min(covered, width - covered)
+        hashes, covered = let(hashes, partial(paired, step)), covered + step
+    return hashes
+
+
 def _count_of(text: Column, characters: str) -> Column:
     """How many characters of a class of ASCII characters a text has."""
     return F.octet_length(text) - F.octet_length(F.regexp_replace(text, characters, ""))
