@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences: clean, deduplicate, decontaminate and pack.
 
 Each stage takes a session, the documents that the stage before kept and the folder of input tables. All but the
-last return the columns that they were given, so extra columns pass through whatever their names. Each stage treats
-nulls, empty and long texts, ties, repeated rows and empty tables as its operator describes.
+last return the columns that they were given, so extra columns pass through whatever their names and values. Every
+stage reads texts of any length whole, accepts null ids, and gives no rows for no rows.
 """
 
 from __future__ import annotations
@@ -23,30 +23,43 @@ from wagelens.sources.scratch import new_folder, short_lived
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove menus, boilerplate and junk lines, and drop rejected documents, among them null and empty texts."""
+    """Remove menus, boilerplate and junk lines, and drop rejected documents, among them null and empty texts.
+
+    Repeated rows are kept or dropped alike, and a document that loses exactly half of its text is kept.
+    """
     return _rewritten(docs, lambda rows: clean_lines(rows).where("kept"))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that ten or more documents share. Every row stays, even if no line of it does."""
+    """Remove the lines that ten or more documents share. Every row stays, even if no line of it does.
+
+    Null and empty texts are unchanged, and repeated rows count as one document.
+    """
     return _rewritten(docs, dedup_lines)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group linked by at most three differing SimHash bits of three-word shingles.
 
-    Repeated rows are one group, and so are all texts without words.
+    Repeated rows are one group, and so are all null, empty and blank texts. Null ids come last, and a tie of ids
+    goes by a hash of the text.
     """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the ``benchmark`` table. Null and empty texts contain none."""
+    """Drop the documents that contain an item of the ``benchmark`` table. Null and empty texts contain none.
+
+    Repeated rows are kept or dropped alike, and an empty benchmark drops nothing.
+    """
     return drop_contaminated(docs, queries.read_benchmark(spark, sf_dir))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row in sequences of 2048. Each piece comes with its ids and their checksum."""
+    """Place the tokens of every row in sequences of 2048. Each piece comes with its ids and their checksum.
+
+    A null or empty text is its end id alone, repeated rows are each packed, and equal lengths keep their input order.
+    """
     pieces = pack_documents(docs, vocabulary_file(queries.WORD_VOCABULARY), queries.WORD_END_ID)
     return queries.with_piece_checksums(pieces)
 

@@ -7,14 +7,17 @@ from tests.support import assert_same_rows
 from wagelens.llm import queries
 from wagelens.llm.statements import statement
 
+STATED = [queries.quality_verdicts, queries.line_dedup_digests, queries.substring_dedup_digests]
 
-@pytest.mark.parametrize("query", [queries.line_dedup_digests, queries.substring_dedup_digests])
+
+@pytest.mark.parametrize("query", STATED)
 def test_query_matches_its_statement(spark, sample_tables, query):
     with duckdb.connect() as database:
         database.sql(f"CREATE VIEW documents AS SELECT * FROM '{sample_tables}/documents.parquet'")
         stated = database.sql(statement(query.__name__))
+        types = [str(kind).lower().replace("varchar", "string") for kind in stated.types]
         columns, expected = stated.columns, stated.fetchall()
     result = query(spark, sample_tables)
-    assert result.dtypes == list(zip(columns, ["bigint", "bigint", "bigint", "string"]))
+    assert result.dtypes == list(zip(columns, types))
     assert_same_rows(result, expected)
     assert any(row[2] for row in expected)
