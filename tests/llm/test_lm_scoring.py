@@ -26,6 +26,7 @@ def some_model():
 
 @pytest.mark.parametrize("segment", [1, 2, 3, 100])
 def test_recursions_equal_the_sum_over_all_paths(segment, monkeypatch):
+    monkeypatch.setattr(hmm, "LONGEST_UNCUT", segment + 1)
     monkeypatch.setattr(hmm, "SEGMENT_SYMBOLS", segment)
     monkeypatch.setattr(hmm, "_SYMBOLS_PER_PASS", 14)
     model = some_model()
@@ -43,6 +44,18 @@ def test_recursions_equal_the_sum_over_all_paths(segment, monkeypatch):
         assert found == pytest.approx(wanted)
 
 
+def test_a_very_long_sequence_neither_underflows_nor_loses_counts():
+    model, symbols = some_model(), np.random.default_rng(2).integers(0, 4, 30_000)
+    prior, expected = np.log(model.initial), None
+    for symbol in symbols:
+        joint = prior + np.log(model.emissions[:, symbol])
+        prior, expected = np.logaddexp.reduce(joint[:, None] + np.log(model.transitions)), np.logaddexp.reduce(joint)
+    bounds = np.array([0, len(symbols)])
+    assert hmm.log_likelihoods(model, symbols, bounds) == pytest.approx([expected], rel=1e-10)
+    totals = [table.sum() for table in hmm.expected_counts(model, symbols, bounds)]
+    assert totals == pytest.approx([1, len(symbols) - 1, len(symbols)], rel=1e-5)
+
+
 def test_a_distributed_step_equals_a_local_one_and_raises_the_likelihood(spark):
     rows = spark.createDataFrame([(np.array(each, "<u2").tobytes(),) for each in SEQUENCES], "symbols binary")
     before = some_model()

@@ -30,11 +30,13 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
 
 
-def cut(lengths: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def cut(lengths: np.ndarray, longest: np.ndarray | int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Cut rows into pieces of ``longest`` values and a rest. Gives each piece's row, start in it and length."""
     n_pieces = -(-lengths // longest)
-    row, start = owners(n_pieces), ranges(0, n_pieces) * longest
-    return row, start, np.minimum(lengths[row] - start, longest)
+    row = owners(n_pieces)
+    size = np.broadcast_to(longest, len(lengths))[row]
+    start = ranges(0, n_pieces) * size
+    return row, start, np.minimum(lengths[row] - start, size)
 
 
 def chunks(sizes: np.ndarray, budget: int) -> Iterator[slice]:

@@ -14,9 +14,11 @@ import numpy as np
 
 from wagelens.llm import arrays
 
-SEGMENT_SYMBOLS = 2048
+# A sequence with more symbols than this is cut into segments.
+LONGEST_UNCUT = 2048
+SEGMENT_SYMBOLS = 512
 # Forward vectors are held for so many symbols at a time.
-_SYMBOLS_PER_PASS = 1 << 19
+_SYMBOLS_PER_PASS = 1 << 20
 # Added to every expected count, so that no transition or emission ever becomes impossible.
 _PSEUDO_COUNT = 0.01
 
@@ -61,26 +63,33 @@ def log_likelihoods(model: Model, symbols: np.ndarray, bounds: np.ndarray) -> np
 
 
 def expected_counts(model: Model, symbols: np.ndarray, bounds: np.ndarray) -> Counts:
-    """The expectation step of Baum-Welch. Counts of different sequences simply add up."""
-    segments = _Segments(model, symbols, bounds)
+    """The expectation step of Baum-Welch. Counts of different sequences simply add up.
+
+    The scaled vectors are in single precision, which halves the work, and their sums in double.
+    """
     initial, flows, emissions = (np.zeros_like(table) for table in model)
+    model = Model(*(table.astype(np.float32) for table in model))
+    segments = _Segments(model, symbols, bounds)
     for group in segments.groups():
         forward = list(_forward(model, segments.prior[:, group], segments.steps(group)))
-        future, is_last = segments.future[:, group], segments.is_last[group]
+        future, is_last = np.ascontiguousarray(segments.future[:, group]), segments.is_last[group]
         n_symbols = segments.length[group].sum()
-        seen, occupancy = np.empty(n_symbols, np.int64), np.empty((len(initial), n_symbols))
+        seen, occupancy = np.empty(n_symbols, np.int64), np.empty((len(initial), n_symbols), np.float32)
         n_going_on = filled = 0
         while forward:
-            step, alpha, _ = forward.pop()
+            step, alpha, scale = forward.pop()
             n = len(step)
             beta = model.transitions @ future[:, :n]
-            alpha /= (alpha * beta).sum(axis=0)
-            gamma = np.multiply(alpha, beta, out=occupancy[:, filled : filled + n])
             if n > n_going_on:
-                alpha[:, n_going_on:] *= ~is_last[n_going_on:n]
+                # Segments that end here start their backward pass. No transition follows a sequence's last symbol.
+                ending = slice(n_going_on, n)
+                total = (alpha[:, ending] * beta[:, ending]).sum(axis=0)
+                beta[:, ending] /= total
+                future[:, ending] *= ~is_last[ending] / total
+            gamma = np.multiply(alpha, beta, out=occupancy[:, filled : filled + n])
             flows += alpha @ future[:, :n].T
             beta *= model.emissions.take(step, axis=1)
-            np.divide(beta, beta.sum(axis=0), out=future[:, :n])
+            np.divide(beta, scale, out=future[:, :n])
             seen[filled : filled + n], n_going_on, filled = step, n, filled + n
         initial += gamma @ segments.is_first[group]
         emissions += [np.bincount(seen, weights, emissions.shape[1]) for weights in occupancy]
@@ -96,7 +105,9 @@ class _Segments:
 
     def __init__(self, model: Model, symbols: np.ndarray, bounds: np.ndarray) -> None:
         self._symbols = symbols
-        self.row, offset, self.length = arrays.cut(np.diff(bounds), SEGMENT_SYMBOLS)
+        lengths = np.diff(bounds)
+        longest = np.where(lengths > LONGEST_UNCUT, SEGMENT_SYMBOLS, LONGEST_UNCUT)
+        self.row, offset, self.length = arrays.cut(lengths, longest)
         self._start = bounds[self.row] + offset
         self.is_first, self.is_last = offset == 0, self._start + self.length == bounds[self.row + 1]
         self.prior = np.tile(model.initial[:, None], len(self.row))
@@ -128,7 +139,7 @@ class _Segments:
     def _products(self, model: Model, group: np.ndarray) -> np.ndarray:
         """Per segment and up to a factor: the probability of its symbols and the next state, given its first state."""
         n_states = len(model.initial)
-        final = np.tile(np.eye(n_states)[:, :, None], len(group))
+        final = np.tile(np.eye(n_states, dtype=model.initial.dtype)[:, :, None], len(group))
         running = final.copy()
         for step in self.steps(group):
             if len(step) < running.shape[2]:
