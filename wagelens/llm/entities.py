@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import partial
-from itertools import compress
+from itertools import chain, compress
 from typing import NamedTuple
 
 import numpy as np
@@ -171,23 +171,36 @@ def _formatted(form: _Format, text: str) -> Iterator[Mention]:
 
 
 def _persons(text: str) -> list[Mention]:
-    """Names that a title, a label or a known given name introduces, and their parts wherever else they stand."""
-    mentions = []
-    for pattern in _PERSONS:
-        for match in pattern.finditer(text):
-            if given := match["given"]:
-                titled = (names.TITLES | names.HAN_TITLES).get(match.groupdict().get("title"), names.UNKNOWN)
-                gender = _GENDERS.get(given) or _GENDERS.get(given[-1], titled)
-                mentions.append(Mention(*match.span("given"), Entity(GIVEN_NAME, given.lower(), gender)))
-            family, start = _FEMALE_ENDING.sub("", match["family"]), match.start("family")
-            mentions.append(Mention(start, start + len(family), Entity(FAMILY_NAME, family.lower())))
-    introduced = {mention.entity.value: mention.entity for mention in mentions}
-    for match in _ANY_NAME.finditer(text) if introduced else ():
-        for form in (match[0], _FEMALE_ENDING.sub("", match[0])):
-            if entity := introduced.get(form.lower()):
-                mentions.append(Mention(match.start(), match.start() + len(form), entity))
+    """Names that a title, a label or a known given name introduces, and the same names wherever else they stand."""
+    people = [_name_parts(match) for pattern in _PERSONS for match in pattern.finditer(text)]
     apart = []
-    for mention in sorted(mentions, key=lambda mention: mention.start):
+    for mention in sorted(chain(*people, _references(text, people)), key=lambda mention: mention.start):
         if not apart or apart[-1].end <= mention.start:
             apart.append(mention)
     return apart
+
+
+def _name_parts(match: re.Match) -> list[Mention]:
+    family, start = _FEMALE_ENDING.sub("", match["family"]), match.start("family")
+    parts = [Mention(start, start + len(family), Entity(FAMILY_NAME, family.lower()))]
+    if given := match["given"]:
+        gender = (names.TITLES | names.HAN_TITLES).get(match.groupdict().get("title"), names.UNKNOWN)
+        if gender == names.UNKNOWN:
+            gender = _GENDERS.get(given) or _GENDERS.get(given[-1], gender)
+        parts.append(Mention(*match.span("given"), Entity(GIVEN_NAME, given.lower(), gender)))
+    return parts
+
+
+def _references(text: str, people: list[list[Mention]]) -> Iterator[Mention]:
+    """Each part of an alphabetic name alone, and Chinese names in full, whose parts are also ordinary words."""
+    parts = {part.entity.value: part.entity for person in people for part in person}
+    for match in _ANY_NAME.finditer(text):
+        for form in (match[0], _FEMALE_ENDING.sub("", match[0])):
+            if entity := parts.get(form.lower()):
+                yield Mention(match.start(), match.start() + len(form), entity)
+    full_names = {"".join(part.entity.value for part in person): person for person in people if len(person) == 2}
+    for start in (match.start() for match in re.finditer(_HAN_FAMILY, text)):
+        if person := full_names.get(text[start : start + 3]) or full_names.get(text[start : start + 2]):
+            family, given = (part.entity for part in person)
+            yield Mention(start, start + 1, family)
+            yield Mention(start + 1, start + 1 + len(given.value), given)
