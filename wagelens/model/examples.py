@@ -1,8 +1,8 @@
 """What the model learns from.
 
 All features are coarse, so billions of postings have only thousands to millions of different combinations.
-Fitting and evaluation therefore work on *examples*: each combination of features and pay once, with the
-number of its postings as ``weight``. The cleaned table is read once, and nothing after that grows with it.
+Fitting and evaluation therefore start from *examples*: each combination of features and pay once, with the
+number of its postings as ``weight``. They are counted in one pass, however many forests are then fitted.
 """
 
 from __future__ import annotations

@@ -133,15 +133,3 @@ class SalaryModel:
         features = self.catalog.table.select("feature_name", "feature_index", importance)
         ranked = with_rank(features, [F.desc("importance"), "feature_name"])
         return ranked.withColumn("in_top_ten", F.col("rank_no") <= 10)
-
-
-def _in_pieces(combinations: DataFrame, leaf_postings: float) -> DataFrame:
-    """Divide each heavy combination's weight over a few rows.
-
-    A tree's bootstrap leaves out a third of the rows. It would never miss all postings of a common combination,
-    so it must not be likely to miss all of its rows.
-    """
-    weight = F.col("weight")
-    pieces = F.least(weight, F.ceil(BOOTSTRAP_PIECES * F.least(weight / leaf_postings, F.lit(1))))
-    numbered = combinations.withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return numbered.withColumn("weight", F.floor((weight + F.col("piece")) / pieces))
