@@ -50,9 +50,14 @@ def text_or_empty() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
-def with_findings(rows: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Join standard rows to at most one finding per ``KEY``. Texts are shuffled only if the findings are large."""
-    return Lookup.of(findings, KEY).join(rows, KEY, how)
+def with_findings(rows: DataFrame, findings: DataFrame, how: str = "left", keys: Sequence[str] = KEY) -> DataFrame:
+    """Join rows of text to at most one finding per key.
+
+    Findings that measure small are broadcast. Others are hashed per partition, so texts are shuffled but not sorted.
+    Only a row that is repeated id and all can make a key frequent, and adaptive execution splits such partitions.
+    """
+    found = Lookup.of(findings, keys)
+    return rows.join(found.table.hint("broadcast" if found.can_broadcast else "shuffle_hash"), list(keys), how)
 
 
 def words(text: Column) -> Column:

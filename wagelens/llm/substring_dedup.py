@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from wagelens.llm import anchors, arrays, documents, rlz, tasks
 from wagelens.llm.documents import KEY, let
-from wagelens.operators.lookup import Lookup, salted_join
+from wagelens.operators.lookup import salted_join
 from wagelens.sources.scratch import materialize, materialize_measured
 
 # Phrases of this length are rarely shared by chance, and still short enough to anchor long runs of windows.
@@ -100,8 +100,9 @@ def _shared_blocks(passages: DataFrame, cutting: dict[str, int]) -> DataFrame:
     shards = materialize(shared.select("anchor", n_shards.alias("n_shards")))
     blocks = F.sort_array(F.collect_set(F.struct("block_no", "n_shards"))).alias("blocks")
     wanted = salted_join(index, shards, ["anchor"], KEY).groupBy(*_PASSAGE).agg(blocks)
-    per_passage = Lookup.of(wanted.select(*_PASSAGE, "blocks.block_no", "blocks.n_shards"), _PASSAGE)
-    return tasks.map_batches(per_passage.join(passages, _PASSAGE), _copy_blocks, _BLOCKS, **cutting)
+    per_passage = wanted.select(*_PASSAGE, "blocks.block_no", "blocks.n_shards")
+    sharing = documents.with_findings(passages, per_passage, "inner", _PASSAGE)
+    return tasks.map_batches(sharing, _copy_blocks, _BLOCKS, **cutting)
 
 
 def _list_anchors(batches: tasks.Batches, **cutting: int) -> Iterator[tasks.Columns]:
