@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
+import numpy as np
 
 from tests import made_up
 from wagelens.plans import statements
@@ -95,6 +96,8 @@ def _order(row):
 
 
 def _close(found, wanted):
+    if isinstance(found, bool | np.bool_) != isinstance(wanted, bool | np.bool_):
+        return False
     if isinstance(found, float) and wanted is not None:
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-6)
     return found == wanted

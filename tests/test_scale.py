@@ -161,3 +161,14 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(applicationId="app", master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(UnsafeLocationError, match="spark.checkpoint.dir"):
         scratch.new_folder(SimpleNamespace(sparkContext=context, conf={}), "step")
+
+
+def test_a_cluster_accepts_a_mount_only_if_every_task_writes_into_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "_runs_in_one_process", lambda _: False)
+    monkeypatch.setattr(scratch, "_shared_folder", lambda _: str(tmp_path))
+    children = scratch.folders.children
+    with monkeypatch.context() as own_disk:
+        own_disk.setattr(scratch.folders, "children", lambda *where: children(*where)[:-1])
+        with pytest.raises(UnsafeLocationError, match="do not share"):
+            scratch.new_folder(spark, "step")
+    assert scratch.new_folder(spark, "step").startswith(str(tmp_path))

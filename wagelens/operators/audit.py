@@ -16,7 +16,6 @@ from wagelens.operators.market import ALL
 from wagelens.operators.ordering import top_rows, with_rank_among_few
 from wagelens.sources.schemas import posting_key
 from wagelens.sources.scratch import materialize
-from wagelens.sources.scratch import materialize
 from wagelens.vocabulary import ANY_DEGREE, DEFAULT_RULES, CleaningRules
 
 # Associate, bachelor and master. Doctorates are too rare for their mean to be held to an order.

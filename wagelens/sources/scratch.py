@@ -82,15 +82,29 @@ def application_folder(spark: SparkSession) -> str:
         files, own_folder = folders.locate(spark, path)
         files.mkdirs(own_folder)
         files.deleteOnExit(own_folder)
+        if files.getScheme() == "file" and not _runs_in_one_process(spark):
+            _require_shared(spark, path)
         _application_folders[application, shared] = path
     return _application_folders[application, shared]
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if shared:
         return shared.rstrip("/")
-    if context.master == "local" or context.master.startswith("local["):
+    if _runs_in_one_process(spark):
         return f"file://{Path(tempfile.gettempdir()).as_posix()}"
     raise UnsafeLocationError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+
+
+def _runs_in_one_process(spark: SparkSession) -> bool:
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
+def _require_shared(spark: SparkSession, folder: str) -> None:
+    """Tell a shared mount from each machine's own disk, on which stored rows would go missing without an error."""
+    n_tasks, probe = spark.sparkContext.defaultParallelism, f"{folder}/probe"
+    spark.range(n_tasks, numPartitions=n_tasks).write.parquet(probe)
+    if sum(name.startswith("part-") for name in folders.children(spark, probe)) < n_tasks:
+        raise UnsafeLocationError(f"{SHARED_FOLDER_SETTING} names a folder that the executors do not share")
