@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 
 from wagelens.llm import names
 
-GIVEN_NAME, FAMILY_NAME = "given_name", "family_name"
+GIVEN_NAME, FAMILY_NAME, STREET_ADDRESS = "given_name", "family_name", "street_address"
 
 
 class Entity(NamedTuple):
@@ -38,11 +38,30 @@ class Mention(NamedTuple):
     entity: Entity
 
 
+_UPPER, _LOWER = "A-ZÀ-ÖØ-ÞА-ЯЁ", "a-zß-öø-ÿа-яё"
+_NAME = rf"[{_UPPER}][{_LOWER}]{{0,30}}(?:['-]?[{_UPPER}])?[{_LOWER}]{{1,30}}\b"
+_HAN = r"[\u4e00-\u9fff]"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _SECRET_LABEL = r"(?i:token|secret|passw(?:or)?d|(?:api|access|secret|private)[_-]?key)[\"']? ?[:=] ?"
 _VENDOR_PREFIX = r"(?:AKIA|AIza|gh[pousr]_|xox[abp]-|sk-|sk_live_|Bearer )"
 _NUMBER_START, _NUMBER_END = r"(?<!\w)(?<!\d\.)", r"(?!\w|[.-]\d)"
 
+_HOUSE = r"[1-9][0-9]{0,3}[A-Za-z]?"
+_HOUSE_LAST = rf"(?:(?:{'|'.join(names.HOUSE_MARKS)})\.? )?{_HOUSE}{_NUMBER_END}"
+_STREET_NAME = rf"(?:(?:{'|'.join(names.STREET_PARTICLES)}) ){{0,2}}{_NAME}(?: {_NAME}){{0,2}}"
+_STREET_LAST, _STREET_AFTER_NUMBER, _STREET_FIRST, _STREET_ENDING, _HAN_STREET = map(
+    "|".join,
+    (names.STREETS_LAST, names.STREETS_AFTER_NUMBER, names.STREETS_FIRST, names.STREET_ENDINGS, names.HAN_STREETS),
+)
+# The hint and the pattern of each way to write a street with a house number.
+_ADDRESSES = {
+    rf" (?:{_STREET_LAST})\b": rf"{_NUMBER_START}{_HOUSE} {_STREET_NAME} (?:{_STREET_LAST})\b",
+    rf"\d\w?,? (?i:{_STREET_AFTER_NUMBER}) ": rf"{_NUMBER_START}{_HOUSE},? (?i:{_STREET_AFTER_NUMBER}) {_STREET_NAME}",
+    rf"(?i:{_STREET_FIRST})\.? ": rf"\b(?i:{_STREET_FIRST})\.? {_STREET_NAME},? {_HOUSE_LAST}",
+    rf"(?:{_STREET_ENDING}) \d": rf"\b[{_UPPER}][{_LOWER}]{{2,30}}(?:{_STREET_ENDING}) {_HOUSE_LAST}",
+    r"\d号": rf"{_HAN}{{2}}(?:{_HAN_STREET}){_HOUSE}号",
+}
+
 
 class _Format(NamedTuple):
     """``hint`` lets RE2 rule out most texts at once. The group of ``pattern`` that matches is the mention."""
@@ -86,6 +105,7 @@ _FORMATS = [
         rf"{_NUMBER_START}(\d{{4}}(?:[ -]\d{{4}}){{3}}|3\d{{3}}[ -]\d{{6}}[ -]\d{{5}}){_NUMBER_END}",
     ),
     _Format("phone", r"\+\d", r"\+\d{1,3}[ .-](\(?\d(?:[ .()-]{0,2}\d){6,11})(?!\d)|\+(?:[17]|\d\d)(\d{7,12})(?!\d)"),
+    _Format(STREET_ADDRESS, "|".join(_ADDRESSES), f"({'|'.join(_ADDRESSES.values())})", re.UNICODE),
 ]
 # The kinds in which only letters and digits matter, so that grouping them differently names the same thing.
 _GROUPED_KINDS = ("iban", "card", "national_id", "phone")
@@ -93,9 +113,6 @@ _GROUPED_KINDS = ("iban", "card", "national_id", "phone")
 _GENDERS = {name: gender for (_, gender), listed in names.GIVEN_NAMES.items() for name in listed}
 _GIVEN = "|".join(name for name in _GENDERS if len(name) > 1)
 _TITLE = "|".join(names.TITLES)
-_UPPER, _LOWER = "A-ZÀ-ÖØ-ÞА-ЯЁ", "a-zß-öø-ÿа-яё"
-_NAME = rf"[{_UPPER}][{_LOWER}]{{0,30}}(?:['-]?[{_UPPER}])?[{_LOWER}]{{1,30}}\b"
-_HAN = r"[\u4e00-\u9fff]"
 _HAN_FAMILY = f"[{''.join(names.FAMILY_NAMES[names.HAN])}]"
 _HAN_TITLE, _HAN_LABEL = "|".join(names.HAN_TITLES), "|".join(names.HAN_LABELS)
 _PERSON_HINT = rf"(?:{_GIVEN}|{_TITLE})\.? [{_UPPER}]|{_HAN_TITLE}|{_HAN_LABEL}"
@@ -138,6 +155,8 @@ def respell(kind: str, spelled: str, value: str) -> str:
     """Another canonical ``value`` in the grouping and case of a mention."""
     if kind in (GIVEN_NAME, FAMILY_NAME):
         return value.title()
+    if kind == STREET_ADDRESS:
+        return " ".join(new if old.islower() else new.title() for old, new in zip(spelled.split(), value.split()))
     if kind in _GROUPED_KINDS:
         characters = iter(value)
         grouped = "".join(next(characters) if old.isalnum() else old for old in spelled)
@@ -172,7 +191,7 @@ def _formatted(form: _Format, text: str) -> Iterator[Mention]:
 
 def _persons(text: str) -> list[Mention]:
     """Names that a title, a label or a known given name introduces, and the same names wherever else they stand."""
-    people = [_name_parts(match) for pattern in _PERSONS for match in pattern.finditer(text)]
+    people = _with_shared_genders([_name_parts(match) for pattern in _PERSONS for match in pattern.finditer(text)])
     apart = []
     for mention in sorted(chain(*people, _references(text, people)), key=lambda mention: mention.start):
         if not apart or apart[-1].end <= mention.start:
@@ -191,6 +210,13 @@ def _name_parts(match: re.Match) -> list[Mention]:
     return parts
 
 
+def _with_shared_genders(people: list[list[Mention]]) -> list[list[Mention]]:
+    """Give a name of unknown gender the one that it has elsewhere in the text, as in "Ms Kim Roux, Dr Kim Roux"."""
+    gendered = (part.entity for part in chain(*people) if part.entity.gender != names.UNKNOWN)
+    known = {entity._replace(gender=names.UNKNOWN): entity for entity in gendered}
+    return [[part._replace(entity=known.get(part.entity, part.entity)) for part in person] for person in people]
+
+
 def _references(text: str, people: list[list[Mention]]) -> Iterator[Mention]:
     """Each part of an alphabetic name alone, and Chinese names in full, whose parts are also ordinary words."""
     parts = {part.entity.value: part.entity for person in people for part in person}

@@ -1,4 +1,4 @@
-"""Common personal names and forms of address, by script and gender. They serve to find names and to replace them."""
+"""Common personal names, forms of address and street words. They serve to find personal data and to replace it."""
 
 from __future__ import annotations
 
@@ -69,3 +69,14 @@ TITLES = {
 HAN_TITLES = {"先生": MALE, "女士": FEMALE, "小姐": FEMALE}
 # Labels after which a Chinese text gives a name.
 HAN_LABELS = ("联系人", "姓名", "负责人")
+
+# Words for kinds of street, by where they stand: "12 Baker Street", "12 rue Hugo", "Calle Mayor 12",
+# "Hauptstraße 12" and "中山路12号".
+STREETS_LAST = ("Street", "Road", "Avenue", "Lane", "Drive", "Boulevard", "St", "Rd", "Ave", "Blvd")
+STREETS_AFTER_NUMBER = ("rue", "avenue", "boulevard", "allée", "impasse", "quai")
+STREETS_FIRST = ("calle", "avenida", "paseo", "улица", "ул", "проспект")
+STREET_ENDINGS = ("straße", "strasse", "gasse", "allee")
+HAN_STREETS = ("大道", "大街", "路", "街", "巷")
+# Small words before a street's name, and words that mark a house number.
+STREET_PARTICLES = ("de", "des", "du", "del", "la", "las", "los")
+HOUSE_MARKS = ("дом", "д", "号")

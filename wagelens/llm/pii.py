@@ -12,11 +12,11 @@ from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagelens.errors import WagelensError
-from wagelens.llm import documents, entities, surrogates, tasks
+from wagelens.llm import documents, entities, names, surrogates, tasks
 from wagelens.llm.documents import KEY
 from wagelens.operators.lookup import salted_join
 from wagelens.sources.scratch import materialize, materialize_measured
@@ -33,11 +33,13 @@ class NoFreeSurrogateError(WagelensError, RuntimeError):
 
 
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
-    """Replace names, e-mail and IP addresses, phone, card, bank and identity numbers, and secrets.
+    """Replace names, street, e-mail and IP addresses, phone, card, bank and identity numbers, and secrets.
 
     Every row is returned with its new ``text``, ``n_entities`` (the mentions replaced) and their ``entity_kinds`` in
     order. The same secret ``key`` and corpus give the same result; in another corpus an entity keeps its surrogate
-    unless that collides there. Real values pass through scratch space, which must be guarded like the input.
+    unless that collides there. A given name whose text does not tell its gender has the one that the corpus most often
+    gives it, or on a tie the first in alphabetical order. Real values pass through scratch space, which must be guarded
+    like the input.
 
     A null text stays null, and it and any text without personal data are unchanged. Texts of any length are searched
     whole. If entities tie for a candidate, the first in alphabetical order gets it. Repeated rows each get the same
@@ -47,7 +49,10 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     if not key:
         raise ValueError("the key must not be empty")
     mentions = materialize(tasks.map_batches(documents.texts(docs, *KEY), _detect, _MENTIONS))
-    assigned = assign_surrogates(mentions.select(*_ENTITY).distinct(), key)
+    found = materialize(_with_settled_gender(mentions))
+    settled = found.select("kind", "value", F.col("settled_gender").alias("gender")).distinct()
+    chosen = assign_surrogates(settled, key).withColumnRenamed("gender", "settled_gender")
+    assigned = found.join(chosen, ["kind", "value", "settled_gender"])
     edit = F.struct("start", "end", "kind", "surrogate")
     joined = salted_join(mentions, assigned, _ENTITY, KEY)
     edits = joined.groupBy(*KEY).agg(F.sort_array(F.collect_set(edit)).alias("edits"))
@@ -81,6 +86,14 @@ def assign_surrogates(distinct_entities: DataFrame, key: bytes) -> DataFrame:
     raise NoFreeSurrogateError(f"no free surrogate for some {waiting.first().kind} after {MAX_ATTEMPTS} attempts")
 
 
+def _with_settled_gender(mentions: DataFrame) -> DataFrame:
+    """The distinct entities with the gender of their surrogates. A window holds at most one row per gender."""
+    is_unknown = F.col("gender") == names.UNKNOWN
+    by_use = Window.partitionBy("kind", "value").orderBy(is_unknown, F.desc("count"), "gender")
+    settled = F.when(is_unknown, F.first("gender").over(by_use)).otherwise(F.col("gender"))
+    return mentions.groupBy(*_ENTITY).count().select(*_ENTITY, settled.alias("settled_gender"))
+
+
 def _detect(batches: tasks.Batches) -> Iterator[tasks.Columns]:
     for batch in tasks.slices(batches):
         found = [

@@ -15,7 +15,7 @@ from itertools import count
 from typing import TypeVar
 
 from wagelens.llm import names
-from wagelens.llm.entities import FAMILY_NAME, GIVEN_NAME, Entity, script_of
+from wagelens.llm.entities import FAMILY_NAME, GIVEN_NAME, STREET_ADDRESS, Entity, script_of
 
 T = TypeVar("T")
 
@@ -27,6 +27,16 @@ _ALPHABETS = (string.digits, string.ascii_uppercase, _CYRILLIC, _CYRILLIC.upper(
 _HEX_ALPHABETS = (string.digits, "abcdef", "ABCDEF")
 _OCTETS_BY_LENGTH = {1: range(1, 10), 2: range(10, 100), 3: range(100, 255)}
 
+_JOINED_STREETS = (*names.STREET_ENDINGS, *names.HAN_STREETS)
+_ADDRESS_WORDS = (
+    *names.STREETS_LAST, *names.STREETS_AFTER_NUMBER, *names.STREETS_FIRST, *_JOINED_STREETS,
+    *names.STREET_PARTICLES, *names.HOUSE_MARKS,
+)
+_ADDRESS_PART = re.compile(
+    rf"(?P<number>\d+)[a-z]?|(?:{'|'.join(_ADDRESS_WORDS).lower()})(?![^\W\d])"
+    rf"|(?P<name>[^\W\d]+?)(?=(?:{'|'.join(_JOINED_STREETS)})?(?![^\W\d]))"
+)
+
 
 class _Draws:
     """Choices that follow from the key, the entity and the attempt alone."""
@@ -55,6 +65,8 @@ def candidate(key: bytes, entity: Entity, attempt: int) -> str:
     draws, growth, value = _Draws(key, entity, attempt), attempt // ATTEMPTS_PER_LENGTH, entity.value
     if entity.kind in (GIVEN_NAME, FAMILY_NAME):
         return _name(draws, entity, growth)
+    if entity.kind == STREET_ADDRESS:
+        return _address(draws, value, growth)
     if entity.kind == "ip_address":
         octets = (range(1, 255) if growth else _OCTETS_BY_LENGTH[len(octet)] for octet in value.split("."))
         return ".".join(str(draws.pick(options)) for options in octets)
@@ -82,6 +94,17 @@ def luhn_digit(digits: str) -> str:
     return str(-sum(sum(divmod(each, 10)) for each in weighted) % 10)
 
 
+def _address(draws: _Draws, value: str, growth: int) -> str:
+    """Another street name and house number among the same words for street and house."""
+
+    def replaced(part: re.Match) -> str:
+        if number := part["number"]:
+            return str(draws.pick(range(10 ** (len(number) - 1), 10 ** len(number)))) + part[0][len(number) :]
+        return _name(draws, Entity(FAMILY_NAME, part["name"]), growth) if part["name"] else part[0]
+
+    return _ADDRESS_PART.sub(replaced, value)
+
+
 def _name(draws: _Draws, entity: Entity, growth: int) -> str:
     script = script_of(entity.value)
     if entity.kind == FAMILY_NAME:
