@@ -37,9 +37,9 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
 
     Every row is returned with its new ``text``, ``n_entities`` (the mentions replaced) and their ``entity_kinds`` in
     order. The same secret ``key`` and corpus give the same result; in another corpus an entity keeps its surrogate
-    unless that collides there. A given name whose text does not tell its gender has the one that the corpus most often
-    gives it, or on a tie the first in alphabetical order. Real values pass through scratch space, which must be guarded
-    like the input.
+    unless that collides there. A given name whose text does not tell its gender has the one that most documents give
+    it, or on a tie the first in alphabetical order. Real values pass through scratch space, which must be guarded like
+    the input.
 
     A null text stays null, and it and any text without personal data are unchanged. Texts of any length are searched
     whole. If entities tie for a candidate, the first in alphabetical order gets it. Repeated rows each get the same
@@ -89,9 +89,10 @@ def assign_surrogates(distinct_entities: DataFrame, key: bytes) -> DataFrame:
 def _with_settled_gender(mentions: DataFrame) -> DataFrame:
     """The distinct entities with the gender of their surrogates. A window holds at most one row per gender."""
     is_unknown = F.col("gender") == names.UNKNOWN
-    by_use = Window.partitionBy("kind", "value").orderBy(is_unknown, F.desc("count"), "gender")
+    by_use = Window.partitionBy("kind", "value").orderBy(is_unknown, F.desc("n_docs"), "gender")
     settled = F.when(is_unknown, F.first("gender").over(by_use)).otherwise(F.col("gender"))
-    return mentions.groupBy(*_ENTITY).count().select(*_ENTITY, settled.alias("settled_gender"))
+    counted = mentions.groupBy(*_ENTITY).agg(F.count_distinct(*KEY).alias("n_docs"))
+    return counted.select(*_ENTITY, settled.alias("settled_gender"))
 
 
 def _detect(batches: tasks.Batches) -> Iterator[tasks.Columns]:
