@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import ascii_lower, frame, odd_rows, prose, with_clashing_columns, words
 from tests.support import assert_same_rows
+from wagelens.errors import MissingInputError
 from wagelens.llm import arrays, hmm
-from wagelens.llm.lm_scoring import LanguageModelSettings, baum_welch_step, score_documents
+from wagelens.llm.lm_scoring import LanguageModel, LanguageModelSettings, baum_welch_step, score_documents
+from wagelens.operators import lookup
 
 SEQUENCES = [[0, 1, 2, 3, 1, 0, 2], [3], [1, 1], [2, 0, 3, 3, 1, 2], [0, 0, 1]]
 SYMBOLS, BOUNDS = np.concatenate(SEQUENCES), arrays.bounds_of([len(each) for each in SEQUENCES])
@@ -96,6 +98,26 @@ def test_held_out_text_scores_above_word_counts_and_above_its_shuffle(spark):
         assert scored[doc_id].score > scored[doc_id + 20].score + 10
 
 
+def test_a_saved_model_scores_another_corpus_in_which_a_joined_word_is_everywhere(spark, tmp_path, monkeypatch):
+    long_word = "x" * 100
+    trusted = [(i, f"{prose(i, 40, vocabulary=200)} {long_word}") for i in range(20)]
+    others = [(i, f"{prose(i, 20, vocabulary=400)} {long_word} unseen") for i in range(20, 50)] + [(50, None)]
+    settings = LanguageModelSettings(n_states=3, iterations=1, word_symbols=10, word_classes=7, shared_words=30)
+    together = score_documents(frame(spark, trusted + others), F.col("doc_id") >= 20, settings)
+    model = LanguageModel.fit(frame(spark, trusted), settings)
+    expected = sorted(map(tuple, model.score(frame(spark, others)).collect()))
+    # Two trainings on differently partitioned rows agree to single precision.
+    held_out = sorted(together.where("held_out").drop("held_out").collect())
+    assert np.array(held_out) == pytest.approx(np.array(expected), rel=1e-7)
+
+    with pytest.raises(MissingInputError):
+        LanguageModel.load(spark, str(tmp_path))
+    model.save(str(tmp_path))
+    monkeypatch.setattr(lookup, "ROWS_PER_SALT", 4)
+    scored = LanguageModel.load(spark, str(tmp_path)).score(with_clashing_columns(frame(spark, others)))
+    assert_same_rows([tuple(row) for row in scored.collect()], expected)
+
+
 def test_no_training_rows_and_no_rows(spark):
     settings = LanguageModelSettings(iterations=1)
     (row,) = score_documents(frame(spark, [(200, "a b")]), F.lit(True), settings).collect()

@@ -4,31 +4,36 @@ States emit symbols. Each of the most frequent words is a symbol of its own, and
 given by its first and last byte, in which it has the share of its smoothed count. So the model covers the corpus's
 whole vocabulary and unseen words, while the part that tasks must share stays of fixed size.
 
-All words are counted in a distributed table. Counts of the most frequent are broadcast, which also keeps every hot
-word out of the join that fetches the others. In each Baum-Welch iteration every partition sums the expected counts of
-its training texts, and Spark adds up the partitions.
+All words are counted in a distributed table. Counts of the most frequent are broadcast, and the others are fetched by
+a join that salts any word found in very many of the scored texts. In each Baum-Welch iteration every partition sums
+the expected counts of its training texts, and Spark adds up the partitions.
 """
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagelens.llm import arrays, documents, hmm, tasks
+from wagelens.operators.lookup import salted_join
+from wagelens.sources import folders
 from wagelens.sources.scratch import materialize
+from wagelens.sources.versions import Versions
 
 # The token that ends each text. No word can be spelled like it.
 END = " "
 
+_KIND = "language model"
 _SYMBOL_TYPE = np.dtype("<u2")
 # Longer words are never broadcast, so the broadcast has a bound in bytes too.
 _LONGEST_SHARED_WORD = 64
@@ -73,6 +78,57 @@ class _Lexicon(NamedTuple):
     counts: np.ndarray
 
 
+class _Vocabulary:
+    """The stored counts of all training words, and the bounded summary of them that tasks share."""
+
+    def __init__(self, counts: DataFrame, settings: LanguageModelSettings) -> None:
+        self.counts, self.settings = counts, settings
+        self._lexicon, self.masses, self.n_tokens, self.n_words = _summarise(counts, settings)
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Store each text as symbols, beside those of its words whose counts must still be fetched."""
+        lexicon = rows.sparkSession.sparkContext.broadcast(self._lexicon)
+        encoded = tasks.map_batches(rows, _encode_texts, _ENCODED, lexicon=lexicon, settings=self.settings)
+        return materialize(encoded.withColumn("row_no", F.monotonically_increasing_id()))
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """A model that is trained once, for instance on trusted text, and then scores any other corpus."""
+
+    vocabulary: _Vocabulary
+    states: hmm.Model
+
+    @classmethod
+    def fit(cls, docs: DataFrame, settings: LanguageModelSettings = LanguageModelSettings()) -> LanguageModel:
+        """Learn from every row. Odd rows and an empty table are treated as in ``score_documents``."""
+        return _train(docs, F.lit(False), settings)[0]
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        """The model that was last saved to the end; it is an error if there is none."""
+        versions = Versions(spark, path, _KIND)
+        saved = versions.require()
+        counts = spark.read.schema(_COUNTED).parquet(versions.location(saved["words"]))
+        tables = np.load(io.BytesIO(folders.read_small(spark, versions.location(saved["states"]))))
+        return cls(_Vocabulary(counts, LanguageModelSettings(**saved["settings"])), hmm.Model(**tables))
+
+    def save(self, path: str) -> None:
+        """Replace the model at the path. If saving fails, the earlier model stays in use."""
+        spark, tables = self.vocabulary.counts.sparkSession, io.BytesIO()
+        versions = Versions(spark, path, _KIND)
+        parts = {label: versions.new_part(label) for label in ("words", "states")}
+        self.vocabulary.counts.write.parquet(versions.location(parts["words"]))
+        np.savez(tables, **self.states._asdict())
+        folders.publish(spark, versions.location(parts["states"]), tables.getvalue())
+        versions.commit({**parts, "settings": asdict(self.vocabulary.settings)}, parts.values())
+
+    def score(self, docs: DataFrame) -> DataFrame:
+        """The result of ``score_documents`` under this model, without ``held_out``."""
+        rows = documents.texts(docs).withColumn("held_out", F.lit(True))
+        return _scores(self, self.vocabulary.encode(rows)).drop("held_out")
+
+
 def one_in_ten() -> Column:
     """Whether a document belongs to the fixed tenth that is held out, by a checksum of its id."""
     return F.crc32(F.col("doc_id").cast("string")) % 10 == 0
@@ -90,47 +146,53 @@ def score_documents(
     A null or empty text is its end alone, and texts of any length are learned from and scored whole. Every row
     counts and is scored, repeated ones too. A row whose condition is null, as with a null id, is not held out. Words
     of equal frequency rank by their bytes. Without training rows all words are unknown, and no rows give no rows.
-    Other columns are ignored.
+    Other columns are ignored. Training rounds to single precision, so the last digits of ``score`` depend on how the
+    rows are partitioned.
     """
-    context, smoothing = docs.sparkSession.sparkContext, settings.smoothing
-    condition = one_in_ten() if held_out is None else held_out
-    rows = documents.texts(docs).withColumn("held_out", F.coalesce(condition, F.lit(False)))
+    return _scores(*_train(docs, one_in_ten() if held_out is None else held_out, settings))
 
-    counted = tasks.map_batches(rows.where("NOT held_out").select("text"), _count_words, _COUNTED, settings=settings)
-    vocabulary = materialize(counted.groupBy("word", "word_class").agg(F.sum("count").alias("count")))
-    lexicon, masses, n_tokens, n_words = _summarise(vocabulary, settings)
-    encoded = tasks.map_batches(rows, _encode_texts, _ENCODED, lexicon=context.broadcast(lexicon), settings=settings)
-    encoded = materialize(encoded.withColumn("row_no", F.monotonically_increasing_id()))
 
-    model = hmm.Model.seeded(masses, settings.n_states, settings.seed)
+def baum_welch_step(sequences: DataFrame, model: hmm.Model) -> hmm.Model:
+    """Re-estimate a model from all rows' ``symbols``, which are uint16 bytes. Only summed counts are collected."""
+    partial = tasks.map_batches(sequences.select("symbols"), _expect, "cell int, count double", model=model)
+    summed = partial.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
+    sizes = [table.size for table in model]
+    cells = np.bincount(summed["cell"].to_numpy(), summed["count"].to_numpy(), sum(sizes))
+    tables = (part.reshape(table.shape) for part, table in zip(np.split(cells, np.cumsum(sizes)), model))
+    return hmm.Model.estimated(hmm.Counts(*tables))
+
+
+def _train(docs: DataFrame, held_out: Column, settings: LanguageModelSettings) -> tuple[LanguageModel, DataFrame]:
+    """The model of the rows that are not held out, and all rows as it encodes them."""
+    rows = documents.texts(docs).withColumn("held_out", F.coalesce(held_out, F.lit(False)))
+    counted = tasks.map_batches(rows.where("NOT held_out").select("text"), _count_words, _COUNTED, settings=settings)
+    counts = materialize(counted.groupBy("word", "word_class").agg(F.sum("count").alias("count")))
+    vocabulary = _Vocabulary(counts, settings)
+    encoded = vocabulary.encode(rows)
+    states = hmm.Model.seeded(vocabulary.masses, settings.n_states, settings.seed)
     for _ in range(settings.iterations):
-        model = baum_welch_step(encoded.where("NOT held_out"), model)
+        states = baum_welch_step(encoded.where("NOT held_out"), states)
+    return LanguageModel(vocabulary, states), encoded
 
-    scored = tasks.map_batches(encoded.drop("rare_words", "rare_uses"), _score, _SCORED, model=model, masses=masses)
+
+def _scores(model: LanguageModel, encoded: DataFrame) -> DataFrame:
+    vocabulary, sequences = model.vocabulary, encoded.drop("rare_words", "rare_uses")
+    scored = tasks.map_batches(sequences, _score, _SCORED, model=model.states, masses=vocabulary.masses)
     log_counts = F.col("shared_log_counts") + F.coalesce("rare_log_counts", F.lit(0.0))
+    log_total = math.log10(vocabulary.n_tokens + vocabulary.settings.smoothing * (vocabulary.n_words + 1))
     score = F.col("symbol_score") + log_counts
-    return scored.join(_rare_word_totals(encoded, vocabulary, smoothing).hint("merge"), "row_no", "left").select(
+    return scored.join(_rare_word_totals(encoded, vocabulary).hint("merge"), "row_no", "left").select(
         "doc_id",
         "held_out",
         "n_tokens",
         (F.col("n_shared") + F.coalesce("n_rare_known", F.lit(0))).alias("n_known"),
-        F.lit(n_tokens).cast("long").alias("train_tokens"),
-        (log_counts - F.col("n_tokens") * math.log10(n_tokens + smoothing * (n_words + 1))).alias("base_score"),
+        F.lit(vocabulary.n_tokens).cast("long").alias("train_tokens"),
+        (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
         score.alias("score"),
         F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),
     )
 
 
-def baum_welch_step(sequences: DataFrame, model: hmm.Model) -> hmm.Model:
-    """Re-estimate a model from all rows' ``symbols``, which are uint16 bytes. Only summed counts are collected."""
-    partial = tasks.map_batches(sequences.select("symbols"), _expect, "cell int, count double", model=model)
-    summed = partial.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
-    sizes = [table.size for table in model]
-    cells = np.bincount(summed["cell"].to_numpy(), summed["count"].to_numpy(), sum(sizes))
-    tables = (part.reshape(table.shape) for part, table in zip(np.split(cells, np.cumsum(sizes)), model))
-    return hmm.Model.estimated(hmm.Counts(*tables))
-
-
 def _summarise(vocabulary: DataFrame, settings: LanguageModelSettings) -> tuple[_Lexicon, np.ndarray, int, int]:
     """The shared words, each symbol's smoothed count (classes first), and the numbers of tokens and of words."""
     short = vocabulary.where(F.octet_length("word") <= _LONGEST_SHARED_WORD)
@@ -158,11 +220,11 @@ def _count_floor(words: DataFrame, n: int) -> int:
     return 1
 
 
-def _rare_word_totals(encoded: DataFrame, vocabulary: DataFrame, smoothing: float) -> DataFrame:
+def _rare_word_totals(encoded: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
     uses = encoded.select("row_no", F.inline(F.arrays_zip("rare_words", "rare_uses"))).toDF("row_no", "word", "uses")
-    log_count = F.log10(F.coalesce("count", F.lit(0)) + smoothing)
+    log_count = F.log10(F.coalesce("count", F.lit(0)) + vocabulary.settings.smoothing)
     return (
-        uses.join(vocabulary.hint("merge"), "word", "left")
+        salted_join(uses, vocabulary.counts, ["word"], ["row_no"], "left")
         .groupBy("row_no")
         .agg(
             F.sum(F.when(F.col("count").isNotNull(), F.col("uses"))).alias("n_rare_known"),
