@@ -3,11 +3,14 @@
 Each stage takes a session, the documents that the stage before kept and the folder of input tables. All but the
 last return the columns that they were given, so extra columns pass through whatever their names and values. Every
 stage reads texts of any length whole, accepts null ids, and gives no rows for no rows.
+
+``python corpus_pipeline.py TABLES OUTPUT`` keeps every stage's result, and carries on after the last if run again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from argparse import ArgumentParser
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +22,11 @@ from wagelens.llm.packing import pack_documents
 from wagelens.llm.quality_rules import clean_lines
 from wagelens.llm.simhash import drop_near_duplicates
 from wagelens.llm.tokenizer import vocabulary_file
+from wagelens.session import open_session
+from wagelens.sources import folders
 from wagelens.sources.scratch import new_folder, short_lived
+from wagelens.sources.tables import table_path
+from wagelens.sources.versions import Versions
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -81,15 +88,55 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def run_stage(spark: SparkSession, name: str, docs: DataFrame, sf_dir: str) -> DataFrame:
+def run_resumably(spark: SparkSession, sf_dir: str, output: str) -> dict[str, str]:
+    """Like ``run``, but keep each stage's Parquet under ``output`` and return its location by the stage's name.
+
+    Stages that an earlier run finished on the same input tables are not run again, so an application that is lost
+    costs only the stage that it was in. If a table's location, size or time of change differs, all stages run anew.
+    """
+    docs, versions = queries.read_documents(spark, sf_dir), Versions(spark, output, "corpus pipeline")
+    inputs, earlier = _input_marks(spark, sf_dir), versions.current()
+    parts = earlier["parts"] if earlier and earlier["inputs"] == inputs else {}
+    for name, _ in STAGES:
+        if name in parts:
+            docs = spark.read.parquet(versions.location(parts[name]))
+        else:
+            parts[name] = versions.new_part(name)
+            docs = run_stage(spark, name, docs, sf_dir, versions.location(parts[name]))
+            versions.commit({"inputs": inputs, "parts": parts}, parts.values())
+    return {name: versions.location(part) for name, part in parts.items()}
+
+
+def run_stage(spark: SparkSession, name: str, docs: DataFrame, sf_dir: str, path: str | None = None) -> DataFrame:
     """Write one stage's result as Parquet and read it again. What the stage stored on the way is then removed."""
-    path = new_folder(spark, name)
+    path = path or new_folder(spark, name)
     with short_lived(spark):
         result = dict(STAGES)[name](spark, docs, sf_dir)
         result.write.parquet(path)
     return spark.read.schema(result.schema).parquet(path)
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print each stage's number of rows and location."""
+    parser = ArgumentParser(description="Clean, deduplicate, decontaminate and pack a corpus.")
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="where the stages' results are kept")
+    parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or open_session(args.master)
+    for name, location in run_resumably(spark, args.tables, args.output).items():
+        print(f"{name}: {spark.read.parquet(location).count()} rows in {location}")
+
+
+def _input_marks(spark: SparkSession, sf_dir: str) -> dict[str, list[int]]:
+    marks = {}
+    for table in ("documents", "benchmark"):
+        path = table_path(sf_dir, table)
+        folders.require(spark, path, table)
+        marks[folders.qualified(spark, path)] = list(folders.fingerprint(spark, path))
+    return marks
+
+
 def _rewritten(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply an operator that edits texts, keep exactly the columns of ``docs``, and bring ``n_chars`` up to date."""
     hidden = [name if name in ("doc_id", "text") else f"column_{i}" for i, name in enumerate(docs.columns)]
@@ -98,3 +145,7 @@ def _rewritten(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> D
         for alias, (name, kind) in zip(hidden, docs.dtypes)
     )
     return operator(docs.toDF(*hidden)).select(*columns).toDF(*docs.columns)
+
+
+if __name__ == "__main__":
+    main()

@@ -1,5 +1,7 @@
 """Each stage's decisions take effect, and every stage copes with odd rows by itself."""
 
+import shutil
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -36,6 +38,31 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tables, monkeypatch
     assert sorted(piece.doc_id for piece in pieces) == list(range(12))
 
 
+def test_a_stopped_pipeline_resumes_and_changed_input_starts_anew(spark, tables, tmp_path, monkeypatch, capsys):
+    calls, output = [], f"{tmp_path}/out"
+    tables = shutil.copytree(tables, f"{tmp_path}/tables")
+
+    def first(spark, docs, sf_dir):
+        calls.append("first")
+        return docs.where("doc_id < 10")
+
+    def second(spark, docs, sf_dir):
+        calls.append("second")
+        return docs.where("doc_id < 4" if len(calls) > 2 else "assert_true(doc_id < 4, 'stopped') IS NULL")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.main([tables, output])
+    corpus_pipeline.main([tables, output])
+    locations = corpus_pipeline.run_resumably(spark, tables, output)
+    assert calls == ["first", "second", "second"]
+    assert f"second: 4 rows in {locations['second']}" in capsys.readouterr().out
+
+    pq.write_table(pa.table({"doc_id": [1], "text": ["New."]}), f"{tables}/documents.parquet")
+    assert spark.read.parquet(corpus_pipeline.run_resumably(spark, tables, output)["second"]).count() == 1
+    assert calls[3:] == ["first", "second"]
+
+
 @pytest.mark.parametrize("name, n_kept", list(zip(dict(corpus_pipeline.STAGES), [8, 16, 12, 16, 16])))
 def test_stage_on_odd_rows_and_on_none(spark, tables, name, n_kept):
     docs = with_clashing_columns(frame(spark, odd_rows(3000))).withColumn("n_chars", F.lit(None).cast("long"))
