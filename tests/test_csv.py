@@ -3,6 +3,7 @@
 import codecs
 import csv
 import random
+from pathlib import Path
 
 import pytest
 
@@ -14,6 +15,7 @@ from wagelens.operators import deliveries
 from wagelens.operators.cleaning import clean
 from wagelens.plans.files import queries
 from wagelens.sources import csv_files, schemas
+from wagelens.sources.versions import Versions
 
 AWKWARD = ['"', '""', ",", "\n", "\r", "\r\n", "\\", '\\"', " ", "\t", "#", "\0"]
 AWKWARD += ["NA", "null", "南", "😀", csv_files.BYTE_ORDER_MARK]
@@ -108,6 +110,29 @@ def test_output_is_replaced_but_never_by_nothing(spark, tmp_path):
     assert_same_rows(csv_files.read_csv(spark, output, "id bigint"), [(7,), (8,)])
 
 
+def test_a_failed_write_leaves_the_earlier_output_and_a_good_one_keeps_it_aside(spark, tmp_path):
+    output = str(tmp_path)
+    csv_files.write_csv(spark.range(2, numPartitions=1), output)
+    (tmp_path / "notes.txt").write_text("keep me")
+    before = set(tmp_path.iterdir())
+    failing = spark.range(5, numPartitions=1).selectExpr("if(id < 4, id, raise_error('stopped')) AS id")
+    with pytest.raises(Exception, match="stopped"):
+        csv_files.write_csv(failing, output)
+    assert set(tmp_path.iterdir()) == before and Versions.at(spark, output).unused() == []
+
+    csv_files.write_csv(spark.range(7, 8, numPartitions=1), output)
+    (earlier,) = Versions.at(spark, output).unused()
+    assert [records_in(part) for part in Path(earlier).glob("*.csv")] == [[["id"], ["0"], ["1"]]]
+    assert tuples(csv_files.read_csv(spark, output, "id bigint")) == [(7,)]
+    assert csv_files.read_delivered_folder(spark, output).count() == 1 and (tmp_path / "notes.txt").exists()
+
+
+def test_a_folder_that_another_job_is_writing_is_refused(spark, tmp_path):
+    (tmp_path / "_temporary").mkdir()
+    with pytest.raises(UnsafeLocationError):
+        csv_files.write_csv(spark.range(1), str(tmp_path))
+
+
 @pytest.mark.parametrize("target", ["", "notes.txt"])
 def test_other_files_are_not_overwritten(spark, tmp_path, target):
     (tmp_path / "notes.txt").write_text("keep me")

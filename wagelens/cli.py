@@ -20,7 +20,6 @@ from wagelens.operators.capture import DEFAULT_TARGET
 from wagelens.plans.catalog import named_queries
 from wagelens.session import open_session
 from wagelens.sources import folders, schemas
-from wagelens.sources.scratch import materialize
 from wagelens.sources.versions import Versions
 from wagelens.stores.cleaned import CleanedTable
 from wagelens.streaming import capture as capture_streams
@@ -172,7 +171,7 @@ def _unreadable(spark: SparkSession, args: Namespace) -> None:
 
 
 def _unused(spark: SparkSession, args: Namespace) -> None:
-    """List the superseded parts of a table, archive or model, which are safe to delete while no job writes there."""
+    """List the superseded parts of any output, which are safe to delete while no job writes there."""
     print("\n".join(Versions.at(spark, args.output).unused()))
 
 
@@ -265,8 +264,8 @@ def _instant(text: str) -> datetime:
 
 def _present(rows: DataFrame, args: Namespace) -> None:
     if args.save:
-        # The rows are computed first, so a report that fails, or that reads the earlier one, does not cost that.
-        with folders.replacing(materialize(rows), args.save, "saved report") as writer:
-            writer.parquet(args.save)
+        folders.claim(rows.sparkSession, args.save, "saved report")
+        with folders.replacing(rows.sparkSession, args.save) as draft:
+            rows.write.parquet(draft)
     else:
         rows.show(args.show, truncate=60)

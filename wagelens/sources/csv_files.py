@@ -32,14 +32,15 @@ _DIALECT = {
 def write_csv(rows: DataFrame, path: str) -> int:
     """Replace the output with one file per partition and return the number of records.
 
-    Only earlier CSV output with the same columns is replaced. Without rows nothing is written and that stays.
+    Only earlier CSV output with the same columns is replaced. It stays if there are no rows or the write fails.
     """
     if rows.isEmpty():
         return 0
     written = Observation()
     marked = _with_mark(rows.observe(written, F.count("*").alias("records")))
-    with folders.replacing(marked, path, f"CSV of {', '.join(rows.columns)}") as writer:
-        writer.options(**_DIALECT).csv(path)
+    folders.claim(rows.sparkSession, path, f"CSV of {', '.join(rows.columns)}")
+    with folders.replacing(rows.sparkSession, path) as draft:
+        marked.write.options(**_DIALECT).csv(draft)
     return written.get["records"]
 
 
@@ -52,8 +53,8 @@ def write_csv_per_group(rows: DataFrame, path: str, group: str, record_no: str)
     block = F.floor((F.col(record_no) - 1) / RECORDS_PER_TASK)
     fields = [name for name in rows.columns if name not in (group, record_no)]
     ordered = rows.repartitionByRange(group, block).sortWithinPartitions(group, record_no).select(*fields, group)
-    writer = _with_mark(ordered).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(group).options(**_DIALECT).csv(path)
+    with folders.replacing(rows.sparkSession, path) as draft:
+        _with_mark(ordered).write.partitionBy(group).options(**_DIALECT).csv(draft)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str = schemas.POSTING_CSV) -> DataFrame:

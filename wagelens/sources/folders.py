@@ -7,16 +7,19 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import SparkSession
 
 from wagelens.errors import MissingInputError, UnsafeLocationError
 
 # The partition column of tables that a stream fills batch by batch.
 BATCH_COLUMN = "batch_no"
 
-# Spark leaves the first of these in a finished output folder and the second in an interrupted one.
+# Spark leaves this file in a finished output folder, and begins the names of its data files like this.
 _FINISHED = "_SUCCESS"
-_INTERRUPTED = "_temporary"
+_DATA_PREFIX = "part-"
+# Spark's readers skip the folders for output that is not yet, or no longer, current.
+_DRAFT_PREFIX = "_draft-"
+_REPLACED_PREFIX = "_replaced-"
 # The file that says what kind of output a folder holds.
 _KIND = "_KIND"
 
@@ -39,7 +42,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def children(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names in a folder that is known to hold few entries; none if it is absent."""
+    """The sorted names in a folder, without those below them; none if it is absent."""
     files, location = locate(spark, path)
     return sorted(entry.getPath().getName() for entry in files.listStatus(location)) if files.exists(location) else []
 
@@ -102,7 +105,7 @@ def fingerprint(spark: SparkSession, path: str) -> tuple[int, int, int]:
 
 
 def require_apart(spark: SparkSession, source: str, output: str) -> None:
-    """Fail if replacing the output would remove the source."""
+    """Fail if replacing the output could displace the source."""
     source_path, output_path = (qualified(spark, path) + "/" for path in (source, output))
     if source_path.startswith(output_path):
         raise UnsafeLocationError(f"{output} holds the job's own input; choose another place")
@@ -115,20 +118,36 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 @contextmanager
-def replacing(rows: DataFrame, path: str, kind: str) -> Iterator[DataFrameWriter]:
-    """A writer for plain files that other tools read, which replaces earlier output of the same kind and no other.
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A draft location to write to, whose files and folders move into ``path`` once the block has succeeded.
 
-    The earlier files go before the new ones are complete, so this is only for what can be made again.
+    They take the place of their namesakes and of Spark's earlier data files there. Those are kept in a folder that
+    ``replaced`` lists; only the draft is ever deleted. The mark of finished output leaves first and arrives last.
     """
-    spark = rows.sparkSession
-    was_killed = exists(spark, f"{path}/{_INTERRUPTED}") and not is_finished(spark, path)
-    if kind_at(spark, path) or not was_killed:
-        claim(spark, path, kind)
+    files, _ = locate(spark, path)
+    draft, aside = (f"{path}/{prefix}{uuid.uuid4().hex}" for prefix in (_DRAFT_PREFIX, _REPLACED_PREFIX))
     try:
-        yield rows.write.mode("overwrite")
+        yield draft
+        new = set(children(spark, draft))
+        earlier = [name for name in children(spark, path) if name in new or name.startswith(_DATA_PREFIX)]
+        _move(spark, sorted(earlier, key=lambda name: name != _FINISHED), path, aside)
+        _move(spark, sorted(new, key=lambda name: name == _FINISHED), draft, path)
     finally:
-        if kind_at(spark, path) is None:
-            publish(spark, f"{path}/{_KIND}", kind.encode())
+        files.delete(locate(spark, draft)[1], True)
+
+
+def replaced(spark: SparkSession, path: str) -> list[str]:
+    """The folders in which ``replacing`` has kept earlier output."""
+    return [f"{path}/{name}" for name in children(spark, path) if name.startswith(_REPLACED_PREFIX)]
+
+
+def _move(spark: SparkSession, names: list[str], source: str, target: str) -> None:
+    (files, origin), (_, destination) = locate(spark, source), locate(spark, target)
+    if names:
+        files.mkdirs(destination)
+    for name in names:
+        if not files.rename(origin.suffix(f"/{name}"), destination.suffix(f"/{name}")):
+            raise UnsafeLocationError(f"could not move {name} from {source} to {target}")
 
 
 def _is_free(spark: SparkSession, path: str) -> bool:

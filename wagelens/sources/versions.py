@@ -80,7 +80,10 @@ class Versions:
             own.remove(name)
 
     def unused(self) -> list[str]:
-        """Locations of the parts and manifests that no reader needs any more."""
+        """Locations of the parts and manifests, or of the replaced plain files, that no reader needs any more."""
+        replaced = folders.replaced(self.spark, self.path)
+        if replaced or folders.is_finished(self.spark, self.path):
+            return replaced
         self.require()
         parts = (name for name in folders.children(self.spark, self.path) if not name.startswith(("_", ".")))
         return [self.location(name) for name in sorted({*parts, *self._manifests()} - self._needed())]

@@ -69,7 +69,8 @@ class CleanedTable:
         if batch_no > state.last_batch:
             for rows, part in ((cleaned, state.base), (unreadable, state.unreadable)):
                 if rows is not None:
-                    rows.write.mode("overwrite").parquet(folders.batch_folder(self._versions.location(part), batch_no))
+                    with folders.replacing(self.spark, self._versions.location(part)) as draft:
+                        rows.write.parquet(folders.batch_folder(draft, batch_no))
             self._commit(replace(state, last_batch=batch_no))
 
     def require(self) -> None:

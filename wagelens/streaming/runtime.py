@@ -63,4 +63,5 @@ def read_inbox(spark: SparkSession, inbox: str, name: str) -> DataFrame:
 def write_batch(rows: DataFrame, path: str, kind: str, batch_no: int) -> None:
     """Add rows to a table as the partition of one batch, so that a batch written twice is there once."""
     folders.claim(rows.sparkSession, path, kind)
-    rows.write.mode("overwrite").parquet(folders.batch_folder(path, batch_no))
+    with folders.replacing(rows.sparkSession, path) as draft:
+        rows.write.parquet(folders.batch_folder(draft, batch_no))
