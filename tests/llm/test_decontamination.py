@@ -7,8 +7,8 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import frame, odd_rows, prose, with_clashing_columns
-from tests.support import assert_same_rows
-from wagelens.llm import arrays, bm25, decontamination, queries
+from tests.support import assert_same_rows, plan_of
+from wagelens.llm import arrays, bm25, decontamination, queries, tasks
 from wagelens.llm.decontamination import drop_contaminated, find_leaks
 
 # Benchmark items that are made up for the test.
@@ -71,6 +71,22 @@ def test_planted_leaks_are_found_over_several_shards_and_nothing_else(spark, mon
     assert_same_rows(kept.select("doc_id", "text"), clean)
 
 
+def test_one_shard_drops_leaks_in_one_scan_without_a_join(spark, sample_tables):
+    docs, items = queries.read_documents(spark, sample_tables), queries.read_benchmark(spark, sample_tables)
+    kept = drop_contaminated(docs, items)
+    plan = plan_of(kept)
+    assert plan.count("FileScan") == plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+    assert_same_rows(kept, docs.join(find_leaks(docs, items), "doc_id", "left_anti"))
+
+
+def test_a_leak_after_a_text_that_fills_a_slice_drops_its_own_row(spark):
+    rows = [(1, None), (2, "x" * (tasks.SLICE_BYTES + 1)), (3, prose(3, 50)), (4, f"{QUESTION} {ANSWER}"), (5, "")]
+    docs = frame(spark, rows, partitions=1).sortWithinPartitions("doc_id").cache()
+    kept = drop_contaminated(docs, spark.createDataFrame(ITEMS, ITEM_SCHEMA))
+    assert_same_rows(kept.select("doc_id"), [(1,), (2,), (3,), (5,)])
+    docs.unpersist()
+
+
 def test_every_verbatim_item_in_the_sample_is_found(spark, sample_tables):
     docs = queries.read_documents(spark, sample_tables).selectExpr("doc_id", "lower(text)").collect()
     items = queries.read_benchmark(spark, sample_tables).selectExpr("item_id", "lower(text)").collect()
@@ -80,7 +96,9 @@ def test_every_verbatim_item_in_the_sample_is_found(spark, sample_tables):
 
 
 def test_empty_tables(spark):
-    assert find_leaks(frame(spark, []), spark.createDataFrame(ITEMS, ITEM_SCHEMA)).isEmpty()
+    for operator in (find_leaks, drop_contaminated):
+        assert operator(frame(spark, []), spark.createDataFrame(ITEMS, ITEM_SCHEMA)).isEmpty()
     for items in ([], [(None, None)], [(1, "?!")]):
         benchmark = spark.createDataFrame(items, "item_id int, text string")
         assert find_leaks(frame(spark, [(1, QUESTION)]), benchmark).isEmpty()
+        assert drop_contaminated(frame(spark, [(1, QUESTION)]), benchmark).count() == 1

@@ -5,7 +5,7 @@ each entry's length of text lies whole in one. Every entry above the threshold m
 is confirmed by how much of its question and of its answer the text around that passage repeats in order.
 
 Words are compared in lower case and without punctuation, and each Chinese or Japanese character is a word. The
-index is broadcast in shards of bounded size, one pass over the documents each, so documents are never shuffled.
+index is broadcast in shards of bounded size, one pass over the documents each, so the search shuffles no document.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagelens.llm import arrays, bm25, documents, tasks
@@ -75,13 +75,22 @@ def find_leaks(docs: DataFrame, items: DataFrame, settings: LeakSettings = LeakS
     whatever others tie with it. Documents are searched row by row, so a repeated row is reported twice and a null id
     as null. If either table is empty, so is the result. Other columns are ignored.
     """
-    return _leaks(docs, items, settings).drop(*KEY)
+    return _leaks(docs, _shards(items), settings).drop(*KEY)
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
-    """The rows in which ``find_leaks`` finds nothing, with all their columns."""
-    contaminated = _leaks(docs, items, settings).select(*KEY).distinct()
-    return documents.restore(documents.with_findings(documents.standard(docs), contaminated, "left_anti"), docs)
+    """The rows in which ``find_leaks`` finds nothing, with all their columns.
+
+    The first shard filters rows where they are read. A benchmark of one shard therefore costs one pass and no join,
+    however many documents leak. The leaks of any further shards are stored and joined.
+    """
+    rows, shards = documents.standard(docs), _shards(items)
+    if shards and (shared := _shared_index(shards[0], settings)):
+        tasks.ship_library(docs.sparkSession)
+        rows = rows.where(_is_clean(F.col("text"), shared))
+    if shards[1:]:
+        rows = documents.with_findings(rows, _leaks(docs, shards[1:], settings).select(*KEY).distinct(), "left_anti")
+    return documents.restore(rows, docs)
 
 
 def plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -139,21 +148,40 @@ class _Benchmark:
         return {"leak": leak, **{f"{name}_overlap": overlaps.get(name) for name in parts}}
 
 
-def _leaks(docs: DataFrame, items: DataFrame, settings: LeakSettings) -> DataFrame:
-    spark = docs.sparkSession
+def _shards(items: DataFrame) -> list[DataFrame]:
     fields = ["question", "answer"] if {"question", "answer"} <= set(items.columns) else ["text"]
     filled = (F.coalesce(F.col(field).cast("string"), F.lit("")).alias(field) for field in fields)
     distinct = items.select(F.col("item_id").cast("long"), *filled).distinct()
     stored, found = materialize_measured(distinct, n_bytes=F.sum(F.octet_length(F.concat(*fields))))
-    n_shards, leaks = -(-(found["n_bytes"] or 0) // SHARD_BYTES), []
-    for shard in range(n_shards):
-        own = stored.where(F.pmod(F.xxhash64("item_id", *fields), F.lit(n_shards)) == shard)
-        benchmark = _Benchmark(own.toArrow().sort_by("item_id").to_pylist(), settings)
-        if benchmark.index is not None:
-            shared = spark.sparkContext.broadcast(benchmark)
+    n_shards = -(-(found["n_bytes"] or 0) // SHARD_BYTES)
+    return [stored.where(F.pmod(F.xxhash64("item_id", *fields), F.lit(n_shards)) == shard) for shard in range(n_shards)]
+
+
+def _shared_index(shard: DataFrame, settings: LeakSettings) -> Broadcast | None:
+    """Broadcast a shard with its index, unless it has no words."""
+    benchmark = _Benchmark(shard.toArrow().sort_by("item_id").to_pylist(), settings)
+    return None if benchmark.index is None else shard.sparkSession.sparkContext.broadcast(benchmark)
+
+
+def _leaks(docs: DataFrame, shards: list[DataFrame], settings: LeakSettings) -> DataFrame:
+    leaks = []
+    for shard in shards:
+        if shared := _shared_index(shard, settings):
             leaks.append(materialize(tasks.map_batches(documents.texts(docs, *KEY), _search, _LEAKS, shared=shared)))
             shared.unpersist()
-    return reduce(DataFrame.union, leaks, no_rows(spark, _LEAKS))
+    return reduce(DataFrame.union, leaks, no_rows(docs.sparkSession, _LEAKS))
+
+
+def _is_clean(text: Column, shared: Broadcast) -> Column:
+    def is_clean(texts: pa.Array) -> pa.Array:
+        numbered = pa.record_batch({"row": np.arange(len(texts)), "text": texts.fill_null("")})
+        clean = np.ones(len(texts), bool)
+        for batch in tasks.slices([numbered]):
+            leaking = [leak["row"] for leak in _leaks_in(batch["text"], shared.value)]
+            clean[batch["row"].to_numpy()[leaking]] = False
+        return pa.array(clean)
+
+    return F.arrow_udf(is_clean, "boolean")(text)
 
 
 def _parts(item: dict) -> tuple[str, str]:
@@ -170,25 +198,28 @@ def _runs(terms: np.ndarray, length: int) -> Iterator[tuple[int, ...]]:
 
 
 def _search(batches: tasks.Batches, shared: Broadcast) -> Iterator[tasks.Columns]:
-    benchmark: _Benchmark = shared.value
     for batch in tasks.slices(batches):
-        words, bounds = plain_words(batch["text"])
-        terms = pc.index_in(words, benchmark.vocabulary).fill_null(-1).to_numpy()
-        rows, starts, queries = _passages(terms, bounds, benchmark.settings.entry_words)
-        passage, entry, scores = benchmark.index.search(*queries, benchmark.settings.threshold)
-        suspects = defaultdict(list)
-        for hit, suspect in enumerate(zip(rows[passage].tolist(), benchmark.item_of[entry].tolist())):
-            suspects[suspect].append(hit)
-        leaks = [
-            {"row": row, "item_id": benchmark.item_ids[item], "bm25_score": scores[hits].max(), **leak}
-            for (row, item), hits in suspects.items()
-            if (leak := benchmark.verify(item, terms[bounds[row] : bounds[row + 1]], starts[passage[hits]].tolist()))
-        ]
-        if leaks:
+        if leaks := _leaks_in(batch["text"], shared.value):
             columns = {name: [leak[name] for leak in leaks] for name in leaks[0]}
             yield tasks.columns_of(batch, ["doc_id", *KEY], columns["row"]) | columns
 
 
+def _leaks_in(texts: pa.Array, benchmark: _Benchmark) -> list[dict]:
+    """The confirmed leaks, each with the number of its text as ``row``."""
+    words, bounds = plain_words(texts)
+    terms = pc.index_in(words, benchmark.vocabulary).fill_null(-1).to_numpy()
+    rows, starts, queries = _passages(terms, bounds, benchmark.settings.entry_words)
+    passage, entry, scores = benchmark.index.search(*queries, benchmark.settings.threshold)
+    suspects = defaultdict(list)
+    for hit, suspect in enumerate(zip(rows[passage].tolist(), benchmark.item_of[entry].tolist())):
+        suspects[suspect].append(hit)
+    return [
+        {"row": row, "item_id": benchmark.item_ids[item], "bm25_score": scores[hits].max(), **leak}
+        for (row, item), hits in suspects.items()
+        if (leak := benchmark.verify(item, terms[bounds[row] : bounds[row + 1]], starts[passage[hits]].tolist()))
+    ]
+
+
 def _passages(terms: np.ndarray, bounds: np.ndarray, stride: int) -> tuple[np.ndarray, np.ndarray, tuple]:
     """Each passage's text and first word, and all passages' distinct known terms with their bounds."""
     row, start, length = arrays.cut(np.diff(bounds), stride)
