@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from datetime import date
 from functools import partial
 from itertools import chain, compress
 from typing import NamedTuple
@@ -17,9 +18,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from wagelens.llm import names
+from wagelens.llm import dates, names
 
-GIVEN_NAME, FAMILY_NAME, STREET_ADDRESS = "given_name", "family_name", "street_address"
+GIVEN_NAME, FAMILY_NAME, STREET_ADDRESS, BIRTH_DATE = "given_name", "family_name", "street_address", "birth_date"
 
 
 class Entity(NamedTuple):
@@ -44,6 +45,7 @@ _HAN = r"[\u4e00-\u9fff]"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _SECRET_LABEL = r"(?i:token|secret|passw(?:or)?d|(?:api|access|secret|private)[_-]?key)[\"']? ?[:=] ?"
 _VENDOR_PREFIX = r"(?:AKIA|AIza|gh[pousr]_|xox[abp]-|sk-|sk_live_|Bearer )"
+_BIRTH_LABEL = f"(?i:{'|'.join(names.BIRTH_LABELS)}) ?[:：]? ?"
 _NUMBER_START, _NUMBER_END = r"(?<!\w)(?<!\d\.)", r"(?!\w|[.-]\d)"
 
 _HOUSE = r"[1-9][0-9]{0,3}[A-Za-z]?"
@@ -74,13 +76,22 @@ class _Format(NamedTuple):
 
 # From the most to the least exact. Unbounded repeats begin only at the start of a run, so matching takes linear time.
 _FORMATS = [
+    _Format("secret", "PRIVATE KEY-----", r"PRIVATE KEY-----([A-Za-z\d+/=\s\\]{32,})-----END"),
+    _Format("secret", r"\.eyJ", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ([\w-]{8,}\.[\w-]*)"),
+    _Format("secret", r"://[^\s:/@]*:[^\s/@]+@", r"://[^\s:/@]{0,64}:([^\s/@\0]{1,256})@"),
     _Format(
         "secret",
         f"{_SECRET_LABEL}|{_VENDOR_PREFIX}",
         rf"(?:{_SECRET_LABEL}[\"']?|\b){_VENDOR_PREFIX}([\w-]{{16,}})"
-        rf"|{_SECRET_LABEL}(?:[\"']([^\s\"']{{6,}})|(?=[A-Za-z]*[\d_+/])([\w+/=-]{{8,}}))",
+        rf"|{_SECRET_LABEL}(?:[\"']([^\s\"'\0]{{6,}})|(?=[A-Za-z]*[\d_+/])([\w+/=-]{{8,}}))",
     ),
     _Format("email", "@", r"(?<![\w.%+-])([\w.%+-]+@[\w-]+(?:\.[A-Za-z\d-]+){0,8})\.[A-Za-z]{2,24}", re.UNICODE),
+    _Format(
+        BIRTH_DATE,
+        f"{_BIRTH_LABEL}(?:[0-9]|{'|'.join(dates.MONTHS)})",
+        f"(?<![A-Za-z]){_BIRTH_LABEL}({dates.PATTERN})(?![0-9])",
+        re.UNICODE,
+    ),
     _Format("iban", r"[A-Z]{2}\d\d ?[A-Z\d]{4}", r"\b([A-Z]{2}\d\d(?: ?[A-Z\d]{4}){3,7}(?: ?\d[A-Z\d]{0,2})?)\b"),
     _Format("ip_address", r"\d\.\d+\.\d+\.\d", rf"{_NUMBER_START}({_OCTET}(?:\.{_OCTET}){{3}})(?!\w|\.\d)"),
     _Format(
@@ -115,10 +126,13 @@ _GIVEN = "|".join(name for name in _GENDERS if len(name) > 1)
 _TITLE = "|".join(names.TITLES)
 _HAN_FAMILY = f"[{''.join(names.FAMILY_NAMES[names.HAN])}]"
 _HAN_TITLE, _HAN_LABEL = "|".join(names.HAN_TITLES), "|".join(names.HAN_LABELS)
-_PERSON_HINT = rf"(?:{_GIVEN}|{_TITLE})\.? [{_UPPER}]|{_HAN_TITLE}|{_HAN_LABEL}"
+_INTRODUCTION = f"(?i:{'|'.join(names.INTRODUCTIONS)})"
+_PERSON_HINT = rf"(?:{_GIVEN}|{_TITLE}|{_INTRODUCTION})\.? [{_UPPER}]|{_HAN_TITLE}|{_HAN_LABEL}"
+_HINTS = [*(form.hint for form in _FORMATS), _PERSON_HINT]
 _PERSONS = [
     re.compile(rf"\b(?P<title>{_TITLE})\.? (?:(?P<given>{_NAME}) (?:[A-Z]\. )?)?(?P<family>{_NAME})"),
     re.compile(rf"\b(?P<given>{_GIVEN}) (?:[A-Z]\. )?(?P<family>{_NAME})"),
+    re.compile(rf"\b{_INTRODUCTION} (?!(?:{_TITLE})\b)(?P<given>{_NAME})(?: (?:[A-Z]\. )?(?P<family>{_NAME}))?"),
     re.compile(rf"(?P<family>{_HAN_FAMILY})(?P<given>{_HAN}{{1,2}})??(?P<title>{_HAN_TITLE})"),
     re.compile(rf"(?:{_HAN_LABEL})[:：] ?(?P<family>{_HAN_FAMILY})(?!.?(?:{_HAN_TITLE}))(?P<given>{_HAN}{{1,2}})"),
 ]
@@ -128,13 +142,17 @@ _ANY_NAME = re.compile(rf"\b{_NAME}")
 _FEMALE_ENDING = re.compile("(?<=[оеё]в|ин)а$")
 
 
+def may_have_mentions(texts: pa.Array) -> pa.Array:
+    """A quick test that every text with personal data passes and most others, null ones too, fail."""
+    return pc.match_substring_regex(texts, "|".join(_HINTS)).fill_null(False)
+
+
 def find_mentions(texts: pa.Array) -> Iterator[tuple[int, list[Mention]]]:
     """The number of each text that has personal data, and its mentions in order. Mentions never overlap."""
-    hints = [*(form.hint for form in _FORMATS), _PERSON_HINT]
     finders = [*(partial(_formatted, form) for form in _FORMATS), _persons]
-    rows = np.flatnonzero(pc.match_substring_regex(texts, "|".join(hints)))
+    rows = np.flatnonzero(may_have_mentions(texts))
     suspects = texts.take(rows)
-    hinted = zip(*(pc.match_substring_regex(suspects, hint).to_pylist() for hint in hints))
+    hinted = zip(*(pc.match_substring_regex(suspects, hint).to_pylist() for hint in _HINTS))
     for row, text, worth_trying in zip(rows.tolist(), suspects.to_pylist(), hinted):
         mentions = []
         for finder in compress(finders, worth_trying):
@@ -146,6 +164,8 @@ def find_mentions(texts: pa.Array) -> Iterator[tuple[int, list[Mention]]]:
 
 def canonical(kind: str, spelled: str) -> str:
     """The spelling that all mentions of an entity share."""
+    if kind == BIRTH_DATE:
+        return dates.iso_date(spelled)
     if kind in _GROUPED_KINDS:
         return "".join(filter(str.isalnum, spelled)).lower()
     return spelled if kind == "secret" else spelled.lower()
@@ -155,6 +175,8 @@ def respell(kind: str, spelled: str, value: str) -> str:
     """Another canonical ``value`` in the grouping and case of a mention."""
     if kind in (GIVEN_NAME, FAMILY_NAME):
         return value.title()
+    if kind == BIRTH_DATE:
+        return dates.spelled_like(spelled, date.fromisoformat(value))
     if kind == STREET_ADDRESS:
         return " ".join(new if old.islower() else new.title() for old, new in zip(spelled.split(), value.split()))
     if kind in _GROUPED_KINDS:
@@ -185,8 +207,9 @@ def _formatted(form: _Format, text: str) -> Iterator[Mention]:
         start, end = match.span(match.lastindex)
         if form.kind == "email" and (lead_in := _HAN_BEFORE_ADDRESS.match(text, start, end)):
             start = lead_in.end()
-        if any(map(str.isalnum, text[start:end])):
-            yield Mention(start, end, Entity(form.kind, canonical(form.kind, text[start:end])))
+        value = canonical(form.kind, text[start:end])
+        if any(map(str.isalnum, value)):
+            yield Mention(start, end, Entity(form.kind, value))
 
 
 def _persons(text: str) -> list[Mention]:
@@ -200,8 +223,8 @@ def _persons(text: str) -> list[Mention]:
 
 
 def _name_parts(match: re.Match) -> list[Mention]:
-    family, start = _FEMALE_ENDING.sub("", match["family"]), match.start("family")
-    parts = [Mention(start, start + len(family), Entity(FAMILY_NAME, family.lower()))]
+    family, start = _FEMALE_ENDING.sub("", match["family"] or ""), match.start("family")
+    parts = [Mention(start, start + len(family), Entity(FAMILY_NAME, family.lower()))] if family else []
     if given := match["given"]:
         gender = (names.TITLES | names.HAN_TITLES).get(match.groupdict().get("title"), names.UNKNOWN)
         if gender == names.UNKNOWN:

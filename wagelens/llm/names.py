@@ -69,6 +69,12 @@ TITLES = {
 HAN_TITLES = {"先生": MALE, "女士": FEMALE, "小姐": FEMALE}
 # Labels after which a Chinese text gives a name.
 HAN_LABELS = ("联系人", "姓名", "负责人")
+# Phrases after which a text gives someone's name, the given name first, and those that come before a date of birth.
+INTRODUCTIONS = ("my name is", "full name:", "mein name ist", "ich heiße", "je m'appelle", "me llamo", "меня зовут")
+BIRTH_LABELS = (
+    "born", "born on", "date of birth", "birth date", "dob", "geboren am", "geburtsdatum", "né le", "née le",
+    "date de naissance", "nacido el", "nacida el", "fecha de nacimiento", "дата рождения", "出生日期", "生于", "生日",
+)
 
 # Words for kinds of street, by where they stand: "12 Baker Street", "12 rue Hugo", "Calle Mayor 12",
 # "Hauptstraße 12" and "中山路12号".

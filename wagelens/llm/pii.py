@@ -3,7 +3,7 @@
 Mentions are found once and reduced to distinct entities, so an address in a third of all documents is one row.
 Each entity proposes keyed candidates, and joins across the whole corpus refuse any that is a real value somewhere or
 that another entity has. So equal entities get equal surrogates, different ones get different ones, and no real value
-comes back as someone else's.
+comes back as someone else's. Only dates of birth may: in a large corpus every day is someone's.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ class NoFreeSurrogateError(WagelensError, RuntimeError):
 
 
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
-    """Replace names, street, e-mail and IP addresses, phone, card, bank and identity numbers, and secrets.
+    """Replace names, birth dates, street, e-mail and IP addresses, phone, card, bank and identity numbers, and secrets.
 
     Every row is returned with its new ``text``, ``n_entities`` (the mentions replaced) and their ``entity_kinds`` in
     order. The same secret ``key`` and corpus give the same result; in another corpus an entity keeps its surrogate
@@ -69,8 +69,9 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
 
 
 def assign_surrogates(distinct_entities: DataFrame, key: bytes) -> DataFrame:
-    """Add to each ``kind``, ``value`` and ``gender`` a ``surrogate`` that is no entity's value or other surrogate."""
-    waiting = originals = materialize(distinct_entities)
+    """Add to each ``kind``, ``value`` and ``gender`` a ``surrogate`` of its own. Only a date may be a real value."""
+    waiting = materialize(distinct_entities)
+    originals = waiting.where(F.col("kind") != entities.BIRTH_DATE)
     taken, settled, attempts = originals.select(F.col("value").alias("surrogate")), [], range(2)
     while attempts.start < MAX_ATTEMPTS:
         proposed = tasks.map_batches(waiting, _propose, _CANDIDATES, key=key, attempts=attempts)

@@ -11,11 +11,12 @@ import hmac
 import re
 import string
 from collections.abc import Iterator, Sequence
+from datetime import date
 from itertools import count
 from typing import TypeVar
 
-from wagelens.llm import names
-from wagelens.llm.entities import FAMILY_NAME, GIVEN_NAME, STREET_ADDRESS, Entity, script_of
+from wagelens.llm import dates, names
+from wagelens.llm.entities import BIRTH_DATE, FAMILY_NAME, GIVEN_NAME, STREET_ADDRESS, Entity, script_of
 
 T = TypeVar("T")
 
@@ -25,6 +26,7 @@ ATTEMPTS_PER_LENGTH = 8
 _CYRILLIC = "абвгдежзиклмнопрстуфхцчшэюя"
 _ALPHABETS = (string.digits, string.ascii_uppercase, _CYRILLIC, _CYRILLIC.upper())
 _HEX_ALPHABETS = (string.digits, "abcdef", "ABCDEF")
+_ESCAPED_BREAK = r"\n"
 _OCTETS_BY_LENGTH = {1: range(1, 10), 2: range(10, 100), 3: range(100, 255)}
 
 _JOINED_STREETS = (*names.STREET_ENDINGS, *names.HAN_STREETS)
@@ -65,6 +67,8 @@ def candidate(key: bytes, entity: Entity, attempt: int) -> str:
     draws, growth, value = _Draws(key, entity, attempt), attempt // ATTEMPTS_PER_LENGTH, entity.value
     if entity.kind in (GIVEN_NAME, FAMILY_NAME):
         return _name(draws, entity, growth)
+    if entity.kind == BIRTH_DATE:
+        return _next_birthday(key, date.fromisoformat(value)).isoformat()
     if entity.kind == STREET_ADDRESS:
         return _address(draws, value, growth)
     if entity.kind == "ip_address":
@@ -85,7 +89,8 @@ def candidate(key: bytes, entity: Entity, attempt: int) -> str:
         born = f"{draws.pick(range(1950, 2005))}{draws.pick(range(1, 13)):02d}{draws.pick(range(1, 29)):02d}"
         digits = draws.scrambled(value[:6]) + born + draws.scrambled(value[14:17])
         return digits + "10x98765432"[sum(int(digit) << 17 - place for place, digit in enumerate(digits)) % 11]
-    return draws.scrambled(next(filter(str.isalnum, value)) * growth + value)
+    grown = next(filter(str.isalnum, value)) * growth + value
+    return _ESCAPED_BREAK.join(map(draws.scrambled, grown.split(_ESCAPED_BREAK)))
 
 
 def luhn_digit(digits: str) -> str:
@@ -94,6 +99,12 @@ def luhn_digit(digits: str) -> str:
     return str(-sum(sum(divmod(each, 10)) for each in weighted) % 10)
 
 
+def _next_birthday(key: bytes, born: date) -> date:
+    """The day after ``born`` in a keyed cycle of days of its year, so no date stays and no two dates meet."""
+    cycle = sorted(dates.days_read_alike(born), key=lambda day: hmac.digest(key, day.isoformat().encode(), "sha256"))
+    return cycle[(cycle.index(born) + 1) % len(cycle)]
+
+
 def _address(draws: _Draws, value: str, growth: int) -> str:
     """Another street name and house number among the same words for street and house."""
 
