@@ -30,6 +30,12 @@ GIVEN_NAMES = {
     (HAN, MALE): list("伟强磊军勇杰涛明超刚辉鹏斌浩凯健俊峰龙亮建国"),
 }
 
+# Endings that mostly tell the gender of an unlisted given name.
+TELLING_ENDINGS = {
+    FEMALE: ("a", "elle", "ette", "ine", "enne", "anne", "ique", "beth", "lyn", "а", "я"),
+    MALE: ("o", "us", "ert", "ard", "old", "ik", "av", "ir", "ur", *"бвгдйклмнпрст"),
+}
+
 # Cyrillic family names are in their male form; the female form adds an "а".
 FAMILY_NAMES = {
     LATIN: """

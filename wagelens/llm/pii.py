@@ -38,8 +38,8 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     Every row is returned with its new ``text``, ``n_entities`` (the mentions replaced) and their ``entity_kinds`` in
     order. The same secret ``key`` and corpus give the same result; in another corpus an entity keeps its surrogate
     unless that collides there. A given name whose text does not tell its gender has the one that most documents give
-    it, or on a tie the first in alphabetical order. Real values pass through scratch space, which must be guarded like
-    the input.
+    it, or on a tie the first in alphabetical order; if none does, its ending decides, or else the key. Real values pass
+    through scratch space, which must be guarded like the input.
 
     A null text stays null, and it and any text without personal data are unchanged. Texts of any length are searched
     whole. If entities tie for a candidate, the first in alphabetical order gets it. Repeated rows each get the same

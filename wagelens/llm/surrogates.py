@@ -1,8 +1,8 @@
 """Keyed replacements for personal data that look like what they replace.
 
 A candidate is drawn from a stream of bytes that only the holder of the key can compute, so it is the same in every
-task and run and says nothing about the original. Later attempts draw other candidates, from a space that widens so
-that a free one is always found.
+task and run and tells only the original's format and, of a birth date, the year. Later attempts draw other candidates,
+from a space that widens so that a free one is always found.
 """
 
 from __future__ import annotations
@@ -100,7 +100,7 @@ def luhn_digit(digits: str) -> str:
 
 
 def _next_birthday(key: bytes, born: date) -> date:
-    """The day after ``born`` in a keyed cycle of days of its year, so no date stays and no two dates meet."""
+    """The successor of ``born`` in a keyed shuffle of days of its year, so no date stays and no two dates meet."""
     cycle = sorted(dates.days_read_alike(born), key=lambda day: hmac.digest(key, day.isoformat().encode(), "sha256"))
     return cycle[(cycle.index(born) + 1) % len(cycle)]
 
@@ -121,7 +121,7 @@ def _name(draws: _Draws, entity: Entity, growth: int) -> str:
     if entity.kind == FAMILY_NAME:
         gender, listed = names.UNKNOWN, names.FAMILY_NAMES[script]
     else:
-        gender = draws.pick((names.FEMALE, names.MALE)) if entity.gender == names.UNKNOWN else entity.gender
+        gender = _likely_gender(draws, entity.value) if entity.gender == names.UNKNOWN else entity.gender
         listed = names.GIVEN_NAMES[script, gender]
     if script == names.HAN:
         return "".join(draws.pick(listed) for _ in range(len(entity.value) + growth))
@@ -133,3 +133,8 @@ def _name(draws: _Draws, entity: Entity, growth: int) -> str:
         return stem + draws.pick(names.ENDINGS[script, gender])
 
     return "-".join(part() for _ in entity.value.split("-"))
+
+
+def _likely_gender(draws: _Draws, name: str) -> str:
+    told = [gender for gender, endings in names.TELLING_ENDINGS.items() if name.endswith(endings)]
+    return draws.pick(told or (names.FEMALE, names.MALE))
