@@ -56,8 +56,18 @@ def with_findings(rows: DataFrame, findings: DataFrame, how: str = "left", keys:
     Findings that measure small are broadcast. Others are hashed per partition, so texts are shuffled but not sorted.
     Only a row that is repeated id and all can make a key frequent, and adaptive execution splits such partitions.
     """
-    found = Lookup.of(findings, keys)
-    return rows.join(found.table.hint("broadcast" if found.can_broadcast else "shuffle_hash"), list(keys), how)
+    return _joined(rows, Lookup.of(findings, keys), how)
+
+
+def with_rare_findings(rows: DataFrame, findings: DataFrame, suspect: Column) -> DataFrame:
+    """A left ``with_findings`` where only the rows that are ``suspect``, which is never null, can have a finding.
+
+    If the findings are too large to broadcast, the other rows bypass the shuffle at the price of a second scan.
+    """
+    found = Lookup.of(findings, KEY)
+    if found.can_broadcast:
+        return _joined(rows, found, "left")
+    return _joined(rows.where(suspect), found, "left").unionByName(rows.where(~suspect), allowMissingColumns=True)
 
 
 def words(text: Column) -> Column:
@@ -70,5 +80,9 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def _joined(rows: DataFrame, found: Lookup, how: str) -> DataFrame:
+    return rows.join(found.table.hint("broadcast" if found.can_broadcast else "shuffle_hash"), list(found.keys), how)
+
+
 def _aside(position: int) -> str:
     return f"_input_{position}"

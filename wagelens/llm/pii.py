@@ -64,7 +64,8 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
         "n_entities": F.size(kinds).cast("long"),
         "entity_kinds": kinds,
     }
-    rows = documents.with_findings(documents.standard(docs), edits).withColumns(results)
+    suspect = F.arrow_udf(entities.may_have_mentions, "boolean")("text")
+    rows = documents.with_rare_findings(documents.standard(docs), edits, suspect).withColumns(results)
     return documents.restore(rows, docs, ["n_entities", "entity_kinds"])
 
 
