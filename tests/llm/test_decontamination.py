@@ -71,6 +71,30 @@ def test_planted_leaks_are_found_over_several_shards_and_nothing_else(spark, mon
     assert_same_rows(kept.select("doc_id", "text"), clean)
 
 
+def test_an_excerpt_is_found_at_every_offset_of_a_long_item(spark):
+    # Made-up items. Words that many items have, or that repeat, give an excerpt a very low score.
+    common = prose("common", 14)
+    texts = [prose("long item", 96), f"{prose(1, 25)} {common} {prose(2, 20)} {'la ' * 13}{prose(3, 25)}"]
+    texts += [" ".join([*np.random.default_rng(i).permutation(common.split()), prose(-i, 9)]) for i in range(4, 24)]
+
+    def windows(text, n_words):
+        words = text.replace(".", "").split()
+        return [" ".join(words[first : first + n_words]) for first in range(len(words) - n_words + 1)]
+
+    def has_thirteen_in_a_row(text, item):
+        runs = set(windows(text, 4))
+        repeated = {at + shift for at, run in enumerate(windows(item, 4)) if run in runs for shift in range(4)}
+        return any(repeated.issuperset(range(first, first + 13)) for first in repeated)
+
+    excerpts = [excerpt for text in texts[:2] for n_words in (12, 13) for excerpt in windows(text, n_words)]
+    rows = [(i, f"{'before ' * (i % 70)}{excerpt}{' after' * (i % 40)}") for i, excerpt in enumerate(excerpts)]
+    leaks = [(i, item) for i, text in rows for item, own in enumerate(texts) if has_thirteen_in_a_row(text, own)]
+    docs, items = frame(spark, rows), spark.createDataFrame(list(enumerate(texts)), "item_id int, text string")
+    assert all(i in dict(leaks) for i, excerpt in enumerate(excerpts) if len(excerpt.split()) == 13)
+    assert_same_rows(find_leaks(docs, items).select("doc_id", "item_id"), leaks)
+    assert_same_rows(drop_contaminated(docs, items), [row for row in rows if row[0] not in dict(leaks)])
+
+
 def test_one_shard_drops_leaks_in_one_scan_without_a_join(spark, sample_tables):
     docs, items = queries.read_documents(spark, sample_tables), queries.read_benchmark(spark, sample_tables)
     kept = drop_contaminated(docs, items)

@@ -5,10 +5,15 @@ has all of an entry's terms. Blocks are aligned ranges of entry numbers, and eac
 block. Adding those maxima rules out most blocks unopened (Dimopoulos, Nepomnyachiy and Suel, 2013). In the others,
 WAND cursors skip to pivots, and only entries that can still reach the threshold are scored. Many queries advance
 together, one array operation per step.
+
+An entry that must be found by a weak excerpt gets a lower threshold of its own. Its impacts are scaled up for the
+search instead, so that the other entries of its block are ruled out as before.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
 from wagelens.llm import arrays
@@ -24,14 +29,22 @@ _CELLS_PER_STEP = 1 << 19
 _SLACK = 1e-9
 
 
+class Excerpts(NamedTuple):
+    """Ranges of the indexed terms, each within one entry. A query that has one finds its entry at ``threshold``."""
+
+    starts: np.ndarray
+    lengths: np.ndarray
+    threshold: float
+
+
 class Index:
     """Entries given as term numbers end to end, with their bounds. Entries must not be empty."""
 
-    def __init__(self, terms: np.ndarray, bounds: np.ndarray, n_terms: int) -> None:
+    def __init__(self, terms: np.ndarray, bounds: np.ndarray, n_terms: int, excerpts: Excerpts | None = None) -> None:
         lengths = np.diff(bounds)
         self.n_entries, self._n_blocks = len(lengths), -(-len(lengths) // BLOCK_ENTRIES)
         postings = terms.astype(np.int64) * self.n_entries + arrays.owners(lengths)
-        postings, frequency = np.unique(postings, return_counts=True)
+        postings, posting_at, frequency = np.unique(postings, return_inverse=True, return_counts=True)
         term, entry = np.divmod(postings, self.n_entries)
 
         n_holding = np.bincount(term, minlength=n_terms)
@@ -39,10 +52,16 @@ class Index:
         weight = rarity[term] * frequency * (K1 + 1) / (frequency + K1 * (1 - B + B * lengths[entry] / lengths.mean()))
         # Postings are sorted by term and entry. One more at the end stops every cursor.
         self._postings = np.append(postings, n_terms * self.n_entries)
-        self._impacts = weight / np.bincount(entry, weight)[entry]
+        impacts, self._scales = weight / np.bincount(entry, weight)[entry], np.ones(self.n_entries)
+        if excerpts is not None:
+            reached = _excerpt_scores(excerpts, posting_at, impacts) / excerpts.threshold
+            np.minimum.at(self._scales, entry[posting_at[excerpts.starts]], reached)
+        self._impacts = impacts / self._scales[entry]
 
         firsts = arrays.run_starts(term, entry // BLOCK_ENTRIES)
-        self._blocks, self._maxima = entry[firsts] // BLOCK_ENTRIES, np.maximum.reduceat(self._impacts, firsts)
+        self._blocks = entry[firsts] // BLOCK_ENTRIES
+        # A bound of 1 reaches every threshold, and larger ones would only make their sums less precise.
+        self._maxima = np.minimum(np.maximum.reduceat(self._impacts, firsts), 1)
         self._block_max_at = np.repeat(self._maxima, np.diff(firsts, append=len(term)))
         self._n_blocks_of = np.bincount(term[firsts], minlength=n_terms)
         self._first_block_of = arrays.bounds_of(self._n_blocks_of)
@@ -65,7 +84,7 @@ class Index:
                 query = first + queries[part]
                 asked = terms[arrays.ranges(bounds[query], sizes[query])].astype(np.int64)
                 found = self._wand(arrays.owners(sizes[query]), asked, blocks[part], threshold - _SLACK)
-                hits += [(query[search], entry, score) for search, entry, score in found]
+                hits += [(query[search], entry, score * self._scales[entry]) for search, entry, score in found]
         return tuple(map(np.concatenate, zip(*hits)))
 
     def _block_bounds(self, terms: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -108,3 +127,16 @@ class Index:
             going_on = target[search] < end[search]
             search, origin = search[going_on], origin[going_on]
         return hits
+
+
+def _excerpt_scores(excerpts: Excerpts, posting_at: np.ndarray, impacts: np.ndarray) -> np.ndarray:
+    """Each excerpt's score against its own entry. As in a query, a repeated term counts once."""
+    order, previous = np.argsort(posting_at, kind="stable"), np.full(len(posting_at), -1)
+    repeats = np.flatnonzero(np.diff(posting_at[order]) == 0)
+    previous[order[repeats + 1]] = order[repeats]
+    scores, impact_at = np.zeros(len(excerpts.starts)), impacts[posting_at]
+    for shift in range(excerpts.lengths.max(initial=0)):
+        reaching = shift < excerpts.lengths
+        starts = excerpts.starts[reaching]
+        scores[reaching] += impact_at[starts + shift] * (previous[starts + shift] < starts)
+    return scores

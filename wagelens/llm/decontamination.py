@@ -2,7 +2,9 @@
 
 Items are cut into short entries of a BM25 index. Every passage of every document is a query; passages overlap, so
 each entry's length of text lies whole in one. Every entry above the threshold makes its item a suspect, and a suspect
-is confirmed by how much of its question and of its answer the text around that passage repeats in order.
+is confirmed by how much of its question and of its answer the text around that passage repeats in order. Entries
+overlap too, so that each of an item's shortest excerpts lies whole in one, and no entry's threshold is above the score
+of its weakest excerpt. A verbatim excerpt is therefore always found.
 
 Words are compared in lower case and without punctuation, and each Chinese or Japanese character is a word. The
 index is broadcast in shards of bounded size, one pass over the documents each, so the search shuffles no document.
@@ -48,7 +50,7 @@ class LeakSettings:
 
     # Entries have at most so many words. Passages have twice as many and begin that far apart.
     entry_words: int = 32
-    # The share of an entry's own BM25 score that a passage must reach.
+    # The share of an entry's own BM25 score that a passage must reach, or less if an excerpt of it scores less.
     threshold: float = 0.4
     # A word of an item counts as repeated if it lies in a run of so many words that the text has too.
     run_words: int = 4
@@ -61,6 +63,11 @@ class LeakSettings:
         if not 0.01 <= self.threshold <= 1 or self.entry_words < 1 or self.run_words < 1:
             raise ValueError("threshold must be from 0.01 to 1, and entries and runs must have words")
 
+    @property
+    def excerpt_words(self) -> int:
+        """So many words of an item in a row always make it a suspect."""
+        return max(min(self.min_words, self.entry_words), 1)
+
 
 def find_leaks(docs: DataFrame, items: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
     """One row per document and benchmark item that it contains.
@@ -114,12 +121,10 @@ class _Benchmark:
         self.vocabulary, self._terms = coded.dictionary, coded.indices.to_numpy()
         self._bounds, self._question_words = bounds[::2], bounds[1::2] - bounds[:-1:2]
 
-        lengths = np.diff(self._bounds)
-        n_entries = -(-lengths // settings.entry_words)
-        self.item_of = item = arrays.owners(n_entries)
-        starts = self._bounds[item] + arrays.ranges(0, n_entries) * lengths[item] // n_entries[item]
-        entry_bounds = np.append(starts, len(words))
-        self.index = bm25.Index(self._terms, entry_bounds, len(self.vocabulary)) if len(words) else None
+        self.item_of, starts, lengths = _entries(self._bounds, settings)
+        terms, entry_bounds = self._terms[arrays.ranges(starts, lengths)], arrays.bounds_of(lengths)
+        excerpts = self._excerpts(entry_bounds)
+        self.index = bm25.Index(terms, entry_bounds, len(self.vocabulary), excerpts) if len(words) else None
 
     def verify(self, item: int, text: np.ndarray, passages: list[int]) -> dict | None:
         """The overlaps and kind of the leak, if the terms around a text's passages repeat enough of the item."""
@@ -147,6 +152,21 @@ class _Benchmark:
             return None
         return {"leak": leak, **{f"{name}_overlap": overlaps.get(name) for name in parts}}
 
+    def _excerpts(self, entry_bounds: np.ndarray) -> bm25.Excerpts:
+        """The ranges of the entries' terms that must make their item a suspect."""
+        n_words = self.settings.excerpt_words
+        starts = arrays.ranges(entry_bounds[:-1], np.maximum(np.diff(entry_bounds) - n_words + 1, 0))
+        return bm25.Excerpts(starts, np.full(len(starts), n_words), self.settings.threshold)
+
+
+def _entries(bounds: np.ndarray, settings: LeakSettings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each entry's item, first word and length. Neighbours share one word less than an excerpt has."""
+    lengths, shared = np.diff(bounds), settings.excerpt_words - 1
+    n_entries = np.maximum(-(-(lengths - shared) // (settings.entry_words - shared)), lengths > 0)
+    item, number = arrays.owners(n_entries), arrays.ranges(0, n_entries)
+    start, following = ((number + step) * (lengths[item] - shared) // n_entries[item] for step in (0, 1))
+    return item, bounds[item] + start, following + shared - start
+
 
 def _shards(items: DataFrame) -> list[DataFrame]:
     fields = ["question", "answer"] if {"question", "answer"} <= set(items.columns) else ["text"]
