@@ -95,6 +95,28 @@ def test_an_excerpt_is_found_at_every_offset_of_a_long_item(spark):
     assert_same_rows(drop_contaminated(docs, items), [row for row in rows if row[0] not in dict(leaks)])
 
 
+def test_a_short_part_near_the_rest_of_its_item_is_a_full_leak(spark):
+    # Quiz items and texts that are made up for the test.
+    france, choice = "What is the capital city of France?", "Is Oslo or Bergen the larger city?"
+    quiz = [(1, france, "Paris"), (2, choice, "Oslo"), (3, "Who wrote Emma?", "Jane Austen"), (4, "Two?", "Yes")]
+    quiz += [(5, "Define osmosis", "Water passing through a membrane"), (6, "What is the city?", "Rio de Janeiro")]
+    leaking = [
+        (1, f"{france} Answer: Paris"),
+        (1, f"Paris, of course. {france}"),
+        (2, f"{choice} Answer: Oslo"),
+        (3, "Q: Who wrote Emma? A: Jane Austen"),
+        (5, "Define osmosis. Answer: water passing through a membrane"),
+        *[(6, f"{prose(i, i)} What is the city? {prose(-i, 32)} Rio de Janeiro") for i in range(64)],
+    ]
+    clean = [france, choice, f"{france} Answer: Lyon", f"{france} {prose(1, 33)} Paris", "Two? Yes"]
+    clean += ["What is the capital city of Spain? Not Paris", "Who wrote Emma? Not Jane Eyre"]
+    docs = frame(spark, list(enumerate([text for _, text in leaking] + clean)))
+    items = spark.createDataFrame(quiz, ITEM_SCHEMA)
+    found = find_leaks(docs, items).drop("bm25_score")
+    assert_same_rows(found, [(i, item, 1.0, 1.0, "full") for i, (item, _) in enumerate(leaking)])
+    assert_same_rows(drop_contaminated(docs, items).select("text"), [(text,) for text in clean])
+
+
 def test_one_shard_drops_leaks_in_one_scan_without_a_join(spark, sample_tables):
     docs, items = queries.read_documents(spark, sample_tables), queries.read_benchmark(spark, sample_tables)
     kept = drop_contaminated(docs, items)

@@ -75,7 +75,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, settings: LeakSettings = LeakS
     ``items`` has ``item_id`` and either ``question`` and ``answer``, or a ``text`` whose last sentence is taken as
     the answer. The result has ``doc_id``, ``item_id``, the best ``bm25_score``, ``question_overlap`` and
     ``answer_overlap`` (null for a part without words) and ``leak``: ``full`` if every part is repeated, and otherwise
-    ``question``, ``answer`` or ``excerpt``.
+    ``question``, ``answer`` or ``excerpt``. A part with fewer words than a run also counts as repeated if it stands
+    whole within ``entry_words`` words of the other part, and all or at least ``min_words`` words of that are repeated.
 
     Null and empty texts contain nothing, and texts and items of any length are searched whole. An item with fewer
     words than a run cannot be told from chance and is never found. Repeated items count once, and an item is found
@@ -123,23 +124,33 @@ class _Benchmark:
 
         self.item_of, starts, lengths = _entries(self._bounds, settings)
         terms, entry_bounds = self._terms[arrays.ranges(starts, lengths)], arrays.bounds_of(lengths)
-        excerpts = self._excerpts(entry_bounds)
+        excerpts = self._excerpts(starts, entry_bounds)
         self.index = bm25.Index(terms, entry_bounds, len(self.vocabulary), excerpts) if len(words) else None
 
     def verify(self, item: int, text: np.ndarray, passages: list[int]) -> dict | None:
         """The overlaps and kind of the leak, if the terms around a text's passages repeat enough of the item."""
         terms, settings = self._terms[self._bounds[item] : self._bounds[item + 1]], self.settings
-        runs, searched = set(), 0
+        runs, spans, searched = set(), [], 0
         for start in sorted(passages):
             first, end = max(start - len(terms), searched), start + 2 * settings.entry_words + len(terms)
             runs.update(_runs(text[first:end], settings.run_words))
+            spans.append((first, end))
             searched = max(end - settings.run_words, 0)
         repeated = np.zeros(len(terms), bool)
         for position, run in enumerate(_runs(terms, settings.run_words)):
             if run in runs:
                 repeated[position : position + settings.run_words] = True
 
-        parts = dict(zip(("question", "answer"), np.split(repeated, [self._question_words[item]])))
+        question, answer = slice(self._question_words[item]), slice(self._question_words[item], None)
+        short, other = sorted((answer, question), key=lambda part: len(terms[part]))
+        if 0 < len(terms[short]) < settings.run_words <= len(terms):
+            matched, places = _matches(terms[other], text, spans, settings.run_words)
+            is_certain = matched.all() or np.count_nonzero(matched) >= settings.min_words
+            if is_certain and _stands_near(terms[short], text, places, settings.entry_words):
+                repeated[other] |= matched
+                repeated[short] = True
+
+        parts = {"question": repeated[question], "answer": repeated[answer]}
         overlaps = {name: np.count_nonzero(part) / len(part) for name, part in parts.items() if len(part)}
         found = [name for name, overlap in overlaps.items() if overlap >= settings.min_overlap]
         if len(found) == len(overlaps):
@@ -152,11 +163,22 @@ class _Benchmark:
             return None
         return {"leak": leak, **{f"{name}_overlap": overlaps.get(name) for name in parts}}
 
-    def _excerpts(self, entry_bounds: np.ndarray) -> bm25.Excerpts:
+    def _excerpts(self, entry_starts: np.ndarray, entry_bounds: np.ndarray) -> bm25.Excerpts:
         """The ranges of the entries' terms that must make their item a suspect."""
-        n_words = self.settings.excerpt_words
-        starts = arrays.ranges(entry_bounds[:-1], np.maximum(np.diff(entry_bounds) - n_words + 1, 0))
-        return bm25.Excerpts(starts, np.full(len(starts), n_words), self.settings.threshold)
+        settings, lengths = self.settings, np.diff(entry_bounds)
+        windows = arrays.ranges(entry_bounds[:-1], np.maximum(lengths - settings.excerpt_words + 1, 0))
+
+        # A part shorter than a run may stand in the next passage, so the other part must do alone.
+        question = self._question_words[self.item_of]
+        answer = np.diff(self._bounds)[self.item_of] - question
+        short, other = np.minimum(question, answer), np.maximum(question, answer)
+        offset = self._bounds[self.item_of] + np.where(question < answer, question, 0) - entry_starts
+        alone = (short < settings.run_words) & (offset >= 0) & (offset + other <= lengths)
+        return bm25.Excerpts(
+            np.append(windows, (entry_bounds[:-1] + offset)[alone]),
+            np.append(np.full(len(windows), settings.excerpt_words), other[alone]),
+            settings.threshold,
+        )
 
 
 def _entries(bounds: np.ndarray, settings: LeakSettings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -217,6 +239,35 @@ def _runs(terms: np.ndarray, length: int) -> Iterator[tuple[int, ...]]:
     return zip(*(listed[shift:] for shift in range(length)))
 
 
+def _matches(
+    part: np.ndarray, text: np.ndarray, spans: list[tuple[int, int]], run_words: int
+) -> tuple[np.ndarray, set[int]]:
+    """Which words of a part the spans of a text repeat, and the places of their copies. A short part is one run."""
+    length = min(run_words, len(part))
+    own, found, places = set(_runs(part, length)), set(), set()
+    for first, end in spans:
+        for place, run in enumerate(_runs(text[first:end], length), first):
+            if run in own:
+                found.add(run)
+                places.update(range(place, place + length))
+    matched = np.zeros(len(part), bool)
+    for position, run in enumerate(_runs(part, length)):
+        if run in found:
+            matched[position : position + length] = True
+    return matched, places
+
+
+def _stands_near(part: np.ndarray, text: np.ndarray, places: set[int], gap: int) -> bool:
+    """Whether a text has the whole part outside the places, with at most ``gap`` words between it and one of them."""
+    wanted, reach = tuple(part.tolist()), gap + len(part)
+    for edge in (place for place in places if not {place - 1, place + 1} <= places):
+        first = max(edge - reach, 0)
+        for place, run in enumerate(_runs(text[first : edge + reach + 1], len(part)), first):
+            if run == wanted and places.isdisjoint(range(place, place + len(part))):
+                return True
+    return False
+
+
 def _search(batches: tasks.Batches, shared: Broadcast) -> Iterator[tasks.Columns]:
     for batch in tasks.slices(batches):
         if leaks := _leaks_in(batch["text"], shared.value):
