@@ -117,6 +117,16 @@ def test_a_short_part_near_the_rest_of_its_item_is_a_full_leak(spark):
     assert_same_rows(drop_contaminated(docs, items).select("text"), [(text,) for text in clean])
 
 
+def test_sharding_changes_no_leak_and_no_score(spark, monkeypatch):
+    texts = [prose(f"item {i}", 20 + 3 * i, vocabulary=150) for i in range(24)]
+    items = spark.createDataFrame([*enumerate(texts), (24, "?!"), (25, None)], "item_id int, text string")
+    docs = frame(spark, [(i, " ".join(text.split()[i : i + 15])) for i, text in enumerate(texts)], partitions=1)
+    whole = [tuple(row) for row in find_leaks(docs, items).collect()]
+    monkeypatch.setattr(decontamination, "SHARD_BYTES", 2500)
+    assert_same_rows(find_leaks(docs, items), whole)
+    assert len(whole) == len(texts)
+
+
 def test_one_shard_drops_leaks_in_one_scan_without_a_join(spark, sample_tables):
     docs, items = queries.read_documents(spark, sample_tables), queries.read_benchmark(spark, sample_tables)
     kept = drop_contaminated(docs, items)

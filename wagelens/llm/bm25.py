@@ -37,19 +37,38 @@ class Excerpts(NamedTuple):
     threshold: float
 
 
-class Index:
-    """Entries given as term numbers end to end, with their bounds. Entries must not be empty."""
+class Statistics(NamedTuple):
+    """Of a whole collection: how many entries hold each of the indexed terms, and its numbers of entries and words."""
+
+    n_holding: np.ndarray
+    n_entries: int
+    n_words: int
 
-    def __init__(self, terms: np.ndarray, bounds: np.ndarray, n_terms: int, excerpts: Excerpts | None = None) -> None:
+
+class Index:
+    """Entries given as term numbers end to end, with their bounds. Entries must not be empty.
+
+    If they are part of a larger collection, its ``statistics`` give them the scores that they have in the whole.
+    """
+
+    def __init__(
+        self,
+        terms: np.ndarray,
+        bounds: np.ndarray,
+        n_terms: int,
+        excerpts: Excerpts | None = None,
+        statistics: Statistics | None = None,
+    ) -> None:
         lengths = np.diff(bounds)
         self.n_entries, self._n_blocks = len(lengths), -(-len(lengths) // BLOCK_ENTRIES)
         postings = terms.astype(np.int64) * self.n_entries + arrays.owners(lengths)
         postings, posting_at, frequency = np.unique(postings, return_inverse=True, return_counts=True)
         term, entry = np.divmod(postings, self.n_entries)
 
-        n_holding = np.bincount(term, minlength=n_terms)
-        rarity = np.log1p((self.n_entries - n_holding + 0.5) / (n_holding + 0.5))
-        weight = rarity[term] * frequency * (K1 + 1) / (frequency + K1 * (1 - B + B * lengths[entry] / lengths.mean()))
+        whole = statistics or Statistics(np.bincount(term, minlength=n_terms), self.n_entries, len(terms))
+        rarity = np.log1p((whole.n_entries - whole.n_holding + 0.5) / (whole.n_holding + 0.5))
+        mean_length = whole.n_words / whole.n_entries
+        weight = rarity[term] * frequency * (K1 + 1) / (frequency + K1 * (1 - B + B * lengths[entry] / mean_length))
         # Postings are sorted by term and entry. One more at the end stops every cursor.
         self._postings = np.append(postings, n_terms * self.n_entries)
         impacts, self._scales = weight / np.bincount(entry, weight)[entry], np.ones(self.n_entries)

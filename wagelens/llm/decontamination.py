@@ -8,6 +8,7 @@ of its weakest excerpt. A verbatim excerpt is therefore always found.
 
 Words are compared in lower case and without punctuation, and each Chinese or Japanese character is a word. The
 index is broadcast in shards of bounded size, one pass over the documents each, so the search shuffles no document.
+All shards weigh words by the counts of the whole benchmark, so sharding changes no result.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,7 @@ _LEAKS = (
     "doc_id bigint, key_id bigint, key_hash bigint, item_id bigint, bm25_score double, "
     "question_overlap double, answer_overlap double, leak string"
 )
+_COUNTED = "shard bigint, word string, n_holding bigint, n_starting bigint, n_uses bigint"
 _SPACE_FOR_PUNCTUATION = np.frombuffer(bytes.maketrans(string.punctuation.encode(), b" " * 32), np.uint8)
 _UNSPACED_SCRIPTS = r"[\p{Han}\p{Hiragana}\p{Katakana}]"
 _NOT_IN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
@@ -83,7 +86,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, settings: LeakSettings = LeakS
     whatever others tie with it. Documents are searched row by row, so a repeated row is reported twice and a null id
     as null. If either table is empty, so is the result. Other columns are ignored.
     """
-    return _leaks(docs, _shards(items), settings).drop(*KEY)
+    return _leaks(docs, _shards(items, settings), settings).drop(*KEY)
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
@@ -92,7 +95,7 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, settings: LeakSettings
     The first shard filters rows where they are read. A benchmark of one shard therefore costs one pass and no join,
     however many documents leak. The leaks of any further shards are stored and joined.
     """
-    rows, shards = documents.standard(docs), _shards(items)
+    rows, shards = documents.standard(docs), _shards(items, settings)
     if shards and (shared := _shared_index(shards[0], settings)):
         tasks.ship_library(docs.sparkSession)
         rows = rows.where(_is_clean(F.col("text"), shared))
@@ -112,20 +115,39 @@ def plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return arrays.split_words(pc.replace_with_mask(spaced, other, separated))
 
 
+class _Counts(NamedTuple):
+    """Of the whole benchmark: ``n_holding`` entries for each ``word`` of one shard, and all its entries and words."""
+
+    holding: DataFrame
+    n_entries: int
+    n_words: int
+
+    def statistics(self, vocabulary: pa.Array) -> bm25.Statistics:
+        """The counts in the order of the shard's words."""
+        holding = self.holding.toArrow()
+        rows = pc.index_in(vocabulary, holding["word"].combine_chunks().cast(vocabulary.type))
+        return bm25.Statistics(holding["n_holding"].take(rows).to_numpy(), self.n_entries, self.n_words)
+
+
+class _Shard(NamedTuple):
+    """Items that are indexed together. They need no ``counts`` if they are the whole benchmark."""
+
+    items: DataFrame
+    counts: _Counts | None = None
+
+
 class _Benchmark:
     """A shard of items as term numbers, and the index of their entries."""
 
-    def __init__(self, items: list[dict], settings: LeakSettings) -> None:
+    def __init__(self, items: list[dict], settings: LeakSettings, counts: _Counts | None = None) -> None:
         self.settings, self.item_ids = settings, [item["item_id"] for item in items]
-        words, bounds = plain_words(pa.array([part for item in items for part in _parts(item)], pa.string()))
-        coded = words.dictionary_encode()
-        self.vocabulary, self._terms = coded.dictionary, coded.indices.to_numpy()
+        self.vocabulary, self._terms, bounds = _item_terms(items)
         self._bounds, self._question_words = bounds[::2], bounds[1::2] - bounds[:-1:2]
 
         self.item_of, starts, lengths = _entries(self._bounds, settings)
         terms, entry_bounds = self._terms[arrays.ranges(starts, lengths)], arrays.bounds_of(lengths)
-        excerpts = self._excerpts(starts, entry_bounds)
-        self.index = bm25.Index(terms, entry_bounds, len(self.vocabulary), excerpts) if len(words) else None
+        excerpts, statistics = self._excerpts(starts, entry_bounds), counts and counts.statistics(self.vocabulary)
+        self.index = bm25.Index(terms, entry_bounds, len(self.vocabulary), excerpts, statistics) if len(terms) else None
 
     def verify(self, item: int, text: np.ndarray, passages: list[int]) -> dict | None:
         """The overlaps and kind of the leak, if the terms around a text's passages repeat enough of the item."""
@@ -190,22 +212,53 @@ def _entries(bounds: np.ndarray, settings: LeakSettings) -> tuple[np.ndarray, np
     return item, bounds[item] + start, following + shared - start
 
 
-def _shards(items: DataFrame) -> list[DataFrame]:
+def _shards(items: DataFrame, settings: LeakSettings) -> list[_Shard]:
     fields = ["question", "answer"] if {"question", "answer"} <= set(items.columns) else ["text"]
     filled = (F.coalesce(F.col(field).cast("string"), F.lit("")).alias(field) for field in fields)
     distinct = items.select(F.col("item_id").cast("long"), *filled).distinct()
     stored, found = materialize_measured(distinct, n_bytes=F.sum(F.octet_length(F.concat(*fields))))
     n_shards = -(-(found["n_bytes"] or 0) // SHARD_BYTES)
-    return [stored.where(F.pmod(F.xxhash64("item_id", *fields), F.lit(n_shards)) == shard) for shard in range(n_shards)]
+    if n_shards <= 1:
+        return [_Shard(stored)] * n_shards
+
+    number = F.pmod(F.xxhash64("item_id", *fields), F.lit(n_shards))
+    numbered = stored.select(*fields, number.alias("shard"), F.concat(*fields).alias("content"))
+    counted = tasks.map_batches(numbered, _count_words, _COUNTED, settings=settings)
+    counted, totals = materialize_measured(counted, n_entries=F.sum("n_starting"), n_words=F.sum("n_uses"))
+    summed = counted.groupBy("word").agg(F.sum("n_holding").alias("n_holding"), F.collect_set("shard").alias("shards"))
+    holding = materialize(summed.select("word", "n_holding", F.explode("shards").alias("shard")))
+    return [
+        _Shard(stored.where(number == shard), _Counts(holding.where(F.col("shard") == shard), **totals))
+        for shard in range(n_shards)
+    ]
 
 
-def _shared_index(shard: DataFrame, settings: LeakSettings) -> Broadcast | None:
+def _count_words(batches: tasks.Batches, settings: LeakSettings) -> Iterator[tasks.Columns]:
+    """Per shard and word: how many entries hold it, how many start with it, and how often they use it."""
+    for batch in tasks.slices(batches, "content"):
+        vocabulary, terms, bounds = _item_terms(batch.drop_columns("content").to_pylist())
+        item, starts, lengths = _entries(bounds[::2], settings)
+        if not len(item):
+            continue
+        entry, shard = arrays.owners(lengths), batch["shard"].to_numpy()[item]
+        pairs = shard[entry] << 32 | terms[arrays.ranges(starts, lengths)]
+        pairs, pair, n_uses = np.unique(pairs, return_inverse=True, return_counts=True)
+        yield {
+            "shard": pairs >> 32,
+            "word": vocabulary.take(pairs & 0xFFFFFFFF),
+            "n_holding": np.bincount(np.unique(pair << 32 | entry) >> 32),
+            "n_starting": np.bincount(pair[arrays.run_starts(entry)], minlength=len(pairs)),
+            "n_uses": n_uses,
+        }
+
+
+def _shared_index(shard: _Shard, settings: LeakSettings) -> Broadcast | None:
     """Broadcast a shard with its index, unless it has no words."""
-    benchmark = _Benchmark(shard.toArrow().sort_by("item_id").to_pylist(), settings)
-    return None if benchmark.index is None else shard.sparkSession.sparkContext.broadcast(benchmark)
+    benchmark = _Benchmark(shard.items.toArrow().sort_by("item_id").to_pylist(), settings, shard.counts)
+    return None if benchmark.index is None else shard.items.sparkSession.sparkContext.broadcast(benchmark)
 
 
-def _leaks(docs: DataFrame, shards: list[DataFrame], settings: LeakSettings) -> DataFrame:
+def _leaks(docs: DataFrame, shards: list[_Shard], settings: LeakSettings) -> DataFrame:
     leaks = []
     for shard in shards:
         if shared := _shared_index(shard, settings):
@@ -226,6 +279,13 @@ def _is_clean(text: Column, shared: Broadcast) -> Column:
     return F.arrow_udf(is_clean, "boolean")(text)
 
 
+def _item_terms(items: list[dict]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words of items, each word as an index into those, and the bounds of each question and answer."""
+    words, bounds = plain_words(pa.array([part for item in items for part in _parts(item)], pa.string()))
+    coded = words.dictionary_encode()
+    return coded.dictionary, coded.indices.to_numpy(), bounds
+
+
 def _parts(item: dict) -> tuple[str, str]:
     if "text" not in item:
         return item["question"], item["answer"]
