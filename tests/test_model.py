@@ -298,7 +298,7 @@ def market_with_one_small_city(spark):
     return spark.range(200_000).selectExpr(*(f"{value} AS {name}" for name, value in columns.items()))
 
 
-@pytest.mark.parametrize("max_fit_rows", [ForestSettings.max_fit_rows, 20_000])
+@pytest.mark.parametrize("max_fit_rows", [ForestSettings.max_fit_rows, 10_000_000, 20_000])
 def test_a_small_city_is_learned_and_every_row_is_scored_whatever_the_bound(spark, max_fit_rows):
     settings = ForestSettings(trees=20, max_fit_rows=max_fit_rows)
     model, accuracy = evaluation.train(market_with_one_small_city(spark), settings)

@@ -246,9 +246,10 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 
 def _add_options(parser: ArgumentParser, kind: type) -> None:
-    """Offer each field of a settings class as an option."""
+    """Offer each field of a settings class as an option. A field that is unset by default takes a whole number."""
     for field in fields(kind):
-        form = {"nargs": "+"} if isinstance(field.default, tuple) else {"type": type(field.default)}
+        value_type = int if field.default is None else type(field.default)
+        form = {"nargs": "+"} if value_type is tuple else {"type": value_type}
         option = "--" + field.name.replace("_", "-")
         parser.add_argument(option, default=field.default, help="default: %(default)s", **form)
 

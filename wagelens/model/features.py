@@ -102,7 +102,7 @@ class FeatureCatalog:
         first_city, first_degree = 1 + len(self.skills), self.n_features - len(self.degrees)
         indicator = {"ml_attr": {"type": "binary"}}
         numbers = {
-            "_years": F.least("exp_years", F.lit(_MOST_YEARS)).alias("_years"),
+            "_years": finite_years().alias("_years"),
             **{f"_{flag}": F.col(flag).cast("double").alias(f"_{flag}", metadata=indicator) for flag in self.skills},
         }
         levels = {
@@ -115,6 +115,11 @@ class FeatureCatalog:
         return assembler.transform(encoded).select(*aligned.columns, "features")
 
 
+def finite_years() -> Column:
+    """A row's experience as the trees see it."""
+    return F.least("exp_years", F.lit(_MOST_YEARS))
+
+
 def _level(index: str, first: int, end: int, name: str) -> Column:
     """A feature's position in its block. ``UNSEEN`` becomes one more level, the last, which encoding leaves out."""
     position = F.when(F.col(index) == UNSEEN, end).otherwise(F.col(index)) - first

@@ -2,28 +2,30 @@
 
 from __future__ import annotations
 
-import math
+import json
+import time
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wagelens.errors import TooFewRowsError
 from wagelens.functions.sampling import DEFAULT_SEED, uniform_draw
 from wagelens.model.examples import feature_columns
-from wagelens.model.features import FeatureCatalog
+from wagelens.model.features import FeatureCatalog, finite_years
+from wagelens.model.trees import grow, resample
 from wagelens.operators import pay_counts
 from wagelens.operators.lookup import Lookup
 from wagelens.operators.ordering import with_rank
 from wagelens.operators.tasks import in_tasks_of
-from wagelens.sources.scratch import materialize
+from wagelens.sources.scratch import materialize, new_folder, short_lived
 from wagelens.sources.versions import Versions
 
-# Fitting uses at least this many tasks, and otherwise one for every so many rows.
-MIN_FIT_TASKS = 8
-ROWS_PER_FIT_TASK = 20_000
+# The deepest tree that an MLlib model can hold.
+MAX_DEPTH = 30
 ROWS_PER_SCORING_TASK = 200_000
 
 _KIND = "model"
@@ -33,15 +35,15 @@ _KIND = "model"
 class ForestSettings:
     """The size of the forest.
 
-    Each extra level of depth costs a pass and up to doubles the nodes. If there are more labelled postings than
-    ``max_fit_rows``, the forest is fitted on a repeatable random sample of about that many. The catalog, the
-    evaluation and all scoring cover every posting whatever that bound is.
+    Each extra level of depth costs a pass and up to doubles the nodes. The forest learns from all labelled postings
+    unless ``max_fit_rows`` asks for a repeatable random sample of about that many. The catalog, the evaluation and
+    all scoring cover every posting either way.
     """
 
     trees: int = 200
     max_depth: int = 10
     min_leaf_postings: int = 3
-    max_fit_rows: int = 10_000_000
+    max_fit_rows: int | None = None
     seed: int = DEFAULT_SEED
 
 
@@ -60,35 +62,28 @@ class SalaryModel:
     def fit(
         cls, examples: DataFrame, catalog: FeatureCatalog, settings: ForestSettings = DEFAULT_SETTINGS
     ) -> SalaryModel:
-        """Fit a forest on weighted examples. MLlib gets one row per posting, so each tree resamples postings.
-
-        To make fits repeatable on any cluster, the rows are laid out by their number and content alone.
-        """
+        """Fit a forest on weighted examples. Each tree resamples single postings and may split on any feature."""
+        if min(settings.trees, settings.min_leaf_postings) < 1 or not 0 <= settings.max_depth <= MAX_DEPTH:
+            raise ValueError(f"a forest needs a tree, a posting in each leaf and a depth from 0 to {MAX_DEPTH}")
         n_postings, mean_pay = examples.agg(pay_counts.n_postings(), pay_counts.mean()).first()
-        if not n_postings:
+        n_rows = n_postings if settings.max_fit_rows is None else min(n_postings, settings.max_fit_rows)
+        if n_rows < 1:
             raise TooFewRowsError("no postings are left to fit on")
-        n_rows, identity = min(n_postings, settings.max_fit_rows), [*catalog.inputs, "avg_salary"]
-        # Rounding up or down at random gives every posting the same chance to be in the sample.
-        copies = F.floor(F.sum("weight") * (n_rows / n_postings) + uniform_draw(identity, "fit", settings.seed))
-        postings = (
-            catalog.align(examples, feature_columns(examples))
-            .groupBy(*identity)
-            .agg(copies.alias("copies"))
-            .where("copies > 0")
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-            .repartition(max(MIN_FIT_TASKS, math.ceil(n_rows / ROWS_PER_FIT_TASK)), *identity, "copy")
-            .sortWithinPartitions(*identity, "copy")
-        )
-        regressor = RandomForestRegressor(
-            labelCol="avg_salary",
-            numTrees=settings.trees,
-            maxDepth=settings.max_depth,
-            minInstancesPerNode=settings.min_leaf_postings,
-            seed=settings.seed,
-            featureSubsetStrategy="all",
-            cacheNodeIds=True,
-        )
-        return cls(catalog, regressor.fit(catalog.with_vector(postings)), mean_pay)
+        identity, weight = [*catalog.inputs, "avg_salary"], F.sum("weight")
+        if n_rows < n_postings:
+            # Rounding up or down at random gives every posting the same chance to be in the sample.
+            weight = F.floor(weight * (n_rows / n_postings) + uniform_draw(identity, "fit", settings.seed))
+        with short_lived(examples.sparkSession):
+            counts = (
+                catalog.align(examples, feature_columns(examples))
+                .groupBy(*identity)
+                .agg(weight.alias("weight"))
+                .where("weight > 0")
+                .select(finite_years().alias("years"), catalog.active_indexes().alias("active"), "avg_salary", "weight")
+            )
+            samples = resample(counts, settings.trees, settings.seed)
+            nodes = grow(samples, settings.trees, settings.max_depth, settings.min_leaf_postings)
+            return cls(catalog, _as_mllib_model(nodes, catalog.n_features, mean_pay, settings), mean_pay)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> SalaryModel:
@@ -133,3 +128,46 @@ class SalaryModel:
         features = self.catalog.table.select("feature_name", "feature_index", importance)
         ranked = with_rank(features, [F.desc("importance"), "feature_name"])
         return ranked.withColumn("in_top_ten", F.col("rank_no") <= 10)
+
+
+def _as_mllib_model(
+    nodes: DataFrame, n_features: int, mean_pay: float, settings: ForestSettings
+) -> RandomForestRegressionModel:
+    """Write grown trees as a saved MLlib forest and load that. A tree that drew no posting predicts ``mean_pay``."""
+    spark = nodes.sparkSession
+    folder, n, is_split = new_folder(spark, "forest"), F.col("n"), F.col("feature").isNotNull()
+    # MLlib numbers each tree's nodes without gaps. Level by level, its k-th split has the children 2k - 1 and 2k.
+    in_order = Window.partitionBy("tree").orderBy("node")
+    right_child, mean = 2 * F.count("feature").over(in_order), F.try_divide("pay", n)
+    fields = {
+        "id": F.row_number().over(in_order) - 1,
+        "prediction": F.coalesce(mean, F.lit(mean_pay)),
+        "impurity": F.greatest(F.try_divide("squares", n) - mean * mean, F.lit(0.0)),
+        "impurityStats": F.array(n, "pay", "squares"),
+        "rawCount": n.cast("long"),
+        "gain": F.coalesce("gain", F.lit(-1.0)),
+        "leftChild": F.when(is_split, right_child - 1).otherwise(-1).cast("int"),
+        "rightChild": F.when(is_split, right_child).otherwise(-1).cast("int"),
+        "split": F.struct(
+            F.coalesce("feature", F.lit(-1)).alias("featureIndex"),
+            F.when(is_split, F.array("threshold")).otherwise(F.array()).alias("leftCategoriesOrThreshold"),
+            F.lit(-1).alias("numCategories"),
+        ),
+    }
+    node_data = F.struct(*(column.alias(name) for name, column in fields.items()))
+    nodes.select(F.col("tree").alias("treeID"), node_data.alias("nodeData")).write.parquet(f"{folder}/data")
+
+    def metadata(kind: str, parameters: dict[str, int | str], **sizes: int) -> Column:
+        names = {"class": f"org.apache.spark.ml.regression.{kind}", "uid": f"{kind}_{uuid.uuid4().hex[:12]}"}
+        written = {"timestamp": int(time.time() * 1000), "sparkVersion": spark.version}
+        return F.lit(json.dumps({**names, **written, "paramMap": parameters, "defaultParamMap": {}, **sizes}))
+
+    limits = {"maxDepth": settings.max_depth, "minInstancesPerNode": settings.min_leaf_postings}
+    of_tree = {**limits, "impurity": "variance", "seed": settings.seed}
+    of_forest = {**of_tree, "numTrees": settings.trees, "featureSubsetStrategy": "all"}
+    tree = [F.col("id").cast("int"), metadata("DecisionTreeRegressionModel", of_tree), F.lit(1.0)]
+    trees = spark.range(settings.trees, numPartitions=1).select(*tree).toDF("_1", "_2", "_3")
+    trees.write.parquet(f"{folder}/treesMetadata")
+    forest = metadata("RandomForestRegressionModel", of_forest, numFeatures=n_features, numTrees=settings.trees)
+    spark.range(1, numPartitions=1).select(forest).write.text(f"{folder}/metadata")
+    return RandomForestRegressionModel.load(folder)
