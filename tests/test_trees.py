@@ -51,17 +51,18 @@ def test_each_tree_draws_single_postings_and_not_whole_combinations(spark):
 
 
 def test_a_tree_is_the_one_that_mllib_grows_from_the_same_draw(spark):
-    examples = spark.createDataFrame(random_examples(), EXAMPLES)
+    with_rare_years = [*random_examples(), *((years, "city 0", 1, 8000.0, 6) for years in (1.0, 3.0, 5.0))]
+    examples = spark.createDataFrame(with_rare_years, EXAMPLES)
     settings = ForestSettings(trees=1, max_depth=4, min_leaf_postings=9)
     forest = SalaryModel.fit(examples, FeatureCatalog.of(examples), settings).forest
     postings = [
         (Vectors.dense([row.years, *(index in row.active for index in range(1, 8))]), row.pay / row.n)
-        for row in trees.resample(as_counts(spark, random_examples()), 1, settings.seed).collect()
+        for row in trees.resample(as_counts(spark, with_rare_years), 1, settings.seed).collect()
         for _ in range(int(row.n))
     ]
     regressor = DecisionTreeRegressor(maxDepth=4, minInstancesPerNode=9)
     expected = regressor.fit(spark.createDataFrame(postings, ["features", "label"]))
-    vectors = {vector for vector, _ in postings}
+    vectors = {Vectors.dense([quarters / 4, *vector[1:]]) for vector, _ in postings for quarters in range(32)}
     assert forest.totalNumNodes == expected.numNodes > 15
     assert list(map(forest.predict, vectors)) == pytest.approx(list(map(expected.predict, vectors)))
     assert forest.featureImportances[0] == pytest.approx(expected.featureImportances[0])

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagelens.operators.lookup import Lookup
+from wagelens.operators.ordering import with_rank
 from wagelens.operators.tasks import in_tasks_of
 from wagelens.sources.scratch import materialize
 from wagelens.sources.tables import no_rows
@@ -94,7 +95,7 @@ def grow(samples: DataFrame, trees: int, max_depth: int, min_leaf: int) -> DataF
         .join(samples.groupBy(node).agg(*_each_sum(F.sum)), "node", "left")
         .fillna(0, _SUMS)
         .unionByName(splits.select("root", F.inline(F.array(*sides))))
-        .join(splits.drop("root", "left", "right"), "node", "left")
+        .join(_centred(splits.drop("root", "left", "right"), samples), "node", "left")
         .withColumn("tree", (F.col("root") - trees).cast("int"))
         .drop("root")
     )
@@ -118,12 +119,9 @@ def _best_splits(rows: DataFrame, min_leaf: int) -> DataFrame:
             "*",
             F.struct(*_each_sum(lambda name: F.sum(F.when(is_years, F.col(name))).over(whole_node))).alias("total"),
             F.struct(*_each_sum(lambda name: F.sum(name).over(so_far))).alias("up_to"),
-            F.lead(value).over(in_order).alias("next"),
         )
     )
-    # Between two neighbouring floating-point numbers, the middle may round up to the higher one.
-    middle = (value + F.col("next")) / 2
-    threshold = F.when(~is_years, 0.5).when(middle < F.col("next"), middle).otherwise(value)
+    threshold = F.when(is_years, value).otherwise(0.5)
     on_left = _each_sum(lambda name: F.when(is_years, F.col("up_to")[name]).otherwise(total[name] - F.col(name)))
     gap = (left["pay"] / left["n"] - right["pay"] / right["n"]) / total["n"]
     fits = F.least(left["n"], right["n"]) >= min_leaf
@@ -165,14 +163,13 @@ def _subtrees(rows: DataFrame, depth: int, max_depth: int, min_leaf: int) -> Dat
             gain = np.where(np.minimum(left[0], right[0]) >= min_leaf, left[0] * right[0] * gap * gap, 0)
             best = np.lexsort((-gain, at))[starts]
             best = best[gain[best] > 0]
-            lower, higher = (years.take(code.take(best + step, mode="clip"), mode="clip") for step in (0, 1))
-            middle, parents = (lower + higher) / 2, nodes[at[best]]
+            parents = nodes[at[best]]
             yield pa.table(
                 {
                     "root": np.full(len(best), root),
                     "node": parents,
                     "feature": np.where(is_years[best], _YEARS, code[best] - n_years).astype(np.int32),
-                    "threshold": np.where(is_years[best], np.where(middle < higher, middle, lower), 0.5),
+                    "threshold": np.where(is_years[best], years.take(code[best], mode="clip"), 0.5),
                     "gain": gain[best],
                     "left": pa.StructArray.from_arrays(list(left[:, best]), _SUMS),
                     "right": pa.StructArray.from_arrays(list(right[:, best]), _SUMS),
@@ -194,5 +191,16 @@ def _subtrees(rows: DataFrame, depth: int, max_depth: int, min_leaf: int) -> Dat
     return rows.groupBy("node").applyInArrow(subtree, f"root long, {_SPLIT_FIELDS}")
 
 
+def _centred(splits: DataFrame, samples: DataFrame) -> DataFrame:
+    """Move each threshold on years from the last value on its left halfway to the next value of any posting."""
+    ranked = with_rank(samples.select("years").distinct(), ["years"])
+    following = ranked.select((F.col("rank_no") - 1).alias("rank_no"), F.col("years").alias("next"))
+    steps = ranked.join(following, "rank_no").select(F.col("years").alias("threshold"), "next")
+    # Between two neighbouring floating-point numbers, the middle may round up to the higher one.
+    middle = (F.col("threshold") + F.col("next")) / 2
+    centred = F.when((F.col("feature") == _YEARS) & (middle < F.col("next")), middle).otherwise(F.col("threshold"))
+    return splits.join(steps, "threshold", "left").withColumn("threshold", centred).drop("next")
+
+
 def _each_sum(figure: Callable[[str], Column]) -> list[Column]:
     return [figure(name).alias(name) for name in _SUMS]
