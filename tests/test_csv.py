@@ -14,7 +14,7 @@ from wagelens.errors import MissingInputError, UnsafeLocationError
 from wagelens.operators import deliveries
 from wagelens.operators.cleaning import clean
 from wagelens.plans.files import queries
-from wagelens.sources import csv_files, schemas
+from wagelens.sources import csv_files, folders, schemas
 from wagelens.sources.versions import Versions
 
 AWKWARD = ['"', '""', ",", "\n", "\r", "\r\n", "\\", '\\"', " ", "\t", "#", "\0"]
@@ -158,6 +158,43 @@ def test_groups_are_written_apart_and_in_order(spark, tmp_path, monkeypatch, rec
         assert [record for part in parts for record in part[1:]] == [[f"{group}:{n}"] for n in range(1, size + 1)]
 
 
+def test_groups_on_a_disk_get_the_folders_and_bytes_that_other_stores_get(spark, tmp_path, monkeypatch):
+    values = [None, "", *AWKWARD, *(one + other for one in AWKWARD for other in AWKWARD)]
+    groups = ["1", "a b", "../x=%:#", None]
+    records = [(group, n, value, values[-n]) for group in groups for n, value in enumerate(values, start=1)]
+    rows = spark.createDataFrame(records, "run string, no int, title string, text string")
+
+    def written(folder):
+        with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+            csv_files.write_csv_per_group(rows, str(folder), "run", "no")
+        assert folders.is_finished(spark, str(folder))
+        return sorted((file.parent.name, file.read_bytes()) for file in folder.glob("*/*.csv"))
+
+    on_disk = written(tmp_path / "disk")
+    monkeypatch.setattr(folders, "on_disk", lambda spark, path: None)
+    assert on_disk == written(tmp_path / "store") and len(on_disk) == len(groups)
+
+
+def test_replacing_many_groups_costs_no_call_into_the_jvm_for_each(spark, tmp_path, monkeypatch):
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+
+    def counted(command, *arguments, **options):
+        calls.append(command.startswith("c\n"))
+        return send(command, *arguments, **options)
+
+    def write(text):
+        rows = spark.range(2000).selectExpr("id AS run", "1 AS no", f"'{text}' AS text")
+        csv_files.write_csv_per_group(rows, str(tmp_path), "run", "no")
+
+    write("old")
+    monkeypatch.setattr(client, "send_command", counted)
+    write("new")
+    assert 0 < sum(calls) < 2000
+    assert [records_in(file) for file in tmp_path.glob("run=*/*")] == [[["text"], ["new"]]] * 2000
+    assert len(list(tmp_path.glob("_replaced-*/run=*/*.csv"))) == 2000
+
+
 def test_a_folder_of_mixed_encodings_gives_the_same_rows_from_every_file(spark, tmp_path):
     rows = [(0, '分析师,"甲"', "10-20K", None, "第一行\r\n南京·甲区")]
     names = {"a.csv": "utf-8", "b/岗位 副本.CSV": "utf-8-sig", "b/c=1/d.csv": "gbk"}

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import os
+import re
+import uuid
+from collections.abc import Iterator
+from itertools import groupby
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wagelens.errors import UnsafeLocationError
@@ -19,6 +25,10 @@ RECORDS_PER_TASK = 1_000_000
 # What Java calls the file-name encoding of the POSIX locale.
 _ASCII_NAMES = ("ANSI_X3.4-1968", "US-ASCII")
 
+# How Spark names a partition's folder: the characters that it escapes, and what stands for a null or empty value.
+_ESCAPED = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 # The line separator is fixed because a detected CRLF would also be rewritten inside quoted fields.
 _DIALECT = {
     "header": True,
@@ -52,9 +62,13 @@ def write_csv_per_group(rows: DataFrame, path: str, group: str, record_no: str)
     folders.claim(rows.sparkSession, path, f"CSV per {group}")
     block = F.floor((F.col(record_no) - 1) / RECORDS_PER_TASK)
     fields = [name for name in rows.columns if name not in (group, record_no)]
-    ordered = rows.repartitionByRange(group, block).sortWithinPartitions(group, record_no).select(*fields, group)
+    ordered = rows.repartitionByRange(group, block).sortWithinPartitions(group, record_no)
     with folders.replacing(rows.sparkSession, path) as draft:
-        _with_mark(ordered).write.partitionBy(group).options(**_DIALECT).csv(draft)
+        if folder := folders.on_disk(rows.sparkSession, draft):
+            _write_groups_to_disk(ordered, folder, group, block, fields)
+            folders.mark_finished(rows.sparkSession, draft)
+        else:
+            _with_mark(ordered.select(*fields, group)).write.partitionBy(group).options(**_DIALECT).csv(draft)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str = schemas.POSTING_CSV) -> DataFrame:
@@ -94,6 +108,45 @@ def read_delivered_folder(spark: SparkSession, path: str) -> DataFrame:
     return contents.select(F.xxhash64("file_name").alias("file_id"), "file_name", "file_bytes")
 
 
+def _write_groups_to_disk(ordered: DataFrame, folder: str, group: str, block: Column, fields: list[str]) -> None:
+    """Let the tasks put the lines that Spark formats into one file per group and block.
+
+    On a disk, Spark's own writer may start a process to set the permissions of each folder and file, and its commit
+    then moves the folders one by one. Here a file gets its fixed name once it is whole, so a retry does no harm.
+    """
+    dialect = {name: str(value) for name, value in _DIALECT.items()}
+    names = F.struct(*map(F.lit, _with_mark(ordered.select(*fields)).columns))
+
+    def line(record: Column) -> Column:
+        return F.concat(F.to_csv(record, dialect), F.lit("\n")).cast("binary")
+
+    header = bytes(ordered.sparkSession.range(1, numPartitions=1).select(line(names)).first()[0])
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+        for batch in batches:
+            runs, nothing = pc.run_end_encode(batch["file"]), pa.scalar(b"", batch["line"].type)
+            lines = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["line"].fill_null(nothing))
+            yield from zip(runs.values.to_pylist(), pc.binary_join(lines, nothing).to_pylist())
+
+    def escaped(name: str) -> str:
+        return _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", name)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file, contents in groupby(pieces(batches), lambda piece: piece[0]):
+            number, value = file.split(" ", 1)
+            own = f"{folder}/{escaped(group)}={escaped(value) or _NO_VALUE}"
+            os.makedirs(own, exist_ok=True)
+            with open(f"{own}/.{uuid.uuid4().hex}.draft", "xb") as attempt:
+                attempt.write(header)
+                attempt.writelines(content for _, content in contents)
+            os.replace(attempt.name, f"{own}/part-{int(number):09d}.csv")
+        yield from ()
+
+    file = F.concat_ws(" ", block, F.coalesce(F.col(group).cast("string"), F.lit("")))
+    lines = ordered.select(file.alias("file"), line(F.struct(*fields)).alias("line"))
+    lines.mapInArrow(write, "file string").collect()
+
+
 def _with_mark(rows: DataFrame) -> DataFrame:
     """Put the byte order mark before the first column's name, and so at the start of every file."""
     first, *others = rows.columns

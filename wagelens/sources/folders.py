@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from fnmatch import fnmatchcase
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -22,6 +24,8 @@ _DRAFT_PREFIX = "_draft-"
 _REPLACED_PREFIX = "_replaced-"
 # The file that says what kind of output a folder holds.
 _KIND = "_KIND"
+# On a disk, Hadoop keeps such a file beside each of its own and leaves it out of listings.
+_CHECKSUMS = ".*.crc"
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -30,6 +34,13 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def on_disk(spark: SparkSession, path: str) -> str | None:
+    """The operating system's name for a path on a local or mounted disk; none for any other store."""
+    files, location = locate(spark, path)
+    uri = files.makeQualified(location).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def batch_folder(table: str, batch_no: int) -> str:
     """Where a stream puts one batch of a table."""
     return f"{table}/{BATCH_COLUMN}={batch_no}"
@@ -43,6 +54,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def children(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder, without those below them; none if it is absent."""
+    folder = on_disk(spark, path)
+    if folder and os.path.isdir(folder):
+        return sorted(name for name in os.listdir(folder) if not fnmatchcase(name, _CHECKSUMS))
     files, location = locate(spark, path)
     return sorted(entry.getPath().getName() for entry in files.listStatus(location)) if files.exists(location) else []
 
@@ -97,6 +111,11 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/{_FINISHED}")
 
 
+def mark_finished(spark: SparkSession, path: str) -> None:
+    """Mark output that tasks wrote themselves as written to the end."""
+    publish(spark, f"{path}/{_FINISHED}", b"")
+
+
 def fingerprint(spark: SparkSession, path: str) -> tuple[int, int, int]:
     """Bytes, files and modification time of a table, which change when it is rewritten or added to."""
     files, location = locate(spark, path)
@@ -145,8 +164,12 @@ def _move(spark: SparkSession, names: list[str], source: str, target: str) -> No
     (files, origin), (_, destination) = locate(spark, source), locate(spark, target)
     if names:
         files.mkdirs(destination)
+    old, new = on_disk(spark, source), on_disk(spark, target)
     for name in names:
-        if not files.rename(origin.suffix(f"/{name}"), destination.suffix(f"/{name}")):
+        # A file has to take its checksum along. A folder holds its own, so it needs no calls into the JVM.
+        if old and new and os.path.isdir(f"{old}/{name}"):
+            os.rename(f"{old}/{name}", f"{new}/{name}")
+        elif not files.rename(origin.suffix(f"/{name}"), destination.suffix(f"/{name}")):
             raise UnsafeLocationError(f"could not move {name} from {source} to {target}")
 
 
