@@ -395,3 +395,18 @@ def test_there_is_no_drift_to_report_against_an_empty_side(spark):
 def test_postings_without_a_degree_cannot_become_a_feature(spark):
     with pytest.raises(ValueError, match="stated degree"):
         FeatureCatalog.of(clean(frame(spark, "raw_postings", [posting(1, degree="学历不限")])))
+
+
+def test_uplift_scores_a_variant_once_however_many_profiles_lead_to_it(spark, monkeypatch):
+    rows = rows_of(spark, [posting(number, "10-20K") for number in range(20)]).withColumn("weight", F.lit(1))
+    model, scored, score = SalaryModel.fit(rows, FeatureCatalog.of(rows), SMALL_FOREST), [], SalaryModel.score
+
+    def watched(self, aligned):
+        scored.extend(tuples(aligned.select(*self.catalog.inputs)))
+        return score(self, aligned)
+
+    monkeypatch.setattr(SalaryModel, "score", watched)
+    one_short = [(number, "南京", "本科", 4.0, list(set(SKILLS) - {skill})) for number, skill in enumerate(SKILLS)]
+    advice = prediction.skill_uplift(model, frame(spark, "candidate_profiles", one_short))
+    assert_same_rows(advice, [(number, skill, 15_000, 0, 1) for number, skill in enumerate(SKILLS)])
+    assert len(scored) == len(set(scored)) == len(SKILLS) + 1

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagelens.model.examples import feature_columns
@@ -54,24 +54,31 @@ def skill_uplift(model: SalaryModel, profiles: DataFrame) -> DataFrame:
     aligned = align_profiles(model.catalog, profiles)
     skill, pay = F.col("skill"), F.col("predicted_pay")
     lacking = F.array_compact(F.array(*(F.when(F.col(flag) == 0, name) for flag, name in flags.items())))
-    # The variant with a null skill is the profile as it is.
+
+    def skill_set_to(value: int) -> dict[str, Column]:
+        return {flag: F.when(skill == name, value).otherwise(F.col(flag)) for flag, name in flags.items()}
+
+    # The variant with a null skill is the profile as it is. Profiles that reach the same variant by adding different
+    # skills share its estimate, and are told apart again by taking that skill away.
     variants = (
         aligned.select(*inputs)
         .distinct()
-        .withColumn("asked", F.struct(*inputs))
         .withColumn("skill", F.explode(F.array_append(lacking, F.lit(None).cast("string"))))
-        .withColumns({flag: F.when(skill == name, 1).otherwise(F.col(flag)) for flag, name in flags.items()})
+        .withColumns(skill_set_to(1))
+        .groupBy(*inputs)
+        .agg(F.collect_list(F.struct(skill)).alias("added"))
     )
-    same_profile = Window.partitionBy("asked")
+    same_profile = Window.partitionBy(*inputs)
     answers = (
         model.score(variants)
+        .select(*inputs, pay, F.inline("added"))
+        .withColumns(skill_set_to(0))
         .withColumn("base_pay", F.max(F.when(skill.isNull(), pay)).over(same_profile))
         .where(skill.isNotNull())
         .withColumn("uplift", pay - F.col("base_pay"))
         .withColumn("rank_no", F.row_number().over(same_profile.orderBy(F.desc("uplift"), skill)))
-        .groupBy("asked")
+        .groupBy(*inputs)
         .agg(F.collect_list(F.struct(skill, "base_pay", "uplift", "rank_no")).alias("advice"))
-        .select("asked.*", "advice")
     )
     return Lookup.of(answers, inputs).join(aligned, ["profile_id"]).select("profile_id", F.inline("advice"))
 
