@@ -12,7 +12,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.made_up import posting
+from tests.made_up import posting, revision, write_tables
 from tests.support import FAILURE, assert_same_rows, failing, frame, stated, tuples
 from wagelens.errors import MissingInputError, TooFewRowsError
 from wagelens.functions.sampling import uniform_draw
@@ -410,3 +410,19 @@ def test_uplift_scores_a_variant_once_however_many_profiles_lead_to_it(spark, mo
     advice = prediction.skill_uplift(model, frame(spark, "candidate_profiles", one_short))
     assert_same_rows(advice, [(number, skill, 15_000, 0, 1) for number, skill in enumerate(SKILLS)])
     assert len(scored) == len(set(scored)) == len(SKILLS) + 1
+
+
+def test_a_refresh_that_has_to_train_first_cleans_the_postings_once(spark, tmp_path, monkeypatch):
+    raised = [revision(number, number, 1, "20-30K") for number in range(40)]
+    postings = [posting(number, "10-20K") for number in range(40)]
+    tables = write_tables(tmp_path, raw_postings=postings, posting_revisions=raised)
+    cleanings, clean_table = [], inputs.clean_table
+
+    def watched(*arguments):
+        cleanings.append(arguments)
+        return clean_table(*arguments)
+
+    monkeypatch.setattr(inputs, "clean_table", watched)
+    contest = queries.refresh_salary_model(spark, tables).select("model_name", "n_total", "mae", "chosen")
+    assert_same_rows(contest, [("candidate", 40, 0, True), ("current", 40, 10_000, False)])
+    assert len(cleanings) == 1

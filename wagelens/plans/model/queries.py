@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from wagelens.functions.skills import flagged_skills
+from wagelens.jobs.cleaning import revise_table
 from wagelens.jobs.modelling import predict_pay, refresh_model
 from wagelens.model import drift, effects, evaluation, examples, prediction
 from wagelens.model.features import FeatureCatalog
@@ -61,9 +62,10 @@ def train_salary_model(spark: SparkSession, tables: str) -> DataFrame:
 
 def refresh_salary_model(spark: SparkSession, tables: str) -> DataFrame:
     """A copy of the saved model against one trained on the revised postings, and which of them is kept."""
-    own_copy = new_folder(spark, "model")
-    saved_model(spark, tables).save(own_copy)
-    return refresh_model(spark, inputs.stored_revised(spark, tables).path, own_copy)
+    own_copy, cleaned = new_folder(spark, "model"), inputs.stored_cleaned(spark, tables)
+    saved_model(spark, tables, cleaned).save(own_copy)
+    revise_table(spark, table_path(tables, "posting_revisions"), cleaned.path)
+    return refresh_model(spark, cleaned.path, own_copy)
 
 
 def model_input_drift(spark: SparkSession, tables: str) -> DataFrame:

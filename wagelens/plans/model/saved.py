@@ -14,29 +14,33 @@ from wagelens.plans import inputs
 from wagelens.sources import folders
 from wagelens.sources.scratch import new_folder
 from wagelens.sources.tables import table_path
+from wagelens.stores.cleaned import CleanedTable
 
 _model_paths: dict[tuple, str] = {}
 
 
-def train_and_save(spark: SparkSession, tables: str) -> DataFrame:
-    """Train a new model, make it the saved one, and return its accuracy."""
+def train_and_save(spark: SparkSession, tables: str, cleaned: CleanedTable | None = None) -> DataFrame:
+    """Train a new model, make it the saved one, and return its accuracy.
+
+    A caller that has already stored these tables' postings, ``cleaned`` and not yet revised, spares a second cleaning.
+    """
     source, path = _source(spark, tables), new_folder(spark, "model")
-    accuracy = train_model(spark, inputs.stored_cleaned(spark, tables).path, path)
+    accuracy = train_model(spark, (cleaned or inputs.stored_cleaned(spark, tables)).path, path)
     _model_paths[source] = path
     return accuracy
 
 
-def saved_model_path(spark: SparkSession, tables: str) -> str:
+def saved_model_path(spark: SparkSession, tables: str, cleaned: CleanedTable | None = None) -> str:
     """Where the model for these tables is saved."""
     source = _source(spark, tables)
     if source not in _model_paths or not folders.exists(spark, _model_paths[source]):
-        train_and_save(spark, tables)
+        train_and_save(spark, tables, cleaned)
     return _model_paths[source]
 
 
-def saved_model(spark: SparkSession, tables: str) -> SalaryModel:
+def saved_model(spark: SparkSession, tables: str, cleaned: CleanedTable | None = None) -> SalaryModel:
     """The model for these tables, loaded from where it is saved."""
-    return SalaryModel.load(spark, saved_model_path(spark, tables))
+    return SalaryModel.load(spark, saved_model_path(spark, tables, cleaned))
 
 
 def _source(spark: SparkSession, tables: str) -> tuple:
