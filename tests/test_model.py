@@ -18,7 +18,7 @@ from wagelens.errors import MissingInputError, TooFewRowsError
 from wagelens.functions.sampling import uniform_draw
 from wagelens.functions.skills import flag_column
 from wagelens.jobs import modelling
-from wagelens.model import drift, effects, evaluation, prediction
+from wagelens.model import drift, effects, evaluation, prediction, trees
 from wagelens.model.examples import split_name, training_rows
 from wagelens.model.features import FeatureCatalog
 from wagelens.model.forest import ForestSettings, SalaryModel
@@ -426,3 +426,18 @@ def test_a_refresh_that_has_to_train_first_cleans_the_postings_once(spark, tmp_p
     contest = queries.refresh_salary_model(spark, tables).select("model_name", "n_total", "mae", "chosen")
     assert_same_rows(contest, [("candidate", 40, 0, True), ("current", 40, 10_000, False)])
     assert len(cleanings) == 1
+
+
+def test_depths_are_compared_on_trees_that_are_grown_once(spark, monkeypatch):
+    postings = rows_of(spark, [posting(number, f"{5 + number % 13}-30K") for number in range(300)])
+    rows, grown = postings.withColumn("exp_years", F.col("posting_id") % 13 / 2), []
+    apart = [evaluation.tune_depth(rows, [depth], SMALL_FOREST).drop("chosen").first() for depth in (1, 3)]
+
+    def watched(*arguments):
+        grown.append(arguments)
+        return trees.grow(*arguments)
+
+    monkeypatch.setattr("wagelens.model.forest.grow", watched)
+    assert_same_rows(evaluation.tune_depth(rows, [1, 3], SMALL_FOREST).drop("chosen"), apart)
+    assert apart[0].fit_mae > apart[1].fit_mae
+    assert len(grown) == 1

@@ -90,15 +90,14 @@ def tune_depth(
     held_out = uniform_draw(posting_key(rows), "validation", settings.seed) < TEST_SHARE
     role = F.when(split_name(rows, settings.seed) == TEST, TEST).when(held_out, "validation").otherwise("fit")
     examples = Examples.of(rows, role)
-    catalog = FeatureCatalog.of(examples.table)
+    seen = examples.table.where(F.col("part") == "fit")
+    models = SalaryModel.fit_depths(seen, FeatureCatalog.of(examples.table), depths, settings)
 
     def of_part(part: str, figure: str) -> Column:
         return F.max(F.when(F.col("part") == part, F.col(figure)))
 
     def try_depth(depth: int) -> DataFrame:
-        seen = examples.table.where(F.col("part") == "fit")
-        model = SalaryModel.fit(seen, catalog, replace(settings, max_depth=depth))
-        return _accuracy(model, examples.table, ["fit", "validation"]).agg(
+        return _accuracy(models[depth], examples.table, ["fit", "validation"]).agg(
             F.lit(depth).alias("max_depth"),
             _n_total(examples),
             of_part("fit", "n_rows").alias("n_fit"),

@@ -6,7 +6,7 @@ import json
 import time
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,7 +16,7 @@ from wagelens.errors import TooFewRowsError
 from wagelens.functions.sampling import DEFAULT_SEED, uniform_draw
 from wagelens.model.examples import feature_columns
 from wagelens.model.features import FeatureCatalog, finite_years
-from wagelens.model.trees import grow, resample
+from wagelens.model.trees import down_to, grow, resample
 from wagelens.operators import pay_counts
 from wagelens.operators.lookup import Lookup
 from wagelens.operators.ordering import with_rank
@@ -63,7 +63,17 @@ class SalaryModel:
         cls, examples: DataFrame, catalog: FeatureCatalog, settings: ForestSettings = DEFAULT_SETTINGS
     ) -> SalaryModel:
         """Fit a forest on weighted examples. Each tree resamples single postings and may split on any feature."""
-        if min(settings.trees, settings.min_leaf_postings) < 1 or not 0 <= settings.max_depth <= MAX_DEPTH:
+        return cls.fit_depths(examples, catalog, [settings.max_depth], settings)[settings.max_depth]
+
+    @classmethod
+    def fit_depths(
+        cls, examples: DataFrame, catalog: FeatureCatalog, depths: Sequence[int], settings: ForestSettings
+    ) -> dict[int, SalaryModel]:
+        """Fit one forest for each of the ``depths``, which take the place of the settings' own.
+
+        No split depends on how deep its tree may grow, so the levels that the forests have in common are grown once.
+        """
+        if min(settings.trees, settings.min_leaf_postings) < 1 or not 0 <= min(depths) <= max(depths) <= MAX_DEPTH:
             raise ValueError(f"a forest needs a tree, a posting in each leaf and a depth from 0 to {MAX_DEPTH}")
         n_postings, mean_pay = examples.agg(pay_counts.n_postings(), pay_counts.mean()).first()
         n_rows = n_postings if settings.max_fit_rows is None else min(n_postings, settings.max_fit_rows)
@@ -82,8 +92,14 @@ class SalaryModel:
                 .select(finite_years().alias("years"), catalog.active_indexes().alias("active"), "avg_salary", "weight")
             )
             samples = resample(counts, settings.trees, settings.seed)
-            nodes = grow(samples, settings.trees, settings.max_depth, settings.min_leaf_postings)
-            return cls(catalog, _as_mllib_model(nodes, catalog.n_features, mean_pay, settings), mean_pay)
+            grown = grow(samples, settings.trees, max(depths), settings.min_leaf_postings)
+            nodes = materialize(grown) if len(depths) > 1 else grown
+
+            def forest_of(depth: int) -> RandomForestRegressionModel:
+                levels = down_to(nodes, settings.trees, depth)
+                return _as_mllib_model(levels, catalog.n_features, mean_pay, replace(settings, max_depth=depth))
+
+            return {depth: cls(catalog, forest_of(depth), mean_pay) for depth in depths}
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> SalaryModel:

@@ -101,6 +101,13 @@ def grow(samples: DataFrame, trees: int, max_depth: int, min_leaf: int) -> DataF
     )
 
 
+def down_to(nodes: DataFrame, trees: int, depth: int) -> DataFrame:
+    """Grown trees as they stood at ``depth``: the nodes there are leaves, and those below are left out."""
+    node, first_leaf = F.col("node"), trees << depth
+    splits = {name: F.when(node < first_leaf, F.col(name)) for name in ("feature", "threshold", "gain")}
+    return nodes.where(node < 2 * first_leaf).withColumns(splits)
+
+
 def _best_splits(rows: DataFrame, min_leaf: int) -> DataFrame:
     """For each node, the split over all features that lowers the variance of pay most; none if no split lowers it.
 
