@@ -6,7 +6,9 @@ import shutil
 from datetime import timedelta, timezone
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.made_up import START, card, csv_text, element, posting, revision, write_table
 from tests.support import FAILURE, assert_same_rows, configured, failing, frame, plan_of, shuffled_scans, tuples
@@ -170,6 +172,56 @@ def test_a_capture_meets_the_archive_without_shuffling_it_and_additions_are_merg
     assert not any("text_digest" in scan for scan in shuffled_scans(unseen))
 
 
+def numbered_postings(spark, start, end):
+    fields = ["'岗位' AS title", "'10K' AS salary", "'南京' AS city", "concat('岗位', id) AS raw_text"]
+    return spark.range(start, end).selectExpr("id AS element_id", *fields)
+
+
+def test_new_postings_go_from_the_join_into_the_archive_without_another_shuffle_or_sort(spark, tmp_path, monkeypatch):
+    archive, plans, save = PostingArchive(spark, str(tmp_path)), [], DataFrameWriter.saveAsTable
+    archive.add_unseen(numbered_postings(spark, 0, 100))
+
+    def note_plan(writer, *name, **options):
+        plans.append(plan_of(writer._df))
+        save(writer, *name, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "saveAsTable", note_plan)
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *_: pytest.fail("the postings were copied to scratch"))
+    monkeypatch.setattr(DataFrameWriter, "sortBy", lambda *_: pytest.fail("the writer sorts the postings again"))
+    assert archive.add_unseen(numbered_postings(spark, 50, 300)) == 200
+    (plan,) = plans
+    assert [plan.count(step) for step in ("Exchange", "Sort [", "SortMergeJoin", "FileScan")] == [1, 1, 1, 1]
+
+
+def test_each_archived_bucket_is_one_sorted_file(spark, tmp_path):
+    archive = PostingArchive(spark, str(tmp_path))
+    assert [archive.add_unseen(numbered_postings(spark, 0, end)) for end in (200, 400, 600)] == [200] * 3
+    digests = [pq.read_table(file)["text_digest"].to_pylist() for file in tmp_path.glob("run-*/part-*")]
+    assert len(digests) == 3 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert all(bucket == sorted(bucket) for bucket in digests)
+
+
+def test_a_capture_with_nothing_new_leaves_no_trace(spark, tmp_path):
+    archive = PostingArchive(spark, f"{tmp_path}/archive")
+    unusable = distinct_postings(frame(spark, "captured_elements", [element(1, None), element(2, card(), None)]))
+    assert archive.add_unseen(unusable) == 0 and not any(tmp_path.iterdir())
+    archive.add_unseen(numbered_postings(spark, 0, 3))
+    before = set(tmp_path.rglob("*")), files_in(tmp_path)
+    for captured in (unusable, unusable.limit(0), numbered_postings(spark, 1, 3)):
+        assert archive.add_unseen(captured) == 0
+    assert (set(tmp_path.rglob("*")), files_in(tmp_path)) == before
+
+
+def test_a_failed_capture_leaves_the_archive_and_the_session_as_they_were(spark, tmp_path):
+    archive, setting = PostingArchive(spark, str(tmp_path)), "spark.sql.maxConcurrentOutputFileWriters"
+    with configured(spark, {setting: "1"}):
+        archive.add_unseen(numbered_postings(spark, 0, 3))
+        with pytest.raises(Exception, match=FAILURE):
+            archive.add_unseen(failing(numbered_postings(spark, 0, 5)))
+        assert spark.conf.get(setting) == "1"
+    assert archive.read().count() == 3 and archive.add_unseen(numbered_postings(spark, 0, 5)) == 2
+
+
 def test_a_failed_write_leaves_the_earlier_table_and_totals_readable(spark, tmp_path, store):
     cleaned, totals = store([posting(1)]), StoredTable(spark, f"{tmp_path}/totals", "totals")
     totals.replace(spark.range(1))

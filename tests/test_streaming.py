@@ -78,6 +78,15 @@ def test_ingest_keeps_the_first_usable_copy(spark, tmp_path):
     assert_same_rows(PostingArchive(spark, job.output).read().select("source_id", "salary"), [(2, "6-7K"), (6, "8-9K")])
 
 
+def test_ingest_passes_over_nulls_repeats_and_batches_without_a_card(spark, tmp_path):
+    job = CrashingJob(spark, tmp_path, "captured_elements", capture.start_ingest)
+    job.deliver(element(1, None), element(2, card(), None))
+    assert not Path(job.output).exists()
+    job.deliver(*[element(3, card(), page=2), element(4, "", page=2), element(5, None, page=2)] * 2)
+    job.deliver(element(6, "菜单", page=3, css_class=None))
+    assert_same_rows(PostingArchive(spark, job.output).read().select("source_id", "raw_text"), [(3, card()), (4, "")])
+
+
 def test_a_file_dated_long_ago_is_read_exactly_once(spark, tmp_path):
     job = CrashingJob(spark, tmp_path, "raw_postings", postings.start_totals)
     job.deliver(posting(1))

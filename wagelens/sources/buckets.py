@@ -6,16 +6,21 @@ each is registered as an external table only for the moment in which it is writt
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from wagelens.sources import folders
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+# Threads can share a session, and one must not put the setting back while another relies on it.
+_open_files_lock = threading.Lock()
+
 
 def default_count(spark: SparkSession) -> int:
     """As many buckets as the session shuffles into."""
@@ -33,12 +38,18 @@ class Buckets:
         """Partition rows like the stored ones."""
         return rows.repartition(self.count, self.key)
 
-    def write(self, rows: DataFrame, path: str) -> None:
-        """Write rows to a new folder."""
-        spark = rows.sparkSession
-        writer = self.deal(rows).write.bucketBy(self.count, self.key).sortBy(self.key)
-        with _passing_name(spark) as name:
-            writer.saveAsTable(name, format="parquet", path=folders.qualified(spark, path))
+    def write(self, rows: DataFrame, path: str, dealt: bool = False) -> None:
+        """Write rows to a new folder.
+
+        Rows that are ``dealt`` already are written by the tasks that compute them. If a merge join has sorted them
+        there, the writer does not hold them in memory a second time to sort them again.
+        """
+        spark, rows = rows.sparkSession, self.deal(rows)
+        if dealt:
+            with _keeping_row_order(spark, self.count):
+                self._save(spark, rows.sortWithinPartitions(self.key).write, path)
+        else:
+            self._save(spark, rows.write.sortBy(self.key), path)
 
     def read(self, spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
         """Open a folder that was written in this layout. The columns keep the schema's metadata."""
@@ -55,6 +66,23 @@ class Buckets:
                 rows = rows.withMetadata(field.name, field.metadata)
         return rows
 
+    def _save(self, spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
+        bucketed = writer.bucketBy(self.count, self.key)
+        with _passing_name(spark) as name:
+            bucketed.saveAsTable(name, format="parquet", path=folders.qualified(spark, path))
+
+
+@contextmanager
+def _keeping_row_order(spark: SparkSession, n_buckets: int) -> Iterator[None]:
+    """Spark's writer sorts a task's rows by bucket, unless the task may open more files than there are buckets."""
+    with _open_files_lock:
+        before = spark.conf.get(_OPEN_FILES_SETTING)
+        spark.conf.set(_OPEN_FILES_SETTING, n_buckets + 1)
+        try:
+            yield
+        finally:
+            spark.conf.set(_OPEN_FILES_SETTING, before)
+
 
 @contextmanager
 def _passing_name(spark: SparkSession) -> Iterator[str]:

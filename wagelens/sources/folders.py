@@ -111,6 +111,11 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/{_FINISHED}")
 
 
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether the folder holds anything that Spark's readers would not skip."""
+    return any(not name.startswith(("_", ".")) for name in children(spark, path))
+
+
 def mark_finished(spark: SparkSession, path: str) -> None:
     """Mark output that tasks wrote themselves as written to the end."""
     publish(spark, f"{path}/{_FINISHED}", b"")

@@ -64,6 +64,12 @@ class Versions:
         """Where a part lies."""
         return f"{self.path}/{part}"
 
+    def discard(self, part: str) -> None:
+        """Remove a part that this run has written and that no commit will name."""
+        _written_in_this_run[self.path].remove(part)
+        files, unwanted = folders.locate(self.spark, self.location(part))
+        files.delete(unwanted, True)
+
     def commit(self, state: dict[str, Any], parts: Iterable[str]) -> None:
         """Make ``state`` current in one step. ``parts`` are all those, old and new, that it needs."""
         folders.claim(self.spark, self.path, self.kind)

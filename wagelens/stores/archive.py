@@ -10,13 +10,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import TypedDict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wagelens.functions.text import text_digest
 from wagelens.sources import buckets, folders, tables
 from wagelens.sources.schemas import POSTING_CSV, POSTING_FIELDS
-from wagelens.sources.scratch import materialize_measured
 from wagelens.sources.versions import Versions
 from wagelens.stores.runs import Run, Runs
 
@@ -59,12 +58,17 @@ class PostingArchive:
         return rows
 
     def add_unseen(self, captured: DataFrame) -> int:
-        """Add the ``unseen`` postings, and return their number."""
-        state = self._state()
-        unseen, found = materialize_measured(self.unseen(captured), n=F.count("*"))
-        if found["n"]:
-            self._commit({**state, "captures": self._runs(state).extended(state["captures"], unseen)})
-        return found["n"]
+        """Add the ``unseen`` postings, and return their number. The tasks that find them count and store them."""
+        # Writing claims the location, which a capture without any posting must not do.
+        if folders.kind_at(self.spark, self.path) != _KIND and captured.isEmpty():
+            return 0
+        state, found = self._state(), Observation()
+        unseen = self.unseen(captured).observe(found, F.count("*").alias("n"))
+        captures = self._runs(state).extended(state["captures"], unseen, dealt=True, skip_empty=True)
+        if captures == state["captures"]:
+            return 0
+        self._commit({**state, "captures": captures})
+        return found.get["n"]
 
     def read(self) -> DataFrame:
         """All postings; none if nothing has been stored yet."""

@@ -14,6 +14,7 @@ from typing import TypedDict
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from wagelens.sources import folders
 from wagelens.sources.buckets import Buckets
 from wagelens.sources.tables import no_rows
 from wagelens.sources.versions import Versions
@@ -45,17 +46,29 @@ class Runs:
             return no_rows(self.versions.spark, self.schema)
         return self.versions.spark.read.schema(self.schema).parquet(*(self.versions.location(r["part"]) for r in runs))
 
-    def write(self, rows: DataFrame, level: int = 0) -> Run:
-        """Store rows as a new run."""
+    def write(self, rows: DataFrame, level: int = 0, dealt: bool = False) -> Run:
+        """Store rows as a new run. ``dealt`` says that the layout has dealt them already."""
         part = self.versions.new_part("run")
-        self.layout.write(rows, self.versions.location(part))
+        self.layout.write(rows, self.versions.location(part), dealt)
         return Run(part=part, level=level)
 
     def extended(
-        self, runs: Sequence[Run], rows: DataFrame, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
+        self,
+        runs: Sequence[Run],
+        rows: DataFrame,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        dealt: bool = False,
+        skip_empty: bool = False,
     ) -> list[Run]:
-        """The runs after adding a batch. ``combine`` may drop superseded rows whenever runs are merged."""
-        runs = [*runs, self.write(rows)]
+        """The runs after adding a batch. ``combine`` may drop superseded rows whenever runs are merged.
+
+        With ``skip_empty``, a batch that turns out to have no rows leaves the runs as they are.
+        """
+        added = self.write(rows, dealt=dealt)
+        if skip_empty and not folders.has_data(self.versions.spark, self.versions.location(added["part"])):
+            self.versions.discard(added["part"])
+            return list(runs)
+        runs = [*runs, added]
         while len(runs) >= self.fan_in and runs[-self.fan_in]["level"] == runs[-1]["level"]:
             merged = combine(reduce(DataFrame.union, map(self.read, runs[-self.fan_in :])))
             runs[-self.fan_in :] = [self.write(merged, runs[-1]["level"] + 1)]
