@@ -1,25 +1,27 @@
 """The paths that only large inputs take, forced on small ones, and the plan shapes that large inputs need."""
 
 import random
+import re
 from itertools import accumulate, groupby
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.made_up import posting
+from tests.made_up import card, element, posting
 from tests.support import assert_same_rows, configured, frame, plan_of, stated, tuples
 from wagelens.errors import UnsafeLocationError
 from wagelens.operators import capture_reports, dictionaries, lookup, ordering
 from wagelens.operators.cleaning import clean
 from wagelens.operators.matching import best_postings
-from wagelens.operators.tasks import in_tasks_of
+from wagelens.operators.tasks import dealt_by_text, in_tasks_of
 from wagelens.plans import inputs
 from wagelens.plans.catalog import named_queries
 from wagelens.sources import scratch
 from wagelens.vocabulary import CleaningRules
 
 QUERIES = named_queries()
+TASK_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
 @pytest.fixture
@@ -49,6 +51,7 @@ def largest_share(rows):
         "select_cards",
         "capture_run_files",
         "capture_page_progress",
+        "salary_reading_consensus",
         "wide_city_ranking",
         "district_salary_ranking",
         "top_employers_by_city",
@@ -129,6 +132,63 @@ def test_page_progress_reads_card_texts_once(spark, odd_tables, monkeypatch):
     assert any("ReusedExchange" in step and "digest" in step for step in plans[0].splitlines())
 
 
+def test_consensus_shuffles_cards_with_a_single_reading_once(spark, capsys):
+    rows = [element(number, card(title=f"岗位{number // 2}")) for number in range(200)]
+    rows += [element(200, card(title="岗位0"), "8-9K")]
+    consensus = capture_reports.reading_consensus(frame(spark, "captured_elements", rows))
+    assert consensus.collect() == [(card(title="岗位0"), 3, 2, "10-20K", "10-20K", 2)]
+    consensus.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=(\d+)", capsys.readouterr().out)
+    assert sorted(map(int, shuffled)) == [1, 2, 201]
+
+
+@pytest.mark.parametrize("task_size", ["64m", "8k", "500b"], ids=["no card spread", "one", "all"])
+def test_consensus_counts_odd_rows_alike_whether_or_not_a_card_is_spread(spark, task_size):
+    readings = {
+        "置顶": [(number, "5K" if number == 100 else "6K") for number in range(100, 130)] * 2,
+        "tie": [(3, "9K"), (4, "7K"), (4, "7K"), (5, "7K"), (6, "9K"), (1, "8K"), (0, None)],
+        "agreed": [(7, "812K"), (8, "8-12K"), (9, "双休")],
+        "one id": [(7, "5K"), (7, "6K"), (2, "6K")],
+        "no id": [(None, "5K"), (None, "5K"), (10, "5K"), (11, "6K")],
+        "": [(12, "5K"), (13, "6K")],
+        None: [(14, "5K"), (15, "6K")],
+    }
+    rows = [element(number, text, salary) for text, own in readings.items() for number, salary in own]
+    expected = [
+        ("置顶", 30, 2, "5K", "6K", 29),
+        ("tie", 5, 3, "8K", "9K", 2),
+        ("one id", 3, 2, "6K", "6K", 2),
+        ("no id", 3, 2, "5K", "5K", 2),
+        ("", 2, 2, "5K", "5K", 1),
+    ]
+    with configured(spark, {TASK_SIZE: task_size}):
+        assert_same_rows(capture_reports.reading_consensus(frame(spark, "captured_elements", rows)), expected)
+
+
+@pytest.mark.parametrize("rows", [[], [element(1, None)]], ids=["no rows", "no text"])
+def test_consensus_without_any_card_is_empty(spark, rows):
+    assert tuples(capture_reports.reading_consensus(frame(spark, "captured_elements", rows))) == []
+
+
+def test_a_frequent_text_is_spread_and_more_text_gets_more_tasks(spark):
+    def dealt(n):
+        rows = spark.range(n).withColumn("text", F.expr("md5(string(if(id % 2 = 0, 0, id)))"))
+        return dealt_by_text(rows, "text", "id", sized_by=rows)
+
+    n_rows = 1000 * max(spark.sparkContext.defaultParallelism, 10)
+    with configured(spark, {TASK_SIZE: "96000b"}):
+        small, large = dealt(n_rows), dealt(2 * n_rows)
+    assert large.rdd.getNumPartitions() == 2 * small.rdd.getNumPartitions()
+    assert small.where(F.col("salt").isNull()).count() == n_rows / 2 and largest_share(small) < 0.2
+
+
+@pytest.mark.parametrize("n_rows, n_tasks", [(3000, 200), (8000, 200), (40_000, 1000)])
+def test_texts_go_to_over_200_tasks_only_once_those_are_full(spark, n_rows, n_tasks):
+    rows = spark.range(n_rows).withColumn("text", F.expr("md5(string(id))"))
+    with configured(spark, {TASK_SIZE: "960b"}):
+        assert f", {n_tasks}), REPARTITION" in plan_of(dealt_by_text(rows, "text", "id", sized_by=rows))
+
+
 def test_the_review_sample_parses_cards_once(spark, odd_tables):
     assert "regexp" not in plan_of(QUERIES["review_sample"](spark, odd_tables))
 

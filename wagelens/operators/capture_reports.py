salary_reading_consensus: drop undisputed cards after one shuffle

Symptom: The report shuffled almost four times the size of its input, though only about one card in twelve has conflicting salary readings.
Evidence: On 1.6 million elements (57 MB), salary_reading_consensus sent every card text through three shuffles of 88, 79 and 46 MB and filtered only at the end.
Fix: Shuffle the sightings once by card and drop repeats and single-reading cards there. A scan of the text column first sizes the tasks and finds very frequent cards, which are spread over all tasks; nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 328 -> 397 s, shuffle 2.19 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.87 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 369 -> 109 MB; at 6 GB of input CPU 1085 -> 1156 s, shuffle 13.49 -> 5.60 GB, spill 0.00 -> 0.00 GB, read 2.92 -> 5.22 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 461 -> 201 MB; with hot keys, at 1 GB of input CPU 364 -> 384 s, shuffle 2.15 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.89 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 369 -> 109 MB.

@@ -13,6 +13,7 @@ from wagelens.functions.text import text_digest
 from wagelens.operators.capture import accepted_sightings, card_sightings
 from wagelens.operators.ordering import with_running_totals
 from wagelens.operators.parsing import with_repaired_salary
+from wagelens.operators.tasks import dealt_by_text
 from wagelens.sources.scratch import materialize
 
 # 2^15 registers give a standard error of about 0.6 percent.
@@ -57,7 +58,7 @@ def page_progress(elements: DataFrame) -> DataFrame:
 
 def reading_consensus(elements: DataFrame) -> DataFrame:
     """The cards whose salary was read in several ways, with the first reading and the most frequent one."""
-    readings = accepted_sightings(elements).select("element_id", "raw_text", "salary").distinct()
+    readings = _readings_in_doubt(elements)
     variants = readings.groupBy("raw_text", "salary").agg(
         F.count("*").alias("votes"), F.min("element_id").alias("first_id")
     )
@@ -95,6 +96,23 @@ def daily_coverage(elements: DataFrame) -> DataFrame:
     )
 
 
+def _readings_in_doubt(elements: DataFrame) -> DataFrame:
+    """Each accepted sighting once, without the cards that are known to have a single reading.
+
+    Most cards do, so their texts are shuffled only here. No task sees all of a frequent card, so that is always kept.
+    """
+    sightings = accepted_sightings(elements).select("element_id", "raw_text", "salary")
+    dealt = dealt_by_text(sightings, "raw_text", "element_id", sized_by=elements.withColumnRenamed("text", "raw_text"))
+    in_order = Window.partitionBy("raw_text", "salt").orderBy("salary", "element_id")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    judged = dealt.select(
+        *sightings.columns,
+        (F.row_number().over(in_order) > F.rank().over(in_order)).alias("is_copy"),
+        (F.col("salt").isNotNull() | (F.min("salary").over(whole) != F.max("salary").over(whole))).alias("in_doubt"),
+    )
+    return judged.where(F.col("in_doubt") & ~F.col("is_copy")).select(*sightings.columns)
+
+
 def _pages(elements: DataFrame) -> DataFrame:
     once = elements.select("element_id", "run_id", "page_id").distinct()
     return once.groupBy("run_id", "page_id").agg(F.count("*").alias("n_elements"))

@@ -4,14 +4,59 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagelens.operators.lookup import SALTED_KEYS
 from wagelens.sources.scratch import materialize_measured
 
+# A text is frequent if its rows fill more than this part of a task.
+FREQUENT_SHARE = 0.1
+# Roughly what a shuffled row of a few short columns takes besides its text.
+ROW_BYTES = 64
+# Up to this many partitions, Spark writes a shuffle without holding the rows in memory.
+UNBUFFERED_PARTITIONS = 200
+# Spark's advisory task size counts compressed bytes, so a task can take some times as many plain ones.
+PLAIN_BYTES_FACTOR = 4
+
 
 def in_tasks_of(rows: DataFrame, rows_per_task: int) -> DataFrame:
     """Count rows that are costly to process, and deal them into tasks of at most this size, one per core at least."""
     stored, found = materialize_measured(rows, n=F.count("*"))
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return stored.repartition(max(math.ceil(found["n"] / rows_per_task), cores))
+
+
+def dealt_by_text(rows: DataFrame, text: str, spread_by: str, sized_by: DataFrame) -> DataFrame:
+    """Partition rows by a text and an added ``salt``, into tasks of bounded size, one per core at least.
+
+    The salt is null if all rows of the text lie together. Those of a frequent text are spread over all tasks by
+    their ``spread_by`` column. Sizes come from the text column of ``sized_by``, which may be any superset of the rows
+    that is cheaper to read; they decide only where rows go.
+    """
+    spark, key = rows.sparkSession, F.hash(text)
+    task_bytes = _advisory_bytes(spark)
+    sizes = sized_by.select(key.alias("key"), (F.octet_length(text) + ROW_BYTES).alias("n_bytes"))
+    frequent = dict(
+        sizes.rollup("key")
+        .agg(F.sum("n_bytes").alias("total"))
+        .where(F.col("total") > FREQUENT_SHARE * task_bytes)
+        .orderBy(F.desc("total"))
+        .take(SALTED_KEYS + 1)
+    )
+    # The rollup's null key stands for all texts together.
+    n_tasks = max(_task_count(frequent.pop(None, 0), task_bytes), spark.sparkContext.defaultParallelism)
+    # With an empty list, Spark would fold the salt into a constant and shuffle again for steps that group by it.
+    salt = F.when(key.isin(list(frequent) or [0]), F.hash(spread_by))
+    return rows.withColumn("salt", salt).repartition(n_tasks, text, "salt")
+
+
+def _task_count(n_bytes: int, task_bytes: int) -> int:
+    """Small tasks as long as their number keeps the shuffle unbuffered, and full ones beyond that."""
+    n_small = math.ceil(n_bytes / task_bytes)
+    return max(min(n_small, UNBUFFERED_PARTITIONS), math.ceil(n_small / PLAIN_BYTES_FACTOR))
+
+
+def _advisory_bytes(spark: SparkSession) -> int:
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)
